@@ -1,0 +1,44 @@
+"""Discarding most of a large table before a shuffle, however many keys are wanted."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymesh.plans.limits import Limits
+
+
+class KeyFilter:
+    """A Bloom filter over the keys of a table, held as a table of 64-bit words.
+
+    It has at most ``broadcastRows`` words, so it can always be broadcast. More keys only make it
+    let more unwanted rows through; a wanted row is never lost.
+    """
+
+    def __init__(self, keys: DataFrame, columns: Sequence[str]) -> None:
+        self._size = max(Limits.of(keys).broadcast_rows, 1)
+        word, mask = self._place(columns)
+        self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+    def _place(self, columns: Sequence[str]) -> tuple[Column, Column]:
+        """The word of a key, and a mask of two bits within it."""
+        hashed = F.xxhash64(*columns)
+        one = F.lit(1).cast("long")
+        first, second = (
+            F.call_function("shiftleft", one, F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+            for at in (0, 6)
+        )
+        return F.shiftrightunsigned(hashed, 12) % self._size, first.bitwiseOR(second)
+
+    def matching_any(self, rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
+        """The rows in which at least one of ``keys``, each a list of columns, may be wanted."""
+        marked = rows.withColumn("_wanted", F.lit(False))
+        for columns in keys:
+            word, mask = self._place(columns)
+            marked = (
+                marked.withColumn("_word", word)
+                .join(F.broadcast(self._words), "_word", "left")
+                .withColumn("_wanted", F.col("_wanted") | (F.col("_bits").bitwiseAND(mask) == mask))
+                .drop("_word", "_bits")
+            )
+        return marked.where("_wanted").select(*rows.columns)

@@ -1,0 +1,51 @@
+"""Backfills: feeding an archived log, unchanged and in order, to jobs built for new data."""
+
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymesh.arguments import require_positive
+from tallymesh.plans.scratch import scratch_folder
+from tallymesh.sources.streams import read_parquet_stream
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def loads_by_time(
+    log: DataFrame, time: str, loads: int, unit: timedelta = _MICROSECOND
+) -> dict[str, DataFrame]:
+    """Cut a log into at most ``loads`` consecutive periods of whole units, named by their span.
+
+    Together they hold every row. The column ``time`` must not be null.
+    """
+    require_positive(loads=loads)
+    at = F.unix_micros(time)
+    ((first, last, undated),) = log.agg(F.min(at), F.max(at), F.count_if(at.isNull())).collect()
+    if undated:
+        raise ValueError(f"{undated} rows have no {time}")
+    if first is None:
+        return {}
+    start, end = first * _MICROSECOND // unit, last * _MICROSECOND // unit + 1
+    bounds = {_EPOCH + (start + (end - start) * load // loads) * unit for load in range(loads + 1)}
+    return {
+        f"{low.isoformat()}/{high.isoformat()}": log.where((log[time] >= low) & (log[time] < high))
+        for low, high in pairwise(sorted(bounds))
+    }
+
+
+def replay(loads: Iterable[DataFrame]) -> Iterator[DataFrame]:
+    """Deliver the loads to one folder, one at a time, and yield the folder's stream after each.
+
+    A job that drains each yielded stream stops between deliveries and resumes from its checkpoint.
+    """
+    inbox = None
+    for load in loads:
+        inbox = inbox or scratch_folder(load.sparkSession, "replay")
+        load.write.mode("append").parquet(inbox.path)
+        yield read_parquet_stream(load.sparkSession, inbox.path, load.schema)
+    if inbox:
+        inbox.remove()
