@@ -1,9 +1,16 @@
 """Arithmetic that stays exact on very large counts and yields null instead of dividing by 0."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers."""
+    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, truncated toward zero, with no detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

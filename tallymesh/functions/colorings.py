@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_integer, require_positive
+from tallymesh.functions.arithmetic import long_array
 from tallymesh.functions.hashing import DEFAULT_SEED, MAX_AFFINE_MODULUS, affine_hash, seeded_hash
 
 
@@ -60,7 +61,7 @@ class AffineColoring:
     def color(self, vertex: Column, run: Column, by: Sequence[str] = ()) -> Column:
         """The colour of ``vertex`` in ``run``; the formula is the same in every graph."""
         a, b = (
-            F.lit([value % self.modulus for value in values])[run]
+            long_array(value % self.modulus for value in values)[run]
             for values in zip(*self.coefficients)
         )
         return (affine_hash(vertex, a, b, self.modulus) % self.colors).cast("int")

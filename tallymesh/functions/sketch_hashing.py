@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_integer, require_positive
+from tallymesh.functions.arithmetic import long_array
 from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, seeded_hash
 
 AFFINE_PRIME = 2147483647
@@ -47,6 +48,11 @@ class SeededHashing:
         require_positive(depth=self.depth, width=self.width)
         require_integer(seed=self.seed)
 
+    @property
+    def row_ids(self) -> list[int]:
+        """The ids of the sketch rows, by position."""
+        return list(range(self.depth))
+
     def cell(self, item: Column, row: Column) -> Cell:
         """The cell of ``item`` in the row at position ``row``, counted from 0."""
         return _seeded_cell(self.seed, F.lit(self.width), item, row)
@@ -88,7 +94,7 @@ class AffineHashing:
 
     def __post_init__(self) -> None:
         require_positive(depth=self.depth, width=self.width)
-        if len({row.row_id for row in self.rows}) < self.depth:
+        if len(set(self.row_ids)) < self.depth:
             raise ValueError("every sketch row needs a row_id of its own")
 
     @classmethod
@@ -104,14 +110,19 @@ class AffineHashing:
         """The number of sketch rows."""
         return len(self.rows)
 
+    @property
+    def row_ids(self) -> list[int]:
+        """The ids of the sketch rows, by position."""
+        return [row.row_id for row in self.rows]
+
     def cell(self, item: Column, row: Column) -> Cell:
         """The cell of ``item`` in the row at position ``row``, counted from 0."""
-        row_ids, *coefficients = zip(*self.rows)
+        _, *coefficients = zip(*self.rows)
         a, b, c, d = (
-            F.lit([value % AFFINE_PRIME for value in values])[row] for values in coefficients
+            long_array(value % AFFINE_PRIME for value in values)[row] for values in coefficients
         )
         bucket = affine_hash(item, a, b, AFFINE_PRIME) % self.width
-        return _cell(F.lit(list(row_ids))[row], bucket, affine_hash(item, c, d, AFFINE_PRIME))
+        return _cell(long_array(self.row_ids)[row], bucket, affine_hash(item, c, d, AFFINE_PRIME))
 
 
 Hashing = SeededHashing | AffineHashing

@@ -1,4 +1,4 @@
-"""Training, judging and saving a logistic regression over a table of numeric features."""
+"""Training, testing and saving a logistic regression over a table of numeric features."""
 
 import json
 from collections.abc import Mapping
@@ -61,12 +61,12 @@ class Classifier:
         return dict(zip(self.features, self.model.coefficients.toArray().tolist(), strict=True))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of the positive class, as a plain expression that builds no vectors."""
+        """Add the probability of the positive class, as a plain expression without vectors."""
         terms = (weight * self.features[f].cast("double") for f, weight in self.weights.items())
         return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))))
 
     def evaluate(self, examples: DataFrame, label: str) -> Quality:
-        """Judge the model on the rows whose ``label`` is not null."""
+        """Measure the model on the rows whose ``label`` is not null."""
         labelled = examples.where(F.col(label).isNotNull())
         positives, negatives = labelled.agg(F.count_if(label), F.count_if(~F.col(label))).first()
         if not (positives and negatives):
@@ -94,7 +94,7 @@ def train_and_score(
     score: str,
     path: str,
 ) -> DataFrame:
-    """Train on some labels, judge on the held-out ones, save under ``path`` and score every row."""
+    """Train on some labels, test on the held-out ones, save under ``path`` and score every row."""
     examples = snapshot(examples).frame
     classifier = Classifier.train(examples.where(~is_held_out), features, label)
     quality = classifier.evaluate(examples.where(is_held_out), label)

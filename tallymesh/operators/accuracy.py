@@ -1,4 +1,4 @@
-"""How well a sketch does, judged against exact frequencies.
+"""How well a sketch does, measured against exact frequencies.
 
 Functions that take ``freqs`` read it more than once, so pass a stored table or a snapshot.
 """
@@ -63,7 +63,7 @@ def sketch_accuracy(
 ) -> DataFrame:
     """``*by, range_items, distinct_items, f2, f2_estimate, avg_rel_error``, beside ``more``.
 
-    ``freqs`` are the frequencies that were sketched, and ``top`` those to judge, with ``est_freq``.
+    ``freqs`` are the frequencies that were sketched, and ``top`` the highest, with ``est_freq``.
     """
     by = sketch.by
     exact = frequency_statistics(freqs, by).withColumnRenamed("total_items", "range_items")

@@ -18,6 +18,7 @@ from tallymesh.functions.arithmetic import pairs_among, quotient
 from tallymesh.operators.graph import Graph
 from tallymesh.operators.triangles import TriangleSearch, graph_size
 from tallymesh.plans.combining import stack, totals
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.ranking import top_rows
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
@@ -27,7 +28,8 @@ IMPLICIT_BASKETS = 6
 
 def _edges_of_small_baskets(lines: DataFrame) -> DataFrame:
     """``src, dst`` from baskets that were counted and found to be small. Repeats stay."""
-    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    by_basket = lines.repartition(Limits.of(lines).partitions, "basket").groupBy("basket")
+    baskets = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "src"))
     return firsts.select("src", F.explode(later).alias("dst"))
@@ -87,12 +89,12 @@ def _triangles_on_two_listed_edges(edges: DataFrame) -> DataFrame:
     """Two listed edges at one vertex form a triangle if their far ends' masks overlap."""
     ends = F.stack(F.lit(2), "src", "dst_mask", "dst", "src_mask").alias("vertex", "mask")
     per_mask = edges.select(ends).where(F.col("mask") != 0).groupBy("vertex", "mask").count()
-    per_vertex = per_mask.groupBy("vertex").agg(F.collect_list(F.struct("mask", "count")).alias("all"))
+    per_vertex = per_mask.groupBy("vertex").agg(F.expr("collect_list(struct(mask, count)) AS far"))
     mask, count = F.col("mask"), F.col("count")
-    joined = F.filter("all", lambda far: (far["mask"] > mask) & (far["mask"].bitwiseAND(mask) != 0))
+    joined = F.expr("filter(far, other -> other.mask > mask AND (other.mask & mask) <> 0)")
     in_higher_masks = F.aggregate(joined["count"], F.lit(0).cast("long"), lambda a, b: a + b)
     triangles = pairs_among(count) + count * in_higher_masks
-    return per_vertex.select("all", F.inline("all")).select(triangles.alias("triangles"))
+    return per_vertex.select("far", F.inline("far")).select(triangles.alias("triangles"))
 
 
 def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame:
@@ -106,7 +108,7 @@ def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame
     # There are fewer than 2**IMPLICIT_BASKETS masks.
     items = dict(masks.frame.groupBy("mask").count().collect())
     implicit_edges, implicit_triangles = _implicit_counts(items)
-    vertices = totals(["vertex"], graph.degrees.frame, masks.frame.select(F.col("item").alias("vertex")))
+    vertices = totals(["vertex"], graph.degrees.frame, masks.frame.selectExpr("item AS vertex"))
     return totals(
         (),
         vertices.select(F.lit(1).alias("vertices"), "degree"),
@@ -146,9 +148,10 @@ def cooccurrence_triangles(
         return graph_size(Graph(_edges_of_small_baskets(lines).distinct()))
 
     hot = HotKeys.among(large.frame, ["basket"], "size")
-    largest = top_rows(large.frame, (), [F.desc("size"), F.asc("basket")], IMPLICIT_BASKETS, "place")
-    bit = F.call_function("shiftleft", F.lit(1), F.col("place") - 1)
-    masks = lines.join(F.broadcast(largest), "basket").groupBy("item").agg(F.bit_or(bit).alias("mask"))
+    by_size = [F.desc("size"), F.asc("basket")]
+    largest = top_rows(large.frame, (), by_size, IMPLICIT_BASKETS, "place")
+    mask = F.expr("bit_or(shiftleft(1, place - 1)) AS mask")
+    masks = lines.join(F.broadcast(largest), "basket").groupBy("item").agg(mask)
     other_large = Sized(large.frame.join(F.broadcast(largest), "basket", "anti"), large.rows)
     listed = stack(
         _edges_of_small_baskets(lookup(lines, large, ["basket"], "anti", hot)),

@@ -5,8 +5,6 @@ A log has the columns ``change_id, src, dst, is_added, changed_at``. An edge's l
 repeated deliveries matter. Edges without a change stay as they are.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,15 @@ from tallymesh.operators.graph import (
     undirected_records,
 )
 from tallymesh.operators.triangles import SIDES, TriangleSearch
-from tallymesh.plans.combining import stack, totals
+from tallymesh.plans.combining import side_by_side, stack, totals
 from tallymesh.plans.prefilter import KeyFilter
 
 # An edge's ``presence`` has a bit for each side of a change. A triangle's is the AND of three.
 BEFORE = 1
 AFTER = 2
 
-_START_DAY = -(2**31)
+# The day, before any real date, on which the edges of the starting graph appear.
+_START_DAY = -(2**30)
 
 
 def is_usable_change() -> Column:
@@ -40,11 +39,6 @@ def edge_events(log: DataFrame) -> DataFrame:
     return usable.select(*ordered_ends(), "changed_at", "change_id", "is_added")
 
 
-def starting_events(records: DataFrame) -> DataFrame:
-    """A graph's edges as additions without a time, which every real change outranks."""
-    return undirected_records(records).withColumn("is_added", F.lit(True))
-
-
 def deciding_event(among: Column | None = None) -> Column:
     """Aggregate: the struct ``changed_at, change_id, is_added`` of a group's last event."""
     event = F.struct("changed_at", "change_id", "is_added")
@@ -57,39 +51,42 @@ def last_events(events: DataFrame) -> DataFrame:
     return last.select("src", "dst", "last.*")
 
 
-def apply_changes(records: DataFrame, log: DataFrame) -> DataFrame:
-    """``src, dst, changed_at``: the edges after all changes; null time for untouched edges."""
-    decided = last_events(stack(edge_events(log), starting_events(records)))
-    return decided.where("is_added").select("src", "dst", "changed_at")
+def presence_of_edges(
+    edges: DataFrame, arriving: DataFrame, applied: DataFrame | None = None
+) -> DataFrame:
+    """``src, dst, presence`` of the edges that exist before or after the ``arriving`` events.
 
+    The graph before them is ``edges``, with ``src < dst``, plus any ``applied`` events.
+    """
+    events = arriving.withColumn("is_applied", F.lit(False))
+    if applied is not None:
+        events = stack(events, applied.withColumn("is_applied", F.lit(True)))
+    verdicts = events.groupBy("src", "dst").agg(
+        deciding_event(F.col("is_applied"))["is_added"].alias("before"),
+        deciding_event()["is_added"].alias("after"),
+    )
+    states = side_by_side(["src", "dst"], verdicts, edges.selectExpr("src", "dst", "true AS start"))
+    bits = f"if(coalesce(before, start), {BEFORE}, 0) | if(coalesce(after, start), {AFTER}, 0)"
+    return states.selectExpr("src", "dst", f"{bits} AS presence").where("presence <> 0")
 
-def presence(before: Column, after: Column) -> Column:
-    """The ``presence`` bits from two flags, of which null means absent."""
-    bits = F.when(before, BEFORE).otherwise(0) + F.when(after, AFTER).otherwise(0)
-    return bits.alias("presence")
 
+class Surroundings:
+    """Selects the edges that share a vertex with some ``changed`` edges, and maybe a few more.
 
-def presence_of_edges(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """``src, dst, presence`` of the edges that exist before or after the ``arriving`` events."""
-    events = stack(arriving, known.withColumn("is_known", F.lit(True)))
-    before, after = deciding_event(F.col("is_known")), deciding_event()
-    edges = events.groupBy("src", "dst").agg(presence(before["is_added"], after["is_added"]))
-    return edges.where(F.col("presence") != 0)
+    Every triangle on a changed edge lies among them, so the rest of a graph need not be shuffled.
+    """
 
+    def __init__(self, changed: DataFrame) -> None:
+        self._touched = KeyFilter(edge_ends(changed), "vertex")
 
-def around(edges: DataFrame, changed: DataFrame) -> DataFrame:
-    """A superset of the ``edges`` that share a vertex with a ``changed`` edge, found by one scan.
-
-    Every triangle on a changed edge lies within it, so the rest of the graph is never shuffled.
-    """
-    touched = KeyFilter(edge_ends(changed), ["vertex"])
-    return touched.matching_any(edges, ["src"], ["dst"])
+    def within(self, edges: DataFrame) -> DataFrame:
+        """The rows of ``edges``, or of edge events, that lie in the surroundings."""
+        return self._touched.matching_any(edges, "src", "dst")
 
 
 def triangle_presence(search: TriangleSearch) -> DataFrame:
     """``*keys, presence`` of each triangle in a graph whose edges have a ``presence``."""
-    first, second, third = map(F.col, SIDES)
-    in_all = first.bitwiseAND(second).bitwiseAND(third)
+    in_all = F.expr(" & ".join(SIDES))
     return search.sides("presence").select(*search.keys, in_all.alias("presence"))
 
 
@@ -97,8 +94,7 @@ def change_counts(graph: Graph) -> DataFrame:
     """One row of edges ``added, removed`` and triangles ``kept, created, destroyed``."""
 
     def tally(rows: DataFrame, **kinds: int) -> DataFrame:
-        flags = {name: (F.col("presence") == bits).cast("int") for name, bits in kinds.items()}
-        return rows.withColumns(flags).select(*kinds)
+        return rows.selectExpr(*(f"int(presence = {bits}) {name}" for name, bits in kinds.items()))
 
     return totals(
         (),
@@ -121,13 +117,13 @@ def triangle_count_update(
     triangles_destroyed, triangles_after``. Given ``triangles_before``, only the surroundings of
     the changes are searched. Without it, one search of the whole graph yields every figure.
     """
-    known, arriving = starting_events(records), edge_events(log)
+    edges, arriving = undirected_records(records), edge_events(log)
     if triangles_before is None:
         before = F.col("triangles_kept") + F.col("triangles_destroyed")
     else:
         before = F.lit(triangles_before).cast("long")
-        known = around(known, arriving)
-    graph = Graph(presence_of_edges(known, arriving))
+        edges = Surroundings(arriving).within(edges)
+    graph = Graph(presence_of_edges(edges, arriving))
     after = before + F.col("triangles_created") - F.col("triangles_destroyed")
     return change_counts(graph).select(
         "edges_added",
@@ -141,32 +137,36 @@ def triangle_count_update(
 
 def _timelines(records: DataFrame, dated_events: DataFrame) -> DataFrame:
     """``src, dst, flips``: the ascending days on which an edge appears, vanishes, appears..."""
-    start = starting_events(records).withColumn("day", F.lit(_START_DAY))
-    at_end_of_day = (
-        stack(dated_events, start)
-        .groupBy("src", "dst", "day")
-        .agg(deciding_event()["is_added"].alias("exists"))
-    )
-    existed = F.lag("exists", 1, False).over(Window.partitionBy("src", "dst").orderBy("day"))
-    return (
-        at_end_of_day.withColumn("existed", existed)
-        .where(F.col("exists") != F.col("existed"))
+    changed = (
+        dated_events.groupBy("src", "dst", "day")
+        .agg(deciding_event()["is_added"].alias("present"))
         .groupBy("src", "dst")
-        .agg(F.sort_array(F.collect_list("day")).alias("flips"))
+        .agg(F.expr("sort_array(collect_list(struct(day, present))) AS days"))
+    )
+    start = undirected_records(records).distinct().withColumn("start", F.lit([_START_DAY]))
+    was_present = "coalesce(get(days, index - 1).present, start IS NOT NULL)"
+    flips = f"filter(days, (day, index) -> day.present <> {was_present}).day"
+    return start.join(changed, ["src", "dst"], "full").selectExpr(
+        "src", "dst", f"concat(coalesce(start, array()), coalesce({flips}, array())) AS flips"
     )
 
 
-def _triangle_steps(sides: DataFrame, names: Sequence[str]) -> DataFrame:
+def _triangle_steps(sides: DataFrame) -> DataFrame:
     """``day, triangles``: +1 or -1 whenever three timelines start or stop overlapping."""
-    day = F.col("day")
 
-    def all_exist(through: Column) -> Column:
-        flipped = (F.size(F.filter(name, lambda flip: flip <= through)) for name in names)
-        return F.least(*(flips % 2 for flips in flipped))
+    def all_present(day: str) -> str:
+        flips_so_far = (f"size(filter({side}, flip -> flip <= {day}))" for side in SIDES)
+        return f"({' & '.join(flips_so_far)} & 1)"
 
-    step = all_exist(day) - all_exist(day.cast("long") - 1)
-    flip_days = F.explode(F.array_distinct(F.concat(*names)))
-    return sides.withColumn("day", flip_days).select("day", step.alias("triangles"))
+    # Most triangles never lose an edge. They take a single step, when their last edge appears.
+    days = "if(is_lasting, array(array_max(flips)), array_distinct(flips))"
+    step = f"if(is_lasting, 1, {all_present('day')} - {all_present('day - 1')})"
+    return (
+        sides.withColumn("flips", F.concat(*SIDES))
+        .withColumn("is_lasting", F.expr(" AND ".join(f"size({side}) = 1" for side in SIDES)))
+        .selectExpr("*", f"explode({days}) AS day")
+        .selectExpr("day", f"{step} AS triangles")
+    )
 
 
 def daily_triangle_counts(records: DataFrame, log: DataFrame) -> DataFrame:
@@ -176,10 +176,9 @@ def daily_triangle_counts(records: DataFrame, log: DataFrame) -> DataFrame:
     """
     events = edge_events(log).withColumn("day", F.unix_date(utc_date("changed_at")))
     graph = Graph(_timelines(records, events))
-    edge_steps = graph.edges.frame.select(F.posexplode("flips").alias("index", "day")).select(
-        "day", (1 - 2 * (F.col("index") % 2)).alias("edges")
-    )
-    triangle_steps = _triangle_steps(TriangleSearch.of(graph).sides("flips"), SIDES)
+    flips = graph.edges.frame.selectExpr("posexplode(flips) AS (index, day)")
+    edge_steps = flips.selectExpr("day", "if(index % 2 = 0, 1, -1) AS edges")
+    triangle_steps = _triangle_steps(TriangleSearch.of(graph).sides("flips"))
     changes = events.select("day", F.lit(1).alias("changes"))
     # One row per calendar day is all that reaches this window.
     to_date = Window.orderBy("day")

@@ -11,7 +11,6 @@ from tallymesh.operators.graph import (
     undirected_records,
 )
 from tallymesh.plans.combining import stack
-from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
@@ -35,28 +34,34 @@ def _distinct_pairs(graph: Graph, pairs: DataFrame) -> Snapshot:
     )
 
 
-def _near_neighbors(graph: Graph, pairs: Snapshot) -> DataFrame:
-    """Each pair once per ``neighbor`` of its near end.
+def _paths(graph: Graph, pairs: Sized, neighbors: DataFrame, popular: HotKeys) -> DataFrame:
+    """Each pair once per ``neighbor`` of its near end, with the edge that would close the path.
 
     Either side of this join can be hot: a vertex may be in many pairs, or have many neighbours.
     So each side is scattered by its own hot keys and copied for those of the other.
     """
     on = ["near"]
-    has_few_pairs = pairs.rows <= Limits.of(pairs.frame).hot_key_rows
-    popular = HotKeys() if has_few_pairs else HotKeys.of(pairs.frame, on)
-    neighbors = both_directions(graph.edges.frame).withColumnRenamed("vertex", "near")
-    left = graph.hubs.replicate(popular.scatter(pairs.frame, on, "pair_salt"), on, "hub_salt")
-    right = popular.replicate(graph.hubs.scatter(neighbors, on, "hub_salt"), on, "pair_salt")
-    return left.join(right, [*on, "pair_salt", "hub_salt"]).drop("pair_salt", "hub_salt")
+    if pairs.is_small:
+        paths = neighbors.join(F.broadcast(pairs.frame), on)
+    else:
+        left = graph.hubs.replicate(popular.scatter(pairs.frame, on, "pair_salt"), on, "hub_salt")
+        right = popular.replicate(graph.hubs.scatter(neighbors, on, "hub_salt"), on, "pair_salt")
+        paths = left.join(right, [*on, "pair_salt", "hub_salt"])
+    return paths.select(*pairs.frame.columns, "neighbor", *ordered_ends("neighbor", "far"))
 
 
-def _judge_pairs(graph: Graph, pairs: Snapshot) -> Sized:
+def _measure_pairs(graph: Graph, pairs: Snapshot) -> Sized:
     """``src, dst, min_degree, max_degree, is_edge, common_neighbors`` of each distinct pair."""
-    paths = _near_neighbors(graph, pairs).select("*", *ordered_ends("neighbor", "far"))
+    neighbors = both_directions(graph.edges.frame).withColumnRenamed("vertex", "near")
+    popular = HotKeys() if pairs.is_small else HotKeys.of(pairs.frame, ["near"])
     edges = Sized(graph.edges.frame.withColumn("closes", F.lit(True)), graph.edges.rows)
-    # An edge is asked for at most once per neighbour of its ends, so only hubs make one hot.
-    checked = lookup(paths, edges, ["src", "dst"], "left", None if graph.hubs else HotKeys())
-    judged = (
+    hot = HotKeys()
+    if graph.hubs and not edges.is_small:
+        # An edge closes at most one path per neighbour of the end they pass through.
+        hubs, _ = graph.hubs.separate(neighbors, ["neighbor"])
+        hot = HotKeys.of(_paths(graph, pairs, hubs, popular), ["src", "dst"])
+    checked = lookup(_paths(graph, pairs, neighbors, popular), edges, ["src", "dst"], "left", hot)
+    measured = (
         stack(checked, pairs.frame)
         .groupBy(*ordered_ends("near", "far"), "min_degree", "max_degree")
         .agg(
@@ -64,7 +69,7 @@ def _judge_pairs(graph: Graph, pairs: Snapshot) -> Sized:
             F.count("closes").alias("common_neighbors"),
         )
     )
-    return Sized(judged, pairs.rows)
+    return Sized(measured, pairs.rows)
 
 
 def closing_triangles(records: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -72,11 +77,11 @@ def closing_triangles(records: DataFrame, pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has ``src`` and ``dst``, which come back in ascending order, and an id of the
     caller's. The added columns are null unless the pair has two different ends. Each distinct
-    pair is judged once, by walking the neighbours of its end with the lower degree.
+    pair is measured once, by walking the neighbours of its end with the lower degree.
     """
     graph = Graph.of(records)
-    judged = _judge_pairs(graph, _distinct_pairs(graph, pairs))
+    measured = _measure_pairs(graph, _distinct_pairs(graph, pairs))
     is_pair = F.coalesce(joins_two_vertices(), F.lit(False))
     others = [name for name in pairs.columns if name not in ("src", "dst")]
     usable = pairs.where(is_pair).select(*others, *ordered_ends())
-    return stack(lookup(usable, judged, ["src", "dst"]), pairs.where(~is_pair))
+    return stack(lookup(usable, measured, ["src", "dst"]), pairs.where(~is_pair))

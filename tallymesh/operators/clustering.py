@@ -64,15 +64,16 @@ def edge_support(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``overlap`` is the share of the ends' other neighbours that they have in common, null if
     they have no other neighbour.
     """
-    search = TriangleSearch.of(Graph.of(records, by))
+    graph = Graph.of(records, by)
     three_sides = F.stack(F.lit(3), "low", "mid", "low", "high", "mid", "high")
     sides = (
-        search.corners()
+        TriangleSearch.of(graph)
+        .corners()
         .select(*by, three_sides.alias("src", "dst"))
         .select(*by, *ordered_ends(), F.lit(1).alias("triangles"))
     )
-    other_edges = F.col("src_degree") + F.col("dst_degree") - 2
-    edges = search.edges.select(*by, "src", "dst", other_edges.alias("other_edges"))
+    other_edges = F.expr("src_degree + dst_degree - 2 AS other_edges")
+    edges = graph.edges_with_degrees().select(*by, "src", "dst", other_edges)
     overlap = ratio(F.col("triangles"), F.col("other_edges") - F.col("triangles"))
     return totals([*by, "src", "dst"], edges, sides).select(
         *by, "src", "dst", "triangles", overlap.alias("overlap")

@@ -15,19 +15,13 @@ from tallymesh.plans.skew import lookup
 
 
 def k_core(records: DataFrame, k: int) -> DataFrame:
-    """``vertex, degree, core_degree``: the largest set whose vertices have ``k`` neighbours in it."""
+    """``vertex, degree, core_degree``: the largest set in which all have ``k`` neighbours."""
     require_positive(k=k)
     edges = Graph.of(records).edges.frame
     core = peel(edges, ["src", "dst"], k).toDF("vertex", "core_degree")
     return vertex_degrees(edges).join(core, "vertex")
 
 
-def core_numbers(records: DataFrame) -> DataFrame:
-    """``vertex, core``: for every vertex with an edge, the largest ``k`` whose core holds it."""
-    levels = peel_levels(Graph.of(records).edges, ["src", "dst"])
-    return levels.select(F.col("member").alias("vertex"), F.col("level").cast("int").alias("core"))
-
-
 def k_truss(records: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """``*by, src, dst, triangles``: the largest set whose edges lie in ``k - 2`` of its triangles.
 

@@ -25,11 +25,15 @@ def _rank(node: str, level: int) -> Column:
 
 
 def _contract(links: DataFrame, level: int) -> Snapshot:
-    """``node, roots``: the local roots of each node, of which a task gives at most a few."""
+    """``node, roots``: the local roots of each node, at most one from each chunk of links."""
     kernel = partial(kernels.local_roots, rows=Limits.of(links).task_rows)
-    ranked = links.select("a", "b", *(_rank(end, level).alias(f"{end}_rank") for end in "ab"))
+    # Sorted links fall into the same chunks when a lost task is run again. Otherwise old and new
+    # roots could mix in the shuffle and leave a component split.
+    ordered = links.select("a", "b").sortWithinPartitions("a", "b")
+    ranked = ordered.withColumns({f"{end}_rank": _rank(end, level) for end in "ab"})
     rooted = ranked.mapInArrow(kernel, "node long, root long")
-    roots = rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+    by_node = rooted.repartition("node").groupBy("node")
+    roots = by_node.agg(F.sort_array(F.collect_set("root")).alias("roots"))
     return snapshot(roots, ties=F.sum(F.size("roots") - 1))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
-from tallymesh.functions.arithmetic import integer_median_agg, relative_error
+from tallymesh.functions.arithmetic import integer_median_agg, long_array, relative_error
 from tallymesh.functions.colorings import Coloring, RandomColoring
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.functions.sketch_hashing import Hashing
@@ -48,7 +48,7 @@ class ColorSample:
 
     def in_any_run(self, records: DataFrame) -> DataFrame:
         """The records that some run keeps. Nothing else needs to be shuffled."""
-        return records.where(F.exists(F.lit(list(self.runs)), self._is_kept))
+        return records.where(F.exists(long_array(self.runs), self._is_kept))
 
     def per_run(self, edges: DataFrame) -> DataFrame:
         """Each edge once for every ``run`` that keeps it."""
@@ -161,7 +161,7 @@ def adaptive_triangle_estimate(
         records.sparkSession,
         edges=F.lit(graph.edges.rows).cast("long"),
         runs=F.lit(len(values)),
-        run_estimates=F.lit(values).cast("array<long>"),
+        run_estimates=long_array(values),
         estimate=F.lit(mean),
         std_error=F.lit(std_error),
         converged=F.lit(converged),

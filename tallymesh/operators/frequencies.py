@@ -20,9 +20,7 @@ _RANKS_PER_ROW = 10_000
 
 def counted_rows(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows that have an item and all their keys."""
-    for name in (*by, "item"):
-        items = items.where(F.col(name).isNotNull())
-    return items
+    return items.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*by, "item")))
 
 
 def in_range(left: int, right: int) -> Column:

@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.arithmetic import pairs_among, quotient
-from tallymesh.plans.combining import one_row
-from tallymesh.plans.limits import Limits
+from tallymesh.plans.combining import one_row, totals
 from tallymesh.plans.ranking import number_rows
-from tallymesh.plans.scratch import Snapshot, snapshot
+from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
+# Vertices with at most this many neighbours are cheap to search in any order.
+LOW_DEGREE = 32
+
 
 def ordered_ends(one: str = "src", other: str = "dst") -> list[Column]:
     """Two vertex columns as ``src``, the smaller, and ``dst``, the larger."""
     return [
-        F.least(one, other).cast("long").alias("src"),
-        F.greatest(one, other).cast("long").alias("dst"),
+        F.expr(f"bigint(least({one}, {other})) AS src"),
+        F.expr(f"bigint(greatest({one}, {other})) AS dst"),
     ]
 
 
 def joins_two_vertices() -> Column:
     """True for records with two different ends; false or null for all others."""
-    return F.col("src") != F.col("dst")
+    return F.expr("src <> dst")
 
 
 def undirected_records(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,13 +51,12 @@ def simple_edges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def edge_ends(edges: DataFrame, by: Sequence[str] = (), name: str = "vertex") -> DataFrame:
     """One row for each end of each edge."""
-    return edges.select(*by, F.explode(F.array("src", "dst")).alias(name))
+    return edges.select(*by, F.expr(f"explode(array(src, dst)) AS {name}"))
 
 
 def both_directions(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, vertex, neighbor``: every edge as seen from each of its ends."""
-    directions = F.stack(F.lit(2), "src", "dst", "dst", "src")
-    return edges.select(*by, directions.alias("vertex", "neighbor"))
+    return edges.select(*by, F.expr("stack(2, src, dst, dst, src) AS (vertex, neighbor)"))
 
 
 def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,23 +96,36 @@ class Graph:
     @cached_property
     def degrees(self) -> Snapshot:
         """``*by, vertex, degree`` for every vertex with an edge."""
-        return snapshot(vertex_degrees(self.edges.frame, self.by), highest=F.max("degree"))
+        return snapshot(
+            vertex_degrees(self.edges.frame, self.by),
+            highest=F.expr("coalesce(max(degree), 0)"),
+            busy=F.expr(f"count_if(degree > {LOW_DEGREE})"),
+        )
 
     @cached_property
     def hubs(self) -> HotKeys:
         """The ``(*by, vertex)`` keys with too many edges for one task."""
-        degrees = self.degrees
-        if (degrees.stats["highest"] or 0) <= Limits.of(degrees.frame).hot_key_rows:
-            return HotKeys()
-        return HotKeys.among(degrees.frame, [*self.by, "vertex"], "degree")
+        highest = self.degrees.stats["highest"]
+        return HotKeys.among(self.degrees.frame, [*self.by, "vertex"], "degree", highest)
 
-    def edges_with_degrees(self) -> DataFrame:
-        """The edges with ``src_degree`` and ``dst_degree`` added."""
+    def _attach(self, degrees: Sized) -> DataFrame:
         edges = self.edges.frame
         for end in ("src", "dst"):
-            degrees = self.degrees.renamed(vertex=end, degree=f"{end}_degree")
-            edges = lookup(edges, degrees, [*self.by, end], hot=self.hubs)
-        return edges
+            of_end = degrees.renamed(vertex=end, degree=f"{end}_degree")
+            edges = lookup(edges, of_end, [*self.by, end], "left", self.hubs)
+        return edges.fillna(0, ["src_degree", "dst_degree"])
+
+    def edges_with_degrees(self) -> DataFrame:
+        """The edges with ``src_degree`` and ``dst_degree`` added."""
+        return self._attach(self.degrees)
+
+    def edges_with_high_degrees(self) -> DataFrame:
+        """Like ``edges_with_degrees``, but degrees up to ``LOW_DEGREE`` read as 0.
+
+        Few vertices lie above that, so they can be broadcast long after all vertices cannot.
+        """
+        busy = self.degrees.frame.where(f"degree > {LOW_DEGREE}")
+        return self._attach(Sized(busy, self.degrees.stats["busy"]))
 
 
 def count_edges(records: DataFrame) -> DataFrame:
@@ -121,28 +135,27 @@ def count_edges(records: DataFrame) -> DataFrame:
     ``self_loops``, distinct ``edges`` and ``repeated_records``; and the edges' ``vertices``.
     """
     # Self-loops share one group and incomplete rows another, so one scan serves every count.
-    is_edge = joins_two_vertices()
-    groups = records.groupBy(
-        is_edge.alias("is_edge"),
-        F.when(is_edge, F.least("src", "dst")).alias("src"),
-        F.when(is_edge, F.greatest("src", "dst")).alias("dst"),
-    ).count()
-    ends = groups.select("is_edge", "count", F.explode(F.array("src", "dst")).alias("vertex"))
-    per_vertex = ends.groupBy("is_edge", "vertex").agg(
-        F.sum("count").alias("record_ends"), F.count("*").alias("degree")
+    kinds = records.selectExpr(
+        "src <> dst AS is_edge",
+        "if(src <> dst, least(src, dst), NULL) AS src",
+        "if(src <> dst, greatest(src, dst), NULL) AS dst",
     )
-
-    def halved(column: str, condition: Column) -> Column:
-        return quotient(F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)), 2)
-
-    kind = F.col("is_edge")
-    return per_vertex.agg(
-        halved("record_ends", kind.isNull()).alias("null_rows"),
-        halved("record_ends", kind.isNotNull()).alias("edge_records"),
-        halved("record_ends", ~kind).alias("self_loops"),
-        halved("degree", kind).alias("edges"),
-        (halved("record_ends", kind) - halved("degree", kind)).alias("repeated_records"),
-        F.count("vertex").alias("vertices"),
+    per_vertex = totals(
+        ["is_edge", "vertex"],
+        kinds.groupBy("is_edge", "src", "dst")
+        .count()
+        .selectExpr("is_edge", "stack(2, src, count, 1, dst, 0L, 0) AS (vertex, records, pairs)"),
+    )
+    return totals(
+        (),
+        per_vertex.selectExpr(
+            "if(is_edge IS NULL, records, 0) AS null_rows",
+            "if(is_edge IS NOT NULL, records, 0) AS edge_records",
+            "if(NOT is_edge, records, 0) AS self_loops",
+            "if(is_edge, pairs, 0) AS edges",
+            "if(is_edge, records - pairs, 0) AS repeated_records",
+            "if(is_edge, 1, 0) AS vertices",
+        ),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.sketch_hashing import Hashing
-from tallymesh.operators.frequencies import counted_rows
+from tallymesh.operators.frequencies import counted_rows, item_frequencies
 from tallymesh.operators.graph import edge_ends, joins_two_vertices
 from tallymesh.operators.sketches import count_sketch, estimate_frequencies
 from tallymesh.plans.ranking import top_rows
@@ -21,7 +21,10 @@ def sketch_hub_vertices(records: DataFrame, hashing: Hashing, k: int) -> DataFra
     """
     require_positive(k=k)
     ends = edge_ends(records.where(joins_two_vertices()), name="item")
-    estimates = estimate_frequencies(count_sketch(ends, hashing), ends.distinct())
+    # Listing the vertices to ask for takes this aggregation anyway, and each is then hashed once.
+    vertices = snapshot(item_frequencies(ends)).frame
+    sketch = count_sketch(vertices, hashing, weight="freq")
+    estimates = estimate_frequencies(sketch, vertices.select("item"))
     hubs = top_rows(estimates, (), [F.desc("est_freq"), F.asc("item")], k, "hub_rank")
     return hubs.select("item", "hub_rank", "est_freq").toDF("vertex", "hub_rank", "est_records")
 
@@ -44,7 +47,7 @@ def sketch_frequency_changes(
     minus the earlier one's is built in a single pass in which earlier rows weigh -1.
     """
     change = F.col("later") - F.col("earlier")
-    periods = snapshot(_two_periods(items, is_later), total=F.sum(F.col("earlier") + F.col("later")))
+    periods = snapshot(_two_periods(items, is_later), total=F.expr("sum(earlier + later)"))
     total = periods.stats["total"] or 0
     difference = count_sketch(periods.frame.withColumn("change", change), hashing, weight="change")
     return (

@@ -17,6 +17,9 @@ from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
+# Once this share of the members has fallen, dropping their groups beats scanning them again.
+_REWRITE_SHARE = 0.25
+
 
 def _support(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
     memberships = groups.select(F.explode(F.array(*members)).alias("member"))
@@ -24,9 +27,7 @@ def _support(groups: DataFrame, members: Sequence[str], name: str = "support") -
 
 
 def _hot_members(support: Snapshot, name: str) -> HotKeys:
-    if (support.stats["highest"] or 0) <= Limits.of(support.frame).hot_key_rows:
-        return HotKeys()
-    return HotKeys.among(support.frame, ["member"], name)
+    return HotKeys.among(support.frame, ["member"], name, support.stats["highest"])
 
 
 def _support_without(
@@ -63,7 +64,7 @@ def peel(groups: DataFrame, members: Sequence[str], minimum: int) -> DataFrame:
             return support.frame
         spent = [support, rewritten] if rewritten else [support]
 
-        while fallen.is_small and fallen.rows * (minimum - 1) * 4 <= support.rows * len(members):
+        while fallen.is_small and fallen.rows <= support.rows * _REWRITE_SHARE:
             remaining = _support_without(groups, members, support, fallen, minimum)
             known, fallen = fallen.rows, snapshot(remaining.where(is_weak).select("member"))
             if fallen.rows == known:

@@ -8,15 +8,15 @@ nothing extra. See Charikar, Chen and Farach-Colton, "Finding Frequent Items in
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_integer, require_range
-from tallymesh.functions.arithmetic import integer_median, integer_median_agg, quotient
+from tallymesh.functions.arithmetic import integer_median, integer_median_agg, long_array, quotient
 from tallymesh.functions.sketch_hashing import ColumnSizedHashing, Hashing
 from tallymesh.operators.frequencies import counted_rows
 from tallymesh.plans.combining import stack
-from tallymesh.plans.limits import Limits
+from tallymesh.plans.scratch import snapshot
 from tallymesh.plans.skew import HotKeys
 
 CELL = ("row_id", "bucket")
@@ -113,29 +113,42 @@ def estimate_distinct_keys(sketch: CountSketch, keys: DataFrame) -> DataFrame:
 
 
 def _estimate_in_place(sketch: CountSketch, keys: DataFrame) -> DataFrame:
-    """Answer every key where it lies, by looking its cells up in one broadcast of the sketch."""
+    """Answer every key where it lies, by looking its cells up in one broadcast of the sketch.
+
+    Cells are numbered through all rows. A join on ``row_id`` itself would be pushed down as a
+    filter and turn that one broadcast into one per row.
+    """
     hashing = sketch.hashing
-    counters = F.broadcast(sketch.counters())
-    readings: list[Column] = []
+    row = F.array_position(long_array(hashing.row_ids), F.col("row_id")) - 1
+    slot = (row * hashing.width + F.col("bucket")).alias("_slot")
+    counters = F.broadcast(sketch.cells.select(*sketch.by, slot, F.col("counter").alias("_value")))
+
+    cell = hashing.cell(F.col("item"), F.col("_row"))
+    wanted = {"_slot": F.col("_row").cast("long") * hashing.width + cell.bucket, "_sign": cell.sign}
+    readings = [f"_reading_{row}" for row in range(hashing.depth)]
     answered = keys
-    for row in range(hashing.depth):
-        cell = hashing.cell(F.col("item"), F.lit(row))
-        row_id, bucket, counter = (f"_{name}_{row}" for name in (*CELL, "counter"))
-        is_cell = (cell.row_id == F.col(row_id)) & (cell.bucket == F.col(bucket))
-        answered = answered.join(counters.toDF(row_id, bucket, counter), is_cell, "left")
-        readings.append(cell.sign * F.coalesce(counter, F.lit(0)))
+    for row, reading in enumerate(readings):
+        answered = (
+            answered.withColumn("_row", F.lit(row))
+            .withColumns(wanted)
+            .join(counters, [*sketch.by, "_slot"], "left")
+            .selectExpr("* EXCEPT (_value)", f"_sign * coalesce(_value, 0) AS {reading}")
+        )
     median = integer_median(F.array(*readings), F.lit(hashing.depth))
-    return answered.select(*keys.columns, F.when(F.col("item").isNotNull(), median).alias("est_freq"))
+    estimate = F.when(F.col("item").isNotNull(), median)
+    return answered.select(*keys.columns, estimate.alias("est_freq"))
 
 
 def estimate_frequencies(sketch: CountSketch, keys: DataFrame) -> DataFrame:
     """Add ``est_freq`` to any table of ``*by, item``; it is null for a null item.
 
     The estimate is the median over the sketch's rows of sign times counter, truncated toward
-    zero. It can be negative, and need not be 0 for an item that never occurred.
+    zero. It can be negative, and need not be 0 for an item that never occurred. The keys are not
+    shuffled unless the sketch is counted and found too large to broadcast.
     """
-    depth, width = sketch.hashing.depth, sketch.hashing.width
-    if not sketch.by and depth <= _MAX_JOINED_ROWS and depth * width <= Limits.of(keys).broadcast_rows:
+    cells = snapshot(sketch.cells)
+    sketch = replace(sketch, cells=cells.frame)
+    if cells.is_small and sketch.hashing.depth <= _MAX_JOINED_ROWS:
         return _estimate_in_place(sketch, keys)
     on = [*sketch.by, "item"]
     estimates = estimate_distinct_keys(sketch, keys.select(*on).distinct())

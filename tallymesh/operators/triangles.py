@@ -1,10 +1,10 @@
 """Exact triangle finding, the join that every graph analysis here is built on.
 
-Vertices are ranked by ``(degree, id)`` and each edge points at its higher-ranked end. However
-large a hub is, no vertex then points at more than ``sqrt(2 * edges)`` others, so its targets fit
-in one array. A triangle is found exactly once, at its two lowest-ranked vertices, by intersecting
-their arrays; two-edge paths never become rows. See Suri and Vassilvitskii, "Counting Triangles
-and the Curse of the Last Reducer", 2011.
+Vertices are ranked by ``(degree, id)``, all low degrees counting as equal, and each edge points at
+its higher-ranked end. However large a hub is, no vertex then points at more than ``LOW_DEGREE`` or
+``sqrt(2 * edges)`` others, so its targets fit in one array. A triangle is found exactly once, at
+its two lowest-ranked vertices, by intersecting their arrays; two-edge paths never become rows.
+See Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last Reducer", 2011.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,7 +28,7 @@ class TriangleSearch:
     """The triangles of a graph, or of subgraphs cut from it, in several shapes.
 
     Attributes:
-        edges: Simple edges with the degrees of both ends.
+        edges: Simple edges with the degrees by which their ends are ranked.
         by: The columns that tell graphs apart.
         hubs: The hot ``(*by, vertex)`` keys.
         parts: The columns that tell apart the subgraphs of one graph.
@@ -42,7 +42,7 @@ class TriangleSearch:
     @classmethod
     def of(cls, graph: Graph) -> "TriangleSearch":
         """Search the whole graph."""
-        return cls(graph.edges_with_degrees(), graph.by, graph.hubs)
+        return cls(graph.edges_with_high_degrees(), graph.by, graph.hubs)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -58,81 +58,75 @@ class TriangleSearch:
 
     def _targets(self, label: str | None) -> DataFrame:
         """``*keys, low, targets[, labels]``: what each vertex points at, in rank order."""
-        src_is_low = F.col("src_degree") <= F.col("dst_degree")
-        low = F.when(src_is_low, F.col("src")).otherwise(F.col("dst"))
-        carried = [label] if label else []
-        arcs = self.edges.select(
-            *self.keys,
-            # Being provably not null, ``low`` gets no extra filter on one side of the
-            # self-join, which lets both sides read the same shuffle.
-            F.coalesce(low, F.lit(0)).alias("low"),
-            F.when(src_is_low, F.col("dst")).otherwise(F.col("src")).alias("target"),
-            F.greatest("src_degree", "dst_degree").alias("target_degree"),
-            *carried,
+        fields = [
+            "greatest(src_degree, dst_degree) AS degree",
+            "if(src_degree <= dst_degree, dst, src) AS target",
+        ]
+        arrays = ["arcs.target AS targets"]
+        if label:
+            fields.append(f"{label} AS label")
+            arrays.append("arcs.label AS labels")
+        arcs = self._select(
+            self.edges,
+            # Being provably not null, ``low`` gets no extra filter on one side of the self-join,
+            # which lets both sides read the same shuffle.
+            "coalesce(if(src_degree <= dst_degree, src, dst), 0) AS low",
+            f"struct({', '.join(fields)}) AS arc",
         )
-        ranked = F.sort_array(F.collect_list(F.struct("target_degree", "target", *carried)))
         # Collecting before the shuffle would shrink nothing, and the work that follows outweighs
         # the shuffled bytes, so the partition count is fixed against adaptive coalescing.
-        return (
+        collected = (
             arcs.repartition(Limits.of(arcs).partitions, *self.keys, "low")
             .groupBy(*self.keys, "low")
-            .agg(ranked["target"].alias("targets"), *(ranked[c].alias("labels") for c in carried))
+            .agg(F.expr("sort_array(collect_list(arc)) AS arcs"))
         )
+        return self._select(collected, "low", *arrays)
 
     def _meetings(self, label: str | None = None) -> DataFrame:
-        """Each edge ``low, mid`` beside ``mid``'s targets and ``low``'s targets above ``mid``."""
+        """Each edge ``low, mid`` with ``highs``, the vertices that both its ends point at."""
         targets = self._targets(label)
-        index = F.col("index")
-
-        def above_mid(array: str) -> Column:
-            return F.slice(array, index + 2, F.size(array)).alias(f"low_{array}")
-
-        labels = [F.get("labels", index).alias("low_mid"), above_mid("labels")] if label else []
-        requests = (
-            targets.select("*", F.posexplode("targets").alias("index", "mid"))
-            .where(index + 1 < F.size("targets"))
-            .select(*self.keys, "low", "mid", above_mid("targets"), *labels)
-        )
+        # Only the targets ranked above ``mid`` can be shared, which halves what is sent to it.
+        sent = ["slice(targets, index + 2, size(targets)) AS low_targets"]
+        if label:
+            sent.append("slice(labels, index + 2, size(labels)) AS low_labels")
+            sent.append("labels[index] AS low_mid")
+        arcs = targets.selectExpr("*", "posexplode(targets) AS (index, mid)")
+        requests = self._select(arcs.where("index + 1 < size(targets)"), "low", "mid", *sent)
         answers = targets.withColumnRenamed("low", "mid")
-        return self.hubs.join(requests, answers, [*self.by, "mid"], also_on=self.parts)
+        met = self.hubs.join(requests, answers, [*self.by, "mid"], also_on=self.parts)
+        return met.selectExpr("*", "array_intersect(targets, low_targets) AS highs")
 
-    @staticmethod
-    def _highs() -> Column:
-        return F.array_intersect("targets", "low_targets")
+    def _triangles(self, label: str | None = None) -> DataFrame:
+        # A plain explode would make Spark intersect a second time, to filter empty arrays early.
+        highs = self._meetings(label).selectExpr("*", "explode_outer(highs) AS high")
+        return highs.where("high IS NOT NULL")
+
+    def _select(self, rows: DataFrame, *expressions: str) -> DataFrame:
+        return rows.select(*self.keys, *map(F.expr, expressions))
 
     def partial_counts(self) -> DataFrame:
         """``*keys, triangles``: many rows whose sum per key is its number of triangles."""
-        found = F.size(self._highs()).cast("long")
-        return self._meetings().select(*self.keys, found.alias("triangles"))
+        return self._select(self._meetings(), "bigint(size(highs)) AS triangles")
 
     def corners(self) -> DataFrame:
         """``*keys, low, mid, high``: each triangle once, its vertices in rank order."""
-        high = F.explode(self._highs()).alias("high")
-        return self._meetings().select(*self.keys, "low", "mid", high)
+        return self._select(self._triangles(), *CORNERS)
 
     def vertex_shares(self) -> DataFrame:
         """``*keys, vertex, triangles``: rows whose sum per vertex is its number of triangles."""
-        vertex = F.explode(F.array(*CORNERS)).alias("vertex")
-        return self.corners().select(*self.keys, vertex, F.lit(1).alias("triangles"))
+        vertex = "explode(array(low, mid, high)) AS vertex"
+        return self._select(self.corners(), vertex, "1 AS triangles")
 
     def sides(self, label: str) -> DataFrame:
         """``*keys, low_mid, low_high, mid_high``: the ``label`` of each triangle's three edges.
 
         Labels travel with the arrays, which saves joining the triangles to the edges three times.
         """
-
-        def label_of_high(targets: str, labels: str) -> Column:
-            return F.element_at(labels, F.array_position(targets, F.col("high")).cast("int"))
-
-        return (
-            self._meetings(label)
-            .withColumn("high", F.explode(self._highs()))
-            .select(
-                *self.keys,
-                "low_mid",
-                label_of_high("low_targets", "low_labels").alias("low_high"),
-                label_of_high("targets", "labels").alias("mid_high"),
-            )
+        return self._select(
+            self._triangles(label),
+            "low_mid",
+            "low_labels[array_position(low_targets, high) - 1] AS low_high",
+            "labels[array_position(targets, high) - 1] AS mid_high",
         )
 
 

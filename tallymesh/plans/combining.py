@@ -1,6 +1,6 @@
 """Setting measures from several tables side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,10 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _combine(
-    by: Sequence[str], frames: Sequence[DataFrame], aggregate: Callable[[str], Column]
-) -> DataFrame:
+def _combine(by: Sequence[str], frames: Sequence[DataFrame], aggregate: str) -> DataFrame:
     rows = stack(*frames)
-    measures = [aggregate(name).alias(name) for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*measures)
+    measures = [f"`{name}`" for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*(F.expr(f"{aggregate.format(m)} AS {m}") for m in measures))
 
 
 def totals(by: Sequence[str], *frames: DataFrame) -> DataFrame:
@@ -30,12 +28,12 @@ def totals(by: Sequence[str], *frames: DataFrame) -> DataFrame:
 
     A key gets a row if any frame has it. With no ``by`` there is always exactly one row.
     """
-    return _combine(by, frames, lambda name: F.coalesce(F.sum(name), F.lit(0)))
+    return _combine(by, frames, "coalesce(sum({}), 0)")
 
 
 def side_by_side(by: Sequence[str], *frames: DataFrame) -> DataFrame:
     """Combine frames that have at most one row per key, with null where a frame lacks the key."""
-    return _combine(by, frames, F.max)
+    return _combine(by, frames, "first({}, true)")
 
 
 def with_group_total(

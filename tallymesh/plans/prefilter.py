@@ -1,8 +1,6 @@
 """Discarding most of a large table before a shuffle, however many keys are wanted."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.plans.limits import Limits
@@ -15,30 +13,27 @@ class KeyFilter:
     let more unwanted rows through; a wanted row is never lost.
     """
 
-    def __init__(self, keys: DataFrame, columns: Sequence[str]) -> None:
+    def __init__(self, keys: DataFrame, column: str) -> None:
         self._size = max(Limits.of(keys).broadcast_rows, 1)
-        word, mask = self._place(columns)
-        self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-
-    def _place(self, columns: Sequence[str]) -> tuple[Column, Column]:
-        """The word of a key, and a mask of two bits within it."""
-        hashed = F.xxhash64(*columns)
-        one = F.lit(1).cast("long")
-        first, second = (
-            F.call_function("shiftleft", one, F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
-            for at in (0, 6)
+        self._words = self._place(keys, column).groupBy("_word").agg(F.expr("bit_or(_mask) _bits"))
+
+    def _place(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``_word`` of each key, and a ``_mask`` of two bits within it."""
+        hashed = f"xxhash64(`{column}`)"
+        return rows.selectExpr(
+            "*",
+            f"shiftrightunsigned({hashed}, 12) % {self._size} AS _word",
+            f"shiftleft(1L, {hashed} & 63) | shiftleft(1L, shiftright({hashed}, 6) & 63) AS _mask",
         )
-        return F.shiftrightunsigned(hashed, 12) % self._size, first.bitwiseOR(second)
 
-    def matching_any(self, rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
-        """The rows in which at least one of ``keys``, each a list of columns, may be wanted."""
+    def matching_any(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows in which at least one of ``columns``, of the keys' type, may hold a key."""
         marked = rows.withColumn("_wanted", F.lit(False))
-        for columns in keys:
-            word, mask = self._place(columns)
+        for column in columns:
             marked = (
-                marked.withColumn("_word", word)
+                self._place(marked, column)
                 .join(F.broadcast(self._words), "_word", "left")
-                .withColumn("_wanted", F.col("_wanted") | (F.col("_bits").bitwiseAND(mask) == mask))
-                .drop("_word", "_bits")
+                .withColumn("_wanted", F.expr("_wanted OR (_bits & _mask) = _mask"))
+                .drop("_word", "_mask", "_bits")
             )
-        return marked.where("_wanted").select(*rows.columns)
+        return marked.where("_wanted").drop("_wanted")

@@ -52,19 +52,20 @@ def number_rows(
         return numbered
 
     # Range bounds come from a sample, so they are pinned by a write before being read twice.
-    ranged = heavy.repartitionByRange(Limits.of(rows).partitions, *by, order)
-    ranged = snapshot(ranged.withColumn("_range", F.spark_partition_id())).frame
+    ranged = snapshot(
+        heavy.repartitionByRange(Limits.of(rows).partitions, *by, order)
+        .sortWithinPartitions(*by, order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    ).frame
     keys = [*by, "_range"]
     up_to_here = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
-    offsets = (
+    shifts = (
         ranged.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .select(*keys, (up_to_here - F.col("_rows")).alias("_offset"))
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select(*keys, (up_to_here - F.col("_last")).alias("_shift"))
     )
-    # Sorted groups meet sorted ranges in fewer than groups + ranges places.
-    shifted = (
-        ranged.join(F.broadcast(offsets), keys)
-        .withColumn(position, F.col("_offset") + _position(keys, [order]))
-        .drop("_range", "_offset")
+    # Sorted groups meet sorted ranges in fewer than groups + ranges places, which bounds this.
+    shifted = ranged.join(F.broadcast(shifts), keys)
+    return numbered.unionByName(
+        shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
     )
-    return numbered.unionByName(shifted)

@@ -27,9 +27,16 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def among(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Pick the hot keys from a table that has the number of rows of every key."""
+    def among(
+        cls, sizes: DataFrame, keys: Sequence[str], size: str, largest: int | None = None
+    ) -> "HotKeys":
+        """Pick the hot keys from a table that has the number of rows of every key.
+
+        If the ``largest`` size is known to be harmless, the table is not read.
+        """
         limits = Limits.of(sizes)
+        if largest is not None and largest <= limits.hot_key_rows:
+            return cls()
         ways = F.least(F.ceil(F.col(size) / limits.hot_key_rows), F.lit(limits.partitions))
         heaviest = snapshot(
             sizes.where(F.col(size) > limits.hot_key_rows)

@@ -14,7 +14,7 @@ from tallymesh.sources.tables import read_table
 
 
 def _frequencies(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact frequencies, written down so that sketching and judging share one scan."""
+    """Exact frequencies, written down so that sketching and ranking share one scan."""
     arrivals = read_table(spark, data_dir, "item_arrivals")
     return snapshot(item_frequencies(arrivals, by, ARRIVAL_ORDER)).frame
 
@@ -36,7 +36,7 @@ FROM ({sql.estimates(_top_items_sql(20, "port,"), "FROM item_arrivals", "port,")
 
 
 def top_k_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the sketch's mean relative error grows as more top items are judged."""
+    """Measure how the sketch's mean relative error grows as more top items are included."""
     freqs = _frequencies(spark, data_dir)
     sketch = count_sketch(freqs, shared_hashing(spark, data_dir), weight="freq")
     return accuracy.top_k_error(freqs, sketch, ks=(10, 20, 100, 1000))

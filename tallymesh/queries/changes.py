@@ -6,8 +6,7 @@ from tallymesh.functions.colorings import RandomColoring
 from tallymesh.operators import changes
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
-from tallymesh.queries.inputs import LOADS
-from tallymesh.sources.replay import loads_by_time
+from tallymesh.sources.replay import DEFAULT_LOADS, loads_by_time
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.graph_table import GraphTable
 from tallymesh.streaming.triangles import TriangleCountJob, TriangleEstimateJob
@@ -31,7 +30,7 @@ final AS (
 
 
 def _change_loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return loads_by_time(read_table(spark, data_dir, "edge_changes"), "received_at", LOADS)
+    return loads_by_time(read_table(spark, data_dir, "edge_changes"), "received_at")
 
 
 def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ SELECT (SELECT count(*) FROM final) AS edges,
 
 def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the triangles of a stream of edges from three 8-colour samples of it."""
-    loads = read_table(spark, data_dir, "graph_edges").randomSplit([1.0] * LOADS, seed=0)
+    loads = read_table(spark, data_dir, "graph_edges").randomSplit([1.0] * DEFAULT_LOADS, seed=0)
     state_dir = new_output_path(spark, "triangle-estimate")
     job = TriangleEstimateJob(spark, state_dir, RandomColoring(8), runs=3)
     return job.backfill(loads).estimate()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymesh.operators import distinct, frequencies, moments
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
-from tallymesh.queries.inputs import ARRIVAL_ORDER, ITEM_RANGE, LOADS, dated_arrivals
+from tallymesh.queries.inputs import ARRIVAL_ORDER, ITEM_RANGE, dated_arrivals
 from tallymesh.sources.replay import loads_by_time
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.frequency_table import FrequencyTable
@@ -103,7 +103,7 @@ def frequency_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored frequency table current as loads of whole days come in."""
     table = FrequencyTable(spark, new_output_path(spark, "frequency-table"), {"port": "int"})
     arrivals = read_table(spark, data_dir, "item_arrivals")
-    for name, load in loads_by_time(arrivals, "received_at", LOADS, timedelta(days=1)).items():
+    for name, load in loads_by_time(arrivals, "received_at", unit=timedelta(days=1)).items():
         table.upsert(name, load, "received_at")
     return table.read()
 

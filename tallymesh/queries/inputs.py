@@ -30,9 +30,6 @@ STANDARD_SKETCH = SeededHashing(depth=7, width=4096)
 WIDE_SKETCH = SeededHashing(depth=9, width=65536)
 SHARED_WIDTH = 1024
 
-# Archived logs reach incremental jobs in this many loads, with a stop after each.
-LOADS = 2
-
 
 def shared_hashing(spark: SparkSession, data_dir: str, width: int = SHARED_WIDTH) -> AffineHashing:
     """The hashing that stored sketches share, from the table of agreed coefficients."""
@@ -61,11 +58,11 @@ def dated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_loads(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
     """Some columns of all of item_arrivals, in loads by time of receipt."""
-    loads = loads_by_time(read_table(spark, data_dir, "item_arrivals"), "received_at", LOADS)
+    loads = loads_by_time(read_table(spark, data_dir, "item_arrivals"), "received_at")
     return [load.select(*columns) for load in loads.values()]
 
 
 def line_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """All of item_lines, in loads by batch time."""
     lines = read_table(spark, data_dir, "item_lines")
-    return list(loads_by_time(lines, "batch_time", LOADS).values())
+    return list(loads_by_time(lines, "batch_time").values())

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
 from tallymesh.queries.edges import EDGE_RECORDS_SQL
-from tallymesh.queries.inputs import ITEM_RANGE, STANDARD_SKETCH, edge_files, line_loads
-from tallymesh.reports import triangles
-from tallymesh.reports.sketch import SketchReport, SketchReportJob
+from tallymesh.queries.inputs import ITEM_RANGE, STANDARD_SKETCH, edge_files
+from tallymesh.reports import sketch, triangles
+from tallymesh.sources.tables import table_path
 
 
 def compare_triangle_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,26 +50,26 @@ SELECT (SELECT count(*) FROM records) AS edge_records, 4 AS colors, 1 AS runs, '
     (SELECT count(*) FROM ({sql.triangles_of("edges")})) AS triangles"""
 
 
-def _sketch_report(spark: SparkSession, data_dir: str) -> SketchReport:
-    job = SketchReportJob(
+def _sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketch.stream_sketch_report(
         spark,
         STANDARD_SKETCH.depth,
         STANDARD_SKETCH.width,
         *ITEM_RANGE,
         k=20,
+        source=table_path(data_dir, "item_lines"),
         output=new_output_path(spark, "sketch-report"),
         on_error="quarantine",
     )
-    return job.backfill(line_loads(spark, data_dir)).write_report(f"item_lines in {data_dir}")
 
 
 def stream_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text stream up to ten million items; report counts, F2 and the top-20 error."""
     counts = ["total_items", "range_items", "distinct_items", "domain_size"]
-    summary = _sketch_report(spark, data_dir).summary
-    return summary.select(*counts, "f2", "f2_estimate", "avg_rel_error")
+    return _sketch_report(spark, data_dir).select(*counts, "f2", "f2_estimate", "avg_rel_error")
 
 
 def stream_top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text stream up to ten million items; list the top 20 beside their estimates."""
-    return _sketch_report(spark, data_dir).top_items
+    listing = _sketch_report(spark, data_dir).selectExpr("inline(top_items)")
+    return listing.select("item", "item_rank", "freq", "est_freq")

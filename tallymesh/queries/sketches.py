@@ -75,10 +75,9 @@ RANGE_ESTIMATES_SQL = sql.estimates(
 
 
 def probe_frequency_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer a table of frequency requests from a stored sketch alone."""
+    """Answer a table of frequency requests from a sketch alone."""
     sketch = sketches.count_sketch(read_table(spark, data_dir, "item_arrivals"), STANDARD_SKETCH)
-    probes = read_table(spark, data_dir, "item_probes")
-    return sketches.estimate_frequencies(_stored(sketch, "sketch"), probes)
+    return sketches.estimate_frequencies(sketch, read_table(spark, data_dir, "item_probes"))
 
 
 def estimate_f2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def sketch_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the skew of the order lines' key columns by exact and sketched second moments."""
+    """Measure the skew of the order lines' key columns by exact and sketched second moments."""
     keys = ["l_orderkey", "l_partkey", "l_suppkey"]
     return moments.key_skew_profile(read_table(spark, data_dir, "lineitem"), keys, STANDARD_SKETCH)
 

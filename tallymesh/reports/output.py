@@ -1,4 +1,4 @@
-"""Where reports go: small JSON tables in the output folder of one run."""
+"""Where reports go: one JSON row in the output folder of a run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,13 +6,13 @@ from tallymesh.storage import files
 
 
 def require_no_report(spark: SparkSession, output: str) -> None:
-    """Fail before the work, rather than after it, if ``output`` already holds a report."""
-    if files.exists(spark, f"{output}/report"):
-        raise FileExistsError(f"{output} already holds a report; choose a new output folder")
+    """Fail before the work, rather than after it, if ``output`` holds another run's results."""
+    if files.exists(spark, f"{output}/{{report,quarantine}}"):
+        raise FileExistsError(f"{output} already holds results; choose a new output folder")
 
 
-def write_section(section: DataFrame, output: str, name: str = "report") -> DataFrame:
-    """Write one section of a report and return it as read back."""
-    path = f"{output}/{name}"
-    section.write.json(path, ignoreNullFields=False)
-    return section.sparkSession.read.schema(section.schema).json(path)
+def write_report(report: DataFrame, output: str) -> DataFrame:
+    """Write ``<output>/report`` and return it as read back."""
+    path = f"{output}/report"
+    report.write.json(path, ignoreNullFields=False)
+    return report.sparkSession.read.schema(report.schema).json(path)

@@ -1,6 +1,6 @@
 """From a text stream of integers to a written report on the accuracy of a Count Sketch."""
 
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from tallymesh.arguments import require_positive
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.functions.sketch_hashing import SeededHashing
 from tallymesh.operators.accuracy import report_columns, sketch_accuracy, top_k_estimates
-from tallymesh.reports.output import require_no_report, write_section
+from tallymesh.reports.output import require_no_report, write_report
+from tallymesh.sources.replay import loads_by_time
 from tallymesh.sources.streams import SOCKET_PREFIX, read_line_stream
+from tallymesh.sources.tables import SCHEMAS
 from tallymesh.streaming.summary import SummaryJob
 
 # How many items a report reads, how often a live source is polled, and the longest item listing.
@@ -19,69 +21,25 @@ BATCH_INTERVAL = "1 second"
 MAX_LISTED_ITEMS = 20
 
 
-class SketchReport(NamedTuple):
-    """A written report: one row of parameters and measures, and the top items if they are few."""
+def _read(job: SummaryJob, source: str, follow: bool, timeout: float | None) -> None:
+    if source.endswith(".parquet"):
+        archive = job.spark.read.schema(SCHEMAS["item_lines"]).parquet(source)
+        job.backfill(loads_by_time(archive, "batch_time").values())
+    else:
+        interval = BATCH_INTERVAL if follow or source.startswith(SOCKET_PREFIX) else None
+        job.consume(read_line_stream(job.spark, source), interval, timeout)
 
-    summary: DataFrame
-    top_items: DataFrame | None
 
-
-class SketchReportJob(SummaryJob):
-    """Summarises a stream into ``<output>/state``, and then reports on it.
-
-    Feed it with ``consume`` or ``backfill`` and finish with ``write_report``. A run that is
-    interrupted resumes when it is given the same output folder.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        depth: int,
-        width: int,
-        left: int,
-        right: int,
-        k: int,
-        output: str,
-        threshold: int = DEFAULT_THRESHOLD,
-        on_error: str = "fail",
-        seed: int = DEFAULT_SEED,
-    ) -> None:
-        require_positive(k=k)
-        hashing = SeededHashing(depth, width, seed)
-        state_dir = f"{output}/state"
-        super().__init__(spark, state_dir, left, right, hashing, threshold, on_error=on_error)
-        require_no_report(spark, output)
-        self._k, self._output = k, output
-        self._parameters = {
-            "depth": depth,
-            "width": width,
-            "left": left,
-            "right": right,
-            "k": k,
-            "threshold": threshold,
-            "seed": seed,
-        }
-
-    def write_report(self, source: str) -> SketchReport:
-        """Write ``<output>/report``, and ``<output>/top_items`` if ``k`` is small enough to list.
-
-        ``source`` says in the report where the items came from.
-        """
-        freqs, sketch = self.frequencies(), self.sketch()
-        top = top_k_estimates(freqs, sketch, self._k)
-        is_listed = self._k <= MAX_LISTED_ITEMS
-        if is_listed:
-            top = write_section(top, self._output, "top_items")
-        parameters = {"source": source, **self._parameters}
-        summary = (
-            sketch_accuracy(freqs, sketch, top)
-            .withColumn("total_items", F.lit(self.total_items).cast("long"))
-            .select(
-                *(F.lit(value).alias(name) for name, value in parameters.items()),
-                *report_columns(*self._range),
-            )
-        )
-        return SketchReport(write_section(summary, self._output), top if is_listed else None)
+def _measures(job: SummaryJob, left: int, right: int, k: int) -> DataFrame:
+    freqs, sketch = job.frequencies(), job.sketch()
+    top = top_k_estimates(freqs, sketch, k)
+    columns, listings = report_columns(left, right), []
+    if k <= MAX_LISTED_ITEMS:
+        ranked = F.sort_array(F.collect_list(F.struct("item_rank", "item", "freq", "est_freq")))
+        listings.append(top.agg(ranked.alias("top_items")))
+        columns.append("top_items")
+    measures = sketch_accuracy(freqs, sketch, top, *listings)
+    return measures.withColumn("total_items", F.lit(job.total_items).cast("long")).select(*columns)
 
 
 def stream_sketch_report(
@@ -98,15 +56,47 @@ def stream_sketch_report(
     seed: int = DEFAULT_SEED,
     follow: bool = False,
     timeout: float | None = None,
-    **source_options: str,
-) -> SketchReport:
-    """Read ``source`` up to the threshold and write the report.
-
-    ``source`` is ``socket://host:port`` or a path of text files. A socket, or a path with
-    ``follow``, is read in one-second batches until the threshold or the ``timeout``. Otherwise
-    the job also ends when the files that are there have been read.
+) -> DataFrame:
+    """Summarise ``source`` up to the threshold, then write and return a one-row report.
+
+    The report holds the parameters, the item counts, the exact and the sketched F2 of the items in
+    ``[left, right]``, and the mean relative error of their true top ``k``. If ``k`` is at most
+    ``MAX_LISTED_ITEMS``, ``top_items`` lists those beside their estimates.
+
+    Args:
+        source: ``socket://host:port``; a path of text files; or a ``.parquet`` table of
+            ``line_id, batch_time, line`` in which a receiver archived its batches.
+        output: The folder for ``report``, and for ``state``, from which an interrupted run over
+            text files resumes.
+        on_error: ``"fail"`` or ``"quarantine"``, for a line that is no integer.
+        follow: Keep watching the text files in one-second batches, as for a socket, instead of
+            ending with those that are there.
+        timeout: Report on what has arrived after this many seconds, even below the threshold.
     """
-    job = SketchReportJob(spark, depth, width, left, right, k, output, threshold, on_error, seed)
-    is_live = follow or source.startswith(SOCKET_PREFIX)
-    lines = read_line_stream(spark, source, **source_options)
-    return job.consume(lines, BATCH_INTERVAL if is_live else None, timeout).write_report(source)
+    require_positive(k=k)
+    hashing = SeededHashing(depth, width, seed)
+    job = SummaryJob(spark, f"{output}/state", left, right, hashing, threshold, on_error=on_error)
+    require_no_report(spark, output)
+    _read(job, source, follow, timeout)
+
+    parameters = dict(source=source, depth=depth, width=width, left=left, right=right, k=k)
+    parameters.update(threshold=threshold, seed=seed)
+    header = [F.lit(value).alias(name) for name, value in parameters.items()]
+    return write_report(_measures(job, left, right, k).select(*header, "*"), output)
+
+
+def socket_sketch_report(
+    spark: SparkSession,
+    depth: int,
+    width: int,
+    left: int,
+    right: int,
+    k: int,
+    host: str,
+    port: int,
+    output: str,
+    **options: Any,
+) -> DataFrame:
+    """``stream_sketch_report`` of a live socket, read in one-second batches up to the threshold."""
+    source = f"{SOCKET_PREFIX}{host}:{port}"
+    return stream_sketch_report(spark, depth, width, left, right, k, source, output, **options)

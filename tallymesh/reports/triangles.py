@@ -18,7 +18,7 @@ from tallymesh.operators.estimates import approx_triangles_by_partitions, median
 from tallymesh.operators.subgraphs import exact_triangles_by_colors
 from tallymesh.plans.combining import one_row
 from tallymesh.plans.scratch import Sized, snapshot, temporary_snapshots
-from tallymesh.reports.output import require_no_report, write_section
+from tallymesh.reports.output import require_no_report, write_report
 from tallymesh.sources.text import parse_edge_lines, read_edges, read_lines, well_formed
 from tallymesh.storage import files
 
@@ -95,7 +95,7 @@ def compare_triangle_estimators(
         partition_estimate=partition_estimate,
         partition_ms=partition_ms,
     )
-    return write_section(report, output)
+    return write_report(report, output)
 
 
 def triangle_report(
@@ -135,4 +135,4 @@ def triangle_report(
         triangles=triangles,
         ms_per_run=ms_per_run,
     )
-    return write_section(report, output)
+    return write_report(report, output)

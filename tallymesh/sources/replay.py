@@ -11,12 +11,14 @@ from tallymesh.arguments import require_positive
 from tallymesh.plans.scratch import scratch_folder
 from tallymesh.sources.streams import read_parquet_stream
 
+DEFAULT_LOADS = 2
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
 
 def loads_by_time(
-    log: DataFrame, time: str, loads: int, unit: timedelta = _MICROSECOND
+    log: DataFrame, time: str, loads: int = DEFAULT_LOADS, unit: timedelta = _MICROSECOND
 ) -> dict[str, DataFrame]:
     """Cut a log into at most ``loads`` consecutive periods of whole units, named by their span.
 

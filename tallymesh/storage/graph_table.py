@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymesh.operators.changes import edge_events, is_usable_change, last_events
 from tallymesh.operators.graph import undirected_records
 from tallymesh.plans.combining import stack
+from tallymesh.sources.tables import SCHEMAS
 from tallymesh.storage.store import LoadedStore, Store, Table
 
-_CHANGE_SCHEMA = "src long, dst long, changed_at timestamp, change_id long, is_added boolean"
-
 STARTING_EDGES = Table("starting_edges", "src long, dst long")
-DECIDING_CHANGES = Table("deciding_changes", _CHANGE_SCHEMA, last_events)
-UNUSABLE_CHANGES = Table("unusable_changes", _CHANGE_SCHEMA, lambda rows: rows.distinct())
+DECIDING_CHANGES = Table(
+    "deciding_changes",
+    "src long, dst long, changed_at timestamp, change_id long, is_added boolean",
+    last_events,
+)
+UNUSABLE_CHANGES = Table("unusable_changes", SCHEMAS["edge_changes"], lambda rows: rows.distinct())
 
 
 def sorted_changes(log: DataFrame) -> dict[Table, DataFrame]:

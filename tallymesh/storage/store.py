@@ -13,7 +13,6 @@ from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymesh.storage import files
@@ -33,7 +32,7 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, cast to their declared types."""
         columns = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        return rows.select(*columns.names).to(columns)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import replace
 from typing import Any, Self
 
@@ -48,9 +49,15 @@ class StreamJob(ABC):
     Spark may deliver a micro-batch again after a failure. Each commit to the store records its
     batch id, so a batch that is already in the results is recognised and skipped. State that was
     saved by another kind of job, or under other ``settings``, is refused.
+
+    Attributes:
+        output_mode: The output mode of ``transform``.
+        caches_batches: Whether a batch is costly enough to compute, and read often enough by
+            ``update``, to be worth caching.
     """
 
     output_mode = "append"
+    caches_batches = False
 
     def __init__(self, spark: SparkSession, state_dir: str, **settings: Any) -> None:
         self.spark = spark
@@ -75,7 +82,9 @@ class StreamJob(ABC):
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif not self.is_finished:
-            with temporary_snapshots():
+            with temporary_snapshots(), ExitStack() as cleanup:
+                if self.caches_batches:
+                    cleanup.callback(batch.persist().unpersist)
                 change = self.update(batch)
                 self.store.commit(replace(change, facts={**change.facts, "batch_id": batch_id}))
 
@@ -94,6 +103,8 @@ class StreamJob(ABC):
 
     def backfill(self, loads: Iterable[DataFrame]) -> Self:
         """Stream archived loads through a new job, stopping and resuming between them."""
+        if "batch_id" in self.store.facts:
+            raise ValueError(f"{self.store.path} has input that a backfill could count twice")
         for stream in replay(loads):
             self.consume(stream)
         return self

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import LONG_MAX, require_choice, require_not_negative, require_range
 from tallymesh.functions.sketch_hashing import Hashing
 from tallymesh.operators.frequencies import filter_range, in_range
-from tallymesh.plans.limits import Limits
 from tallymesh.plans.ranking import number_rows
 from tallymesh.plans.scratch import Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys
@@ -62,6 +61,8 @@ class SummaryJob(SketchingJob):
         on_error: ``"fail"`` or ``"quarantine"``, for a malformed line in an admitted batch.
     """
 
+    caches_batches = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -135,9 +136,8 @@ class SummaryJob(SketchingJob):
         items = filter_range(lines, *self._range).select("batch_time", "line_id", "item")
         is_used = F.lit(True)
         if batches.stats["over_cap"]:
-            bursts = HotKeys()
-            if batches.stats["most_offered"] > Limits.of(items).hot_key_rows:
-                bursts = HotKeys.among(batches.frame, ["batch_time"], "offered")
+            largest = batches.stats["most_offered"]
+            bursts = HotKeys.among(batches.frame, ["batch_time"], "offered", largest)
             items = number_rows(items, ["batch_time"], "line_id", "position", bursts)
             is_used = F.col("position") <= self._room()
         occurrences = items.select(

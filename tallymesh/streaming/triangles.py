@@ -60,12 +60,11 @@ class TriangleCountJob(StreamJob):
 
     def update(self, batch: DataFrame) -> Change:
         arriving = changes.edge_events(batch)
-        known = stack(
-            self.store.read_unmerged(DECIDING_CHANGES),
-            changes.starting_events(self.store.read(STARTING_EDGES)),
-        )
-        nearby = Graph(changes.presence_of_edges(changes.around(known, arriving), arriving))
-        (step,) = changes.change_counts(nearby).collect()
+        nearby = changes.Surroundings(arriving)
+        edges = nearby.within(self.store.read(STARTING_EDGES))
+        applied = nearby.within(self.store.read_unmerged(DECIDING_CHANGES))
+        graph = Graph(changes.presence_of_edges(edges, arriving, applied))
+        (step,) = changes.change_counts(graph).collect()
         counts = self._counts()
         return self._publish(
             sorted_changes(batch),
@@ -110,7 +109,7 @@ class TriangleEstimateJob(StreamJob):
         arriving = self._sample.in_any_run(undirected_records(batch))
         edges = arriving.withColumn("presence", F.lit(AFTER))
         if self.store.version:
-            known = changes.around(self.sampled_edges(), arriving)
+            known = changes.Surroundings(arriving).within(self.sampled_edges())
             edges = stack(edges, known.withColumn("presence", F.lit(BEFORE | AFTER)))
         return Graph(edges.groupBy("src", "dst").agg(F.bit_or("presence").alias("presence")))
 
