@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--threshold", type=positive_integer, default=DEFAULT_THRESHOLD, help="items to read"
     )
     sketch.add_argument("--follow", action="store_true", help="keep watching for new text files")
+    sketch.add_argument("--files-per-batch", type=positive_integer, help="default: all new files")
     sketch.add_argument("--timeout", type=float, help="seconds after which to report anyway")
     sketch.set_defaults(report=stream_sketch_report)
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tallymesh.plans.scratch import snapshot
 from tallymesh.storage import files
 
+# The last digits of a fit depend on the order in which tasks finish, and scores should not.
+_WEIGHT_DECIMALS = 6
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -57,13 +60,16 @@ class Classifier:
 
     @property
     def weights(self) -> dict[str, float]:
-        """The coefficient of each feature."""
-        return dict(zip(self.features, self.model.coefficients.toArray().tolist(), strict=True))
+        """The coefficient of each feature, and the ``intercept``."""
+        values = [*self.model.coefficients.toArray().tolist(), self.model.intercept]
+        named = zip([*self.features, "intercept"], values, strict=True)
+        return {name: round(value, _WEIGHT_DECIMALS) for name, value in named}
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the positive class, as a plain expression without vectors."""
-        terms = (weight * self.features[f].cast("double") for f, weight in self.weights.items())
-        return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))))
+        inputs = {**self.features, "intercept": F.lit(1)}
+        margin = sum(weight * inputs[key].cast("double") for key, weight in self.weights.items())
+        return rows.withColumn(name, 1 / (1 + F.exp(-margin)))
 
     def evaluate(self, examples: DataFrame, label: str) -> Quality:
         """Measure the model on the rows whose ``label`` is not null."""

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
-from tallymesh.functions.arithmetic import pairs_among, quotient
+from tallymesh.functions.arithmetic import pairs_among
 from tallymesh.operators.graph import Graph
 from tallymesh.operators.triangles import TriangleSearch, graph_size
-from tallymesh.plans.combining import stack, totals
-from tallymesh.plans.limits import Limits
+from tallymesh.plans.combining import one_row, stack
 from tallymesh.plans.ranking import top_rows
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
@@ -28,7 +27,7 @@ IMPLICIT_BASKETS = 6
 
 def _edges_of_small_baskets(lines: DataFrame) -> DataFrame:
     """``src, dst`` from baskets that were counted and found to be small. Repeats stay."""
-    by_basket = lines.repartition(Limits.of(lines).partitions, "basket").groupBy("basket")
+    by_basket = lines.repartition("basket").groupBy("basket")
     baskets = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "src"))
@@ -54,7 +53,7 @@ def _edges_of_large_baskets(lines: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _implicit_counts(items: Mapping[int, int]) -> tuple[int, int]:
+def _implicit_counts(items: Mapping[int, int]) -> dict[str, Column]:
     """The edges and triangles among items with overlapping masks, from the items per mask."""
 
     def cliques(size: int) -> int:
@@ -64,7 +63,7 @@ def _implicit_counts(items: Mapping[int, int]) -> tuple[int, int]:
             if all(a & b for a, b in itertools.combinations(masks, 2))
         )
 
-    return cliques(2), cliques(3)
+    return {"edges": F.lit(cliques(2)), "triangles": F.lit(cliques(3))}
 
 
 def _triangles_on_one_listed_edge(edges: DataFrame, items: Mapping[int, int]) -> DataFrame:
@@ -107,18 +106,13 @@ def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame
 
     # There are fewer than 2**IMPLICIT_BASKETS masks.
     items = dict(masks.frame.groupBy("mask").count().collect())
-    implicit_edges, implicit_triangles = _implicit_counts(items)
-    vertices = totals(["vertex"], graph.degrees.frame, masks.frame.selectExpr("item AS vertex"))
-    return totals(
-        (),
-        vertices.select(F.lit(1).alias("vertices"), "degree"),
-        TriangleSearch.of(graph).partial_counts(),
-        _triangles_on_two_listed_edges(graph.edges.frame),
+    only_implicit = masks.frame.join(graph.degrees.table.frame, F.expr("item = vertex"), "anti")
+    return graph_size(
+        TriangleSearch.of(graph),
+        only_implicit.selectExpr("1 AS vertices"),
+        one_row(edges.sparkSession, **_implicit_counts(items)),
         _triangles_on_one_listed_edge(graph.edges.frame, items),
-    ).select(
-        "vertices",
-        (quotient(F.col("degree"), 2) + implicit_edges).alias("edges"),
-        (F.col("triangles") + implicit_triangles).alias("triangles"),
+        _triangles_on_two_listed_edges(graph.edges.frame),
     )
 
 
@@ -145,7 +139,7 @@ def cooccurrence_triangles(
         lines = snapshot(lines.distinct()).frame
         large = large_baskets(lines)
     if not large.rows:
-        return graph_size(Graph(_edges_of_small_baskets(lines).distinct()))
+        return graph_size(TriangleSearch.of_records(snapshot(_edges_of_small_baskets(lines)).frame))
 
     hot = HotKeys.among(large.frame, ["basket"], "size")
     by_size = [F.desc("size"), F.asc("basket")]

@@ -20,7 +20,7 @@ def _distinct_pairs(graph: Graph, pairs: DataFrame) -> Snapshot:
     distinct = undirected_records(pairs).distinct()
     with_degrees = distinct
     for end in ("src", "dst"):
-        degrees = graph.degrees.renamed(vertex=end, degree=f"{end}_degree")
+        degrees = graph.degrees.table.renamed(vertex=end, degree=f"{end}_degree")
         popular = None if degrees.is_small else HotKeys.of(distinct, [end])
         with_degrees = lookup(with_degrees, degrees, [end], "left", popular)
     src_is_near = F.col("src_degree") <= F.col("dst_degree")
@@ -34,7 +34,7 @@ def _distinct_pairs(graph: Graph, pairs: DataFrame) -> Snapshot:
     )
 
 
-def _paths(graph: Graph, pairs: Sized, neighbors: DataFrame, popular: HotKeys) -> DataFrame:
+def _paths(pairs: Sized, popular: HotKeys, neighbors: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each pair once per ``neighbor`` of its near end, with the edge that would close the path.
 
     Either side of this join can be hot: a vertex may be in many pairs, or have many neighbours.
@@ -44,8 +44,8 @@ def _paths(graph: Graph, pairs: Sized, neighbors: DataFrame, popular: HotKeys) -
     if pairs.is_small:
         paths = neighbors.join(F.broadcast(pairs.frame), on)
     else:
-        left = graph.hubs.replicate(popular.scatter(pairs.frame, on, "pair_salt"), on, "hub_salt")
-        right = popular.replicate(graph.hubs.scatter(neighbors, on, "hub_salt"), on, "pair_salt")
+        left = hubs.replicate(popular.scatter(pairs.frame, on, "pair_salt"), on, "hub_salt")
+        right = popular.replicate(hubs.scatter(neighbors, on, "hub_salt"), on, "pair_salt")
         paths = left.join(right, [*on, "pair_salt", "hub_salt"])
     return paths.select(*pairs.frame.columns, "neighbor", *ordered_ends("neighbor", "far"))
 
@@ -55,12 +55,12 @@ def _measure_pairs(graph: Graph, pairs: Snapshot) -> Sized:
     neighbors = both_directions(graph.edges.frame).withColumnRenamed("vertex", "near")
     popular = HotKeys() if pairs.is_small else HotKeys.of(pairs.frame, ["near"])
     edges = Sized(graph.edges.frame.withColumn("closes", F.lit(True)), graph.edges.rows)
-    hot = HotKeys()
-    if graph.hubs and not edges.is_small:
+    hubs, hot = graph.degrees.hubs, HotKeys()
+    if hubs and not edges.is_small:
         # An edge closes at most one path per neighbour of the end they pass through.
-        hubs, _ = graph.hubs.separate(neighbors, ["neighbor"])
-        hot = HotKeys.of(_paths(graph, pairs, hubs, popular), ["src", "dst"])
-    checked = lookup(_paths(graph, pairs, neighbors, popular), edges, ["src", "dst"], "left", hot)
+        to_hubs, _ = hubs.separate(neighbors, ["neighbor"])
+        hot = HotKeys.of(_paths(pairs, popular, to_hubs, hubs), ["src", "dst"])
+    checked = lookup(_paths(pairs, popular, neighbors, hubs), edges, ["src", "dst"], "left", hot)
     measured = (
         stack(checked, pairs.frame)
         .groupBy(*ordered_ends("near", "far"), "min_degree", "max_degree")

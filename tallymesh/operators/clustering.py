@@ -19,7 +19,8 @@ def vertex_clustering(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``clustering`` is the share of the vertex's neighbour pairs that are joined; null at degree 1.
     """
     graph = Graph.of(records, by)
-    counted = totals([*by, "vertex"], graph.degrees.frame, TriangleSearch.of(graph).vertex_shares())
+    shares = TriangleSearch.of(graph).vertex_shares()
+    counted = totals([*by, "vertex"], graph.degrees.table.frame, shares)
     return counted.withColumn("clustering", ratio(F.col("triangles"), pairs_among(F.col("degree"))))
 
 
@@ -49,7 +50,7 @@ def top_triangle_vertices(records: DataFrame, k: int, by: Sequence[str] = ()) ->
     Ties go to the smaller vertex. The share is of all the graph's triangles.
     """
     require_positive(k=k)
-    shares = TriangleSearch.of(Graph.of(records, by)).vertex_shares()
+    shares = TriangleSearch.of_records(records, by).vertex_shares()
     counts = totals([*by, "vertex"], shares)
     top = top_rows(counts, by, [F.desc("triangles"), F.asc("vertex")], k, "vertex_rank")
     share = ratio(F.col("triangles"), quotient(F.col("corners"), 3))
@@ -73,7 +74,7 @@ def edge_support(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .select(*by, *ordered_ends(), F.lit(1).alias("triangles"))
     )
     other_edges = F.expr("src_degree + dst_degree - 2 AS other_edges")
-    edges = graph.edges_with_degrees().select(*by, "src", "dst", other_edges)
+    edges = graph.degrees.attach(graph.edges.frame).select(*by, "src", "dst", other_edges)
     overlap = ratio(F.col("triangles"), F.col("other_edges") - F.col("triangles"))
     return totals([*by, "src", "dst"], edges, sides).select(
         *by, "src", "dst", "triangles", overlap.alias("overlap")

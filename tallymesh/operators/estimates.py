@@ -47,24 +47,33 @@ class ColorSample:
         return src == dst
 
     def in_any_run(self, records: DataFrame) -> DataFrame:
-        """The records that some run keeps. Nothing else needs to be shuffled."""
-        return records.where(F.exists(long_array(self.runs), self._is_kept))
+        """The records that some run keeps."""
+        kept = F.array(*(self._is_kept(F.lit(run)) for run in self.runs))
+        return records.where(F.array_contains(kept, True))
 
-    def per_run(self, edges: DataFrame) -> DataFrame:
-        """Each edge once for every ``run`` that keeps it."""
+    def _per_run(self, edges: DataFrame) -> DataFrame:
         return edges.select("*", _each_run(self.runs)).where(self._is_kept(F.col("run")))
 
-    def search(self, graph: Graph) -> TriangleSearch:
-        """The one-colour triangles of every run."""
-        return TriangleSearch.of(graph).within(self.per_run, "run")
+    def narrow(self, search: TriangleSearch) -> TriangleSearch:
+        """Confine a search to the edges that each ``run`` keeps."""
+        return search.within(self._per_run, "run")
 
-    def estimates(self, graph: Graph, keys: DataFrame, *measures: DataFrame) -> DataFrame:
-        """``*by, run, estimate`` for all ``keys`` and runs, beside any per-run ``measures``."""
-        every_run = keys.select("*", _each_run(self.runs))
-        found = self.search(graph).partial_counts()
-        counted = totals([*self.by, "run"], every_run, *measures, found)
+    def estimates(self, search: TriangleSearch, keys: DataFrame) -> DataFrame:
+        """``*by, run, kept_edges, estimate`` for every run of every graph in ``keys``.
+
+        Further columns of ``keys``, which must be counts, are passed on.
+        """
+        found = self.narrow(search).partial_counts().withColumnRenamed("edges", "kept_edges")
+        counted = totals([*self.by, "run"], keys.select("*", _each_run(self.runs)), found)
         return counted.withColumn("estimate", F.col("triangles") * self.scale).drop("triangles")
 
+    def estimates_of(self, records: DataFrame) -> DataFrame:
+        """``estimates`` of raw edge records, of which only the sampled ones are shuffled."""
+        keeps_few = len(self.runs) < self.coloring.colors
+        sampled = self.in_any_run(records) if keeps_few else records
+        search = TriangleSearch.of_records(sampled, self.by)
+        return self.estimates(search, graph_keys(records, self.by))
+
 
 def median_of_runs(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, estimate``: the median run; of an even number, the truncated mean of two."""
@@ -75,11 +84,9 @@ def approx_triangles_by_colors(
     records: DataFrame, coloring: Coloring, runs: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
     """``*by, run, kept_edges, estimate, median_estimate``: colouring estimates, run by run."""
-    sample = ColorSample(coloring, runs, by)
-    graph = Graph.of(sample.in_any_run(records), by)
-    kept = sample.per_run(graph.edges.frame).select(*by, "run", F.lit(1).alias("kept_edges"))
     return (
-        sample.estimates(graph, graph_keys(records, by), kept)
+        ColorSample(coloring, runs, by)
+        .estimates_of(records)
         .groupBy(*by)
         .agg(
             F.collect_list(F.struct("run", "kept_edges", "estimate")).alias("runs"),
@@ -93,9 +100,7 @@ def median_triangle_estimate(
     records: DataFrame, coloring: Coloring, runs: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``*by, estimate``: the median of ``runs`` colouring estimates."""
-    sample = ColorSample(coloring, runs, by)
-    graph = Graph.of(sample.in_any_run(records), by)
-    return median_of_runs(sample.estimates(graph, graph_keys(records, by)), by)
+    return median_of_runs(ColorSample(coloring, runs, by).estimates_of(records), by)
 
 
 def estimate_graph_sizes(
@@ -106,7 +111,7 @@ def estimate_graph_sizes(
     graph = Graph.of(records, by)
     edges = graph.edges.frame.select(*by, F.lit(1).alias("edges"))
     sizes = totals(by, graph_keys(records, by), edges)
-    return median_of_runs(sample.estimates(graph, sizes), [*by, "edges"])
+    return median_of_runs(sample.estimates(TriangleSearch.of(graph), sizes), [*by, "edges"])
 
 
 def approx_triangles_by_partitions(
@@ -114,19 +119,16 @@ def approx_triangles_by_partitions(
 ) -> DataFrame:
     """``*by, run, edges, estimate``, from the triangles that lie in one random edge part."""
     require_positive(parts=parts, runs=runs)
-    graph = Graph.of(records, by)
 
     def assign(edges: DataFrame) -> DataFrame:
         part = edge_part(parts, seed, F.col("run"), by)
         return edges.select("*", _each_run(range(runs))).withColumn("part", part)
 
-    found = TriangleSearch.of(graph).within(assign, "run", "part").partial_counts()
-    edges = graph.edges.frame.select(*by, F.lit(1).alias("edges"))
-    sizes = totals(by, graph_keys(records, by), edges)
+    found = TriangleSearch.of_records(records, by).within(assign, "run", "part").partial_counts()
     return totals(
         [*by, "run"],
-        sizes.select("*", _each_run(range(runs))),
-        found.select(*by, "run", (F.col("triangles") * parts**2).alias("estimate")),
+        graph_keys(records, by).select("*", _each_run(range(runs))),
+        found.select(*by, "run", "edges", (F.col("triangles") * parts**2).alias("estimate")),
     )
 
 
@@ -152,8 +154,8 @@ def adaptive_triangle_estimate(
     while not converged and len(values) < max_runs:
         runs = min(runs_per_step, max_runs - len(values))
         sample = ColorSample(coloring, runs, first_run=len(values))
-        step = sample.estimates(graph, graph_keys(records, ()))
-        values += [estimate for _, estimate in sorted(step.collect())]
+        step = sample.estimates(TriangleSearch.of(graph), graph_keys(records, ()))
+        values += [run.estimate for run in sorted(step.collect())]
         mean = statistics.fmean(values)
         std_error = statistics.stdev(values) / math.sqrt(len(values))
         converged = std_error <= tolerance * mean
@@ -184,7 +186,7 @@ def triangle_accuracy_by_colors(
         low, mid, high = (coloring.color(F.col(corner), F.col("run")) for corner in CORNERS)
         return F.when((low == mid) & (mid == high), coloring.colors**2)
 
-    corners = TriangleSearch.of(Graph.of(records)).corners().select("*", _each_run(range(runs)))
+    corners = TriangleSearch.of_records(records).corners().select("*", _each_run(range(runs)))
     weights = [weight(coloring).alias(name) for name, coloring in colorings.items()]
     per_run = totals(
         ["run"],
@@ -213,8 +215,8 @@ def approx_vertex_triangles(
     """``*by, vertex, degree, est_triangles``: each vertex's mean colouring estimate."""
     sample = ColorSample(coloring, runs, by)
     graph = Graph.of(records, by)
-    found = sample.search(graph).vertex_shares().drop("run")
-    counted = totals([*by, "vertex"], graph.degrees.frame, found)
+    found = sample.narrow(TriangleSearch.of(graph)).vertex_shares().drop("run")
+    counted = totals([*by, "vertex"], graph.degrees.table.frame, found)
     mean = F.col("triangles") * sample.scale / runs
     return counted.select(*by, "vertex", "degree", mean.alias("est_triangles"))
 
@@ -229,7 +231,7 @@ def approx_transitivity(
     """
     sample = ColorSample(coloring, runs)
     graph = Graph.of(records)
-    triangles = median_of_runs(sample.estimates(graph, graph_keys(records, ())))
+    triangles = median_of_runs(sample.estimates(TriangleSearch.of(graph), graph_keys(records, ())))
     squares = estimate_sum_squares(count_sketch(edge_ends(graph.edges.frame, name="item"), hashing))
     twice_wedges = F.col("est_degree_squares") - 2 * F.col("edges")
     transitivity = F.when(twice_wedges > 0, 6.0 * F.col("est_triangles") / twice_wedges)

@@ -51,7 +51,9 @@ def item_frequencies(
     if arrival:
         position = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
         measures.append(F.min(position).alias("first_seen"))
-    return counted_rows(items, by).groupBy(*by, "item").agg(*measures)
+    # The minimum of a struct takes a sort, which is fastest with the most varied key in front.
+    freqs = counted_rows(items, by).groupBy("item", *by).agg(*measures)
+    return freqs.select(*by, *freqs.drop(*by).columns)
 
 
 def item_counts(items: DataFrame, left: int, right: int, by: Sequence[str] = ()) -> DataFrame:

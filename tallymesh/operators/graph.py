@@ -71,8 +71,46 @@ def graph_keys(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return records.select(*by).dropna().distinct()
 
 
+class Degrees:
+    """How many of some ``edges`` touch each vertex, and which vertices are hubs.
+
+    Attributes:
+        table: ``*by, vertex, degree`` for every vertex with an edge.
+        hubs: The ``(vertex, *by)`` keys with too many edges for one task.
+    """
+
+    def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
+        self.by = tuple(by)
+        self.table = snapshot(
+            vertex_degrees(edges, by),
+            largest=F.expr("coalesce(max(degree), 0)"),
+            total=F.expr("coalesce(sum(degree), 0)"),
+            high=F.expr(f"count_if(degree > {LOW_DEGREE})"),
+        )
+        largest, total = self.table.stats["largest"], self.table.stats["total"]
+        self.hubs = HotKeys.among(self.table.frame, ["vertex", *by], "degree", largest, total)
+
+    def _attach(self, edges: DataFrame, degrees: Sized) -> DataFrame:
+        for end in ("src", "dst"):
+            of_end = degrees.renamed(vertex=end, degree=f"{end}_degree")
+            edges = lookup(edges, of_end, [end, *self.by], "left", self.hubs)
+        return edges.fillna(0, ["src_degree", "dst_degree"])
+
+    def attach(self, edges: DataFrame) -> DataFrame:
+        """Add ``src_degree`` and ``dst_degree`` to the edges."""
+        return self._attach(edges, self.table)
+
+    def attach_high(self, edges: DataFrame) -> DataFrame:
+        """Like ``attach``, but degrees up to ``LOW_DEGREE`` read as 0.
+
+        Few vertices lie above that, so they can be broadcast long after all vertices cannot.
+        """
+        high = self.table.frame.where(f"degree > {LOW_DEGREE}")
+        return self._attach(edges, Sized(high, self.table.stats["high"]))
+
+
 class Graph:
-    """A simple graph, written to scratch once so that any number of analyses can share it.
+    """A simple graph, written to scratch once for analyses that read its edges several times.
 
     The constructor takes edges that are already simple, ``*by, src, dst`` with ``src < dst``,
     and keeps any further columns as edge attributes. Use ``Graph.of`` for raw records.
@@ -94,38 +132,9 @@ class Graph:
         return cls(edges.withColumn("edge_id", F.monotonically_increasing_id()), by)
 
     @cached_property
-    def degrees(self) -> Snapshot:
-        """``*by, vertex, degree`` for every vertex with an edge."""
-        return snapshot(
-            vertex_degrees(self.edges.frame, self.by),
-            highest=F.expr("coalesce(max(degree), 0)"),
-            busy=F.expr(f"count_if(degree > {LOW_DEGREE})"),
-        )
-
-    @cached_property
-    def hubs(self) -> HotKeys:
-        """The ``(*by, vertex)`` keys with too many edges for one task."""
-        highest = self.degrees.stats["highest"]
-        return HotKeys.among(self.degrees.frame, [*self.by, "vertex"], "degree", highest)
-
-    def _attach(self, degrees: Sized) -> DataFrame:
-        edges = self.edges.frame
-        for end in ("src", "dst"):
-            of_end = degrees.renamed(vertex=end, degree=f"{end}_degree")
-            edges = lookup(edges, of_end, [*self.by, end], "left", self.hubs)
-        return edges.fillna(0, ["src_degree", "dst_degree"])
-
-    def edges_with_degrees(self) -> DataFrame:
-        """The edges with ``src_degree`` and ``dst_degree`` added."""
-        return self._attach(self.degrees)
-
-    def edges_with_high_degrees(self) -> DataFrame:
-        """Like ``edges_with_degrees``, but degrees up to ``LOW_DEGREE`` read as 0.
-
-        Few vertices lie above that, so they can be broadcast long after all vertices cannot.
-        """
-        busy = self.degrees.frame.where(f"degree > {LOW_DEGREE}")
-        return self._attach(Sized(busy, self.degrees.stats["busy"]))
+    def degrees(self) -> Degrees:
+        """The exact degrees, counted on first use."""
+        return Degrees(self.edges.frame, self.by)
 
 
 def count_edges(records: DataFrame) -> DataFrame:
@@ -176,13 +185,13 @@ def adjacency(records: DataFrame, block_size: int = 1000, by: Sequence[str] = ()
     """
     require_positive(block_size=block_size)
     graph = Graph.of(records, by)
-    keys = [*by, "vertex"]
+    keys, hubs = ["vertex", *by], graph.degrees.hubs
     neighbors = both_directions(graph.edges.frame, by)
     block_no = quotient(F.col("position") - 1, block_size).cast("int")
     blocks = (
-        number_rows(neighbors, keys, "neighbor", "position", graph.hubs)
+        number_rows(neighbors, keys, "neighbor", "position", hubs)
         .groupBy(*keys, block_no.alias("block_no"))
         .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
     )
-    with_degree = lookup(blocks, graph.degrees, keys, hot=graph.hubs)
-    return with_degree.select(*keys, "block_no", "degree", "neighbors")
+    with_degree = lookup(blocks, graph.degrees.table, keys, hot=hubs)
+    return with_degree.select(*by, "vertex", "block_no", "degree", "neighbors")

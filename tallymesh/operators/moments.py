@@ -64,11 +64,11 @@ def running_f2(cells: DataFrame, step: str, by: Sequence[str] = ()) -> DataFrame
     """
 
     def so_far(value: str, *keys: str) -> Column:
-        history = Window.partitionBy(*by, *keys).orderBy(step)
+        history = Window.partitionBy(*keys, *by).orderBy(step)
         return F.sum(value).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     change = F.col("counter")
-    growth = wide_product(change, 2 * so_far("counter", *CELL) - change)
+    growth = wide_product(change, 2 * so_far("counter", "bucket", "row_id") - change)
     rows = (
         cells.withColumn("growth", growth)
         .groupBy(*by, step, "row_id")

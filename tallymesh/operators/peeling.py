@@ -1,8 +1,12 @@
 """Peeling: the fixed point behind cores and trusses.
 
-The input is a table of groups, one column per 64-bit member id. A member's support is its number
-of intact groups, and a group is intact while all its members stand. For a core the groups are
-edges and the members vertices; for a truss the groups are triangles and the members edges.
+The input is a stored table of groups, with one column per 64-bit member id. A member's support is
+its number of intact groups, and a group is intact while all its members stand. For a core the
+groups are edges and the members vertices; for a truss they are triangles and edges.
+
+Both routines here make a few passes in which much changes and then many in which little does. The
+late passes only scan the groups, and shuffle no more than the surroundings of what changed. There
+is no limit on their number.
 """
 
 import math
@@ -14,68 +18,66 @@ from pyspark.sql import functions as F
 
 from tallymesh.functions import kernels
 from tallymesh.plans.limits import Limits
-from tallymesh.plans.scratch import Sized, Snapshot, snapshot
+from tallymesh.plans.prefilter import KeyFilter
+from tallymesh.plans.scratch import Sized, Snapshot, snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
-# Once this share of the members has fallen, dropping their groups beats scanning them again.
-_REWRITE_SHARE = 0.25
+# Every late pass of ``peel`` accounts for all fallen members anew. When that adds up to this share
+# of the members, it pays to drop their groups for good.
+_REWRITE_SHARE = 0.5
 
+# Below this share of lowered levels, finding their surroundings beats recomputing all levels.
+_LOCAL_SHARE = 0.02
 
-def _support(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
-    memberships = groups.select(F.explode(F.array(*members)).alias("member"))
-    return memberships.groupBy("member").agg(F.count("*").alias(name))
+
+def _memberships(groups: DataFrame, members: Sequence[str], *carried: str) -> DataFrame:
+    return groups.selectExpr(f"explode(array({', '.join(members)})) AS member", *carried)
 
 
-def _hot_members(support: Snapshot, name: str) -> HotKeys:
-    return HotKeys.among(support.frame, ["member"], name, support.stats["highest"])
+def _support(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
+    return _memberships(groups, members).groupBy("member").agg(F.expr(f"count(*) AS {name}"))
 
 
 def _support_without(
     groups: DataFrame, members: Sequence[str], support: Snapshot, fallen: Sized, minimum: int
 ) -> DataFrame:
     """Every member's support once ``fallen`` are gone, from the groups that this breaks alone."""
-    marked = Sized(fallen.frame.select("member", F.lit(True).alias("fell")), fallen.rows)
-    flags = [f"{member}_fell" for member in members]
-    for member, flag in zip(members, flags):
-        groups = lookup(groups, marked.renamed(member=member, fell=flag), [member], "left")
-    losses = _support(groups.where(F.coalesce(*flags)), members, "lost")
+    for member in members:
+        marks = fallen.select(f"member AS {member}", f"true AS {member}_fell")
+        groups = lookup(groups, marks, [member], "left")
+    broken = groups.where(" OR ".join(f"{member}_fell" for member in members))
     # A member that falls breaks fewer than ``minimum`` groups, which bounds the losses.
-    bounded = Sized(losses, fallen.rows * (minimum - 1) * len(members))
-    reduced = lookup(support.frame, bounded, ["member"], "left", HotKeys())
-    remaining = F.col("support") - F.coalesce("lost", F.lit(0))
-    return reduced.select("member", remaining.alias("support"))
+    losses = Sized(_support(broken, members, "lost"), fallen.rows * (minimum - 1) * len(members))
+    reduced = lookup(support.frame, losses, ["member"], "left", HotKeys())
+    return reduced.selectExpr("member", "support - coalesce(lost, 0) AS support")
 
 
 def peel(groups: DataFrame, members: Sequence[str], minimum: int) -> DataFrame:
-    """``member, support``: the largest set of members that all have ``minimum`` intact groups.
-
-    ``groups`` is read many times and should be a stored table. While many members fall, each pass
-    rewrites the intact groups. The long tail, in which few fall, only scans the groups and writes
-    the fallen members. There is no limit on the number of passes.
-    """
+    """``member, support``: the largest set of members that all have ``minimum`` intact groups."""
     is_weak = F.col("support") < minimum
-    rewritten: Snapshot | None = None
+    measures = {"weak": F.count_if(is_weak), "largest": F.max("support")}
+    rewritten: list[Snapshot] = []
     while True:
-        support = snapshot(
-            _support(groups, members), weak=F.count_if(is_weak), highest=F.max("support")
-        )
+        support = snapshot(_support(groups, members), **measures)
         fallen = Sized(support.frame.where(is_weak).select("member"), support.stats["weak"])
         if not fallen.rows:
             return support.frame
-        spent = [support, rewritten] if rewritten else [support]
+        spent = [support, *rewritten]
 
-        while fallen.is_small and fallen.rows <= support.rows * _REWRITE_SHARE:
+        budget = support.rows * _REWRITE_SHARE - fallen.rows
+        while fallen.is_small and fallen.rows <= budget:
+            budget -= fallen.rows
             remaining = _support_without(groups, members, support, fallen, minimum)
             known, fallen = fallen.rows, snapshot(remaining.where(is_weak).select("member"))
             if fallen.rows == known:
                 return remaining.where(~is_weak)
             spent.append(fallen)
 
-        hot = HotKeys() if fallen.is_small else _hot_members(support, "support")
+        hot = HotKeys.among(support.frame, ["member"], "support", support.stats["largest"])
         for member in members:
             groups = lookup(groups, fallen.renamed(member=member), [member], "anti", hot)
-        rewritten = snapshot(groups)
-        groups = rewritten.frame
+        rewritten = [snapshot(groups)]
+        groups = rewritten[0].frame
         for table in spent:
             table.release()
 
@@ -83,7 +85,8 @@ def peel(groups: DataFrame, members: Sequence[str], minimum: int) -> DataFrame:
 def _levels_in_tasks(groups: Sized, members: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Peel many small, unrelated tables of groups, a bucket of them per call."""
     limits = Limits.of(groups.frame)
-    buckets = max(limits.partitions, math.ceil(groups.rows / limits.task_rows))
+    tasks = limits.tasks_for(groups.rows)
+    buckets = max(tasks, math.ceil(groups.rows / limits.task_rows))
     bucket = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
 
     def peel_bucket(table: pa.Table) -> pa.Table:
@@ -91,41 +94,59 @@ def _levels_in_tasks(groups: Sized, members: Sequence[str], by: Sequence[str]) -
 
     return (
         groups.frame.select(bucket.alias("bucket"), *members)
-        .repartitionById(limits.partitions, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(peel_bucket, "member long, level long")
     )
 
 
-def _h_indexes(groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys) -> DataFrame:
-    """Per member, the largest ``h`` such that ``h`` of its groups have no level below ``h``."""
-    own_levels = [f"{member}_level" for member in members]
-    for member, level in zip(members, own_levels):
-        groups = lookup(groups, levels.renamed(member=member, level=level), [member], hot=hot)
-    histogram = (
-        groups.select(F.least(*own_levels).alias("floor"), F.explode(F.array(*members)))
-        .groupBy(F.col("col").alias("member"), "floor")
-        .count()
-    )
+def _h_indexes(groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys) -> Sized:
+    """``member, h``: the largest ``h`` such that ``h`` of its groups have no level below ``h``."""
+    for member in members:
+        of_member = levels.select(f"member AS {member}", f"level AS {member}_level")
+        groups = lookup(groups, of_member, [member], hot=hot)
+    floor = f"least({', '.join(f'{member}_level' for member in members)}) AS floor"
+    histogram = _memberships(groups, members, floor).groupBy("member", "floor").count()
     at_least = F.sum("count").over(Window.partitionBy("member").orderBy(F.desc("floor")))
-    candidates = histogram.select("member", F.least("floor", at_least).alias("level"))
-    return candidates.groupBy("member").agg(F.max("level").alias("level"))
+    candidates = histogram.select("member", F.least("floor", at_least).alias("h"))
+    return Sized(candidates.groupBy("member").agg(F.max("h").alias("h")), levels.rows)
+
+
+def _h_indexes_near_changes(
+    groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys
+) -> Sized:
+    """``_h_indexes`` of at least the members that share a group with a ``lowered`` one."""
+    lowered = KeyFilter(levels.frame.where("lowered"), "member")
+    affected = KeyFilter(_memberships(lowered.matching_any(groups, *members), members), "member")
+    nearby = snapshot(affected.matching_any(groups, *members)).frame
+    involved = KeyFilter(_memberships(nearby, members), "member")
+    known = snapshot(involved.matching_any(levels.frame, "member"))
+    # Only the affected members have all their groups nearby.
+    complete = affected.matching_any(_h_indexes(nearby, members, known, hot).frame, "member")
+    return Sized(complete, known.rows)
 
 
-def _levels_by_iteration(groups: DataFrame, members: Sequence[str]) -> DataFrame:
+def _levels_by_iteration(groups: Sized, members: Sequence[str]) -> DataFrame:
     """Lower each member's support to its h-index until nothing changes, all levels at once.
 
     See Sariyuce, Seshadhri and Pinar, "Local Algorithms for Hierarchical Dense Subgraph
     Discovery", 2018.
     """
-    measures = {"total": F.sum("level"), "highest": F.max("level")}
-    levels = snapshot(_support(groups, members, "level"), **measures)
-    hot = _hot_members(levels, "level")
-    while True:
-        previous, levels = levels, snapshot(_h_indexes(groups, members, levels, hot), **measures)
+    levels = snapshot(_support(groups.frame, members, "level"), largest=F.max("level"))
+    hot = HotKeys.among(levels.frame, ["member"], "level", levels.stats["largest"])
+    lowered = levels.rows
+    while lowered:
+        is_late = not groups.is_small and lowered < levels.rows * _LOCAL_SHARE
+        h_indexes = _h_indexes_near_changes if is_late else _h_indexes
+        with temporary_snapshots() as scope:
+            ceilings = h_indexes(groups.frame, members, levels, hot)
+            updated = lookup(levels.frame, ceilings, ["member"], "left", HotKeys()).selectExpr(
+                "member", "least(level, h) AS level", "h < level AS lowered"
+            )
+            previous, levels = levels, scope.keep(snapshot(updated, lowered=F.count_if("lowered")))
         previous.release()
-        if levels.stats["total"] == previous.stats["total"]:
-            return levels.frame
+        lowered = levels.stats["lowered"]
+    return levels.frame.select("member", "level")
 
 
 def peel_levels(groups: Sized, members: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -135,13 +156,12 @@ def peel_levels(groups: Sized, members: Sequence[str], by: Sequence[str] = ()) -
     small is finished inside one task; the others are solved by passes over the whole cluster.
     """
     if not by:
-        return _levels_by_iteration(groups.frame, members)
+        return _levels_by_iteration(groups, members)
     sizes = groups.frame.groupBy(*by).count()
     large = snapshot(sizes.where(F.col("count") > Limits.of(sizes).task_rows))
     if not large.rows:
         return _levels_in_tasks(groups, members, by)
     small_parts = Sized(lookup(groups.frame, large, by, "anti"), groups.rows)
     large_parts = snapshot(lookup(groups.frame, large, by, "semi").select(*members))
-    return _levels_in_tasks(small_parts, members, by).unionByName(
-        _levels_by_iteration(large_parts.frame, members)
-    )
+    in_tasks = _levels_in_tasks(small_parts, members, by)
+    return in_tasks.unionByName(_levels_by_iteration(large_parts, members))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_positive
 from tallymesh.functions.colorings import Coloring
 from tallymesh.functions.hashing import DEFAULT_SEED, seeded_hash
-from tallymesh.operators.graph import Graph, undirected_records
+from tallymesh.operators.graph import undirected_records
 from tallymesh.operators.triangles import CORNERS, TriangleSearch, sorted_triple
 from tallymesh.plans.combining import totals
 
@@ -78,7 +78,7 @@ def triangles_by_color_triple(
     times as many edges in return for shorter neighbour arrays. The result is the same.
     """
     corner_colors = _colors(coloring, 0, *CORNERS)
-    search = TriangleSearch.of(Graph.of(records))
+    search = TriangleSearch.of_records(records)
     if replicate:
         search = search.within(lambda edges: _copy_to_triples(edges, coloring), *TRIPLE)
     colored = search.corners().withColumns(dict(zip(CORNERS, corner_colors)))

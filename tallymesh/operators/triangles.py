@@ -13,41 +13,62 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.functions.arithmetic import quotient
-from tallymesh.operators.graph import Graph, graph_keys
-from tallymesh.plans.combining import totals
+from tallymesh.operators.graph import Degrees, Graph, graph_keys, undirected_records
+from tallymesh.plans.combining import stack, totals
 from tallymesh.plans.limits import Limits
-from tallymesh.plans.skew import HotKeys
+from tallymesh.plans.scratch import Sized, Snapshot, snapshot
+from tallymesh.plans.skew import lookup
 
 CORNERS = ("low", "mid", "high")
 SIDES = ("low_mid", "low_high", "mid_high")
 
 
+def _without_hot_copies(edges: DataFrame, degrees: Degrees) -> DataFrame:
+    """Merge the repeats of edges between hubs. No other edge has enough of them to matter."""
+    if not degrees.hubs:
+        return edges
+    marked = edges
+    for end in ("src", "dst"):
+        marked = degrees.hubs.mark(marked, [end, *degrees.by], f"{end}_is_hub")
+    between_hubs = F.expr("src_is_hub AND dst_is_hub")
+    merged = stack(marked.where(~between_hubs), marked.where(between_hubs).distinct())
+    return merged.select(*edges.columns)
+
+
 @dataclass(frozen=True)
 class TriangleSearch:
     """The triangles of a graph, or of subgraphs cut from it, in several shapes.
 
     Attributes:
-        edges: Simple edges with the degrees by which their ends are ranked.
-        by: The columns that tell graphs apart.
-        hubs: The hot ``(*by, vertex)`` keys.
+        edges: ``*by, src, dst`` with ``src < dst``, and any labels. Repeated rows count once.
+        degrees: What the vertices are ranked by.
         parts: The columns that tell apart the subgraphs of one graph.
     """
 
     edges: DataFrame
-    by: tuple[str, ...]
-    hubs: HotKeys
+    degrees: Degrees
     parts: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, graph: Graph) -> "TriangleSearch":
-        """Search the whole graph."""
-        return cls(graph.edges_with_high_degrees(), graph.by, graph.hubs)
+        """Search a stored graph."""
+        return cls(graph.edges.frame, graph.degrees)
+
+    @classmethod
+    def of_records(cls, records: DataFrame, by: Sequence[str] = ()) -> "TriangleSearch":
+        """Search raw edge records, without first storing them as a simple graph.
+
+        Vertices are ranked by their number of records, and repeats merge as the arrays are built.
+        That saves a shuffle and a write of all edges, but reads ``records`` more than once.
+        """
+        edges = undirected_records(records, by)
+        degrees = Degrees(edges, by)
+        return cls(_without_hot_copies(edges, degrees), degrees)
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that lead every result."""
-        return (*self.by, *self.parts)
+        return (*self.degrees.by, *self.parts)
 
     def within(self, assign: Callable[[DataFrame], DataFrame], *parts: str) -> "TriangleSearch":
         """Search subgraphs instead. ``assign`` drops or copies edges and adds the ``parts``.
@@ -56,7 +77,10 @@ class TriangleSearch:
         """
         return replace(self, edges=assign(self.edges), parts=(*self.parts, *parts))
 
-    def _targets(self, label: str | None) -> DataFrame:
+    def _select(self, rows: DataFrame, *expressions: str) -> DataFrame:
+        return rows.select(*self.keys, *map(F.expr, expressions))
+
+    def _targets(self, label: str | None = None) -> Snapshot:
         """``*keys, low, targets[, labels]``: what each vertex points at, in rank order."""
         fields = [
             "greatest(src_degree, dst_degree) AS degree",
@@ -67,53 +91,54 @@ class TriangleSearch:
             fields.append(f"{label} AS label")
             arrays.append("arcs.label AS labels")
         arcs = self._select(
-            self.edges,
-            # Being provably not null, ``low`` gets no extra filter on one side of the self-join,
-            # which lets both sides read the same shuffle.
-            "coalesce(if(src_degree <= dst_degree, src, dst), 0) AS low",
+            self.degrees.attach_high(self.edges),
+            "if(src_degree <= dst_degree, src, dst) AS low",
             f"struct({', '.join(fields)}) AS arc",
         )
-        # Collecting before the shuffle would shrink nothing, and the work that follows outweighs
+        # Collecting before the shuffle would shrink little, and the work that follows outweighs
         # the shuffled bytes, so the partition count is fixed against adaptive coalescing.
+        tasks = Limits.of(arcs).tasks_for(self.degrees.table.stats["total"])
         collected = (
-            arcs.repartition(Limits.of(arcs).partitions, *self.keys, "low")
-            .groupBy(*self.keys, "low")
-            .agg(F.expr("sort_array(collect_list(arc)) AS arcs"))
+            arcs.repartition(tasks, "low", *self.keys)
+            .groupBy("low", *self.keys)
+            .agg(F.expr("sort_array(collect_set(arc)) AS arcs"))
         )
-        return self._select(collected, "low", *arrays)
+        edges = F.expr("coalesce(sum(size(targets)), 0)")
+        return snapshot(self._select(collected, "low", *arrays), edges=edges)
 
-    def _meetings(self, label: str | None = None) -> DataFrame:
-        """Each edge ``low, mid`` with ``highs``, the vertices that both its ends point at."""
-        targets = self._targets(label)
+    def _meetings(self, targets: Snapshot) -> DataFrame:
+        """Edges ``low, mid`` with ``highs``, the vertices that both ends point at."""
         # Only the targets ranked above ``mid`` can be shared, which halves what is sent to it.
         sent = ["slice(targets, index + 2, size(targets)) AS low_targets"]
-        if label:
+        if "labels" in targets.frame.columns:
             sent.append("slice(labels, index + 2, size(labels)) AS low_labels")
             sent.append("labels[index] AS low_mid")
-        arcs = targets.selectExpr("*", "posexplode(targets) AS (index, mid)")
+        arcs = targets.frame.selectExpr("*", "posexplode(targets) AS (index, mid)")
         requests = self._select(arcs.where("index + 1 < size(targets)"), "low", "mid", *sent)
-        answers = targets.withColumnRenamed("low", "mid")
-        met = self.hubs.join(requests, answers, [*self.by, "mid"], also_on=self.parts)
+        answers = Sized(targets.frame, targets.stats["edges"]).renamed(low="mid")
+        on = ["mid", *self.degrees.by]
+        met = lookup(requests, answers, on, hot=self.degrees.hubs, also_on=self.parts)
         return met.selectExpr("*", "array_intersect(targets, low_targets) AS highs")
 
     def _triangles(self, label: str | None = None) -> DataFrame:
         # A plain explode would make Spark intersect a second time, to filter empty arrays early.
-        highs = self._meetings(label).selectExpr("*", "explode_outer(highs) AS high")
+        highs = self._meetings(self._targets(label)).selectExpr("*", "explode_outer(highs) AS high")
         return highs.where("high IS NOT NULL")
 
-    def _select(self, rows: DataFrame, *expressions: str) -> DataFrame:
-        return rows.select(*self.keys, *map(F.expr, expressions))
-
     def partial_counts(self) -> DataFrame:
-        """``*keys, triangles``: many rows whose sum per key is its number of triangles."""
-        return self._select(self._meetings(), "bigint(size(highs)) AS triangles")
+        """``*keys, edges, triangles``: rows to be summed per key."""
+        targets = self._targets()
+        return stack(
+            self._select(targets.frame, "size(targets) AS edges"),
+            self._select(self._meetings(targets), "bigint(size(highs)) AS triangles"),
+        )
 
     def corners(self) -> DataFrame:
         """``*keys, low, mid, high``: each triangle once, its vertices in rank order."""
         return self._select(self._triangles(), *CORNERS)
 
     def vertex_shares(self) -> DataFrame:
-        """``*keys, vertex, triangles``: rows whose sum per vertex is its number of triangles."""
+        """``*keys, vertex, triangles``: rows to be summed per key and vertex."""
         vertex = "explode(array(low, mid, high)) AS vertex"
         return self._select(self.corners(), vertex, "1 AS triangles")
 
@@ -130,22 +155,21 @@ class TriangleSearch:
         )
 
 
-def graph_size(graph: Graph, *more_keys: DataFrame) -> DataFrame:
-    """``*by, vertices, edges, triangles``, with rows of zeros for graphs only in ``more_keys``."""
-    by = graph.by
-    vertices = graph.degrees.frame.select(*by, F.lit(1).alias("vertices"), "degree")
-    counted = totals(by, vertices, TriangleSearch.of(graph).partial_counts(), *more_keys)
-    return counted.select(*by, "vertices", quotient(F.col("degree"), 2).alias("edges"), "triangles")
+def graph_size(search: TriangleSearch, *more: DataFrame) -> DataFrame:
+    """``*by, vertices, edges, triangles`` of whole graphs, plus any keys or counts in ``more``."""
+    by = search.degrees.by
+    vertices = search.degrees.table.frame.select(*by, F.lit(1).alias("vertices"))
+    return totals(by, vertices, search.partial_counts(), *more)
 
 
 def count_triangles(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, vertices, edges, triangles``: the exact size of each graph, 0 if it has no edge."""
-    return graph_size(Graph.of(records, by), graph_keys(records, by))
+    return graph_size(TriangleSearch.of_records(records, by), graph_keys(records, by))
 
 
 def list_triangles(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, v1, v2, v3``: every triangle once, with ``v1 < v2 < v3``."""
-    corners = TriangleSearch.of(Graph.of(records, by)).corners()
+    corners = TriangleSearch.of_records(records, by).corners()
     return corners.select(*by, *sorted_triple([F.col(name) for name in CORNERS], "v"))
 
 

@@ -41,3 +41,7 @@ class Limits:
             task_rows=int(setting(TASK_ROWS, "1000000")),
             partitions=int(setting("spark.sql.shuffle.partitions")),
         )
+
+    def tasks_for(self, rows: int) -> int:
+        """Partitions for heavy work on so many rows: all there are, unless they would be tiny."""
+        return min(self.partitions, rows // self.hot_key_rows + 1)

@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,14 +26,14 @@ _SNAPSHOT_OPTIONS = {
 }
 
 _scratch_folders: dict[str, OwnPath] = {}
-_scoped_folders: ContextVar[list[OwnPath] | None] = ContextVar("snapshots", default=None)
+_current_scope: ContextVar["Scope | None"] = ContextVar("snapshot scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str | None:
     """The folder that the session names, or ``None`` on a single machine that names none."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] != "local":
+    if not folder and not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return folder or None
 
@@ -66,6 +66,10 @@ class Sized:
         """Whether it may be broadcast."""
         return self.rows <= Limits.of(self.frame).broadcast_rows
 
+    def select(self, *expressions: str) -> "Sized":
+        """The same rows with other columns, given as SQL expressions."""
+        return Sized(self.frame.selectExpr(*expressions), self.rows)
+
     def renamed(self, **new_names: str) -> "Sized":
         """The same rows with columns renamed, given as ``old="new"``."""
         return Sized(self.frame.withColumnsRenamed(new_names), self.rows)
@@ -87,9 +91,8 @@ def snapshot(frame: DataFrame, **stats: Column) -> Snapshot:
     """Write ``frame`` to scratch now, measuring its rows and the ``stats`` aggregates for free."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "snapshot")
-    scoped = _scoped_folders.get()
-    if scoped is not None:
-        scoped.append(folder)
+    if scope := _current_scope.get():
+        scope.folders.append(folder)
     observation = Observation()
     measures = [measure.alias(name) for name, measure in stats.items()]
     observed = frame.observe(observation, F.count("*").alias("rows"), *measures)
@@ -99,18 +102,33 @@ def snapshot(frame: DataFrame, **stats: Column) -> Snapshot:
     return Snapshot(stored, measured["rows"], measured, folder)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The snapshots that a ``temporary_snapshots`` block will release."""
+
+    outer: "Scope | None"
+    folders: list[OwnPath] = field(default_factory=list)
+
+    def keep(self, result: Snapshot) -> Snapshot:
+        """Let a snapshot outlive this block, for as long as the enclosing one lasts."""
+        self.folders.remove(result.folder)
+        if self.outer:
+            self.outer.folders.append(result.folder)
+        return result
+
+
 @contextmanager
-def temporary_snapshots() -> Iterator[None]:
+def temporary_snapshots() -> Iterator[Scope]:
     """Release, on leaving the block, every snapshot that this thread took inside it.
 
     Long-lived applications wrap each unit of work in it and write or collect their results
     before the block ends.
     """
-    folders: list[OwnPath] = []
-    token = _scoped_folders.set(folders)
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_folders.reset(token)
-        for folder in folders:
+        _current_scope.reset(token)
+        for folder in scope.folders:
             folder.remove()

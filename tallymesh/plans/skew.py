@@ -14,6 +14,12 @@ from pyspark.sql.types import AtomicType
 from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Sized, snapshot
 
+# The part of an average partition that one key may fill before it is worth splitting.
+_HARMLESS_SHARE = 0.25
+
+# Salts land in partitions at random, so a key is cut this much finer than it needs to be.
+_PIECES = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -28,18 +34,25 @@ class HotKeys:
 
     @classmethod
     def among(
-        cls, sizes: DataFrame, keys: Sequence[str], size: str, largest: int | None = None
+        cls,
+        sizes: DataFrame,
+        keys: Sequence[str],
+        size: str,
+        largest: int | None = None,
+        total: int = 0,
     ) -> "HotKeys":
         """Pick the hot keys from a table that has the number of rows of every key.
 
+        Given the ``total`` of all sizes, a key must also fill a fair part of an average partition.
         If the ``largest`` size is known to be harmless, the table is not read.
         """
         limits = Limits.of(sizes)
-        if largest is not None and largest <= limits.hot_key_rows:
+        harmless = max(limits.hot_key_rows, int(total / limits.partitions * _HARMLESS_SHARE))
+        if largest is not None and largest <= harmless:
             return cls()
-        ways = F.least(F.ceil(F.col(size) / limits.hot_key_rows), F.lit(limits.partitions))
+        ways = F.least(F.ceil(F.col(size) * _PIECES / harmless), F.lit(_PIECES * limits.partitions))
         heaviest = snapshot(
-            sizes.where(F.col(size) > limits.hot_key_rows)
+            sizes.where(F.col(size) > harmless)
             .orderBy(F.desc(size), *keys)
             .limit(limits.partitions)
             .select(*keys, ways.cast("int").alias("_ways"))
@@ -57,6 +70,13 @@ class HotKeys:
     def _match(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         return rows.join(F.broadcast(self.table.toDF(*on, "_ways")), list(on), how)
 
+    def mark(self, rows: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+        """Add a ``flag`` column that tells whether a row's key is hot."""
+        if not self:
+            return rows.withColumn(flag, F.lit(False))
+        matched = self._match(rows, on, "left")
+        return matched.withColumn(flag, F.col("_ways").isNotNull()).drop("_ways")
+
     def separate(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and the others."""
         if not self:
@@ -104,13 +124,16 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``table`` to possibly skewed ``rows``: by broadcast if it is small, else with salt.
 
     Pass ``hot`` if the hot keys of ``rows`` are already known; otherwise they are counted.
+    ``also_on`` are further join columns that are no part of a hot key. Spark sorts fastest when
+    the column with the most distinct values comes first.
     """
     if table.is_small:
-        return rows.join(F.broadcast(table.frame), list(on), how)
+        return rows.join(F.broadcast(table.frame), [*on, *also_on], how)
     if hot is None:
         hot = HotKeys.of(rows, on)
-    return hot.join(rows, table.frame, on, how)
+    return hot.join(rows, table.frame, on, how, also_on)

@@ -21,15 +21,6 @@ BATCH_INTERVAL = "1 second"
 MAX_LISTED_ITEMS = 20
 
 
-def _read(job: SummaryJob, source: str, follow: bool, timeout: float | None) -> None:
-    if source.endswith(".parquet"):
-        archive = job.spark.read.schema(SCHEMAS["item_lines"]).parquet(source)
-        job.backfill(loads_by_time(archive, "batch_time").values())
-    else:
-        interval = BATCH_INTERVAL if follow or source.startswith(SOCKET_PREFIX) else None
-        job.consume(read_line_stream(job.spark, source), interval, timeout)
-
-
 def _measures(job: SummaryJob, left: int, right: int, k: int) -> DataFrame:
     freqs, sketch = job.frequencies(), job.sketch()
     top = top_k_estimates(freqs, sketch, k)
@@ -55,6 +46,7 @@ def stream_sketch_report(
     on_error: str = "fail",
     seed: int = DEFAULT_SEED,
     follow: bool = False,
+    files_per_batch: int | None = None,
     timeout: float | None = None,
 ) -> DataFrame:
     """Summarise ``source`` up to the threshold, then write and return a one-row report.
@@ -71,13 +63,21 @@ def stream_sketch_report(
         on_error: ``"fail"`` or ``"quarantine"``, for a line that is no integer.
         follow: Keep watching the text files in one-second batches, as for a socket, instead of
             ending with those that are there.
+        files_per_batch: The most text files in one batch; by default all that are new.
         timeout: Report on what has arrived after this many seconds, even below the threshold.
     """
     require_positive(k=k)
     hashing = SeededHashing(depth, width, seed)
     job = SummaryJob(spark, f"{output}/state", left, right, hashing, threshold, on_error=on_error)
     require_no_report(spark, output)
-    _read(job, source, follow, timeout)
+
+    if source.endswith(".parquet"):
+        archive = spark.read.schema(SCHEMAS["item_lines"]).parquet(source)
+        job.backfill(loads_by_time(archive, "batch_time").values())
+    else:
+        lines = read_line_stream(spark, source, files_per_batch)
+        is_live = follow or source.startswith(SOCKET_PREFIX)
+        job.consume(lines, BATCH_INTERVAL if is_live else None, timeout)
 
     parameters = dict(source=source, depth=depth, width=width, left=left, right=right, k=k)
     parameters.update(threshold=threshold, seed=seed)

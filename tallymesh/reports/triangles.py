@@ -39,7 +39,9 @@ def _load_records(spark: SparkSession, path: str, output: str, on_error: str) ->
     """The edge records with their exact number."""
     if on_error == "fail":
         return snapshot(read_edges(spark, path).select("src", "dst"))
-    parsed = snapshot(parse_edge_lines(read_lines(spark, path)), malformed=F.count("malformed"))
+    origin = F.expr("if(malformed IS NULL, NULL, file_name)")
+    lines = parse_edge_lines(read_lines(spark, path)).withColumn("file_name", origin)
+    parsed = snapshot(lines, malformed=F.count("malformed"))
     if parsed.stats["malformed"]:
         malformed = parsed.frame.select("file_name", F.col("malformed").alias("line")).dropna()
         malformed.write.parquet(f"{output}/quarantine")

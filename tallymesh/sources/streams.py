@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallymesh.arguments import require_positive
 from tallymesh.sources.text import named_lines, parse_item_lines, well_formed
 from tallymesh.storage import files
 
 SOCKET_PREFIX = "socket://"
 
 
-def _file_reader(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark silently skips files that are a week older than the newest one it has seen.
-    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is None:
+        return reader
+    require_positive(files_per_batch=files_per_batch)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _watched(spark: SparkSession, path: str) -> str:
@@ -22,30 +27,32 @@ def _watched(spark: SparkSession, path: str) -> str:
 
 
 def read_parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str, **options: str
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that are or will be at ``path``."""
-    return _file_reader(spark, options).schema(schema).parquet(_watched(spark, path))
+    """The rows of the Parquet files that are or will be at ``path``, oldest files first."""
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(_watched(spark, path))
 
 
-def read_line_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of ``line`` from ``socket://host:port``, or of ``file_name, line`` from a path.
 
     A socket cannot repeat what it has sent, so only jobs that read files can resume after a stop.
     """
     if not source.startswith(SOCKET_PREFIX):
-        return named_lines(_file_reader(spark, options).text(_watched(spark, source)))
+        return named_lines(_file_reader(spark, files_per_batch).text(_watched(spark, source)))
     host, _, port = source.removeprefix(SOCKET_PREFIX).rpartition(":")
     if not (host and port.isdecimal() and 0 < int(port) < 2**16):
         raise ValueError(f"expected {SOCKET_PREFIX}host:port, got {source!r}")
     # One partition keeps the lines of a batch in their order of arrival.
     reader = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1)
-    return reader.options(**options).load().toDF("line")
+    return reader.load().toDF("line")
 
 
 def read_item_stream(
-    spark: SparkSession, source: str, on_error: str = "fail", **options: str
+    spark: SparkSession, source: str, on_error: str = "fail", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of ``item`` from text with one integer per line; see ``read_line_stream``."""
-    parsed = parse_item_lines(read_line_stream(spark, source, **options))
+    parsed = parse_item_lines(read_line_stream(spark, source, files_per_batch))
     return well_formed(parsed, on_error).select("item")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.functions.sketch_hashing import describe_hashing, restore_hashing
 from tallymesh.operators.sketches import CountSketch
+from tallymesh.plans.scratch import snapshot
 from tallymesh.storage.store import Change, Store, Table, keyed_schema
 
 SKETCH_SCHEMA = "row_id long, bucket int, counter long, hits long"
@@ -33,13 +34,19 @@ def _table(store: Store) -> Table:
 def save_sketches(sketch: CountSketch, path: str) -> None:
     """Store one sketch per key. Keys stored before are replaced, and all others stay.
 
-    The width and coefficients go into the manifest, and a folder refuses any other hashing. The
-    item counts are stored in the cells; see ``CountSketch.item_counts``.
+    The width and coefficients go into the manifest, and a folder refuses any other hashing. So
+    does the item count of a single sketch; keyed ones have theirs in ``CountSketch.item_counts``.
     """
     store = Store(sketch.cells.sparkSession, path, _settings(sketch))
-    cells = {_table(store): sketch.cells.withColumn("version", F.lit(store.version + 1))}
-    has_other_keys = sketch.by and store.version
-    store.commit(Change(add=cells) if has_other_keys else Change(replace=cells))
+    table, cells = _table(store), sketch.cells.withColumn("version", F.lit(store.version + 1))
+    if not sketch.by:
+        single = snapshot(cells, hits=F.expr("coalesce(sum(hits), 0)"))
+        facts = {"total_items": single.stats["hits"] // sketch.hashing.depth}
+        store.commit(Change(replace={table: single.frame}, facts=facts))
+    elif store.version:
+        store.commit(Change(add={table: cells}))
+    else:
+        store.commit(Change(replace={table: cells}))
 
 
 def load_sketches(spark: SparkSession, path: str, where: Column | None = None) -> CountSketch:

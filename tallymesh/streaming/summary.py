@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import LONG_MAX, require_choice, require_not_negative, require_range
 from tallymesh.functions.sketch_hashing import Hashing
 from tallymesh.operators.frequencies import filter_range, in_range
+from tallymesh.plans.combining import totals
 from tallymesh.plans.ranking import number_rows
 from tallymesh.plans.scratch import Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys
@@ -132,10 +133,10 @@ class SummaryJob(SketchingJob):
         )
 
     def _count(self, lines: DataFrame, batches: Snapshot) -> DataFrame:
-        """The ``FREQUENCIES`` rows of the admitted lines."""
+        """What the admitted lines add to ``FREQUENCIES``."""
         items = filter_range(lines, *self._range).select("batch_time", "line_id", "item")
-        is_used = F.lit(True)
-        if batches.stats["over_cap"]:
+        is_capped, is_used = batches.stats["over_cap"] > 0, F.lit(True)
+        if is_capped:
             largest = batches.stats["most_offered"]
             bursts = HotKeys.among(batches.frame, ["batch_time"], "offered", largest)
             items = number_rows(items, ["batch_time"], "line_id", "position", bursts)
@@ -146,7 +147,8 @@ class SummaryJob(SketchingJob):
             (~is_used).cast("int").alias("shed_freq"),
             F.struct("batch_time", "line_id").alias("first_seen"),
         )
-        return snapshot(_merge_frequencies(occurrences)).frame
+        # Two tables are made from these rows. Counting twice is cheap, but ranking twice is not.
+        return snapshot(_merge_frequencies(occurrences)).frame if is_capped else occurrences
 
     def update(self, batch: DataFrame) -> Change:
         is_one_batch = "line_id" not in batch.columns
@@ -171,7 +173,8 @@ class SummaryJob(SketchingJob):
         # A recorded batch may continue in the next micro-batch until a later one has shown up.
         is_full = is_one_batch and facts["total_items"] >= self._threshold
         facts["finished"] = is_full or figures["refused"] > 0
-        return Change(additions, {SKETCH: self.cells_with(additions[FREQUENCIES])}, facts)
+        freqs = totals(["item"], additions[FREQUENCIES].select("item", "freq"))
+        return Change(additions, {SKETCH: self.cells_with(freqs)}, facts)
 
     @property
     def total_items(self) -> int:

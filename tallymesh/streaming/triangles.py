@@ -15,7 +15,7 @@ from tallymesh.operators import changes
 from tallymesh.operators.changes import AFTER, BEFORE
 from tallymesh.operators.estimates import ColorSample
 from tallymesh.operators.graph import Graph, undirected_records
-from tallymesh.operators.triangles import graph_size
+from tallymesh.operators.triangles import TriangleSearch, graph_size
 from tallymesh.plans.combining import one_row, stack
 from tallymesh.plans.scratch import temporary_snapshots
 from tallymesh.storage.graph_table import (
@@ -45,7 +45,7 @@ class TriangleCountJob(StreamJob):
         if not self.store.version:
             with temporary_snapshots():
                 graph = Graph.of(records)
-                (size,) = graph_size(graph).collect()
+                (size,) = graph_size(TriangleSearch.of(graph)).collect()
                 stored = {STARTING_EDGES: graph.edges.frame}
                 self.store.commit(self._publish(stored, size.edges, size.triangles))
         return self
@@ -116,7 +116,8 @@ class TriangleEstimateJob(StreamJob):
     def update(self, batch: DataFrame) -> Change:
         graph = self._surroundings(batch)
         is_new = F.col("presence") == AFTER
-        created = changes.triangle_presence(self._sample.search(graph)).where(is_new)
+        search = self._sample.narrow(TriangleSearch.of(graph))
+        created = changes.triangle_presence(search).where(is_new)
         triangles = list(self.store.facts.get("triangles", [0] * len(self._sample.runs)))
         for run, count in created.groupBy("run").count().collect():
             triangles[run] += count

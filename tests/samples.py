@@ -20,6 +20,8 @@ NUMBERS = {
     str(LONG_MAX): LONG_MAX,
     str(LONG_MIN): LONG_MIN,
 }
+
+# Corrupted on purpose, and made up for the tests.
 NOT_NUMBERS = [
     *("", " \t", "+", "--1", "+ 1", "1 2", "1.0", "1.", "1e3", "1_000", "0x1F", "1L", '"1"', "x"),
     *("٤٢", "１２", "1 ", "1 ", "\x0b1", "1\x00", str(LONG_MAX + 1), str(LONG_MIN - 1)),

@@ -37,6 +37,12 @@ def test_consecutive_vertex_ids_do_not_bias_the_coloring(spark):
     assert mean == pytest.approx(1, abs=4 * math.sqrt(15 / 4000))
 
 
+def test_recorded_coefficients_are_reproduced_even_if_they_are_poor(spark):
+    one_color_in_effect = tm.AffineColoring(4, [(1236, 567)], modulus=8192)
+    records = frame(spark, samples.clique(range(5)))
+    assert rows(tm.median_triangle_estimate(records, one_color_in_effect, runs=1)) == [(16 * 10,)]
+
+
 def test_triangle_estimates_lie_within_their_spread(records):
     support = naive.support(naive.simple(rows(records))).values()
     exact, squares = sum(support) / 3, sum(count**2 for count in support)

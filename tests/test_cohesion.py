@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 
 import tallymesh as tm
 from tallymesh.functions import kernels
+from tallymesh.operators import peeling
 from tallymesh.operators.components import connected_components
+from tallymesh.plans import limits
 from tests import naive, samples
 from tests.helpers import frame, rows
 
@@ -49,6 +51,15 @@ def test_truss_numbers_of_a_single_graph(spark):
     assert rows(tm.truss_numbers(frame(spark, records))) == sorted(expected)
 
 
+def test_late_passes_that_look_only_near_changes_reach_the_same_numbers(spark, monkeypatch):
+    monkeypatch.setattr(peeling, "_LOCAL_SHARE", 1)
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_ROWS, 100)
+    records = samples.random_records(14, 70, seed=2) + samples.clique(range(20, 31))
+    expected = [(*edge, k) for edge, k in naive.truss_numbers(naive.simple(records)).items()]
+    assert rows(tm.truss_numbers(frame(session, records))) == sorted(expected)
+
+
 def test_triangles_that_share_only_a_vertex_are_separate_communities(spark):
     records = samples.clique([1, 2, 3]) + samples.band([3, 4, 5, 6], reach=2)
     communities = {row[2:] for row in rows(tm.triangle_communities(frame(spark, records)))}

@@ -1,5 +1,6 @@
 """The shape of the plans: what is read, shuffled, broadcast and left behind."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,8 +13,9 @@ from tallymesh.plans.prefilter import KeyFilter
 from tallymesh.plans.ranking import number_rows
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
-from tallymesh.queries import frequencies, sketches, triangles
-from tests.helpers import final_plan, rows
+from tallymesh.queries import frequencies, sketches
+from tests import samples
+from tests.helpers import final_plan, frame, rows
 
 
 @pytest.fixture
@@ -50,10 +52,12 @@ def test_a_sketch_beyond_the_limit_is_not_broadcast(strained):
     assert "Broadcast" not in final_plan(tm.estimate_frequencies(sketch, items))
 
 
-def test_both_sides_of_the_triangle_join_read_one_shuffle(any_session, data_dir):
-    plan = final_plan(triangles.count_triangles_by_graph(any_session, data_dir))
-    assert sum("+- Exchange" in line and "REPARTITION" in line for line in plan.splitlines()) == 1
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python"))
+def test_neighbor_arrays_are_broadcast_if_small_and_else_salted(spark, strained):
+    with_hubs = samples.dirty_graph()
+    small, large = (final_plan(tm.count_triangles(frame(s, with_hubs))) for s in (spark, strained))
+    assert "BroadcastHashJoin [mid" in small and "hashpartitioning" not in small
+    assert re.search(r"SortMergeJoin \[mid#\w+, _salt", large)
+    assert not re.search("Cartesian|NestedLoop|Python", small + large)
 
 
 def test_a_profile_of_three_columns_scans_the_table_once(spark, data_dir):
@@ -63,9 +67,9 @@ def test_a_profile_of_three_columns_scans_the_table_once(spark, data_dir):
 def test_a_hot_key_is_spread_over_many_join_keys(strained):
     skewed = skewed_rows(strained)
     hot = HotKeys.of(skewed, ["key"])
-    assert rows(hot.table) == [(0, 8)]
+    assert rows(hot.table) == [(0, 32)]
     sizes = hot.scatter(skewed, ["key"], "salt").groupBy("key", "salt").count()
-    assert sizes.agg(F.max("count")).first()[0] < 1000 / 6
+    assert sizes.agg(F.max("count")).first()[0] < 1000 / 16
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -98,6 +102,14 @@ def test_snapshots_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     assert not folder.exists()
 
 
+def test_a_kept_snapshot_passes_to_the_enclosing_scope(spark):
+    with tm.temporary_snapshots():
+        with tm.temporary_snapshots() as inner:
+            kept = inner.keep(snapshot(spark.range(5)))
+        assert kept.frame.count() == 5
+    assert not Path(urlparse(kept.folder.path).path).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -87,6 +87,7 @@ def test_a_stored_sketch_keeps_its_hashing_and_item_count(spark, tmp_path):
     assert loaded.hashing == sketch.hashing
     assert rows(loaded.counters()) == rows(sketch.counters())
     assert rows(loaded.item_counts()) == [(3,)]
+    assert Store(spark, str(tmp_path)).facts == {"total_items": 3}
     with pytest.raises(FileNotFoundError):
         tm.load_sketches(spark, str(tmp_path / "nothing"))
 

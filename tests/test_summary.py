@@ -58,7 +58,7 @@ def test_the_cap_holds_across_micro_batches(spark, tmp_path):
 def test_a_live_stream_stops_by_itself_and_a_restart_admits_nothing(spark, tmp_path):
     folder = write_batches(tmp_path / "in", BATCHES)
     for _ in range(2):
-        lines = read_line_stream(spark, folder, maxFilesPerTrigger="1")
+        lines = read_line_stream(spark, folder, files_per_batch=1)
         state = str(tmp_path / "state")
         job = tm.consume_until(lines, 1, 5, HASHING, 5, state, interval="1 second", timeout=300)
         assert job.is_finished and not spark.streams.active
