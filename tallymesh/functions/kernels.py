@@ -1,7 +1,7 @@
 """Two NumPy routines that tasks run on a bounded share of a shuffled table."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +46,11 @@ def local_roots(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def peel_levels(groups: pa.Table, members: list[str]) -> pa.Table:
-    """``member, level``: the highest support under which each member survives peeling.
+def peel(groups: pa.Table, members: Sequence[str], minimum: float) -> pa.Table:
+    """Remove the least supported members until all others have a support of ``minimum``.
 
-    ``groups`` must hold every group of the members that it mentions.
+    ``groups`` must hold every group of the members that it mentions. The result has the ``level``
+    of support at which each ``member`` fell, or level 0 and its remaining ``support``.
     """
     ids, slots = np.unique(_joined(groups, *members), return_inverse=True)
     members_of = slots.reshape(len(members), -1)
@@ -61,6 +62,8 @@ def peel_levels(groups: pa.Table, members: list[str]) -> pa.Table:
     intact = np.ones(len(groups), dtype=bool)
     while (standing := np.flatnonzero(level == 0)).size:
         floor = support[standing].min()
+        if floor >= minimum:
+            break
         falling = standing[support[standing] == floor]
         while falling.size:
             level[falling] = floor
@@ -72,4 +75,4 @@ def peel_levels(groups: pa.Table, members: list[str]) -> pa.Table:
             hit, lost = np.unique(members_of[:, broken], return_counts=True)
             support[hit] -= lost
             falling = hit[(support[hit] <= floor) & (level[hit] == 0)]
-    return pa.table({"member": ids, "level": level})
+    return pa.table({"member": ids, "level": level, "support": support})

@@ -19,6 +19,8 @@ from tallymesh.operators.graph import (
 from tallymesh.operators.triangles import SIDES, TriangleSearch
 from tallymesh.plans.combining import side_by_side, stack, totals
 from tallymesh.plans.prefilter import KeyFilter
+from tallymesh.plans.scratch import snapshot
+from tallymesh.plans.skew import HotKeys
 
 # An edge's ``presence`` has a bit for each side of a change. A triangle's is the AND of three.
 BEFORE = 1
@@ -71,17 +73,30 @@ def presence_of_edges(
 
 
 class Surroundings:
-    """Selects the edges that share a vertex with some ``changed`` edges, and maybe a few more.
+    """Selects a superset of the edges that lie in a triangle with some ``changed`` edge.
 
-    Every triangle on a changed edge lies among them, so the rest of a graph need not be shuffled.
+    Such edges share a vertex with a changed one. If that vertex is a hub, their other end must
+    also be a neighbour of a changed edge's other end, which rules out most of the hub's edges.
+    The ``known`` edges are only scanned, so the rest of the graph is never shuffled.
     """
 
-    def __init__(self, changed: DataFrame) -> None:
+    def __init__(self, changed: DataFrame, known: DataFrame) -> None:
         self._touched = KeyFilter(edge_ends(changed), "vertex")
+        self._reached: KeyFilter | None = None
+        hubs = HotKeys.of(self._touched.matching_any(edge_ends(known), "vertex"), ["vertex"])
+        if hubs:
+            marked = hubs.mark(changed, ["src"], "src_is_hub")
+            anchors = KeyFilter(marked.selectExpr("if(src_is_hub, dst, src) AS vertex"), "vertex")
+            at_anchors = anchors.matching_any(stack(known, changed), "src", "dst")
+            self._reached = KeyFilter(snapshot(edge_ends(at_anchors)).frame, "vertex")
 
     def within(self, edges: DataFrame) -> DataFrame:
         """The rows of ``edges``, or of edge events, that lie in the surroundings."""
-        return self._touched.matching_any(edges, "src", "dst")
+        nearby = self._touched.matching_any(edges, "src", "dst")
+        if self._reached:
+            for end in ("src", "dst"):
+                nearby = self._reached.matching_any(nearby, end)
+        return nearby
 
 
 def triangle_presence(search: TriangleSearch) -> DataFrame:
@@ -122,7 +137,7 @@ def triangle_count_update(
         before = F.col("triangles_kept") + F.col("triangles_destroyed")
     else:
         before = F.lit(triangles_before).cast("long")
-        edges = Surroundings(arriving).within(edges)
+        edges = Surroundings(arriving, edges).within(edges)
     graph = Graph(presence_of_edges(edges, arriving))
     after = before + F.col("triangles_created") - F.col("triangles_destroyed")
     return change_counts(graph).select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_integer, require_positive
 from tallymesh.operators.components import connected_components
 from tallymesh.operators.graph import Graph, vertex_degrees
-from tallymesh.operators.peeling import peel, peel_levels
+from tallymesh.operators.levels import peel_levels
+from tallymesh.operators.peeling import Parts, peel
 from tallymesh.operators.triangles import SIDES, TriangleSearch
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import lookup
@@ -18,7 +19,8 @@ def k_core(records: DataFrame, k: int) -> DataFrame:
     """``vertex, degree, core_degree``: the largest set in which all have ``k`` neighbours."""
     require_positive(k=k)
     edges = Graph.of(records).edges.frame
-    core = peel(edges, ["src", "dst"], k).toDF("vertex", "core_degree")
+    # A core mostly stays in one piece and settles soon; only a long chain is worth splitting off.
+    core = peel(edges, ["src", "dst"], k, split_after=16).toDF("vertex", "core_degree")
     return vertex_degrees(edges).join(core, "vertex")
 
 
@@ -32,7 +34,8 @@ def k_truss(records: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         raise ValueError(f"k must be at least 3, since every edge is in the 2-truss; got {k}")
     graph = Graph.with_edge_ids(records, by)
     triangles = snapshot(TriangleSearch.of(graph).sides("edge_id").select(*SIDES))
-    truss = peel(triangles.frame, SIDES, k - 2).toDF("edge_id", "triangles")
+    # The weak edges that fall first are the ones that hold the dense parts together.
+    truss = peel(triangles.frame, SIDES, k - 2, split_after=2).toDF("edge_id", "triangles")
     return graph.edges.frame.join(truss, "edge_id").drop("edge_id")
 
 
@@ -40,7 +43,11 @@ def truss_numbers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, src, dst, truss``: the largest ``k`` whose truss holds each edge, 2 at least."""
     graph = Graph.with_edge_ids(records, by)
     triangles = snapshot(TriangleSearch.of(graph).sides("edge_id"))
-    levels = peel_levels(triangles, SIDES, by).withColumnRenamed("member", "edge_id")
+    if by:
+        parts = Parts.of(Sized(triangles.frame.withColumn("part", F.xxhash64(*by)), triangles.rows))
+    else:
+        parts = Parts.connected(triangles.frame, SIDES)
+    levels = peel_levels(parts, SIDES).withColumnRenamed("member", "edge_id")
     truss = (F.coalesce("level", F.lit(0)) + 2).cast("int")
     graded = graph.edges.frame.join(levels, "edge_id", "left")
     return graded.select(*by, "src", "dst", truss.alias("truss"))
@@ -55,7 +62,7 @@ def triangle_communities(records: DataFrame, by: Sequence[str] = ()) -> DataFram
     graph = Graph.with_edge_ids(records, by)
     two_links = F.stack(F.lit(2), "mid_high", "low_mid", "mid_high", "low_high")
     links = TriangleSearch.of(graph).sides("edge_id").select(two_links.alias("a", "b"))
-    components = connected_components(links).withColumnRenamed("node", "edge_id")
+    components = connected_components(links).renamed(node="edge_id").frame
     members = snapshot(graph.edges.frame.join(components, "edge_id"))
     smallest = F.min(F.struct("src", "dst"))
     communities = members.frame.groupBy("component").agg(

@@ -52,7 +52,7 @@ def _ties(contracted: Snapshot, level: int) -> DataFrame:
     return oriented.distinct().repartitionByRange(tasks, "a", "b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Sized:
     """``node, component`` for the 64-bit nodes of links ``a, b``; one node names each component."""
     levels = [_contract(links, 0)]
     while levels[-1].stats["ties"]:
@@ -66,4 +66,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             nodes = lookup(nodes, onward, ["component"], "left")
             nodes = nodes.select("node", F.coalesce("merged", "component").alias("component"))
         resolved = Sized(nodes, level.rows)
-    return resolved.frame
+    return resolved

@@ -110,8 +110,9 @@ def power_law_fit(freqs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .select(*by, F.log("freq").alias("y"), F.explode(ranks).alias("rank"))
     )
     x = F.log("rank")
+    is_flat = (F.count("*") > 1) & (F.min("y") == F.max("y"))
     return points.groupBy(*by).agg(
         F.count("*").alias("distinct_items"),
-        (0.0 - F.regr_slope("y", x)).alias("exponent"),
+        F.when(is_flat, 0.0).otherwise(-F.regr_slope("y", x)).alias("exponent"),
         F.regr_intercept("y", x).alias("intercept"),
     )

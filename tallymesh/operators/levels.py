@@ -1,0 +1,77 @@
+"""Peeling to every depth at once: the highest demand for support that each member survives.
+
+Groups and members are as in ``tallymesh.operators.peeling``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymesh.operators.peeling import Parts, memberships, peel_in_tasks, support_of
+from tallymesh.plans.prefilter import KeyFilter
+from tallymesh.plans.scratch import Sized, snapshot, temporary_snapshots
+from tallymesh.plans.skew import HotKeys, lookup
+
+# Below this share of lowered levels, finding their surroundings beats recomputing all levels.
+_LOCAL_SHARE = 0.02
+
+
+def _h_indexes(groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys) -> Sized:
+    """``member, h``: the largest ``h`` such that ``h`` of its groups have no level below ``h``."""
+    for member in members:
+        of_member = levels.select(f"member AS {member}", f"level AS {member}_level")
+        groups = lookup(groups, of_member, [member], hot=hot)
+    floor = f"least({', '.join(f'{member}_level' for member in members)}) AS floor"
+    histogram = memberships(groups, members, floor).groupBy("member", "floor").count()
+    at_least = F.sum("count").over(Window.partitionBy("member").orderBy(F.desc("floor")))
+    candidates = histogram.select("member", F.least("floor", at_least).alias("h"))
+    return Sized(candidates.groupBy("member").agg(F.max("h").alias("h")), levels.rows)
+
+
+def _h_indexes_near_changes(
+    groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys
+) -> Sized:
+    """``_h_indexes`` of at least the members that share a group with a ``lowered`` one."""
+    lowered = KeyFilter(levels.frame.where("lowered"), "member")
+    affected = KeyFilter(memberships(lowered.matching_any(groups, *members), members), "member")
+    nearby = snapshot(affected.matching_any(groups, *members)).frame
+    involved = KeyFilter(memberships(nearby, members), "member")
+    known = snapshot(involved.matching_any(levels.frame, "member"))
+    # Only the affected members have all their groups nearby.
+    complete = affected.matching_any(_h_indexes(nearby, members, known, hot).frame, "member")
+    return Sized(complete, known.rows)
+
+
+def _levels_by_iteration(groups: Sized, members: Sequence[str]) -> DataFrame:
+    """Lower each member's support to its h-index until nothing changes, all levels at once.
+
+    See Sariyuce, Seshadhri and Pinar, "Local Algorithms for Hierarchical Dense Subgraph
+    Discovery", 2018.
+    """
+    levels = snapshot(support_of(groups.frame, members, "level"), largest=F.max("level"))
+    hot = HotKeys.among(levels.frame, ["member"], "level", levels.stats["largest"])
+    lowered = levels.rows
+    while lowered:
+        is_late = not groups.is_small and lowered < levels.rows * _LOCAL_SHARE
+        h_indexes = _h_indexes_near_changes if is_late else _h_indexes
+        with temporary_snapshots() as scope:
+            ceilings = h_indexes(groups.frame, members, levels, hot)
+            updated = lookup(levels.frame, ceilings, ["member"], "left", HotKeys()).selectExpr(
+                "member", "least(level, h) AS level", "h < level AS lowered"
+            )
+            previous, levels = levels, scope.keep(snapshot(updated, lowered=F.count_if("lowered")))
+        previous.release()
+        lowered = levels.stats["lowered"]
+    return levels.frame.select("member", "level")
+
+
+def peel_levels(parts: Parts, members: Sequence[str]) -> DataFrame:
+    """``member, level``: the largest ``minimum`` for which ``peel`` would keep each member.
+
+    Small parts are finished inside tasks, and large ones by passes over the whole cluster.
+    """
+    levels = peel_in_tasks(parts.small, members).select("member", "level")
+    if parts.large.rows:
+        levels = levels.unionByName(_levels_by_iteration(parts.large, members))
+    return levels

@@ -4,38 +4,85 @@ The input is a stored table of groups, with one column per 64-bit member id. A m
 its number of intact groups, and a group is intact while all its members stand. For a core the
 groups are edges and the members vertices; for a truss they are triangles and edges.
 
-Both routines here make a few passes in which much changes and then many in which little does. The
-late passes only scan the groups, and shuffle no more than the surroundings of what changed. There
-is no limit on their number.
+A pass over the cluster removes the members that are weak now. Early passes remove many, and
+rewrite the groups. Late ones remove few, and only scan the groups. Removals also break the table
+into parts that share no member, and a small part is finished in one go inside a task.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import kernels
+from tallymesh.operators.components import connected_components
+from tallymesh.plans.combining import stack
 from tallymesh.plans.limits import Limits
-from tallymesh.plans.prefilter import KeyFilter
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
-# Every late pass of ``peel`` accounts for all fallen members anew. When that adds up to this share
-# of the members, it pays to drop their groups for good.
+# Every late pass accounts for all fallen members anew. When that adds up to this share of the
+# members, it pays to drop their groups for good.
 _REWRITE_SHARE = 0.5
 
-# Below this share of lowered levels, finding their surroundings beats recomputing all levels.
-_LOCAL_SHARE = 0.02
+# Looking for parts costs several passes, so each look waits this many times longer than the last.
+_SPLIT_BACKOFF = 8
 
 
-def _memberships(groups: DataFrame, members: Sequence[str], *carried: str) -> DataFrame:
+def memberships(groups: DataFrame, members: Sequence[str], *carried: str) -> DataFrame:
+    """One ``member`` row for each member of each group, beside the ``carried`` expressions."""
     return groups.selectExpr(f"explode(array({', '.join(members)})) AS member", *carried)
 
 
-def _support(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
-    return _memberships(groups, members).groupBy("member").agg(F.expr(f"count(*) AS {name}"))
+def support_of(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
+    """Each ``member`` with its number of groups, in the column ``name``."""
+    return memberships(groups, members).groupBy("member").agg(F.expr(f"count(*) AS {name}"))
+
+
+class Parts(NamedTuple):
+    """Groups with a ``part`` column, divided by whether their part fits in one task."""
+
+    small: Sized
+    large: Sized
+
+    @classmethod
+    def of(cls, groups: Sized) -> "Parts":
+        """Count the parts, of which no two may share a member."""
+        sizes = groups.frame.groupBy("part").count()
+        names = snapshot(sizes.where(F.col("count") > Limits.of(sizes).task_rows))
+        if not names.rows:
+            return cls(groups, Sized(groups.frame.where("false"), 0))
+        large = snapshot(lookup(groups.frame, names, ["part"], "semi"))
+        small = lookup(groups.frame, names, ["part"], "anti")
+        return cls(Sized(small, groups.rows - large.rows), large)
+
+    @classmethod
+    def connected(cls, groups: DataFrame, members: Sequence[str]) -> "Parts":
+        """Find the finest parts: those whose groups are chained together by shared members."""
+        *others, last = members
+        links = memberships(groups, others, last).select(last, "member").toDF("a", "b")
+        components = connected_components(links).renamed(node=others[0], component="part")
+        return cls.of(snapshot(lookup(groups, components, [others[0]])))
+
+
+def peel_in_tasks(parts: Sized, members: Sequence[str], minimum: float = math.inf) -> DataFrame:
+    """``member, level, support`` from ``kernels.peel``, a bucket of small parts at a time."""
+    limits = Limits.of(parts.frame)
+    tasks = limits.tasks_for(parts.rows)
+    buckets = max(tasks, math.ceil(parts.rows / limits.task_rows))
+
+    def peel_bucket(table: pa.Table) -> pa.Table:
+        return kernels.peel(table, members, minimum)
+
+    return (
+        parts.frame.selectExpr(f"int(pmod(xxhash64(part), {buckets})) AS bucket", *members)
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(peel_bucket, "member long, level long, support long")
+    )
 
 
 def _support_without(
@@ -47,121 +94,65 @@ def _support_without(
         groups = lookup(groups, marks, [member], "left")
     broken = groups.where(" OR ".join(f"{member}_fell" for member in members))
     # A member that falls breaks fewer than ``minimum`` groups, which bounds the losses.
-    losses = Sized(_support(broken, members, "lost"), fallen.rows * (minimum - 1) * len(members))
+    losses = Sized(support_of(broken, members, "lost"), fallen.rows * (minimum - 1) * len(members))
     reduced = lookup(support.frame, losses, ["member"], "left", HotKeys())
     return reduced.selectExpr("member", "support - coalesce(lost, 0) AS support")
 
 
-def peel(groups: DataFrame, members: Sequence[str], minimum: int) -> DataFrame:
-    """``member, support``: the largest set of members that all have ``minimum`` intact groups."""
-    is_weak = F.col("support") < minimum
-    measures = {"weak": F.count_if(is_weak), "largest": F.max("support")}
-    rewritten: list[Snapshot] = []
-    while True:
-        support = snapshot(_support(groups, members), **measures)
-        fallen = Sized(support.frame.where(is_weak).select("member"), support.stats["weak"])
-        if not fallen.rows:
-            return support.frame
-        spent = [support, *rewritten]
-
-        budget = support.rows * _REWRITE_SHARE - fallen.rows
-        while fallen.is_small and fallen.rows <= budget:
-            budget -= fallen.rows
-            remaining = _support_without(groups, members, support, fallen, minimum)
-            known, fallen = fallen.rows, snapshot(remaining.where(is_weak).select("member"))
-            if fallen.rows == known:
-                return remaining.where(~is_weak)
-            spent.append(fallen)
-
-        hot = HotKeys.among(support.frame, ["member"], "support", support.stats["largest"])
-        for member in members:
-            groups = lookup(groups, fallen.renamed(member=member), [member], "anti", hot)
-        rewritten = [snapshot(groups)]
-        groups = rewritten[0].frame
-        for table in spent:
-            table.release()
-
-
-def _levels_in_tasks(groups: Sized, members: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Peel many small, unrelated tables of groups, a bucket of them per call."""
-    limits = Limits.of(groups.frame)
-    tasks = limits.tasks_for(groups.rows)
-    buckets = max(tasks, math.ceil(groups.rows / limits.task_rows))
-    bucket = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
+class _Progress(NamedTuple):
+    """The outcome of some passes: the final supports if ``is_settled``, else the intact groups."""
 
-    def peel_bucket(table: pa.Table) -> pa.Table:
-        return kernels.peel_levels(table, list(members))
+    rows: DataFrame
+    passes: int
+    is_settled: bool
 
-    return (
-        groups.frame.select(bucket.alias("bucket"), *members)
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(peel_bucket, "member long, level long")
-    )
 
-
-def _h_indexes(groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys) -> Sized:
-    """``member, h``: the largest ``h`` such that ``h`` of its groups have no level below ``h``."""
+def _passes_until_rewrite(
+    groups: DataFrame, members: Sequence[str], minimum: int, most_passes: int
+) -> _Progress:
+    is_weak = F.col("support") < minimum
+    counted = support_of(groups, members)
+    support = snapshot(counted, weak=F.count_if(is_weak), largest=F.max("support"))
+    fallen = Sized(support.frame.where(is_weak).select("member"), support.stats["weak"])
+    if not fallen.rows:
+        return _Progress(support.frame, 1, is_settled=True)
+
+    passes, budget = 1, support.rows * _REWRITE_SHARE - fallen.rows
+    while passes < most_passes and fallen.is_small and fallen.rows <= budget:
+        passes, budget = passes + 1, budget - fallen.rows
+        remaining = _support_without(groups, members, support, fallen, minimum)
+        known, fallen = fallen.rows, snapshot(remaining.where(is_weak).select("member"))
+        if fallen.rows == known:
+            return _Progress(remaining.where(~is_weak), passes, is_settled=True)
+
+    hot = HotKeys.among(support.frame, ["member"], "support", support.stats["largest"])
     for member in members:
-        of_member = levels.select(f"member AS {member}", f"level AS {member}_level")
-        groups = lookup(groups, of_member, [member], hot=hot)
-    floor = f"least({', '.join(f'{member}_level' for member in members)}) AS floor"
-    histogram = _memberships(groups, members, floor).groupBy("member", "floor").count()
-    at_least = F.sum("count").over(Window.partitionBy("member").orderBy(F.desc("floor")))
-    candidates = histogram.select("member", F.least("floor", at_least).alias("h"))
-    return Sized(candidates.groupBy("member").agg(F.max("h").alias("h")), levels.rows)
-
-
-def _h_indexes_near_changes(
-    groups: DataFrame, members: Sequence[str], levels: Sized, hot: HotKeys
-) -> Sized:
-    """``_h_indexes`` of at least the members that share a group with a ``lowered`` one."""
-    lowered = KeyFilter(levels.frame.where("lowered"), "member")
-    affected = KeyFilter(_memberships(lowered.matching_any(groups, *members), members), "member")
-    nearby = snapshot(affected.matching_any(groups, *members)).frame
-    involved = KeyFilter(_memberships(nearby, members), "member")
-    known = snapshot(involved.matching_any(levels.frame, "member"))
-    # Only the affected members have all their groups nearby.
-    complete = affected.matching_any(_h_indexes(nearby, members, known, hot).frame, "member")
-    return Sized(complete, known.rows)
-
-
-def _levels_by_iteration(groups: Sized, members: Sequence[str]) -> DataFrame:
-    """Lower each member's support to its h-index until nothing changes, all levels at once.
-
-    See Sariyuce, Seshadhri and Pinar, "Local Algorithms for Hierarchical Dense Subgraph
-    Discovery", 2018.
-    """
-    levels = snapshot(_support(groups.frame, members, "level"), largest=F.max("level"))
-    hot = HotKeys.among(levels.frame, ["member"], "level", levels.stats["largest"])
-    lowered = levels.rows
-    while lowered:
-        is_late = not groups.is_small and lowered < levels.rows * _LOCAL_SHARE
-        h_indexes = _h_indexes_near_changes if is_late else _h_indexes
-        with temporary_snapshots() as scope:
-            ceilings = h_indexes(groups.frame, members, levels, hot)
-            updated = lookup(levels.frame, ceilings, ["member"], "left", HotKeys()).selectExpr(
-                "member", "least(level, h) AS level", "h < level AS lowered"
-            )
-            previous, levels = levels, scope.keep(snapshot(updated, lowered=F.count_if("lowered")))
-        previous.release()
-        lowered = levels.stats["lowered"]
-    return levels.frame.select("member", "level")
+        groups = lookup(groups, fallen.renamed(member=member), [member], "anti", hot)
+    return _Progress(groups, passes, is_settled=False)
 
 
-def peel_levels(groups: Sized, members: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``member, level``: the largest ``minimum`` for which ``peel`` would keep each member.
+def peel(groups: DataFrame, members: Sequence[str], minimum: int, split_after: int) -> DataFrame:
+    """``member, support``: the largest set of members that all have ``minimum`` intact groups.
 
-    ``by`` names parts of the table that share no member. A part that is counted and found to be
-    small is finished inside one task; the others are solved by passes over the whole cluster.
+    The first look for small parts comes after ``split_after`` passes. Passes over what is left go
+    on for as long as it takes.
     """
-    if not by:
-        return _levels_by_iteration(groups, members)
-    sizes = groups.frame.groupBy(*by).count()
-    large = snapshot(sizes.where(F.col("count") > Limits.of(sizes).task_rows))
-    if not large.rows:
-        return _levels_in_tasks(groups, members, by)
-    small_parts = Sized(lookup(groups.frame, large, by, "anti"), groups.rows)
-    large_parts = snapshot(lookup(groups.frame, large, by, "semi").select(*members))
-    in_tasks = _levels_in_tasks(small_parts, members, by)
-    return in_tasks.unionByName(_levels_by_iteration(large_parts, members))
+    finished: list[DataFrame] = []
+    rewritten: Snapshot | None = None
+    passes = 0
+    while True:
+        with temporary_snapshots() as scope:
+            progress = _passes_until_rewrite(groups, members, minimum, split_after - passes)
+            outdated, rewritten = rewritten, scope.keep(snapshot(progress.rows))
+        if outdated:
+            outdated.release()
+        if progress.is_settled:
+            return stack(rewritten.frame, *finished)
+        groups, passes = rewritten.frame, passes + progress.passes
+        if passes >= split_after:
+            small, large = Parts.connected(groups, members)
+            standing = peel_in_tasks(small, members, minimum).where("level = 0")
+            finished.append(standing.drop("level"))
+            if not large.rows:
+                return stack(*finished)
+            groups, split_after = large.frame.select(*members), split_after * _SPLIT_BACKOFF

@@ -6,7 +6,8 @@ from tallymesh.functions.colorings import RandomColoring
 from tallymesh.operators import changes
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
-from tallymesh.sources.replay import DEFAULT_LOADS, loads_by_time
+from tallymesh.queries.inputs import unordered_stream
+from tallymesh.sources.replay import loads_by_time
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.graph_table import GraphTable
 from tallymesh.streaming.triangles import TriangleCountJob, TriangleEstimateJob
@@ -29,15 +30,12 @@ final AS (
 )"""
 
 
-def _change_loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return loads_by_time(read_table(spark, data_dir, "edge_changes"), "received_at")
-
-
 def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored graph current by merging its change log load by load, in order of receipt."""
     table = GraphTable(spark, new_output_path(spark, "graph"))
     table.start_from(read_table(spark, data_dir, "graph_edges"))
-    for name, load in _change_loads(spark, data_dir).items():
+    log = read_table(spark, data_dir, "edge_changes")
+    for name, load in loads_by_time(log, "received_at").items():
         table.merge(name, load)
     return table.edges()
 
@@ -102,7 +100,7 @@ def stream_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the exact triangle count current while the change log streams in."""
     job = TriangleCountJob(spark, new_output_path(spark, "triangle-count"))
     job.start_from(read_table(spark, data_dir, "graph_edges"))
-    return job.backfill(_change_loads(spark, data_dir).values()).counts()
+    return job.backfill(unordered_stream(spark, data_dir, "edge_changes")).counts()
 
 
 CHANGED_GRAPH_COUNTS_SQL = f"""
@@ -113,7 +111,6 @@ SELECT (SELECT count(*) FROM final) AS edges,
 
 def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the triangles of a stream of edges from three 8-colour samples of it."""
-    loads = read_table(spark, data_dir, "graph_edges").randomSplit([1.0] * DEFAULT_LOADS, seed=0)
     state_dir = new_output_path(spark, "triangle-estimate")
     job = TriangleEstimateJob(spark, state_dir, RandomColoring(8), runs=3)
-    return job.backfill(loads).estimate()
+    return job.backfill(unordered_stream(spark, data_dir, "graph_edges")).estimate()

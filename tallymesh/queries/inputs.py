@@ -1,6 +1,6 @@
 """The parameters and inputs that the standard queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymesh.functions.calendar import utc_date
 from tallymesh.functions.sketch_hashing import AffineHashing, SeededHashing
 from tallymesh.plans.scratch import new_output_path, scratch_folder
-from tallymesh.sources.replay import loads_by_time
-from tallymesh.sources.tables import read_table
+from tallymesh.sources.replay import DEFAULT_LOADS, loads_by_time, replay
+from tallymesh.sources.streams import read_parquet_stream
+from tallymesh.sources.tables import SCHEMAS, read_table, table_path
 from tallymesh.sources.text import write_text_files
+from tallymesh.storage import files
 
 # The items of interest, as inclusive bounds.
 ITEM_RANGE = (100, 50_000)
@@ -30,6 +32,8 @@ STANDARD_SKETCH = SeededHashing(depth=7, width=4096)
 WIDE_SKETCH = SeededHashing(depth=9, width=65536)
 SHARED_WIDTH = 1024
 
+FILES_PER_BATCH = 10_000
+
 
 def shared_hashing(spark: SparkSession, data_dir: str, width: int = SHARED_WIDTH) -> AffineHashing:
     """The hashing that stored sketches share, from the table of agreed coefficients."""
@@ -56,13 +60,30 @@ def dated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.withColumn("received_on", utc_date("received_at"))
 
 
-def arrival_loads(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    """Some columns of all of item_arrivals, in loads by time of receipt."""
-    loads = loads_by_time(read_table(spark, data_dir, "item_arrivals"), "received_at")
-    return [load.select(*columns) for load in loads.values()]
+def unordered_stream(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> Iterable[DataFrame]:
+    """A whole table as a stream, for a job to which the order of the rows does not matter.
+
+    A folder is streamed where it lies. A single file would make a single batch, so it is replayed
+    in loads, by time of receipt if it has one.
+    """
+    path = table_path(data_dir, name)
+    if not files.is_file(spark, path):
+        return [read_parquet_stream(spark, path, SCHEMAS[name], FILES_PER_BATCH).select(*columns)]
+    table = read_table(spark, data_dir, name)
+    if "received_at" in table.columns:
+        loads = loads_by_time(table, "received_at").values()
+    else:
+        loads = table.randomSplit([1.0] * DEFAULT_LOADS, seed=0)
+    return replay(load.select(*columns) for load in loads)
+
+
+def arrival_stream(spark: SparkSession, data_dir: str, *columns: str) -> Iterable[DataFrame]:
+    """Some columns of all of item_arrivals as a stream."""
+    return unordered_stream(spark, data_dir, "item_arrivals", columns)
 
 
-def line_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """All of item_lines, in loads by batch time."""
-    lines = read_table(spark, data_dir, "item_lines")
-    return list(loads_by_time(lines, "batch_time").values())
+def line_stream(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
+    """All of item_lines as a stream, replayed because its batches must come in time order."""
+    return replay(loads_by_time(read_table(spark, data_dir, "item_lines"), "batch_time").values())

@@ -10,7 +10,7 @@ from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.functions.sketch_hashing import SeededHashing
 from tallymesh.operators.accuracy import report_columns, sketch_accuracy, top_k_estimates
 from tallymesh.reports.output import require_no_report, write_report
-from tallymesh.sources.replay import loads_by_time
+from tallymesh.sources.replay import loads_by_time, replay
 from tallymesh.sources.streams import SOCKET_PREFIX, read_line_stream
 from tallymesh.sources.tables import SCHEMAS
 from tallymesh.streaming.summary import SummaryJob
@@ -73,7 +73,7 @@ def stream_sketch_report(
 
     if source.endswith(".parquet"):
         archive = spark.read.schema(SCHEMAS["item_lines"]).parquet(source)
-        job.backfill(loads_by_time(archive, "batch_time").values())
+        job.backfill(replay(loads_by_time(archive, "batch_time").values()))
     else:
         lines = read_line_stream(spark, source, files_per_batch)
         is_live = follow or source.startswith(SOCKET_PREFIX)

@@ -45,9 +45,11 @@ def replay(loads: Iterable[DataFrame]) -> Iterator[DataFrame]:
     A job that drains each yielded stream stops between deliveries and resumes from its checkpoint.
     """
     inbox = None
-    for load in loads:
-        inbox = inbox or scratch_folder(load.sparkSession, "replay")
-        load.write.mode("append").parquet(inbox.path)
-        yield read_parquet_stream(load.sparkSession, inbox.path, load.schema)
-    if inbox:
-        inbox.remove()
+    try:
+        for load in loads:
+            inbox = inbox or scratch_folder(load.sparkSession, "replay")
+            load.write.mode("append").parquet(inbox.path)
+            yield read_parquet_stream(load.sparkSession, inbox.path, load.schema)
+    finally:
+        if inbox:
+            inbox.remove()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymesh.plans.scratch import temporary_snapshots
-from tallymesh.sources.replay import replay
 from tallymesh.storage import files
 from tallymesh.storage.store import Change, Store
 
@@ -101,10 +100,11 @@ class StreamJob(ABC):
             run_stream(writer, checkpoint, interval, timeout, lambda: self.is_finished)
         return self
 
-    def backfill(self, loads: Iterable[DataFrame]) -> Self:
-        """Stream archived loads through a new job, stopping and resuming between them."""
+    def backfill(self, streams: Iterable[DataFrame]) -> Self:
+        """Feed an archive to a new job, stopping and resuming between the streams of a replay."""
         if "batch_id" in self.store.facts:
             raise ValueError(f"{self.store.path} has input that a backfill could count twice")
-        for stream in replay(loads):
-            self.consume(stream)
+        for stream in streams:
+            if self.consume(stream).is_finished:
+                break
         return self

@@ -1,7 +1,7 @@
 """Triangle counts that follow a stream of edges or of edge changes.
 
-A batch scans the stored graph once but shuffles and searches only the edges around its own, and
-adds only its own to the store.
+A batch scans the stored graph but shuffles and searches only the edges around its own, and adds
+only its own to the store.
 """
 
 import statistics
@@ -60,10 +60,9 @@ class TriangleCountJob(StreamJob):
 
     def update(self, batch: DataFrame) -> Change:
         arriving = changes.edge_events(batch)
-        nearby = changes.Surroundings(arriving)
-        edges = nearby.within(self.store.read(STARTING_EDGES))
-        applied = nearby.within(self.store.read_unmerged(DECIDING_CHANGES))
-        graph = Graph(changes.presence_of_edges(edges, arriving, applied))
+        edges, applied = self.store.read(STARTING_EDGES), self.store.read_unmerged(DECIDING_CHANGES)
+        nearby = changes.Surroundings(arriving, stack(edges, applied)).within
+        graph = Graph(changes.presence_of_edges(nearby(edges), arriving, nearby(applied)))
         (step,) = changes.change_counts(graph).collect()
         counts = self._counts()
         return self._publish(
@@ -109,7 +108,8 @@ class TriangleEstimateJob(StreamJob):
         arriving = self._sample.in_any_run(undirected_records(batch))
         edges = arriving.withColumn("presence", F.lit(AFTER))
         if self.store.version:
-            known = changes.Surroundings(arriving).within(self.sampled_edges())
+            stored = self.sampled_edges()
+            known = changes.Surroundings(arriving, stored).within(stored)
             edges = stack(edges, known.withColumn("presence", F.lit(BEFORE | AFTER)))
         return Graph(edges.groupBy("src", "dst").agg(F.bit_or("presence").alias("presence")))
 

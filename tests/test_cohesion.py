@@ -1,5 +1,6 @@
 """Peeling and components on the shapes that take them longest to settle."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 import tallymesh as tm
 from tallymesh.functions import kernels
-from tallymesh.operators import peeling
+from tallymesh.operators import levels
 from tallymesh.operators.components import connected_components
 from tallymesh.plans import limits
 from tests import naive, samples
@@ -30,18 +31,23 @@ def test_a_chain_peels_away_from_its_loose_end(spark):
     assert rows(tm.k_core(frame(spark, records), k=3)) == expected
 
 
+def test_a_very_long_chain_does_not_take_a_pass_per_link(spark):
+    records = samples.clique(range(5)) + samples.band(range(3, 5000), reach=2)
+    assert [row[0] for row in rows(tm.k_core(frame(spark, records), k=3))] == [0, 1, 2, 3, 4]
+
+
 def test_a_graph_can_peel_away_entirely(spark):
     assert rows(tm.k_core(frame(spark, samples.band(range(8), reach=2)), k=3)) == []
 
 
-def test_trusses_of_several_graphs(spark):
+def test_trusses_of_several_graphs(any_session):
     records = samples.keyed_graphs()
     expected = [
         (graph, *edge, support)
         for graph, edges in naive.by_graph(records).items()
         for edge, support in naive.truss(edges, 6).items()
     ]
-    truss = tm.k_truss(frame(spark, records, "keyed_edges"), k=6, by=["graph_id"])
+    truss = tm.k_truss(frame(any_session, records, "keyed_edges"), k=6, by=["graph_id"])
     assert rows(truss) == sorted(expected)
 
 
@@ -52,9 +58,10 @@ def test_truss_numbers_of_a_single_graph(spark):
 
 
 def test_late_passes_that_look_only_near_changes_reach_the_same_numbers(spark, monkeypatch):
-    monkeypatch.setattr(peeling, "_LOCAL_SHARE", 1)
+    monkeypatch.setattr(levels, "_LOCAL_SHARE", 1)
     session = spark.newSession()
     session.conf.set(limits.BROADCAST_ROWS, 100)
+    session.conf.set(limits.TASK_ROWS, 20)
     records = samples.random_records(14, 70, seed=2) + samples.clique(range(20, 31))
     expected = [(*edge, k) for edge, k in naive.truss_numbers(naive.simple(records)).items()]
     assert rows(tm.truss_numbers(frame(session, records))) == sorted(expected)
@@ -70,7 +77,7 @@ def test_components_of_a_long_path_and_a_star_across_many_tasks(strained):
     path = random.Random(0).sample(range(1000), 400)
     links = samples.band(path, reach=1) + [(-1, leaf) for leaf in range(2000, 2200)] + [(-5, -6)]
     components = connected_components(frame(strained, links, "a long, b long").repartition("a"))
-    assert groups_of(rows(components)) == sorted(map(sorted, naive.components(links)))
+    assert groups_of(rows(components.frame)) == sorted(map(sorted, naive.components(links)))
 
 
 @settings(deadline=None, derandomize=True)
@@ -87,4 +94,6 @@ def test_local_roots_are_components(edges):
 def test_levels_of_edges_are_core_numbers(edges):
     table = pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges])
     expected = {vertex: k for k in range(1, 20) for vertex in naive.core(edges, k)}
-    assert dict(rows(kernels.peel_levels(table, ["a", "b"]))) == expected
+    assert {v: level for v, level, _ in rows(kernels.peel(table, "ab", math.inf))} == expected
+    standing = {v: support for v, level, support in rows(kernels.peel(table, "ab", 2)) if not level}
+    assert standing == naive.core(edges, 2)

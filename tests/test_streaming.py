@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 import tallymesh as tm
+from tallymesh.queries import inputs
 from tallymesh.sources.replay import loads_by_time, replay
 from tallymesh.streaming.counts import DeduplicatedFrequenciesJob, FrequenciesJob, ItemCountsJob
 from tallymesh.streaming.sketches import CountSketchJob, HeavyHittersJob, RunningF2Job
@@ -49,10 +50,21 @@ def test_a_batch_delivered_again_counts_once(spark, tmp_path, job_type, settings
 def test_state_without_its_checkpoint_is_not_resumed(spark, tmp_path):
     job = FrequenciesJob(spark, str(tmp_path), 0, 9)
     job.process_batch(frame(spark, [(1, 1)], "item long, freq long"), batch_id=0)
+    streams = replay([item_frame(spark, [1])])
     with pytest.raises(FileNotFoundError, match="checkpoint"):
-        job.consume(next(replay([item_frame(spark, [1])])))
+        job.consume(next(streams))
     with pytest.raises(ValueError, match="count twice"):
-        job.backfill([item_frame(spark, [1])])
+        job.backfill(streams)
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "FILES_PER_BATCH", 1)
+    arrivals = frame(spark, samples.arrivals(), "item_arrivals")
+    arrivals.repartition(3).write.parquet(str(tmp_path / "item_arrivals.parquet"))
+    job = FrequenciesJob(spark, str(tmp_path / "state"), 0, 10**6)
+    job.backfill(inputs.arrival_stream(spark, str(tmp_path), "item"))
+    assert job.store.version == 3
+    assert rows(job.frequencies()) == rows(tm.item_frequencies(tm.filter_range(arrivals, 0, 10**6)))
 
 
 def test_loads_are_whole_days_and_hold_every_row(spark):
@@ -107,7 +119,7 @@ def test_triangle_counts_are_published_after_every_batch(spark, tmp_path):
 def test_the_triangle_estimate_keeps_only_sampled_edges(spark, tmp_path):
     records = samples.random_records(25, 400, seed=0)
     job = TriangleEstimateJob(spark, str(tmp_path), tm.RandomColoring(3), runs=2)
-    job.backfill([frame(spark, records[:250]), frame(spark, records[250:])])
+    job.backfill(replay([frame(spark, records[:250]), frame(spark, records[250:])]))
     halfway, final = naive.simple(records[:250]), naive.simple(records)
     assert rows(job.history()) == [
         (1, 250, naive.median(naive.color_estimates(halfway, 3, 2))),

@@ -26,7 +26,7 @@ def summary(spark, folder, **options):
 
 
 def loads(spark, *parts):
-    return [frame(spark, lines, "item_lines") for lines in parts]
+    return replay(frame(spark, lines, "item_lines") for lines in parts)
 
 
 @pytest.mark.parametrize(
@@ -67,7 +67,7 @@ def test_a_live_stream_stops_by_itself_and_a_restart_admits_nothing(spark, tmp_p
 
 def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
     noisy = [*LINES[:6], (19, at(1), " 4.0 ")]
-    streams = replay(loads(spark, noisy, LINES[6:]))
+    streams = loads(spark, noisy, LINES[6:])
     crash_after_commit(summary(spark, tmp_path / "a", on_error="quarantine"), next(streams))
     resumed = summary(spark, tmp_path / "a", on_error="quarantine").consume(next(streams))
     straight = summary(spark, tmp_path / "b").backfill(loads(spark, LINES))
@@ -78,10 +78,11 @@ def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
 
 
 def test_a_malformed_line_fails_the_job_only_in_an_admitted_batch(spark, tmp_path):
-    lines = loads(spark, [*LINES, (99, at(2), "ping")])
-    assert summary(spark, tmp_path / "a", threshold=5).backfill(lines).total_items == 7
+    lines = [*LINES, (99, at(2), "ping")]
+    stopped_before = summary(spark, tmp_path / "a", threshold=5).backfill(loads(spark, lines))
+    assert stopped_before.total_items == 7
     with pytest.raises(StreamingQueryException, match="malformed line.*'ping'"):
-        summary(spark, tmp_path / "b").backfill(lines)
+        summary(spark, tmp_path / "b").backfill(loads(spark, lines))
 
 
 def test_state_made_with_other_settings_is_refused(spark, tmp_path):

@@ -8,8 +8,9 @@ import pytest
 
 import tallymesh as tm
 from tallymesh.operators.baskets import IMPLICIT_BASKETS, cooccurrence_triangles
-from tallymesh.operators.changes import triangle_count_update
+from tallymesh.operators.changes import Surroundings, edge_events, triangle_count_update
 from tallymesh.operators.clustering import top_triangle_vertices
+from tallymesh.plans import limits
 from tests import naive, samples
 from tests.helpers import at, frame, rows
 
@@ -94,6 +95,16 @@ def test_an_update_from_a_known_count_equals_a_full_comparison(spark):
     assert rows(triangle_count_update(records, log, triangles_before=14)) == expected
 
 
+def test_a_change_at_a_hub_leaves_most_of_its_edges_alone(spark):
+    session = spark.newSession()
+    session.conf.set(limits.HOT_KEY_ROWS, 50)
+    fan = frame(session, [(0, v) for v in range(1, 200)] + samples.band(range(1, 200), reach=1))
+    changes = [(0, 7, False), (0, 500, True), (500, 90, True)]
+    log = frame(session, [(i, *c, at(), at()) for i, c in enumerate(changes)], "edge_changes")
+    assert Surroundings(edge_events(log), fan).within(fan).count() <= 10
+    assert rows(triangle_count_update(fan, log, triangles_before=198)) == [(2, 1, 198, 1, 2, 197)]
+
+
 def basket_graph_size(session, baskets, block_size):
     lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     table = frame(session, lines, "basket long, item long")
