@@ -69,6 +69,7 @@ class ColorSample:
 
     def estimates_of(self, records: DataFrame) -> DataFrame:
         """``estimates`` of raw edge records, of which only the sampled ones are shuffled."""
+        # With many runs nearly every edge is in one of them, and an early filter only costs.
         keeps_few = len(self.runs) < self.coloring.colors
         sampled = self.in_any_run(records) if keeps_few else records
         search = TriangleSearch.of_records(sampled, self.by)
@@ -148,17 +149,19 @@ def adaptive_triangle_estimate(
         raise ValueError("a standard error needs at least 2 runs")
     if tolerance < 0:
         raise ValueError(f"tolerance must not be negative, got {tolerance}")
-    graph = Graph.of(records)
     values: list[int] = []
     converged = False
-    while not converged and len(values) < max_runs:
-        runs = min(runs_per_step, max_runs - len(values))
-        sample = ColorSample(coloring, runs, first_run=len(values))
-        step = sample.estimates(TriangleSearch.of(graph), graph_keys(records, ()))
-        values += [run.estimate for run in sorted(step.collect())]
-        mean = statistics.fmean(values)
-        std_error = statistics.stdev(values) / math.sqrt(len(values))
-        converged = std_error <= tolerance * mean
+    with temporary_snapshots():
+        graph = Graph.of(records)
+        search = TriangleSearch.of(graph)
+        while not converged and len(values) < max_runs:
+            runs = min(runs_per_step, max_runs - len(values))
+            sample = ColorSample(coloring, runs, first_run=len(values))
+            step = sample.estimates(search, graph_keys(records, ()))
+            values += [run.estimate for run in sorted(step.collect())]
+            mean = statistics.fmean(values)
+            std_error = statistics.stdev(values) / math.sqrt(len(values))
+            converged = std_error <= tolerance * mean
     return one_row(
         records.sparkSession,
         edges=F.lit(graph.edges.rows).cast("long"),
@@ -179,7 +182,9 @@ def triangle_accuracy_by_colors(
     exact count lists every triangle anyway, so each run is read off that one search; its value
     equals that of the same run of ``approx_triangles_by_colors``.
     """
-    require_positive(runs=runs, number_of_color_counts=len(color_counts))
+    require_positive(runs=runs)
+    if not color_counts:
+        raise ValueError("color_counts must not be empty")
     colorings = {f"with_{colors}": RandomColoring(colors, seed) for colors in color_counts}
 
     def weight(coloring: RandomColoring) -> Column:

@@ -4,16 +4,17 @@ The functions are plain streaming transformations for any sink. The classes run
 results in a stored table.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_range
 from tallymesh.operators.frequencies import counted_rows, filter_range, in_range, item_frequencies
 from tallymesh.plans.combining import totals
+from tallymesh.plans.prefilter import KeyFilter
+from tallymesh.plans.scratch import snapshot
 from tallymesh.storage.store import Change, Table, keyed_schema
 from tallymesh.streaming.job import StreamJob
 
@@ -37,22 +38,6 @@ def stream_frequencies(stream: DataFrame, left: int, right: int) -> DataFrame:
     return item_frequencies(filter_range(stream, left, right))
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """``key, item`` of each arrival once, however far apart its copies are delivered.
-
-    No watermark can bound that distance, so the state keeps every key. Spark's streaming
-    deduplication shuffles all copies to one task; they are thinned out where they are read first.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    arrivals = counted_rows(stream).select(key, "item")
-    return arrivals.mapInArrow(drop_nearby_copies, arrivals.schema).dropDuplicates([key])
-
-
 class ItemCountsJob(StreamJob):
     """Publishes ``stream_item_counts`` after every batch. ``by`` maps key columns to SQL types."""
 
@@ -111,8 +96,15 @@ class FrequenciesJob(StreamJob):
 
 
 class DeduplicatedFrequenciesJob(StreamJob):
-    """Keeps exact frequencies of a stream in which rows with the same ``key`` are copies."""
+    """Keeps exact frequencies of a stream in which rows with the same integer ``key`` are copies.
+
+    Copies may be any distance apart, so no watermark can ever drop a key. The keys are therefore
+    kept in a table rather than in Spark's state store: a batch scans the part that overlaps its
+    own keys, and merges its copies before they are shuffled.
+    """
 
+    # Sorted files let a scan skip the row groups that lie outside a batch's range of keys.
+    _SEEN = Table("seen", "key long", lambda keys: keys.sortWithinPartitions("key"))
     _FREQUENCIES = Table("frequencies", "item long, freq long", partial(totals, ["item"]))
 
     def __init__(self, spark: SparkSession, state_dir: str, key: str) -> None:
@@ -120,10 +112,19 @@ class DeduplicatedFrequenciesJob(StreamJob):
         super().__init__(spark, state_dir, key=key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, self._key)
+        key = F.col(self._key).cast("long").alias("key")
+        return counted_rows(stream, [self._key]).select(key, "item")
 
     def update(self, batch: DataFrame) -> Change:
-        return Change(add={self._FREQUENCIES: batch.withColumn("freq", F.lit(1))})
+        arrivals = snapshot(batch.distinct(), lowest=F.min("key"), highest=F.max("key"))
+        fresh = arrivals.frame
+        if arrivals.rows and self.store.version:
+            overlaps = F.col("key").between(arrivals.stats["lowest"], arrivals.stats["highest"])
+            seen = self.store.read_unmerged(self._SEEN).where(overlaps)
+            suspects = KeyFilter(fresh, "key").matching_any(seen, "key")
+            fresh = snapshot(fresh.join(suspects, "key", "anti")).frame
+        occurrences = fresh.withColumn("freq", F.lit(1))
+        return Change(add={self._SEEN: fresh, self._FREQUENCIES: occurrences})
 
     def frequencies(self) -> DataFrame:
         """``item, freq`` as of the last batch."""

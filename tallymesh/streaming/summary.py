@@ -98,11 +98,11 @@ class SummaryJob(SketchingJob):
         is_last = F.unix_micros("batch_time") == F.lit(facts.get("latest"))
         return self._cap - F.when(is_last, facts.get("latest_used", 0)).otherwise(0)
 
-    def _admit(self, lines: DataFrame) -> Snapshot:
+    def _admit(self, lines: DataFrame, is_one_batch: bool) -> Snapshot:
         """The ledger rows of a micro-batch, with figures on those that are ``admitted``."""
         micros = F.unix_micros("batch_time")
         # One row per batch time is all that reaches this window.
-        so_far = Window.orderBy("batch_time")
+        so_far = Window.partitionBy("batch_time") if is_one_batch else Window.orderBy("batch_time")
         is_under_threshold = F.col("total_items") - F.col("batch_items") < self._threshold
         is_continued = micros.eqNullSafe(self.store.facts.get("latest"))
         batches = (
@@ -154,7 +154,7 @@ class SummaryJob(SketchingJob):
         is_one_batch = "line_id" not in batch.columns
         if is_one_batch:
             batch = batch.withColumn("line_id", F.monotonically_increasing_id())
-        batches = self._admit(batch)
+        batches = self._admit(batch, is_one_batch)
         figures = batches.stats
         require_time_order(figures["earliest"], self.store.facts.get("latest"))
         if figures["latest"] is None:

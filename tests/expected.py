@@ -7,6 +7,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cached_property
 from itertools import chain, combinations
 
 import duckdb
@@ -149,11 +150,12 @@ class Expected:
         estimate = naive.median(naive.color_estimates(naive.simple(self.text_records), 8, 5))
         return [(len(self.text_records), 8, 5, "approximate", estimate)]
 
+    @cached_property
     def _daily(self):
         return _count_by(((port, time.date()), item) for port, item, _, time in self.arrivals)
 
     def _window(self, port, day, days):
-        ages = (((day - d).days, freqs) for (p, d), freqs in self._daily().items() if p == port)
+        ages = (((day - d).days, freqs) for (p, d), freqs in self._daily.items() if p == port)
         return sum((freqs for age, freqs in ages if 0 <= age < days), Counter())
 
     def _port_sketches(self):
@@ -166,11 +168,11 @@ class Expected:
 
     def approx_distinct_items(self):
         """With so few items the summaries hold every hash, and the estimates are exact."""
-        for key, freqs in self._daily().items():
+        for key, freqs in self._daily.items():
             yield *key, freqs.total(), len(freqs), len(self._window(*key, math.inf))
 
     def trailing_week_f2(self):
-        for key in self._daily():
+        for key in self._daily:
             sketch = naive.Sketch(self._window(*key, 7), STANDARD)
             yield *key, sketch.items, sketch.f2()
 

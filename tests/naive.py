@@ -74,7 +74,8 @@ def components(links):
 
 def communities(edges):
     links = [link for t in triangles(edges) for link in combinations(combinations(t, 2), 2)]
-    return sorted((*edge, *min(group), len(group)) for group in components(links) for edge in group)
+    named = {min(group): group for group in components(links)}
+    return [(*edge, *name, len(group)) for name, group in named.items() for edge in group]
 
 
 def seeded_hash(seed, purpose, *values):
