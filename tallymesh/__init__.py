@@ -1,6 +1,6 @@
 """Triangle counting and Count Sketches for large graphs and streams, on Spark.
 
-The names exported here are the everyday API. ``tallymesh.queries`` shows each of them in use.
+The names exported here are the everyday API. ``tallymesh.queries`` has worked examples.
 """
 
 from tallymesh.functions.colorings import AffineColoring, RandomColoring

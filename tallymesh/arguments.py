@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from numbers import Integral
 
+INT_MAX = 2**31 - 1
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
@@ -32,6 +33,13 @@ def require_not_negative(**values: int) -> None:
             raise ValueError(f"{name} must not be negative, got {value}")
 
 
+def require_at_most(limit: int, **values: int) -> None:
+    """Raise ``ValueError`` if a value is above ``limit``."""
+    for name, value in values.items():
+        if value > limit:
+            raise ValueError(f"{name} must be at most {limit}, got {value}")
+
+
 def require_range(left: int, right: int) -> None:
     """Raise ``ValueError`` unless ``[left, right]`` holds at least one integer."""
     require_integer(left=left, right=right)

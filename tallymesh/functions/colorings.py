@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymesh.arguments import require_integer, require_positive
+from tallymesh.arguments import INT_MAX, require_at_most, require_integer, require_positive
 from tallymesh.functions.arithmetic import long_array
-from tallymesh.functions.hashing import DEFAULT_SEED, MAX_AFFINE_MODULUS, affine_hash, seeded_hash
+from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, seeded_hash
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class RandomColoring:
 
     def __post_init__(self) -> None:
         require_positive(colors=self.colors)
+        require_at_most(INT_MAX, colors=self.colors)
         require_integer(seed=self.seed)
 
     def require_run(self, run: int) -> None:
@@ -48,8 +49,7 @@ class AffineColoring:
 
     def __post_init__(self) -> None:
         require_positive(colors=self.colors, modulus=self.modulus)
-        if self.modulus > MAX_AFFINE_MODULUS:
-            raise ValueError(f"modulus must be at most {MAX_AFFINE_MODULUS}, got {self.modulus}")
+        require_at_most(INT_MAX, colors=self.colors, modulus=self.modulus)
         for a, b in self.coefficients:
             require_integer(a=a, b=b)
 

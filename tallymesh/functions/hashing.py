@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-# With both factors below this modulus, ``a * x + b`` cannot overflow 64 bits.
-MAX_AFFINE_MODULUS = 2**31
-
 
 def hash_key(seed: int, purpose: str) -> int:
     """The 64-bit key that makes hashes of one seed independent between purposes."""
@@ -27,5 +24,8 @@ def seeded_hash(seed: int, purpose: str, *values: Column) -> Column:
 
 
 def affine_hash(value: Column, a: Column, b: Column, modulus: int) -> Column:
-    """``(a * value + b) mod modulus`` for any 64-bit value, given ``0 <= a, b < modulus``."""
+    """``(a * value + b) mod modulus``, never negative, for any 64-bit value.
+
+    Nothing overflows as long as ``0 <= a, b < modulus < 2**31``.
+    """
     return (F.pmod(value.cast("long"), F.lit(modulus)) * a + b) % modulus

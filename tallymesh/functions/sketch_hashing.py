@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.arguments import require_integer, require_positive
+from tallymesh.arguments import INT_MAX, require_at_most, require_integer, require_positive
 from tallymesh.functions.arithmetic import long_array
 from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, seeded_hash
 
@@ -46,6 +46,7 @@ class SeededHashing:
 
     def __post_init__(self) -> None:
         require_positive(depth=self.depth, width=self.width)
+        require_at_most(INT_MAX, depth=self.depth, width=self.width)
         require_integer(seed=self.seed)
 
     @property
@@ -94,6 +95,7 @@ class AffineHashing:
 
     def __post_init__(self) -> None:
         require_positive(depth=self.depth, width=self.width)
+        require_at_most(INT_MAX, depth=self.depth, width=self.width)
         if len(set(self.row_ids)) < self.depth:
             raise ValueError("every sketch row needs a row_id of its own")
 

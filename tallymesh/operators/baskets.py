@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.arithmetic import pairs_among
-from tallymesh.operators.graph import Graph
+from tallymesh.operators.graph import Graph, attach_to_ends
 from tallymesh.operators.triangles import TriangleSearch, graph_size
 from tallymesh.plans.combining import one_row, stack
 from tallymesh.plans.ranking import top_rows
@@ -45,8 +45,9 @@ def _edges_of_large_baskets(lines: DataFrame, block_size: int) -> DataFrame:
     copies = blocks.select("basket", "own", other.alias("other"), "items")
     sources = copies.toDF("basket", "src_block", "dst_block", "sources")
     targets = copies.toDF("basket", "dst_block", "src_block", "targets")
+    # The shuffle is what spreads the pairs of blocks, so it must not give way to a broadcast.
     return (
-        sources.join(targets.hint("shuffle_hash"), ["basket", "src_block", "dst_block"])
+        sources.join(targets.hint("merge"), ["basket", "src_block", "dst_block"])
         .select(F.explode("sources").alias("src"), "targets")
         .select("src", F.explode("targets").alias("dst"))
         .where(F.col("src") < F.col("dst"))
@@ -97,11 +98,7 @@ def _triangles_on_two_listed_edges(edges: DataFrame) -> DataFrame:
 
 
 def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame:
-    edges = marked = snapshot(listed).frame
-    for end in ("src", "dst"):
-        hot = None if masks.is_small else HotKeys.of(edges, [end])
-        marked = lookup(marked, masks.renamed(item=end, mask=f"{end}_mask"), [end], "left", hot)
-    marked = marked.fillna(0, ["src_mask", "dst_mask"])
+    marked = attach_to_ends(snapshot(listed).frame, masks.renamed(item="vertex"), "mask")
     graph = Graph(marked.where(F.col("src_mask").bitwiseAND(F.col("dst_mask")) == 0))
 
     # There are fewer than 2**IMPLICIT_BASKETS masks.
@@ -110,7 +107,7 @@ def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame
     return graph_size(
         TriangleSearch.of(graph),
         only_implicit.selectExpr("1 AS vertices"),
-        one_row(edges.sparkSession, **_implicit_counts(items)),
+        one_row(listed.sparkSession, **_implicit_counts(items)),
         _triangles_on_one_listed_edge(graph.edges.frame, items),
         _triangles_on_two_listed_edges(graph.edges.frame),
     )

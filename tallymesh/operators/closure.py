@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.operators.graph import (
     Graph,
+    attach_to_ends,
     both_directions,
     joins_two_vertices,
     ordered_ends,
@@ -14,26 +15,29 @@ from tallymesh.plans.combining import stack
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
+# Splitting a vertex's pairs copies its neighbours, which must not happen for just a few pairs.
+_MAX_PAIR_WEIGHT = 1000
+
 
 def _distinct_pairs(graph: Graph, pairs: DataFrame) -> Snapshot:
     """``near, far, min_degree, max_degree``: each pair once, ``near`` having fewer neighbours."""
     distinct = undirected_records(pairs).distinct()
-    with_degrees = distinct
-    for end in ("src", "dst"):
-        degrees = graph.degrees.table.renamed(vertex=end, degree=f"{end}_degree")
-        popular = None if degrees.is_small else HotKeys.of(distinct, [end])
-        with_degrees = lookup(with_degrees, degrees, [end], "left", popular)
-    src_is_near = F.col("src_degree") <= F.col("dst_degree")
     return snapshot(
-        with_degrees.fillna(0, ["src_degree", "dst_degree"]).select(
-            F.when(src_is_near, F.col("src")).otherwise(F.col("dst")).alias("near"),
-            F.when(src_is_near, F.col("dst")).otherwise(F.col("src")).alias("far"),
-            F.least("src_degree", "dst_degree").alias("min_degree"),
-            F.greatest("src_degree", "dst_degree").alias("max_degree"),
+        attach_to_ends(distinct, graph.degrees.table, "degree").selectExpr(
+            "if(src_degree <= dst_degree, src, dst) AS near",
+            "if(src_degree <= dst_degree, dst, src) AS far",
+            "least(src_degree, dst_degree) AS min_degree",
+            "greatest(src_degree, dst_degree) AS max_degree",
         )
     )
 
 
+def _popular_ends(pairs: DataFrame) -> HotKeys:
+    """The near ends whose pairs, taken together, walk too many neighbours for one task."""
+    walked = F.expr(f"sum(least(min_degree, {_MAX_PAIR_WEIGHT}) + 1) AS walked")
+    return HotKeys.among(pairs.groupBy("near").agg(walked), ["near"], "walked")
+
+
 def _paths(pairs: Sized, popular: HotKeys, neighbors: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each pair once per ``neighbor`` of its near end, with the edge that would close the path.
 
@@ -53,7 +57,7 @@ def _paths(pairs: Sized, popular: HotKeys, neighbors: DataFrame, hubs: HotKeys)
 def _measure_pairs(graph: Graph, pairs: Snapshot) -> Sized:
     """``src, dst, min_degree, max_degree, is_edge, common_neighbors`` of each distinct pair."""
     neighbors = both_directions(graph.edges.frame).withColumnRenamed("vertex", "near")
-    popular = HotKeys() if pairs.is_small else HotKeys.of(pairs.frame, ["near"])
+    popular = HotKeys() if pairs.is_small else _popular_ends(pairs.frame)
     edges = Sized(graph.edges.frame.withColumn("closes", F.lit(True)), graph.edges.rows)
     hubs, hot = graph.degrees.hubs, HotKeys()
     if hubs and not edges.is_small:

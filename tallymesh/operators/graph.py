@@ -71,6 +71,26 @@ def graph_keys(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return records.select(*by).dropna().distinct()
 
 
+def attach_to_ends(
+    edges: DataFrame,
+    vertices: Sized,
+    value: str,
+    by: Sequence[str] = (),
+    hubs: HotKeys | None = None,
+) -> DataFrame:
+    """Add ``src_<value>`` and ``dst_<value>`` from ``*by, vertex, <value>``; 0 where it has none.
+
+    Unless ``hubs`` are given, the hot ends of ``edges`` are counted when a join needs them.
+    """
+    attached = edges
+    for end in ("src", "dst"):
+        on, name = [end, *by], f"{end}_{value}"
+        hot = HotKeys.of(edges, on) if hubs is None and not vertices.is_small else hubs
+        of_end = vertices.renamed(**{"vertex": end, value: name})
+        attached = lookup(attached, of_end, on, "left", hot).fillna(0, [name])
+    return attached
+
+
 class Degrees:
     """How many of some ``edges`` touch each vertex, and which vertices are hubs.
 
@@ -90,23 +110,17 @@ class Degrees:
         largest, total = self.table.stats["largest"], self.table.stats["total"]
         self.hubs = HotKeys.among(self.table.frame, ["vertex", *by], "degree", largest, total)
 
-    def _attach(self, edges: DataFrame, degrees: Sized) -> DataFrame:
-        for end in ("src", "dst"):
-            of_end = degrees.renamed(vertex=end, degree=f"{end}_degree")
-            edges = lookup(edges, of_end, [end, *self.by], "left", self.hubs)
-        return edges.fillna(0, ["src_degree", "dst_degree"])
-
     def attach(self, edges: DataFrame) -> DataFrame:
         """Add ``src_degree`` and ``dst_degree`` to the edges."""
-        return self._attach(edges, self.table)
+        return attach_to_ends(edges, self.table, "degree", self.by, self.hubs)
 
     def attach_high(self, edges: DataFrame) -> DataFrame:
         """Like ``attach``, but degrees up to ``LOW_DEGREE`` read as 0.
 
         Few vertices lie above that, so they can be broadcast long after all vertices cannot.
         """
-        high = self.table.frame.where(f"degree > {LOW_DEGREE}")
-        return self._attach(edges, Sized(high, self.table.stats["high"]))
+        high = Sized(self.table.frame.where(f"degree > {LOW_DEGREE}"), self.table.stats["high"])
+        return attach_to_ends(edges, high, "degree", self.by, self.hubs)
 
 
 class Graph:

@@ -22,6 +22,9 @@ from tallymesh.plans.skew import lookup
 CORNERS = ("low", "mid", "high")
 SIDES = ("low_mid", "low_high", "mid_high")
 
+# In a broadcast, this many array elements take about the room of one narrow row.
+_TARGETS_PER_ROW = 6
+
 
 def _without_hot_copies(edges: DataFrame, degrees: Degrees) -> DataFrame:
     """Merge the repeats of edges between hubs. No other edge has enough of them to matter."""
@@ -110,12 +113,14 @@ class TriangleSearch:
         """Edges ``low, mid`` with ``highs``, the vertices that both ends point at."""
         # Only the targets ranked above ``mid`` can be shared, which halves what is sent to it.
         sent = ["slice(targets, index + 2, size(targets)) AS low_targets"]
+        size = targets.rows + targets.stats["edges"] // _TARGETS_PER_ROW
         if "labels" in targets.frame.columns:
+            size += targets.stats["edges"]
             sent.append("slice(labels, index + 2, size(labels)) AS low_labels")
             sent.append("labels[index] AS low_mid")
         arcs = targets.frame.selectExpr("*", "posexplode(targets) AS (index, mid)")
         requests = self._select(arcs.where("index + 1 < size(targets)"), "low", "mid", *sent)
-        answers = Sized(targets.frame, targets.stats["edges"]).renamed(low="mid")
+        answers = Sized(targets.frame, size).renamed(low="mid")
         on = ["mid", *self.degrees.by]
         met = lookup(requests, answers, on, hot=self.degrees.hubs, also_on=self.parts)
         return met.selectExpr("*", "array_intersect(targets, low_targets) AS highs")

@@ -1,10 +1,12 @@
 """The command line, from text files to written reports. Malformed lines are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tallymesh.cli import main
+from tallymesh.queries.catalog import standard_queries
 from tests import samples
 from tests.helpers import rows, write_batches
 
@@ -84,6 +86,11 @@ def test_bad_arguments_are_refused_before_any_work(run, command, complaint, tmp_
     assert not (tmp_path / "out").exists()
 
 
+def test_every_standard_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in standard_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_standard_queries_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     main(["query"])
     assert "k_core: Prune the graph" in capsys.readouterr().out

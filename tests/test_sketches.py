@@ -132,6 +132,7 @@ def test_power_law_fits(spark):
         lambda items: tm.top_k(tm.item_frequencies(items), 0),
         lambda items: tm.SeededHashing(0, 8),
         lambda items: tm.SeededHashing(3, 8.5),
+        lambda items: tm.SeededHashing(3, 2**31),
         lambda items: tm.AffineHashing((), 8),
     ],
 )
