@@ -10,6 +10,9 @@ from tallymesh.arguments import INT_MAX, require_at_most, require_integer, requi
 from tallymesh.functions.arithmetic import long_array
 from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, seeded_hash
 
+# The prime that recorded colouring coefficients usually belong to.
+DEFAULT_MODULUS = 8191
+
 
 @dataclass(frozen=True)
 class RandomColoring:
@@ -45,7 +48,7 @@ class AffineColoring:
 
     colors: int
     coefficients: Sequence[tuple[int, int]]
-    modulus: int = 8191
+    modulus: int = DEFAULT_MODULUS
 
     def __post_init__(self) -> None:
         require_positive(colors=self.colors, modulus=self.modulus)

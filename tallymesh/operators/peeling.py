@@ -72,7 +72,8 @@ def peel_in_tasks(parts: Sized, members: Sequence[str], minimum: float = math.in
     """``member, level, support`` from ``kernels.peel``, a bucket of small parts at a time."""
     limits = Limits.of(parts.frame)
     tasks = limits.tasks_for(parts.rows)
-    buckets = max(tasks, math.ceil(parts.rows / limits.task_rows))
+    # An average bucket is a quarter full, which leaves room for parts that hash together.
+    buckets = tasks * (4 * parts.rows // (limits.task_rows * tasks) + 1)
 
     def peel_bucket(table: pa.Table) -> pa.Table:
         return kernels.peel(table, members, minimum)

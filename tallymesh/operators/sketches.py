@@ -150,9 +150,11 @@ def estimate_frequencies(sketch: CountSketch, keys: DataFrame) -> DataFrame:
     sketch = replace(sketch, cells=cells.frame)
     if cells.is_small and sketch.hashing.depth <= _MAX_JOINED_ROWS:
         return _estimate_in_place(sketch, keys)
-    on = [*sketch.by, "item"]
-    estimates = estimate_distinct_keys(sketch, keys.select(*on).distinct())
-    return HotKeys.of(keys, on).join(keys, estimates, on, "left").select(*keys.columns, "est_freq")
+    # Null items stay out of the join, where they would all meet in one task.
+    on, asked = ["item", *sketch.by], counted_rows(keys)
+    estimates = estimate_distinct_keys(sketch, asked.select(*on).distinct())
+    answered = HotKeys.of(asked, on).join(asked, estimates, on, "left").fillna(0, ["est_freq"])
+    return stack(keys.where("item IS NULL"), answered)
 
 
 def estimate_range(sketch: CountSketch, left: int, right: int) -> DataFrame:

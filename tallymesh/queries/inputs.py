@@ -32,7 +32,7 @@ STANDARD_SKETCH = SeededHashing(depth=7, width=4096)
 WIDE_SKETCH = SeededHashing(depth=9, width=65536)
 SHARED_WIDTH = 1024
 
-FILES_PER_BATCH = 10_000
+MAX_FILES_PER_BATCH = 10_000
 
 
 def shared_hashing(spark: SparkSession, data_dir: str, width: int = SHARED_WIDTH) -> AffineHashing:
@@ -65,12 +65,13 @@ def unordered_stream(
 ) -> Iterable[DataFrame]:
     """A whole table as a stream, for a job to which the order of the rows does not matter.
 
-    A folder is streamed where it lies. A single file would make a single batch, so it is replayed
-    in loads, by time of receipt if it has one.
+    A folder of several files is streamed where it lies. A single file would make a single batch,
+    so it is replayed in loads, by time of receipt if it has one.
     """
     path = table_path(data_dir, name)
-    if not files.is_file(spark, path):
-        return [read_parquet_stream(spark, path, SCHEMAS[name], FILES_PER_BATCH).select(*columns)]
+    per_batch = min(files.count(spark, f"{path}/[^_.]*") // DEFAULT_LOADS, MAX_FILES_PER_BATCH)
+    if per_batch:
+        return [read_parquet_stream(spark, path, SCHEMAS[name], per_batch).select(*columns)]
     table = read_table(spark, data_dir, name)
     if "received_at" in table.columns:
         loads = loads_by_time(table, "received_at").values()

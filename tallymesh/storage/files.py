@@ -11,10 +11,15 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a path, which may be a glob, matches."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may be a glob, matches any file or folder."""
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return count(spark, pattern) > 0
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -95,7 +95,7 @@ class Expected:
         exact = len(naive.triangles(self.edges))
         for colors in (1, 2, 4, 8, 16):
             low, _, middle, _, high = sorted(naive.color_estimates(self.edges, colors, 5))
-            yield colors, exact, low, middle, high, abs(middle - exact) / exact
+            yield colors, exact, low, middle, high, abs(middle - exact) / exact if exact else None
 
     def approx_vertex_triangles(self):
         found = (naive.triangles(naive.one_color_edges(self.edges, 4, run)) for run in range(5))
@@ -106,7 +106,8 @@ class Expected:
         triangles = naive.median(naive.color_estimates(self.edges, 4, 5))
         sketch = naive.Sketch(Counter(chain(*self.edges)), STANDARD)
         squares, edges = sketch.inner_product(sketch), len(self.edges)
-        return [(edges, triangles, squares, 6 * triangles / (squares - 2 * edges))]
+        wedges = squares / 2 - edges
+        return [(edges, triangles, squares, 3 * triangles / wedges if wedges > 0 else None)]
 
     def k_core(self):
         return [(v, len(self.neighbors[v]), n) for v, n in naive.core(self.edges, 5).items()]

@@ -171,6 +171,12 @@ def standard_tables():
     }
 
 
+def empty_tables():
+    """No data at all; only the tables of settings keep their rows."""
+    tables = standard_tables().items()
+    return {name: records if name.startswith("sketch_") else [] for name, records in tables}
+
+
 def write_tables(folder, tables):
     for name, records in tables.items():
         pq.write_table(arrow_table(records, name), folder / f"{name}.parquet")

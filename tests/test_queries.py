@@ -1,8 +1,8 @@
 """Every standard query against an independent account of what it should return.
 
 Queries that SQL can state are compared with their SQL in DuckDB, and the others with the plain
-Python of ``expected``. Each runs on the generated tables under ordinary limits, and on small odd
-tables under limits that force the plans for huge and skewed data.
+Python of ``expected``. Each runs on generated and on empty tables under ordinary limits, and on
+small odd tables under limits that force the plans for huge and skewed data.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -82,10 +82,12 @@ SQL = {
 SCORES = {"spam_score", "link_score"}
 
 
-@pytest.fixture(scope="module", params=["generated", "odd"])
+@pytest.fixture(scope="module", params=["generated", "empty", "odd"])
 def outcome(request, spark, strained, data_root, tmp_path_factory):
     """The selected queries, started side by side, and the expectations for their tables."""
     session, folder = spark, data_root / "sf0.001"
+    if request.param == "empty":
+        folder = samples.write_tables(tmp_path_factory.mktemp("empty"), samples.empty_tables())
     if request.param == "odd":
         folder = samples.write_tables(tmp_path_factory.mktemp("odd"), samples.standard_tables())
         session = strained

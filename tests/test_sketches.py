@@ -52,8 +52,8 @@ def test_estimates_truncate_toward_zero_and_may_be_negative(any_session):
 def test_point_queries_of_keyed_sketches_keep_every_request(any_session):
     schema = "port int, item long"
     sketch = tm.count_sketch(frame(any_session, [(1, 7), (1, 7), (2, 7)], schema), NARROW, ["port"])
-    requests = frame(any_session, [(1, 7)] * 20 + [(2, 7), (3, 7), (3, None)], schema)
-    expected = [(1, 7, 2)] * 20 + [(2, 7, 1), (3, 7, 0), (3, None, None)]
+    requests = frame(any_session, [(1, 7)] * 20 + [(2, 7), (3, 7), (3, None), (None, 7)], schema)
+    expected = [(1, 7, 2)] * 20 + [(2, 7, 1), (3, 7, 0), (3, None, None), (None, 7, 0)]
     assert rows(tm.estimate_frequencies(sketch, requests)) == expected
 
 

@@ -57,8 +57,7 @@ def test_state_without_its_checkpoint_is_not_resumed(spark, tmp_path):
         job.backfill(streams)
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inputs, "FILES_PER_BATCH", 1)
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     arrivals = frame(spark, samples.arrivals(), "item_arrivals")
     arrivals.repartition(3).write.parquet(str(tmp_path / "item_arrivals.parquet"))
     job = FrequenciesJob(spark, str(tmp_path / "state"), 0, 10**6)

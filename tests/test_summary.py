@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 import tallymesh as tm
+from tallymesh.reports import sketch
 from tallymesh.sources.replay import replay
 from tallymesh.sources.streams import read_line_stream
 from tallymesh.streaming.summary import SummaryJob
@@ -65,6 +66,18 @@ def test_a_live_stream_stops_by_itself_and_a_restart_admits_nothing(spark, tmp_p
         assert [row[1:] for row in rows(job.ledger())] == [(4, 3, 4, 3), (3, 3, 7, 6)]
 
 
+def test_the_socket_report_stops_an_endless_source_at_the_threshold(spark, tmp_path, monkeypatch):
+    # Spark's counting source stands in for the socket, so that the test opens no port.
+    counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 40).load()
+    lines = counter.selectExpr("string(value % 8) AS line")
+    monkeypatch.setattr(sketch, "read_line_stream", lambda *source: lines)
+    report = tm.socket_sketch_report(
+        spark, 5, 256, 1, 4, 2, "feed.example", 7101, str(tmp_path), threshold=50, timeout=300
+    ).first()
+    assert report.source == "socket://feed.example:7101"
+    assert (report.total_items, report.range_items, report.f2) == (80, 40, 0.25)
+
+
 def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
     noisy = [*LINES[:6], (19, at(1), " 4.0 ")]
     streams = loads(spark, noisy, LINES[6:])
