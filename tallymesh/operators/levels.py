@@ -24,6 +24,7 @@ def _h_indexes(groups: DataFrame, members: Sequence[str], levels: Sized, hot: Ho
         groups = lookup(groups, of_member, [member], hot=hot)
     floor = f"least({', '.join(f'{member}_level' for member in members)}) AS floor"
     histogram = memberships(groups, members, floor).groupBy("member", "floor").count()
+    # Even a member of every group has few different floors: ``n`` groups allow about ``sqrt(n)``.
     at_least = F.sum("count").over(Window.partitionBy("member").orderBy(F.desc("floor")))
     candidates = histogram.select("member", F.least("floor", at_least).alias("h"))
     return Sized(candidates.groupBy("member").agg(F.max("h").alias("h")), levels.rows)

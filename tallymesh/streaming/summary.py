@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import LONG_MAX, require_choice, require_not_negative, require_range
 from tallymesh.functions.sketch_hashing import Hashing
 from tallymesh.operators.frequencies import filter_range, in_range
-from tallymesh.plans.combining import totals
+from tallymesh.plans.combining import stack, totals
 from tallymesh.plans.ranking import number_rows
-from tallymesh.plans.scratch import Snapshot, snapshot
-from tallymesh.plans.skew import HotKeys
+from tallymesh.plans.scratch import Sized, Snapshot, snapshot
+from tallymesh.plans.skew import HotKeys, lookup
 from tallymesh.sources.text import parse_item_lines
 from tallymesh.storage.store import Change, Table
 from tallymesh.streaming.sketches import SKETCH, SketchingJob, require_time_order
@@ -46,6 +46,17 @@ QUARANTINE = Table("quarantine", "line_id long, batch_time timestamp, line strin
 # items that this batch has used, and the running totals.
 _PROGRESS = ("latest", "latest_used", "total_items", "range_items")
 
+_IS_BURST = "admitted AND offered > batch_range_items"
+
+
+def _occurrences(items: DataFrame, is_used: Column) -> DataFrame:
+    return items.select(
+        "item",
+        is_used.cast("int").alias("freq"),
+        (~is_used).cast("int").alias("shed_freq"),
+        F.struct("batch_time", "line_id").alias("first_seen"),
+    )
+
 
 class SummaryJob(SketchingJob):
     """Keeps a ledger of batches, and exact and sketched frequencies of the items in a range.
@@ -124,8 +135,9 @@ class SummaryJob(SketchingJob):
             earliest=F.min(micros),
             refused=F.count_if(~admitted),
             malformed=F.count_if(admitted & (F.col("malformed") > 0)),
-            over_cap=F.count_if(admitted & (F.col("offered") > F.col("batch_range_items"))),
-            most_offered=F.max("offered"),
+            bursts=F.count_if(F.expr(_IS_BURST)),
+            offered=F.sum("offered"),
+            largest=F.max("offered"),
             latest=F.max(F.when(admitted, micros)),
             latest_used=F.max_by(used, F.when(admitted, micros)),
             total_items=F.max(F.when(admitted, F.col("total_items"))),
@@ -133,22 +145,21 @@ class SummaryJob(SketchingJob):
         )
 
     def _count(self, lines: DataFrame, batches: Snapshot) -> DataFrame:
-        """What the admitted lines add to ``FREQUENCIES``."""
+        """What the admitted lines add to ``FREQUENCIES``. Only batches over the cap are ranked."""
         items = filter_range(lines, *self._range).select("batch_time", "line_id", "item")
-        is_capped, is_used = batches.stats["over_cap"] > 0, F.lit(True)
-        if is_capped:
-            largest = batches.stats["most_offered"]
-            bursts = HotKeys.among(batches.frame, ["batch_time"], "offered", largest)
-            items = number_rows(items, ["batch_time"], "line_id", "position", bursts)
-            is_used = F.col("position") <= self._room()
-        occurrences = items.select(
-            "item",
-            is_used.cast("int").alias("freq"),
-            (~is_used).cast("int").alias("shed_freq"),
-            F.struct("batch_time", "line_id").alias("first_seen"),
+        figures, on = batches.stats, ["batch_time"]
+        if not figures["bursts"]:
+            return _occurrences(items, F.lit(True))
+
+        bursts = Sized(batches.frame.where(_IS_BURST), figures["bursts"])
+        hot = HotKeys.among(batches.frame, on, "offered", figures["largest"], figures["offered"])
+        calm, bursting = (lookup(items, bursts, on, how, hot) for how in ("anti", "semi"))
+        ranked = number_rows(bursting, on, "line_id", "position", hot)
+        occurrences = stack(
+            _occurrences(calm, F.lit(True)), _occurrences(ranked, F.col("position") <= self._room())
         )
         # Two tables are made from these rows. Counting twice is cheap, but ranking twice is not.
-        return snapshot(_merge_frequencies(occurrences)).frame if is_capped else occurrences
+        return snapshot(_merge_frequencies(occurrences)).frame
 
     def update(self, batch: DataFrame) -> Change:
         is_one_batch = "line_id" not in batch.columns
