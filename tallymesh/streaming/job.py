@@ -1,6 +1,7 @@
 """What all streaming jobs share: running a query, and publishing each micro-batch exactly once."""
 
 import math
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
@@ -24,19 +25,20 @@ def run_stream(
     interval: str | None = None,
     timeout: float | None = None,
     until: Callable[[], bool] = lambda: False,
+    is_busy: Callable[[], bool] = lambda: False,
 ) -> None:
     """Run a streaming query from its checkpoint, and re-raise any error that ends it.
 
     Without an ``interval`` it reads what the source holds now and returns. With one, such as
     ``"1 second"``, it keeps reading. Either way it stops once ``until`` holds or ``timeout``
-    seconds have passed.
+    seconds have passed, though not while the sink ``is_busy`` with a batch.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     deadline = math.inf if timeout is None else time.monotonic() + timeout
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if until() or time.monotonic() >= deadline:
+            if (until() or time.monotonic() >= deadline) and not is_busy():
                 break
     finally:
         query.stop()
@@ -61,6 +63,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, state_dir: str, **settings: Any) -> None:
         self.spark = spark
         self.store = Store(spark, state_dir, {"job": type(self).__name__, **settings})
+        self._busy = threading.Lock()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is handed to ``update``."""
@@ -81,7 +84,7 @@ class StreamJob(ABC):
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif not self.is_finished:
-            with temporary_snapshots(), ExitStack() as cleanup:
+            with self._busy, temporary_snapshots(), ExitStack() as cleanup:
                 if self.caches_batches:
                     cleanup.callback(batch.persist().unpersist)
                 change = self.update(batch)
@@ -97,7 +100,9 @@ class StreamJob(ABC):
         if not self.is_finished:
             writer = self.transform(stream).writeStream.outputMode(self.output_mode)
             writer = writer.foreachBatch(self.process_batch)
-            run_stream(writer, checkpoint, interval, timeout, lambda: self.is_finished)
+            run_stream(
+                writer, checkpoint, interval, timeout, lambda: self.is_finished, self._busy.locked
+            )
         return self
 
     def backfill(self, streams: Iterable[DataFrame]) -> Self:

@@ -9,6 +9,7 @@ import pytest
 import tallymesh as tm
 from tallymesh.operators.distinct import approx_distinct_items
 from tallymesh.operators.estimates import adaptive_triangle_estimate
+from tallymesh.queries.streams import stream_heavy_hitters
 from tallymesh.sources.tables import read_table
 from tests import naive, samples
 from tests.helpers import frame, rows
@@ -77,6 +78,14 @@ def test_sketched_f2_is_close_for_skewed_and_uniform_streams(arrivals):
     assert [row[-1] for row in rows(sketched)] == pytest.approx(expected, rel=0.05)
 
 
+def test_heavy_hitters_among_more_items_than_counters(spark, arrivals, data_root):
+    freqs = dict(rows(tm.item_frequencies(arrivals)))
+    total = sum(freqs.values())
+    found = dict(rows(stream_heavy_hitters(spark, str(data_root / "sf0.01")).drop("total_items")))
+    assert found.keys() >= {item for item, freq in freqs.items() if freq >= 0.00225 * total}
+    assert all(abs(estimate - freqs[item]) <= 0.00025 * total for item, estimate in found.items())
+
+
 def test_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
     items = spark.range(300_000).selectExpr("id div 100000 AS day", "id - day * 40000 AS item")
     once = rows(approx_distinct_items(items, "day").drop("day_items"))

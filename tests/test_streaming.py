@@ -1,7 +1,9 @@
 """Streaming jobs across stops, crashes and awkward batch boundaries."""
 
+import time
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -47,6 +49,21 @@ def test_a_batch_delivered_again_counts_once(spark, tmp_path, job_type, settings
     assert rows(read(reopen())) == expected
 
 
+def test_a_timeout_lets_the_running_batch_finish(spark, tmp_path, monkeypatch):
+    clock = SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr("tallymesh.streaming.job.time", clock)
+
+    class OverrunningJob(ItemCountsJob):
+        def update(self, batch):
+            clock.monotonic = lambda: 100
+            time.sleep(1)
+            return super().update(batch)
+
+    streams = replay([item_frame(spark, [1, 20])])
+    job = OverrunningJob(spark, str(tmp_path), 0, 9)
+    assert rows(job.consume(next(streams), interval="1 second", timeout=10).counts()) == [(2, 1)]
+
+
 def test_state_without_its_checkpoint_is_not_resumed(spark, tmp_path):
     job = FrequenciesJob(spark, str(tmp_path), 0, 9)
     job.process_batch(frame(spark, [(1, 1)], "item long, freq long"), batch_id=0)
