@@ -1,5 +1,6 @@
 """From a text stream of integers to a written report on the accuracy of a Count Sketch."""
 
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,15 @@ DEFAULT_THRESHOLD = 10_000_000
 BATCH_INTERVAL = "1 second"
 MAX_LISTED_ITEMS = 20
 
+_MAX_ARCHIVE_LOADS = 128
+
+
+def _archive_loads(spark: SparkSession, path: str, threshold: int) -> Iterable[DataFrame]:
+    """Loads of about the threshold's size, so that most of a long archive is never copied."""
+    archive = spark.read.schema(SCHEMAS["item_lines"]).parquet(path)
+    loads = max(DEFAULT_LOADS, min(archive.count() // threshold, _MAX_ARCHIVE_LOADS))
+    return loads_by_time(archive, "batch_time", loads).values()
+
 
 def _measures(job: SummaryJob, left: int, right: int, k: int) -> DataFrame:
     freqs, sketch = job.frequencies(), job.sketch()
@@ -66,14 +76,13 @@ def stream_sketch_report(
         files_per_batch: The most text files in one batch; by default all that are new.
         timeout: Report on what has arrived after this many seconds, even below the threshold.
     """
-    require_positive(k=k)
+    require_positive(k=k, threshold=threshold)
     hashing = SeededHashing(depth, width, seed)
     job = SummaryJob(spark, f"{output}/state", left, right, hashing, threshold, on_error=on_error)
     require_no_report(spark, output)
 
     if source.endswith(".parquet"):
-        archive = spark.read.schema(SCHEMAS["item_lines"]).parquet(source)
-        job.backfill(replay(loads_by_time(archive, "batch_time").values()))
+        job.backfill(replay(_archive_loads(spark, source, threshold)))
     else:
         lines = read_line_stream(spark, source, files_per_batch)
         is_live = follow or source.startswith(SOCKET_PREFIX)

@@ -78,6 +78,20 @@ def test_the_socket_report_stops_an_endless_source_at_the_threshold(spark, tmp_p
     assert (report.total_items, report.range_items, report.f2) == (80, 40, 0.25)
 
 
+def test_a_report_reads_little_of_an_archive_beyond_the_threshold(spark, tmp_path, monkeypatch):
+    archive = str(tmp_path / "lines.parquet")
+    frame(spark, [(n, at(n // 10), "3") for n in range(1000)], "item_lines").write.parquet(archive)
+    delivered, update = [], SummaryJob.update
+
+    def counting_update(job, batch):
+        delivered.append(batch.count())
+        return update(job, batch)
+
+    monkeypatch.setattr(SummaryJob, "update", counting_update)
+    report = tm.stream_sketch_report(spark, 3, 8, 1, 5, 1, archive, str(tmp_path), threshold=25)
+    assert report.first().total_items == 30 and sum(delivered) <= 60
+
+
 def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
     noisy = [*LINES[:6], (19, at(1), " 4.0 ")]
     streams = loads(spark, noisy, LINES[6:])
