@@ -19,9 +19,12 @@ from tallymesh.storage.files import OwnPath, new_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Snapshots hold mostly distinct integers and are read only after their write has returned.
-_SNAPSHOT_OPTIONS = {
+# Snapshots hold mostly distinct values and are read only after their write has returned. Small row
+# groups, measured from the first row on, bound the memory of writers and readers even for wide rows.
+PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
@@ -96,7 +99,7 @@ def snapshot(frame: DataFrame, **stats: Column) -> Snapshot:
     observation = Observation()
     measures = [measure.alias(name) for name, measure in stats.items()]
     observed = frame.observe(observation, F.count("*").alias("rows"), *measures)
-    observed.write.options(**_SNAPSHOT_OPTIONS).parquet(folder.path)
+    observed.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     measured = observation.get
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     return Snapshot(stored, measured["rows"], measured, folder)
