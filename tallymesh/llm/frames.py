@@ -16,6 +16,23 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Ranges land in partitions at random, so a group is cut this much finer than it needs to be.
 _RANGES_PER_PARTITION = 8
 
+_FRACTION_BITS = 52
+
+# The columns that ``document_key`` makes.
+DOCUMENT = ["doc", "text_hash"]
+
+
+def document_key() -> dict[str, Column]:
+    """Tells texts apart even under a null or repeated id, and spreads the copies of a text."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    return {"doc": doc, "text_hash": F.xxhash64(F.col("doc_id").isNull(), "text")}
+
+
+def uniform(*columns: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on ``columns``."""
+    bits = F.shiftrightunsigned(F.xxhash64(*columns), 64 - _FRACTION_BITS)
+    return (bits + 0.5) / float(1 << _FRACTION_BITS)
+
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:

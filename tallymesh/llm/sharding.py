@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallymesh.arguments import require_positive
-from tallymesh.llm.frames import running_totals, unwrap, wrap
+from tallymesh.llm.frames import running_totals, uniform, unwrap, wrap
 
 # A number of equal shards, counted from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
 
-_FRACTION_BITS = 52
-
 
 def _weights(shards: Shards) -> Mapping[int, float]:
     if not isinstance(shards, Mapping):
@@ -37,9 +35,7 @@ def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
     weights = _weights(shards)
 
     def arrival(shard: Column, weight: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, shard), 64 - _FRACTION_BITS)
-        uniform = (bits + 0.5) / float(1 << _FRACTION_BITS)
-        return -F.log(uniform) / weight
+        return -F.log(uniform(F.lit(seed), key, shard)) / weight
 
     numbers = F.lit(sorted(weights))
     times = F.zip_with(numbers, F.lit([float(weights[n]) for n in sorted(weights)]), arrival)

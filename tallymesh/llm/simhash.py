@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_at_most, require_not_negative, require_positive
 from tallymesh.llm import golay
 from tallymesh.llm.arrays import as_lists
-from tallymesh.llm.frames import settle, with_components
+from tallymesh.llm.frames import DOCUMENT, document_key, settle, unwrap, with_components, wrap
 from tallymesh.llm.texts import hash_all, map_texts
 from tallymesh.plans.scratch import snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
@@ -107,6 +107,19 @@ def _links(nodes: DataFrame, max_distance: int, crowded_key: int) -> DataFrame:
     return sparse.union(dense).where(_distance("a", "b") <= max_distance).distinct()
 
 
+def _label(prints: DataFrame, max_distance: int, crowded_key: int) -> DataFrame:
+    """Add ``component_id`` to rows with a ``doc_id`` and their fingerprint in ``node``."""
+    require_not_negative(max_distance=max_distance)
+    require_at_most(_SUPPORTED_DISTANCE, max_distance=max_distance)
+    require_positive(crowded_key=crowded_key)
+    stored = snapshot(prints).frame
+    with temporary_snapshots() as scope:
+        nodes = settle(stored.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+        labelled = with_components(nodes, _links(nodes.frame, max_distance, crowded_key))
+        classes = scope.keep(settle(labelled.frame.select("node", "component_id")))
+    return lookup(stored, classes, ["node"])
+
+
 def simhash_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -126,14 +139,22 @@ def simhash_components(
         crowded_key: Fingerprints under a key with more than so many are not compared in pairs but
             through their midpoints. It does not affect the result.
     """
-    require_not_negative(max_distance=max_distance)
-    require_at_most(_SUPPORTED_DISTANCE, max_distance=max_distance)
-    require_positive(crowded_key=crowded_key)
-    prints = snapshot(docs.select("doc_id", simhash("text", shingle_words).alias("node"))).frame
-    with temporary_snapshots() as scope:
-        nodes = settle(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-        labelled = with_components(nodes, _links(nodes.frame, max_distance, crowded_key))
-        classes = scope.keep(settle(labelled.frame.select("node", "component_id")))
-    return lookup(prints, classes, ["node"]).select(
-        "doc_id", F.col("node").alias("fingerprint"), "component_id"
-    )
+    prints = docs.select("doc_id", simhash("text", shingle_words).alias("node"))
+    labelled = _label(prints, max_distance, crowded_key)
+    return labelled.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Keep, with all its columns, the row that names each of the ``simhash_components``.
+
+    Of several rows with that id and one fingerprint, such as repeated rows, one stays.
+    """
+    keyed = wrap(docs, **document_key(), doc_id=F.col("doc_id"), node=simhash("text", shingle_words))
+    labelled = _label(keyed.drop("row"), max_distance, CROWDED_KEY)
+    named = labelled.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    keepers = named.groupBy("doc", "node").agg(F.min("text_hash").alias("text_hash"))
+    kept = keyed.select("row", *DOCUMENT).join(keepers, DOCUMENT, "semi")
+    copy = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(*DOCUMENT))
+    return unwrap(kept.withColumn("copy", copy).where("copy = 1"))

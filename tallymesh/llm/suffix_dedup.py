@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.llm.arrays import lengths_of, offsets_of, spans
-from tallymesh.llm.frames import settle, unwrap, wrap
+from tallymesh.llm.frames import DOCUMENT, document_key, settle, unwrap, wrap
 from tallymesh.llm.suffix_buckets import window_runs
 from tallymesh.llm.suffix_sort import sort_suffixes, stands_alone
 from tallymesh.llm.texts import CHUNK_BYTES, text_slices, utf8
@@ -34,22 +34,15 @@ BUCKET_BYTES = 1 << 20
 # The ever finer bands that split a crowded key. The last leaves one distinct piece under a key.
 _BANDS = (64, 8, 1)
 
-_DOCUMENT = ["doc", "text_hash"]
 _RUN_SCHEMA = "doc long, text_hash long, start long, windows long"
 
 
-def _document_key() -> dict[str, Column]:
-    """Tells texts apart even under a null or repeated id, and spreads the copies of a text."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return {"doc": doc, "text_hash": F.xxhash64("text")}
-
-
 def _runs_of_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["bytes"], CHUNK_BYTES):
             chunk = batch[rows]
             yield pa.concat_batches(
-                pa.record_batch({name: chunk[name].take(owner) for name in _DOCUMENT} | runs)
+                pa.record_batch({name: chunk[name].take(owner) for name in DOCUMENT} | runs)
                 for owner, runs in window_runs(chunk["bytes"].to_pylist(), length)
             )
 
@@ -59,12 +52,12 @@ def _suspects(texts: DataFrame, length: int) -> Snapshot:
     schema = f"{_RUN_SCHEMA}, key long, recurs boolean"
     runs = settle(texts.mapInArrow(partial(_runs_of_texts, length=length), schema))
     # Joining on the place of lone runs, not on shared keys, keeps frequent keys out of the join.
-    place = [*_DOCUMENT, "start"]
+    place = [*DOCUMENT, "start"]
     is_lone = (F.count("*") == 1) & ~F.bool_or("recurs")
     by_key = runs.frame.groupBy("key").agg(is_lone.alias("lone"), *(F.min(c).alias(c) for c in place))
     shared = runs.frame.join(by_key.where("lone").select(*place), place, "anti")
     listed = F.collect_set(F.struct("start", "windows", "key")).alias("runs")
-    suspects = settle(shared.groupBy(*_DOCUMENT).agg(listed))
+    suspects = settle(shared.groupBy(*DOCUMENT).agg(listed))
     runs.release()
     return suspects
 
@@ -74,12 +67,12 @@ def _distinct_pieces(texts: DataFrame, length: int) -> Snapshot:
 
     The place of a piece is meaningful only if it has one copy.
     """
-    runs = texts.select(*_DOCUMENT, "bytes", "offset", "copies", F.inline("runs"))
+    runs = texts.select(*DOCUMENT, "bytes", "offset", "copies", F.inline("runs"))
     piece = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
     merged = runs.groupBy("key", piece.alias("bytes")).agg(
         F.sum("copies").alias("copies"),
         F.min(F.col("offset") + F.col("start")).alias("offset"),
-        *(F.min(name).alias(name) for name in _DOCUMENT),
+        *(F.min(name).alias(name) for name in DOCUMENT),
     )
     return settle(merged.withColumn("size", F.length("bytes")), size=F.sum("size"))
 
@@ -131,17 +124,17 @@ def _cleared_runs(bucket: pa.Table, length: int) -> pa.Table:
     begin, end = np.flatnonzero(np.diff(is_clear, prepend=False, append=False)).reshape(-1, 2).T
     piece = np.searchsorted(firsts, begin, "right") - 1
     start = bucket["offset"].to_numpy()[piece] + begin - firsts[piece]
-    places = {name: bucket[name].take(piece) for name in _DOCUMENT}
+    places = {name: bucket[name].take(piece) for name in DOCUMENT}
     runs = pa.table(places | {"start": start, "windows": end - begin})
     return runs.filter(bucket["copies"].to_numpy()[piece] == 1)
 
 
 def _covered_spans(suspects: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
     """For each document, the maximal ``spans`` under suspect windows that were not cleared."""
-    runs = suspects.select(*_DOCUMENT, F.inline("runs")).drop("key").unionByName(cleared)
+    runs = suspects.select(*DOCUMENT, F.inline("runs")).drop("key").unionByName(cleared)
     ends = F.explode(F.array("start", F.col("start") + F.col("windows"))).alias("at")
     # Every end of a run switches between repeated and not, so two at one place cancel out.
-    switches = runs.select(*_DOCUMENT, ends).groupBy(*_DOCUMENT, "at").count().where("count % 2 = 1")
+    switches = runs.select(*DOCUMENT, ends).groupBy(*DOCUMENT, "at").count().where("count % 2 = 1")
     in_order = F.sort_array(F.collect_list("at"))
     in_bytes = F.transform(in_order, lambda at, i: at + i % 2 * (length - 1)).alias("bounds")
     bounds = F.col("bounds")
@@ -155,10 +148,10 @@ def _covered_spans(suspects: DataFrame, cleared: DataFrame, length: int) -> Data
 
     pairs = F.transform(F.sequence(F.lit(0), F.size(bounds) - 2, F.lit(2)), span)
     return (
-        switches.groupBy(*_DOCUMENT)
+        switches.groupBy(*DOCUMENT)
         .agg(in_bytes)
         .withColumn("bounds", F.filter(bounds, borders_a_gap))
-        .select(*_DOCUMENT, pairs.alias("spans"))
+        .select(*DOCUMENT, pairs.alias("spans"))
     )
 
 
@@ -179,11 +172,11 @@ def find_repeats(
             memory. It does not affect the result.
     """
     require_positive(min_bytes=min_bytes, bucket_bytes=bucket_bytes)
-    keyed = wrap(docs, **_document_key(), bytes=utf8("text"))
+    keyed = wrap(docs, **document_key(), bytes=utf8("text"))
     texts = keyed.drop("row").where(F.length("bytes") >= min_bytes)
     with temporary_snapshots() as scope:
         suspects = _suspects(texts, min_bytes).frame
-        whole = texts.join(suspects, _DOCUMENT).withColumns({"offset": F.lit(0), "copies": F.lit(1)})
+        whole = texts.join(suspects, DOCUMENT).withColumns({"offset": F.lit(0), "copies": F.lit(1)})
         buckets = _buckets(_distinct_pieces(whole, min_bytes), min_bytes, bucket_bytes)
         cleared = (
             buckets.drop("key", "size")
@@ -191,7 +184,7 @@ def find_repeats(
             .applyInArrow(lambda bucket: _cleared_runs(bucket, min_bytes), _RUN_SCHEMA)
         )
         found = scope.keep(settle(_covered_spans(suspects, cleared, min_bytes)))
-    return unwrap(keyed.join(found.frame, _DOCUMENT, "left"), spans=F.coalesce("spans", F.array()))
+    return unwrap(keyed.join(found.frame, DOCUMENT, "left"), spans=F.coalesce("spans", F.array()))
 
 
 def _kept_parts(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
