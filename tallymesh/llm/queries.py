@@ -3,16 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymesh.llm.embedding_dedup import embedding_components
 from tallymesh.llm.katz import fit_katz, score_katz
+from tallymesh.llm.language import fit_language_model, identify_language
+from tallymesh.llm.mixing import Level, Mixture, mix_sources
 from tallymesh.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from tallymesh.llm.quality import fit_quality_model, score_quality
 from tallymesh.llm.sharding import assign_shards, shard_of
 from tallymesh.llm.simhash import simhash_components
+from tallymesh.llm.spotsigs import spot_components
 from tallymesh.llm.suffix_dedup import find_repeats, remaining_bytes
 from tallymesh.llm.texts import utf8
 from tallymesh.sources.tables import table_path
 
 SHARDS = 16
 
+# The standard recipe. Documents name no domain, so it assigns one to each source; others are web.
+DOMAIN_SOURCES = {
+    "books": ["src10", "src11", "src12", "src13", "src14"],
+    "articles": ["src15", "src16", "src17", "src18", "src19"],
+}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "articles": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.02
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels`` or ``embeddings``."""
@@ -88,3 +102,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes("text", "spans"), 256).alias("kept_sha256"),
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies under its label, and its group of them."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def source_domain() -> Column:
+    """The domain that the standard recipe gives a document's source."""
+    listed = (F.when(F.col("source").isin(names), domain) for domain, names in DOMAIN_SOURCES.items())
+    return F.coalesce(*listed, F.lit("web"))
+
+
+def standard_levels() -> list[Level]:
+    """Fixed shares for domains and languages; sources by the square root of their size."""
+    return [
+        Level(source_domain(), DOMAIN_WEIGHTS),
+        Level("lang", LANGUAGE_WEIGHTS, default=OTHER_LANGUAGE_WEIGHT),
+        Level("source", size_exponent=0.5),
+    ]
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uses of documents in a mixture as large as the corpus, with up to two epochs of each."""
+    mixed = mix_sources(read_corpus_table(spark, data_dir), Mixture(standard_levels(), max_epochs=2))
+    return mixed.select(
+        "doc_id", source_domain().alias("domain"), "lang", "source", "epoch", "n_tokens", "leaf_budget"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a quarter of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    judged = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen a third of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spot fingerprint, and its group of documents with alike signatures."""
+    return spot_components(read_corpus_table(spark, data_dir))
