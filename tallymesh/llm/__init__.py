@@ -7,5 +7,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from tallymesh import arguments
+
 # The code is sent along with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(arguments)
