@@ -4,12 +4,12 @@ import string
 
 import numpy as np
 
-from tallymesh.llm.arrays import changes, owners_of, scramble
-from tallymesh.llm.texts import hash_all
+from tallymesh.llm.arrays import changes, offsets_of, owners_of, scramble, spans
+from tallymesh.llm.words import Words
 
 PASSAGE_WORDS = 64
 
-# Classes of bytes; white space comes first. Any other byte is in one of two further classes.
+# Classes of bytes. Any other byte is in one of two further classes.
 _BYTE_GROUPS = (
     " \t\x0b\x0c",
     "\n\r",
@@ -18,12 +18,9 @@ _BYTE_GROUPS = (
     string.digits,
     *string.punctuation,
 )
-_SPACE_CLASSES = 2
 _BYTE_CLASSES = len(_BYTE_GROUPS) + 2
 _CLASS_BY_BYTE = {ord(char): number for number, group in enumerate(_BYTE_GROUPS) for char in group}
-_CLASS_OF = np.array(
-    [_CLASS_BY_BYTE.get(byte, len(_BYTE_GROUPS) + (byte >= 0x80)) for byte in range(256)], np.uint8
-)
+_CLASS_OF = bytes(_CLASS_BY_BYTE.get(b, len(_BYTE_GROUPS) + (b >= 0x80)) for b in range(256))
 
 _LENGTH_BINS = 16
 _GAP_BINS = 9
@@ -34,43 +31,46 @@ FEATURES = _BYTE_CLASSES + _LENGTH_BINS + 2 * _GAP_BINS + _WORD_BINS + 1
 
 def _repeat_gaps(hashes: np.ndarray) -> np.ndarray:
     """The binary digits in the distance back to an equal value; 0 if there is none nearby."""
-    low_half = np.uint64(0xFFFFFFFF)
-    tagged = np.sort(hashes & ~low_half | np.arange(len(hashes), dtype=np.uint64))
-    positions = (tagged & low_half).view(np.int64)
-    digits = np.frexp(np.diff(positions, prepend=0))[1]
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = np.sort(hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64))
+    places = (tagged & place_bits).view(np.int64)
+    digits = np.frexp(np.diff(places, prepend=0))[1]
     gaps = np.zeros(len(hashes), np.int64)
-    gaps[positions] = np.where(changes(tagged & ~low_half) | (digits >= _GAP_BINS), 0, digits)
+    gaps[places] = np.where(changes(tagged & ~place_bits) | (digits >= _GAP_BINS), 0, digits)
     return gaps
 
 
-def _shares(passages: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
-    counts = np.bincount(passages * width + bins, minlength=(passages[-1] + 1) * width)
-    counts = counts.reshape(-1, width)
-    return counts / counts.sum(axis=1, keepdims=True)
+def _shares(sizes: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
+    """The share of each bin among the consecutive values of each passage."""
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes)
+    cells += bins
+    return np.bincount(cells, minlength=len(sizes) * width).reshape(-1, width) / sizes[:, None]
 
 
-def passage_features(text: bytes) -> np.ndarray:
-    """A row for each of a text's even passages of up to ``PASSAGE_WORDS``; none without words.
+def passage_features(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, which must have a word, a row for each of its passages.
 
-    It holds the square roots of the shares of byte classes, word lengths, distances between
-    repeated words and word pairs, and hashed words, and then how full the passage is.
+    Passages are even and have up to ``PASSAGE_WORDS``. A row holds the square roots of the shares
+    of byte classes, word lengths, distances between repeated words and word pairs, and hashed
+    words, and then how full the passage is.
     """
-    words = hash_all(text.lower().split())
-    if not words.size:
-        return np.zeros((0, FEATURES), np.float32)
-    classes = _CLASS_OF[np.frombuffer(text, np.uint8)]
-    borders = np.flatnonzero(np.diff(classes < _SPACE_CLASSES, prepend=True, append=True))
-    begins, ends = borders[::2], borders[1::2]
-    of_word = np.arange(len(words)) * -(-len(words) // PASSAGE_WORDS) // len(words)
-    cuts = begins[changes(of_word)][1:]
-    of_byte = owners_of(np.diff(cuts, prepend=0, append=len(text)))
-    pairs = scramble(scramble(np.roll(words, 1)) + words)
+    words = Words.of(texts)
+    passages = -(-words.counts // PASSAGE_WORDS)
+    text_of, number = owners_of(passages), spans(np.zeros_like(passages), passages)
+    firsts = offsets_of(words.counts)[text_of] + number * words.counts[text_of] // passages[text_of]
+    sizes = np.diff(firsts, append=len(words.hashes))
+    starts = np.where(number == 0, words.text_offsets[text_of], words.begins[firsts])
+    classes = np.frombuffer(words.data.tobytes().translate(_CLASS_OF), np.uint8)
+
+    # Repeats count only within a text.
+    own_words = scramble(words.hashes + owners_of(words.counts).view(np.uint64))
+    own_pairs = scramble(scramble(np.append(np.uint64(0), own_words[:-1])) + own_words)
     columns = [
-        _shares(of_byte, classes, _BYTE_CLASSES),
-        _shares(of_word, np.minimum(ends - begins, _LENGTH_BINS) - 1, _LENGTH_BINS),
-        _shares(of_word, _repeat_gaps(words), _GAP_BINS),
-        _shares(of_word, _repeat_gaps(pairs), _GAP_BINS),
-        _shares(of_word, words.view(np.int64) % _WORD_BINS, _WORD_BINS),
-        np.bincount(of_word)[:, None] / PASSAGE_WORDS,
+        _shares(np.diff(starts, append=len(classes)), classes, _BYTE_CLASSES),
+        _shares(sizes, np.minimum(words.lengths, _LENGTH_BINS) - 1, _LENGTH_BINS),
+        _shares(sizes, _repeat_gaps(own_words), _GAP_BINS),
+        _shares(sizes, _repeat_gaps(own_pairs), _GAP_BINS),
+        _shares(sizes, words.hashes.view(np.int64) & _WORD_BINS - 1, _WORD_BINS),
+        sizes[:, None] / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.hstack(columns), dtype=np.float32)
+    return np.split(np.sqrt(np.hstack(columns), dtype=np.float32), np.cumsum(passages)[:-1])

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
+from tallymesh.llm.arrays import lengths_of, slices
 from tallymesh.llm.attention import ForwardPass, Parameters, sigmoid, train
 from tallymesh.llm.passages import passage_features
 from tallymesh.llm.sampling import labelled_sample
-from tallymesh.llm.texts import map_texts
+from tallymesh.llm.texts import SMALL_CHUNK_BYTES, map_texts
 
 THRESHOLD = 0.5
 
@@ -39,13 +40,14 @@ class QualityModel:
         scores = np.full(len(texts), self.base_rate)
         rows = [row for row, text in enumerate(texts) if text.strip()]
         if self.parameters and rows:
-            bags = [passage_features(texts[row]) - self.centre for row in rows]
+            bags = [bag - self.centre for bag in passage_features([texts[row] for row in rows])]
             scores[rows] = sigmoid(ForwardPass(self.parameters, bags).logits)
         return pa.array(scores)
 
     def attention(self, text: str) -> np.ndarray:
         """The weight that each passage has in the score of a text with words, to explain it."""
-        return ForwardPass(self.parameters, [passage_features(text.encode()) - self.centre]).attention
+        (bag,) = passage_features([text.encode()])
+        return ForwardPass(self.parameters, [bag - self.centre]).attention
 
 
 def fit_quality_model(
@@ -75,7 +77,9 @@ def fit_quality_model(
         return QualityModel(float(next(iter(weights), 0.5)))
 
     truth = np.array([example.label for example in examples])
-    bags = [passage_features(example.text) for example in examples]
+    texts = [example.text for example in examples]
+    chunks = slices(lengths_of(texts), SMALL_CHUNK_BYTES)
+    bags = [bag for chunk in chunks for bag in passage_features(texts[chunk])]
     centre = np.mean([bag.mean(axis=0) for bag in bags], axis=0)
     parameters = train([bag - centre for bag in bags], truth, steps, seed)
     # The sample is balanced, and the corpus is not.
@@ -86,7 +90,7 @@ def fit_quality_model(
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """The probability that a whole text is good; the base rate if it is null or has no words."""
-    return map_texts(text, model.scores, "double")
+    return map_texts(text, model.scores, "double", SMALL_CHUNK_BYTES)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

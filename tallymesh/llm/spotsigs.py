@@ -10,16 +10,19 @@ import math
 import string
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
-from tallymesh.llm.arrays import as_lists, changes, lengths_of, scramble
+from tallymesh.llm.arrays import as_lists, changes, lengths_of, offsets_of, owners_of, scramble
 from tallymesh.llm.frames import settle, with_components
-from tallymesh.llm.texts import hash_all, map_texts
+from tallymesh.llm.texts import SMALL_CHUNK_BYTES, map_texts
+from tallymesh.llm.words import Words
 from tallymesh.operators.components import connected_components
 from tallymesh.plans.scratch import snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
@@ -62,19 +65,29 @@ class Spotting:
         require_positive(chain=self.chain, distance=self.distance, min_spots=self.min_spots)
 
 
-def _signatures(text: bytes, anchors: np.ndarray, spotting: Spotting) -> np.ndarray:
-    lowered = text.decode(errors="replace").lower().encode()
-    words = hash_all(lowered.translate(_PUNCTUATION_TO_SPACE).split() or lowered.split())
-    is_anchor = anchors.take(np.searchsorted(anchors, words), mode="clip") == words
-    is_content = ~is_anchor
-    if np.count_nonzero(is_anchor) < spotting.min_spots:
-        is_anchor = is_content = np.ones(len(words), dtype=bool)
-    content = np.append(words[is_content], np.uint64(0))
-    signatures, last = words[is_anchor], np.cumsum(is_content)[is_anchor] - 1
+def _without_case_and_punctuation(text: bytes) -> bytes:
+    lowered = text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
+    return lowered.translate(_PUNCTUATION_TO_SPACE).strip() or lowered
+
+
+def signature_sets(texts: list[bytes], spotting: Spotting) -> pa.ListArray:
+    """The ascending distinct signatures of each text."""
+    words = Words.of([_without_case_and_punctuation(text) for text in texts])
+    anchors = Words.of([anchor.lower().encode() for anchor in spotting.anchors]).hashes
+    text_of = owners_of(words.counts)
+    is_common = pc.is_in(words.hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
+    has_few = (np.bincount(text_of[is_common], minlength=len(texts)) < spotting.min_spots)[text_of]
+    spots, is_content = np.flatnonzero(is_common | has_few), ~is_common | has_few
+
+    content, content_before = np.append(words.hashes[is_content], np.uint64(0)), offsets_of(is_content)
+    ends = content_before[np.cumsum(words.counts)][text_of[spots]]
+    signatures = words.hashes[spots]
     for link in range(1, spotting.chain + 1):
-        signatures = scramble(signatures) + content.take(last + link * spotting.distance, mode="clip")
-    ordered = np.sort(signatures.view(np.int64))
-    return ordered[changes(ordered)]
+        at = content_before[spots + 1] + link * spotting.distance - 1
+        signatures = scramble(signatures) + content[np.where(at < ends, at, -1)]
+    by_text = np.split(signatures.view(np.int64), np.searchsorted(spots, np.cumsum(words.counts)[:-1]))
+    sets = [ordered[changes(ordered)] for ordered in map(np.sort, by_text)]
+    return as_lists(np.concatenate(sets), lengths_of(sets))
 
 
 def spot_signatures(text: Column | str, spotting: Spotting = Spotting()) -> Column:
@@ -83,13 +96,8 @@ def spot_signatures(text: Column | str, spotting: Spotting = Spotting()) -> Colu
     Case and ASCII punctuation are ignored, unless there is nothing but punctuation. A chain that
     meets the end of the text is cut short. A null or blank text has the empty set.
     """
-    anchors = np.sort(hash_all(word.lower().encode() for word in ("", *spotting.anchors)))
-
-    def signature_sets(texts: list[bytes]) -> pa.Array:
-        sets = [_signatures(text, anchors, spotting) for text in texts]
-        return as_lists(np.concatenate(sets), lengths_of(sets))
-
-    return map_texts(text, signature_sets, "array<long>")
+    kernel = partial(signature_sets, spotting=spotting)
+    return map_texts(text, kernel, "array<long>", SMALL_CHUNK_BYTES)
 
 
 def fingerprint(signatures: Column | str) -> Column:

@@ -20,6 +20,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 1 << 20
 
+# For kernels that make many passes over a chunk, which should then stay in the processor's cache.
+SMALL_CHUNK_BYTES = 1 << 17
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; a null text has none."""

@@ -99,9 +99,10 @@ def test_attention_gradients_match_finite_differences():
         assert (ahead - behind) / 2 == pytest.approx(np.sum(gradient * step), rel=1e-5)
 
 
-def test_every_passage_is_described():
-    assert passage_features(b" \n").shape == (0, FEATURES)
-    features = passage_features(b"word " * 6400 + b"!")
+def test_every_passage_is_described_whatever_texts_lie_beside_it():
+    texts = [b"word " * 6400 + b"!", b" \nword word", b"word Two word\n"]
+    features, *others = passage_features(texts)
+    assert all((bag == passage_features([text])[0]).all() for bag, text in zip(others, texts[1:]))
     assert features.shape == (101, FEATURES)
     assert (features[:, -1] ** 2).sum() * 64 == pytest.approx(6401)
 
