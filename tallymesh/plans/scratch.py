@@ -4,20 +4,22 @@ Writing a result down cuts its lineage, lets several plans read it, survives the
 executor and reveals its exact size, which is what decides whether it may be broadcast.
 """
 
-import tempfile
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.plans.limits import Limits
 from tallymesh.storage.files import OwnPath, new_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OUTPUT_DIR = "spark.tallymesh.outputDir"
 
 # Snapshots hold mostly distinct values and are read only after their write has returned. Small row
 # groups, measured from the first row on, bound the memory of writers and readers even for wide rows.
@@ -28,22 +30,21 @@ PARQUET_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_log = logging.getLogger(__name__)
 _scratch_folders: dict[str, OwnPath] = {}
 _current_scope: ContextVar["Scope | None"] = ContextVar("snapshot scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    """The folder that the session names, or ``None`` on a single machine that names none."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder and not context.master.startswith("local"):
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return folder or None
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """A new folder that every executor can reach and that lasts until the application ends."""
-    parent = _shared_folder(spark) or f"file://{tempfile.gettempdir()}"
+    parent = _shared_folder(spark)
     if parent not in _scratch_folders:
         folder = new_folder(spark, parent, "tallymesh-scratch")
         folder.remove_at_exit()
@@ -52,17 +53,21 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
 
 
 def new_output_path(spark: SparkSession, label: str) -> str:
-    """An unused path for a job's output. It is kept if the session names a checkpoint folder."""
-    shared = _shared_folder(spark)
-    return (new_folder(spark, shared, label) if shared else scratch_folder(spark, label)).path
+    """An unused, lasting path for a job's output, which is logged.
+
+    It lies under ``spark.tallymesh.outputDir``, or else in the checkpoint folder.
+    """
+    path = new_folder(spark, spark.conf.get(OUTPUT_DIR, None) or _shared_folder(spark), label).path
+    _log.info("Writing %s to %s", label, path)
+    return path
 
 
-@dataclass(frozen=True)
 class Sized:
     """A DataFrame that is known to hold at most ``rows`` rows."""
 
-    frame: DataFrame
-    rows: int
+    def __init__(self, frame: DataFrame, rows: int) -> None:
+        self.frame = frame
+        self.rows = rows
 
     @property
     def is_small(self) -> bool:
@@ -78,12 +83,25 @@ class Sized:
         return Sized(self.frame.withColumnsRenamed(new_names), self.rows)
 
 
-@dataclass(frozen=True)
 class Snapshot(Sized):
-    """A written intermediate table, with aggregates measured while it was written."""
+    """A written intermediate table, measured from its files when a figure is first asked for."""
 
-    stats: Mapping[str, Any]
-    folder: OwnPath
+    def __init__(self, frame: DataFrame, folder: OwnPath, measures: Mapping[str, Column]) -> None:
+        self.frame = frame
+        self.folder = folder
+        self._measures = measures
+
+    @cached_property
+    def stats(self) -> Mapping[str, Any]:
+        """The number of ``rows``, and the aggregates that ``snapshot`` was given."""
+        measures = (measure.alias(name) for name, measure in self._measures.items())
+        (measured,) = self.frame.agg(F.count("*").alias("rows"), *measures).collect()
+        return measured.asDict()
+
+    @property
+    def rows(self) -> int:
+        """The exact number of rows."""
+        return self.stats["rows"]
 
     def release(self) -> None:
         """Remove the files. No plan that reads them may run afterwards."""
@@ -91,18 +109,13 @@ class Snapshot(Sized):
 
 
 def snapshot(frame: DataFrame, **stats: Column) -> Snapshot:
-    """Write ``frame`` to scratch now, measuring its rows and the ``stats`` aggregates for free."""
+    """Write ``frame`` to scratch now. ``stats`` are aggregates to measure along with its rows."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "snapshot")
     if scope := _current_scope.get():
         scope.folders.append(folder)
-    observation = Observation()
-    measures = [measure.alias(name) for name, measure in stats.items()]
-    observed = frame.observe(observation, F.count("*").alias("rows"), *measures)
-    observed.write.options(**PARQUET_OPTIONS).parquet(folder.path)
-    measured = observation.get
-    stored = spark.read.schema(frame.schema).parquet(folder.path)
-    return Snapshot(stored, measured["rows"], measured, folder)
+    frame.write.options(**PARQUET_OPTIONS).parquet(folder.path)
+    return Snapshot(spark.read.schema(frame.schema).parquet(folder.path), folder, stats)
 
 
 @dataclass(frozen=True)
