@@ -46,33 +46,49 @@ def local_roots(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def peel(groups: pa.Table, members: Sequence[str], minimum: float) -> pa.Table:
-    """Remove the least supported members until all others have a support of ``minimum``.
+def peel(
+    groups: pa.Table, members: Sequence[str], bounds: pa.Table, lowest: int, highest: int
+) -> pa.Table:
+    """Remove a block's members in the order of their support; returns ``member, floor, groups``.
 
-    ``groups`` must hold every group of the members that it mentions. The result has the ``level``
-    of support at which each ``member`` fell, or level 0 and its remaining ``support``.
+    ``bounds`` says how high the ``level`` of a ``member`` can be, its ``support`` in all blocks, and
+    in one or more rows how many ``groups`` of that are this block's. Unlisted members have fallen.
+    Groups that break below ``lowest`` are not reported, and the peeling ends at ``highest``.
     """
     ids, slots = np.unique(_joined(groups, *members), return_inverse=True)
     members_of = slots.reshape(len(members), -1)
     groups_by_member = np.argsort(slots) % len(groups)
     size = np.bincount(slots)
     end = np.cumsum(size)
-    support = size.copy()
-    level = np.zeros_like(ids)
-    intact = np.ones(len(groups), dtype=bool)
-    while (standing := np.flatnonzero(level == 0)).size:
-        floor = support[standing].min()
-        if floor >= minimum:
+
+    known = np.searchsorted(ids, bounds["member"].to_numpy())
+    ceiling, support = np.zeros_like(ids), size.copy()
+    ceiling[known] = bounds["level"].to_numpy()
+    support[known] += bounds["support"].to_numpy()
+    np.subtract.at(support, known, bounds["groups"].to_numpy())
+
+    floors = np.full(len(groups), highest)
+    has_fallen = np.zeros(len(ids), dtype=bool)
+    while (standing := np.flatnonzero(~has_fallen)).size:
+        strength = np.minimum(support[standing], ceiling[standing])
+        floor = max(strength.min(), lowest - 1)
+        if floor >= highest:
             break
-        falling = standing[support[standing] == floor]
+        falling = standing[strength <= floor]
         while falling.size:
-            level[falling] = floor
+            has_fallen[falling] = True
             lengths = size[falling]
             spans = np.repeat(end[falling] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
             touched = groups_by_member[spans]
-            broken = np.unique(touched[intact[touched]])
-            intact[broken] = False
+            broken = np.unique(touched[floors[touched] == highest])
+            floors[broken] = floor
             hit, lost = np.unique(members_of[:, broken], return_counts=True)
             support[hit] -= lost
-            falling = hit[(support[hit] <= floor) & (level[hit] == 0)]
-    return pa.table({"member": ids, "level": level, "support": support})
+            falling = hit[(support[hit] <= floor) & ~has_fallen[hit]]
+
+    counted = floors >= lowest
+    stride = floors.max(where=floors < highest, initial=0) + 2
+    places = members_of[:, counted] * stride + np.minimum(floors[counted], stride - 1)
+    places, tallies = np.unique(places, return_counts=True)
+    floor = np.where(places % stride == stride - 1, highest, places % stride)
+    return pa.table({"member": ids[places // stride], "floor": floor, "groups": tallies})

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_integer, require_positive
 from tallymesh.operators.components import connected_components
 from tallymesh.operators.graph import Graph, vertex_degrees
-from tallymesh.operators.levels import peel_levels
-from tallymesh.operators.peeling import Parts, peel
+from tallymesh.operators.peeling import peel, peel_levels, with_connected_parts
 from tallymesh.operators.triangles import SIDES, TriangleSearch
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import lookup
@@ -18,10 +17,10 @@ from tallymesh.plans.skew import lookup
 def k_core(records: DataFrame, k: int) -> DataFrame:
     """``vertex, degree, core_degree``: the largest set in which all have ``k`` neighbours."""
     require_positive(k=k)
-    edges = Graph.of(records).edges.frame
+    edges = Graph.of(records).edges
     # A core mostly stays in one piece and settles soon; only a long chain is worth splitting off.
-    core = peel(edges, ["src", "dst"], k, split_after=16).toDF("vertex", "core_degree")
-    return vertex_degrees(edges).join(core, "vertex")
+    core = peel(edges, ["src", "dst"], k, patience=16).toDF("vertex", "core_degree")
+    return vertex_degrees(edges.frame).join(core, "vertex")
 
 
 def k_truss(records: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +34,7 @@ def k_truss(records: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     graph = Graph.with_edge_ids(records, by)
     triangles = snapshot(TriangleSearch.of(graph).sides("edge_id").select(*SIDES))
     # The weak edges that fall first are the ones that hold the dense parts together.
-    truss = peel(triangles.frame, SIDES, k - 2, split_after=2).toDF("edge_id", "triangles")
+    truss = peel(triangles, SIDES, k - 2, patience=2).toDF("edge_id", "triangles")
     return graph.edges.frame.join(truss, "edge_id").drop("edge_id")
 
 
@@ -44,9 +43,9 @@ def truss_numbers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     graph = Graph.with_edge_ids(records, by)
     triangles = snapshot(TriangleSearch.of(graph).sides("edge_id"))
     if by:
-        parts = Parts.of(Sized(triangles.frame.withColumn("part", F.xxhash64(*by)), triangles.rows))
+        parts = Sized(triangles.frame.withColumn("part", F.xxhash64(*by)), triangles.rows)
     else:
-        parts = Parts.connected(triangles.frame, SIDES)
+        parts = with_connected_parts(triangles.frame, SIDES)
     levels = peel_levels(parts, SIDES).withColumnRenamed("member", "edge_id")
     truss = (F.coalesce("level", F.lit(0)) + 2).cast("int")
     graded = graph.edges.frame.join(levels, "edge_id", "left")

@@ -141,8 +141,8 @@ class Graph:
 
     @classmethod
     def with_edge_ids(cls, records: DataFrame, by: Sequence[str] = ()) -> "Graph":
-        """Like ``of``, with an arbitrary but unique ``edge_id`` that the write pins down."""
-        edges = undirected_records(records, by).distinct()
+        """Like ``of``, with a unique ``edge_id`` that ascends with ``*by, src, dst``."""
+        edges = undirected_records(records, by).distinct().orderBy(*by, "src", "dst")
         return cls(edges.withColumn("edge_id", F.monotonically_increasing_id()), by)
 
     @cached_property

@@ -1,22 +1,25 @@
 """Peeling: the fixed point behind cores and trusses.
 
-The input is a stored table of groups, with one column per 64-bit member id. A member's support is
-its number of intact groups, and a group is intact while all its members stand. For a core the
-groups are edges and the members vertices; for a truss they are triangles and edges.
-
-A pass over the cluster removes the members that are weak now. Early passes remove many, and
-rewrite the groups. Late ones remove few, and only scan the groups. Removals also break the table
-into parts that share no member, and a small part is finished in one go inside a task.
+The input is a table of groups, with one column per 64-bit member id. A member's support is its
+number of intact groups, and a group is intact while all its members stand. For a core the groups
+are edges and the members vertices; for a truss they are triangles and edges. A member's *level* is
+the highest demand for support that it survives, and a group's *floor* is its members' lowest level.
+
+Groups are laid out in blocks of bounded size that keep related ones together. In each round a block
+follows removals as far as they go inside it, given upper bounds on the levels of its members, and
+reports the floors of its groups. Those give tighter bounds, and only the blocks that this concerns
+run again. A chain of removals so costs a round for each border that it crosses, not for each link.
+See Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh.arguments import LONG_MAX
 from tallymesh.functions import kernels
 from tallymesh.operators.components import connected_components
 from tallymesh.plans.combining import stack
@@ -24,136 +27,118 @@ from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
-# Every late pass accounts for all fallen members anew. When that adds up to this share of the
-# members, it pays to drop their groups for good.
-_REWRITE_SHARE = 0.5
-
-# Looking for parts costs several passes, so each look waits this many times longer than the last.
-_SPLIT_BACKOFF = 8
+# A new layout costs several rounds, so each waits this many times longer than the one before.
+_LAYOUT_BACKOFF = 8
+
+# The largest h such that h of a member's groups have a floor of h or more.
+_H_INDEX = """
+aggregate(
+    sort_array(tallies, false),
+    named_struct('seen', 0L, 'h', 0L),
+    (so_far, tally) -> named_struct(
+        'seen', so_far.seen + tally.groups,
+        'h', greatest(so_far.h, least(tally.floor, so_far.seen + tally.groups))
+    )
+).h"""
 
 
-def memberships(groups: DataFrame, members: Sequence[str], *carried: str) -> DataFrame:
-    """One ``member`` row for each member of each group, beside the ``carried`` expressions."""
+def _memberships(groups: DataFrame, members: Sequence[str], *carried: str) -> DataFrame:
     return groups.selectExpr(f"explode(array({', '.join(members)})) AS member", *carried)
 
 
-def support_of(groups: DataFrame, members: Sequence[str], name: str = "support") -> DataFrame:
-    """Each ``member`` with its number of groups, in the column ``name``."""
-    return memberships(groups, members).groupBy("member").agg(F.expr(f"count(*) AS {name}"))
-
-
-class Parts(NamedTuple):
-    """Groups with a ``part`` column, divided by whether their part fits in one task."""
-
-    small: Sized
-    large: Sized
-
-    @classmethod
-    def of(cls, groups: Sized) -> "Parts":
-        """Count the parts, of which no two may share a member."""
-        sizes = groups.frame.groupBy("part").count()
-        names = snapshot(sizes.where(F.col("count") > Limits.of(sizes).task_rows))
-        if not names.rows:
-            return cls(groups, Sized(groups.frame.where("false"), 0))
-        large = snapshot(lookup(groups.frame, names, ["part"], "semi"))
-        small = lookup(groups.frame, names, ["part"], "anti")
-        return cls(Sized(small, groups.rows - large.rows), large)
-
-    @classmethod
-    def connected(cls, groups: DataFrame, members: Sequence[str]) -> "Parts":
-        """Find the finest parts: those whose groups are chained together by shared members."""
-        *others, last = members
-        links = memberships(groups, others, last).select(last, "member").toDF("a", "b")
-        components = connected_components(links).renamed(node=others[0], component="part")
-        return cls.of(snapshot(lookup(groups, components, [others[0]])))
-
-
-def peel_in_tasks(parts: Sized, members: Sequence[str], minimum: float = math.inf) -> DataFrame:
-    """``member, level, support`` from ``kernels.peel``, a bucket of small parts at a time."""
-    limits = Limits.of(parts.frame)
-    tasks = limits.tasks_for(parts.rows)
-    # An average bucket is a quarter full, which leaves room for parts that hash together.
-    buckets = tasks * (4 * parts.rows // (limits.task_rows * tasks) + 1)
-
-    def peel_bucket(table: pa.Table) -> pa.Table:
-        return kernels.peel(table, members, minimum)
-
-    return (
-        parts.frame.selectExpr(f"int(pmod(xxhash64(part), {buckets})) AS bucket", *members)
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(peel_bucket, "member long, level long, support long")
-    )
+def with_connected_parts(groups: DataFrame, members: Sequence[str]) -> Snapshot:
+    """Add ``part``, which is equal for groups that are chained together by shared members."""
+    *others, last = members
+    links = _memberships(groups, others, last).select(last, "member").toDF("a", "b")
+    components = connected_components(links).renamed(node=others[0], component="part")
+    return snapshot(lookup(groups, components, [others[0]]))
+
+
+def _lay_out(groups: Sized, members: Sequence[str]) -> Snapshot:
+    """``block, *members``. A ``part`` stays whole if it fits, and is else cut by member ids."""
+    limits = Limits.of(groups.frame)
+    # An average block is half full, which leaves room for whole parts and for sampling errors.
+    blocks = max(limits.tasks_for(groups.rows), math.ceil(2 * groups.rows / limits.task_rows))
+    rows, order = groups.frame, [F.least(*members), F.xxhash64(*members)]
+    if "part" in rows.columns:
+        large = rows.groupBy("part").count().where(F.col("count") > groups.rows / blocks)
+        rows = lookup(rows, Sized(large, blocks), ["part"], "left")
+        order = ["part", *(F.when(F.col("count").isNotNull(), place) for place in order)]
+    ranged = rows.repartitionByRange(blocks, *order)
+    return snapshot(ranged.select(F.spark_partition_id().alias("block"), *members))
 
 
-def _support_without(
-    groups: DataFrame, members: Sequence[str], support: Snapshot, fallen: Sized, minimum: int
-) -> DataFrame:
-    """Every member's support once ``fallen`` are gone, from the groups that this breaks alone."""
-    for member in members:
-        marks = fallen.select(f"member AS {member}", f"true AS {member}_fell")
-        groups = lookup(groups, marks, [member], "left")
-    broken = groups.where(" OR ".join(f"{member}_fell" for member in members))
-    # A member that falls breaks fewer than ``minimum`` groups, which bounds the losses.
-    losses = Sized(support_of(broken, members, "lost"), fallen.rows * (minimum - 1) * len(members))
-    reduced = lookup(support.frame, losses, ["member"], "left", HotKeys())
-    return reduced.selectExpr("member", "support - coalesce(lost, 0) AS support")
-
-
-class _Progress(NamedTuple):
-    """The outcome of some passes: the final supports if ``is_settled``, else the intact groups."""
-
-    rows: DataFrame
-    passes: int
-    is_settled: bool
-
-
-def _passes_until_rewrite(
-    groups: DataFrame, members: Sequence[str], minimum: int, most_passes: int
-) -> _Progress:
-    is_weak = F.col("support") < minimum
-    counted = support_of(groups, members)
-    support = snapshot(counted, weak=F.count_if(is_weak), largest=F.max("support"))
-    fallen = Sized(support.frame.where(is_weak).select("member"), support.stats["weak"])
-    if not fallen.rows:
-        return _Progress(support.frame, 1, is_settled=True)
-
-    passes, budget = 1, support.rows * _REWRITE_SHARE - fallen.rows
-    while passes < most_passes and fallen.is_small and fallen.rows <= budget:
-        passes, budget = passes + 1, budget - fallen.rows
-        remaining = _support_without(groups, members, support, fallen, minimum)
-        known, fallen = fallen.rows, snapshot(remaining.where(is_weak).select("member"))
-        if fallen.rows == known:
-            return _Progress(remaining.where(~is_weak), passes, is_settled=True)
-
-    hot = HotKeys.among(support.frame, ["member"], "support", support.stats["largest"])
-    for member in members:
-        groups = lookup(groups, fallen.renamed(member=member), [member], "anti", hot)
-    return _Progress(groups, passes, is_settled=False)
-
-
-def peel(groups: DataFrame, members: Sequence[str], minimum: int, split_after: int) -> DataFrame:
+def _bounds(tallies: DataFrame, lowest: int) -> DataFrame:
+    """``member, tallies, support, level`` from rows ``member, floor, groups, block``."""
+    listed = F.collect_list(F.struct("floor", "groups", "block")).alias("tallies")
+    by_member = tallies.repartition("member").groupBy("member")
+    bounded = by_member.agg(listed, F.sum("groups").alias("support")).withColumn("h", F.expr(_H_INDEX))
+    return bounded.selectExpr("* EXCEPT (h)", f"if(h < {lowest}, 0, h) AS level")
+
+
+def _settle(
+    blocks: DataFrame, members: Sequence[str], lowest: int, highest: int, most_rounds: float
+) -> Snapshot:
+    """Tighten the bounds until no block is ``stale``, or for ``most_rounds``.
+
+    Levels below ``lowest`` count as 0, and those above ``highest`` as that.
+    """
+
+    def peel_block(key: tuple, groups: pa.Table, bounds: pa.Table) -> pa.Table:
+        tallies = kernels.peel(groups, members, bounds, lowest, highest)
+        return tallies.append_column("block", pa.repeat(key[0], len(tallies)))
+
+    def store(bounds: DataFrame) -> tuple[Snapshot, list[int]]:
+        """The stored bounds, and the blocks that assumed higher ones."""
+        outdated = "filter(tallies, tally -> tally.floor > level).block AS stale"
+        stored = snapshot(bounds.selectExpr("*", outdated), stale=F.count_if(F.size("stale") > 0))
+        return stored, [row[0] for row in stored.frame.select(F.explode("stale")).distinct().collect()]
+
+    counted = _memberships(blocks, members, "block").groupBy("member", "block")
+    untouched = counted.agg(F.count("*").alias("groups"), F.lit(highest).cast("long").alias("floor"))
+    state, stale = store(_bounds(untouched, lowest))
+    while stale and most_rounds > 0:
+        runs_again = f"block IN ({', '.join(map(str, stale))})"
+        is_concerned = F.expr(f"exists(tallies, tally -> tally.{runs_again})")
+        tallies = state.frame.where(is_concerned).selectExpr("member", "level", "support", "inline(tallies)")
+        sent = tallies.where(runs_again).groupBy("block")
+        fresh = (
+            blocks.where(runs_again)
+            .groupBy("block")
+            .cogroup(sent)
+            .applyInArrow(peel_block, "member long, floor long, groups long, block int")
+        )
+        tightened = _bounds(stack(fresh, tallies.where(f"NOT {runs_again}")), lowest)
+        previous, most_rounds = state, most_rounds - 1
+        state, stale = store(stack(tightened, previous.frame.where(~is_concerned).drop("stale")))
+        previous.release()
+    return state
+
+
+def peel(groups: Sized, members: Sequence[str], minimum: int, patience: int) -> DataFrame:
     """``member, support``: the largest set of members that all have ``minimum`` intact groups.
 
-    The first look for small parts comes after ``split_after`` passes. Passes over what is left go
-    on for as long as it takes.
+    Removals break the groups into parts that share no member. If ``patience`` rounds do not settle
+    the matter, what is left is laid out again by those parts.
     """
-    finished: list[DataFrame] = []
-    rewritten: Snapshot | None = None
-    passes = 0
     while True:
         with temporary_snapshots() as scope:
-            progress = _passes_until_rewrite(groups, members, minimum, split_after - passes)
-            outdated, rewritten = rewritten, scope.keep(snapshot(progress.rows))
-        if outdated:
-            outdated.release()
-        if progress.is_settled:
-            return stack(rewritten.frame, *finished)
-        groups, passes = rewritten.frame, passes + progress.passes
-        if passes >= split_after:
-            small, large = Parts.connected(groups, members)
-            standing = peel_in_tasks(small, members, minimum).where("level = 0")
-            finished.append(standing.drop("level"))
-            if not large.rows:
-                return stack(*finished)
-            groups, split_after = large.frame.select(*members), split_after * _SPLIT_BACKOFF
+            blocks = _lay_out(groups, members).frame
+            state = _settle(blocks, members, minimum, minimum, patience)
+            standing = state.frame.where("level > 0").select("member", "support")
+            if not state.stats["stale"]:
+                scope.keep(state)
+                return standing
+            hot = HotKeys.among(state.frame, ["member"], "support")
+            for member in members:
+                known = Sized(standing.select(F.col("member").alias(member)), state.rows)
+                blocks = lookup(blocks, known, [member], "semi", hot)
+            parts = with_connected_parts(snapshot(blocks.select(*members)).frame, members)
+            groups, patience = scope.keep(parts), patience * _LAYOUT_BACKOFF
+
+
+def peel_levels(groups: Sized, members: Sequence[str]) -> DataFrame:
+    """``member, level``: the largest ``minimum`` for which ``peel`` would keep each member."""
+    with temporary_snapshots() as scope:
+        state = scope.keep(_settle(_lay_out(groups, members).frame, members, 1, LONG_MAX, math.inf))
+    return state.frame.select("member", "level")

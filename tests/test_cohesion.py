@@ -1,15 +1,15 @@
 """Peeling and components on the shapes that take them longest to settle."""
 
-import math
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import tallymesh as tm
 from tallymesh.functions import kernels
-from tallymesh.operators import levels
+from tallymesh.operators import peeling
 from tallymesh.operators.components import connected_components
 from tallymesh.plans import limits
 from tests import naive, samples
@@ -31,9 +31,26 @@ def test_a_chain_peels_away_from_its_loose_end(spark):
     assert rows(tm.k_core(frame(spark, records), k=3)) == expected
 
 
-def test_a_very_long_chain_does_not_take_a_pass_per_link(spark):
+@pytest.fixture
+def rounds(monkeypatch):
+    """Grows by one whenever the bounds on the levels are worked out anew."""
+    calls, bounds = [], peeling._bounds
+    monkeypatch.setattr(peeling, "_bounds", lambda *given: calls.append(1) or bounds(*given))
+    return calls
+
+
+def test_a_very_long_chain_does_not_take_a_pass_per_link(spark, rounds):
+    session = spark.newSession()
+    session.conf.set(limits.TASK_ROWS, 4000)
     records = samples.clique(range(5)) + samples.band(range(3, 5000), reach=2)
-    assert [row[0] for row in rows(tm.k_core(frame(spark, records), k=3))] == [0, 1, 2, 3, 4]
+    assert [row[0] for row in rows(tm.k_core(frame(session, records), k=3))] == [0, 1, 2, 3, 4]
+    assert len(rounds) <= 14
+
+
+def test_a_chain_takes_few_rounds_even_in_tiny_blocks(strained, rounds):
+    records = samples.clique(range(10)) + samples.band(range(8, 50), reach=2)
+    assert [row[0] for row in rows(tm.k_core(frame(strained, records), k=3))] == list(range(10))
+    assert len(rounds) <= 10
 
 
 def test_a_graph_can_peel_away_entirely(spark):
@@ -57,10 +74,8 @@ def test_truss_numbers_of_a_single_graph(spark):
     assert rows(tm.truss_numbers(frame(spark, records))) == sorted(expected)
 
 
-def test_late_passes_that_look_only_near_changes_reach_the_same_numbers(spark, monkeypatch):
-    monkeypatch.setattr(levels, "_LOCAL_SHARE", 1)
+def test_truss_numbers_of_a_part_that_spans_many_blocks(spark):
     session = spark.newSession()
-    session.conf.set(limits.BROADCAST_ROWS, 100)
     session.conf.set(limits.TASK_ROWS, 20)
     records = samples.random_records(14, 70, seed=2) + samples.clique(range(20, 31))
     expected = [(*edge, k) for edge, k in naive.truss_numbers(naive.simple(records)).items()]
@@ -93,7 +108,10 @@ def test_local_roots_are_components(edges):
 @given(EDGES)
 def test_levels_of_edges_are_core_numbers(edges):
     table = pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges])
+    degrees = {vertex: len(others) for vertex, others in naive.neighbors(edges).items()}
+    sizes = dict.fromkeys(["level", "support", "groups"], list(degrees.values()))
+    bounds = pa.table({"member": list(degrees), **sizes})
     expected = {vertex: k for k in range(1, 20) for vertex in naive.core(edges, k)}
-    assert {v: level for v, level, _ in rows(kernels.peel(table, "ab", math.inf))} == expected
-    standing = {v: support for v, level, support in rows(kernels.peel(table, "ab", 2)) if not level}
+    assert {v: floor for v, floor, _ in rows(kernels.peel(table, "ab", bounds, 1, 99))} == expected
+    standing = {v: support for v, _, support in rows(kernels.peel(table, "ab", bounds, 2, 2))}
     assert standing == naive.core(edges, 2)
