@@ -53,3 +53,12 @@ def integer_median_agg(value: Column) -> Column:
     """``integer_median`` as an aggregate, for groups of a few rows such as runs or sketch rows."""
     values = F.collect_list(value)
     return integer_median(values, F.size(values))
+
+
+def arrival_key(time: str, serial: str) -> Column:
+    """One number that orders like a timestamp and then a 64-bit id.
+
+    Unlike a struct, it has a fixed width, so its minimum is found by hashing and not by sorting.
+    """
+    shift = F.lit(str(2**64)).cast("decimal(20,0)")
+    return (F.unix_micros(time).cast("decimal(18,0)") * shift + F.col(serial)).cast("decimal(38,0)")

@@ -104,17 +104,15 @@ def sketch_settings_report(
     for size in ("sketch_depth", "sketch_width", "top_k"):
         is_valid &= F.col(size) > 0
     settings = settings.withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
-    valid = snapshot(
-        settings.where("is_valid").select("setting_id", stream, *SETTING_FIELDS), k=F.max("top_k")
-    )
+    valid = snapshot(settings.where("is_valid").select("setting_id", stream, *SETTING_FIELDS))
 
     by = ["setting_id", "sketch_depth", "sketch_width"]
     seen = lookup(freqs, valid, [stream])
-    ranged = seen.where(F.col("item").between(F.col("range_left"), F.col("range_right")))
+    ranged = snapshot(seen.where("item BETWEEN range_left AND range_right")).frame
     hashing = ColumnSizedHashing(F.col("sketch_depth"), F.col("sketch_width"), seed)
     sketch = count_sketch(ranged, hashing, by, "freq")
     sketch = replace(sketch, cells=snapshot(sketch.cells).frame)
-    top = top_k(ranged, valid.stats["k"] or 1, by).where(F.col("item_rank") <= F.col("top_k"))
+    top = top_k(ranged, F.col("top_k"), by)
     stream_sizes = freqs.groupBy(stream).agg(F.sum("freq").alias("total_items"))
     report = sketch_accuracy(
         ranged,

@@ -17,7 +17,7 @@ from tallymesh.functions.arithmetic import integer_median_agg, long_array, relat
 from tallymesh.functions.colorings import Coloring, RandomColoring
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.functions.sketch_hashing import Hashing
-from tallymesh.operators.graph import Graph, edge_ends, graph_keys
+from tallymesh.operators.graph import Graph, graph_keys
 from tallymesh.operators.moments import estimate_sum_squares
 from tallymesh.operators.sketches import count_sketch
 from tallymesh.operators.subgraphs import edge_part
@@ -238,7 +238,8 @@ def approx_transitivity(
     sample = ColorSample(coloring, runs)
     graph = Graph.of(records)
     triangles = median_of_runs(sample.estimates(TriangleSearch.of(graph), graph_keys(records, ())))
-    squares = estimate_sum_squares(count_sketch(edge_ends(graph.edges.frame, name="item"), hashing))
+    degrees = graph.degrees.table.renamed(vertex="item").frame
+    squares = estimate_sum_squares(count_sketch(degrees, hashing, weight="degree"))
     twice_wedges = F.col("est_degree_squares") - 2 * F.col("edges")
     transitivity = F.when(twice_wedges > 0, 6.0 * F.col("est_triangles") / twice_wedges)
     return (

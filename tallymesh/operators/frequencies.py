@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymesh.arguments import LONG_MAX, require_range
-from tallymesh.functions.arithmetic import ratio
-from tallymesh.plans.combining import with_group_total
+from tallymesh.arguments import LONG_MAX, require_positive, require_range
+from tallymesh.functions.arithmetic import arrival_key, ratio
 from tallymesh.plans.limits import Limits
 from tallymesh.plans.ranking import top_rows
 
@@ -40,20 +39,23 @@ def filter_range(items: DataFrame, left: int, right: int) -> DataFrame:
     return items.where(in_range(left, right))
 
 
+def _measures(arrival: Sequence[str]) -> list[Column]:
+    measures = [F.count("*").alias("freq")]
+    if arrival:
+        position = arrival_key(*arrival) if len(arrival) > 1 else F.col(arrival[0])
+        measures.append(F.min(position).alias("first_seen"))
+    return measures
+
+
 def item_frequencies(
     items: DataFrame, by: Sequence[str] = (), arrival: Sequence[str] = ()
 ) -> DataFrame:
     """``*by, item, freq``, and ``first_seen`` if ``arrival`` names the columns that order the rows.
 
-    ``first_seen`` is the lowest value of that column, or a struct if there are several.
+    That is one column, whose lowest value is returned, or a timestamp and an id, which are returned
+    as one ``arrival_key``.
     """
-    measures = [F.count("*").alias("freq")]
-    if arrival:
-        position = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
-        measures.append(F.min(position).alias("first_seen"))
-    # The minimum of a struct takes a sort, which is fastest with the most varied key in front.
-    freqs = counted_rows(items, by).groupBy("item", *by).agg(*measures)
-    return freqs.select(*by, *freqs.drop(*by).columns)
+    return counted_rows(items, by).groupBy(*by, "item").agg(*_measures(arrival))
 
 
 def item_counts(items: DataFrame, left: int, right: int, by: Sequence[str] = ()) -> DataFrame:
@@ -70,25 +72,32 @@ def item_counts(items: DataFrame, left: int, right: int, by: Sequence[str] = ())
     )
 
 
-def top_k(freqs: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def _by_frequency(freqs: DataFrame) -> list[Column]:
+    newcomer_first = [F.desc("first_seen")] if "first_seen" in freqs.columns else []
+    return [F.desc("freq"), *newcomer_first, F.asc("item")]
+
+
+def top_k(freqs: DataFrame, k: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most frequent items of each stream, with ``item_rank`` counted from 1.
 
     Ties are cut. They go to the later ``first_seen`` if the table has that column, and then to
     the smaller item.
     """
-    newcomer_first = [F.desc("first_seen")] if "first_seen" in freqs.columns else []
-    order = [F.desc("freq"), *newcomer_first, F.asc("item")]
-    return top_rows(freqs, by, order, k, "item_rank").drop("first_seen")
+    return top_rows(freqs, by, _by_frequency(freqs), k, "item_rank").drop("first_seen")
 
 
 def top_k_shares(
     items: DataFrame, k: int, by: Sequence[str] = (), arrival: Sequence[str] = ()
 ) -> DataFrame:
     """``*by, item, item_rank, freq, item_share``: the top items and their share of all rows."""
-    top = top_k(item_frequencies(items, by, arrival), k, by)
-    top = with_group_total(top, items, by, F.count("item"), "total")
-    share = ratio(F.col("freq"), F.col("total"))
-    return top.select(*by, "item", "item_rank", "freq", share.alias("item_share"))
+    require_positive(k=k)
+    # The total is counted in the same scan, as a null item that is ranked ahead of all others.
+    grouped = counted_rows(items, by).groupingSets([[*by, "item"], [*by]], *by, "item")
+    freqs = grouped.agg(*_measures(arrival))
+    top = top_rows(freqs, by, [F.col("item").isNotNull(), *_by_frequency(freqs)], k + 1, "place")
+    total = F.first("freq").over(Window.partitionBy(*by).orderBy("place"))
+    share, rank = ratio(F.col("freq"), total).alias("item_share"), F.expr("place - 1 AS item_rank")
+    return top.select(*by, "item", rank, "freq", share).where("item IS NOT NULL")
 
 
 def power_law_fit(freqs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,18 +16,20 @@ def _position(by: Sequence[str], order: Sequence[Column | str]) -> Column:
 
 
 def top_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int | Column, rank: str
 ) -> DataFrame:
     """The first ``k`` rows of each group under a total ``order``, numbered from 1 in ``rank``.
 
     Every task cuts its share of a group down to ``k`` rows before the group is brought together.
+    With ``by``, each group may have its own ``k`` in a column.
     """
-    require_positive(k=k)
+    if not isinstance(k, Column):
+        require_positive(k=k)
     group_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not by:
         rows = rows.orderBy(*order).limit(k)
-    elif k > group_limit:
-        # Spark makes the early cut by itself only up to this setting.
+    elif isinstance(k, Column) or k > group_limit:
+        # Spark makes the early cut by itself only for a constant up to this setting.
         share = F.pmod(F.xxhash64(*rows.columns), F.lit(Limits.of(rows).partitions))
         rows = (
             rows.withColumn("_share", share)
