@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.sketch_hashing import Hashing
-from tallymesh.operators.frequencies import counted_rows, item_frequencies
+from tallymesh.operators.frequencies import counted_rows
 from tallymesh.operators.graph import edge_ends, joins_two_vertices
-from tallymesh.operators.sketches import count_sketch, estimate_frequencies
+from tallymesh.operators.sketches import CountSketch, count_sketch, estimate_frequencies
 from tallymesh.plans.ranking import top_rows
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
+_SAMPLE_ROWS = 100_000
+
 
 def sketch_hub_vertices(records: DataFrame, hashing: Hashing, k: int) -> DataFrame:
     """``vertex, hub_rank, est_records``: the ``k`` vertices that the most edge records touch.
@@ -21,12 +23,20 @@ def sketch_hub_vertices(records: DataFrame, hashing: Hashing, k: int) -> DataFra
     """
     require_positive(k=k)
     ends = edge_ends(records.where(joins_two_vertices()), name="item")
-    # Listing the vertices to ask for takes this aggregation anyway, and each is then hashed once.
-    vertices = snapshot(item_frequencies(ends)).frame
-    sketch = count_sketch(vertices, hashing, weight="freq")
-    estimates = estimate_frequencies(sketch, vertices.select("item"))
-    hubs = top_rows(estimates, (), [F.desc("est_freq"), F.asc("item")], k, "hub_rank")
-    return hubs.select("item", "hub_rank", "est_freq").toDF("vertex", "hub_rank", "est_records")
+    cells = snapshot(count_sketch(ends, hashing).cells, hits=F.sum("hits"))
+    sketch, rows = CountSketch(cells.frame, hashing), (cells.stats["hits"] or 0) // hashing.depth
+
+    def leaders(estimates: DataFrame) -> DataFrame:
+        return top_rows(estimates.distinct(), (), [F.desc("est_freq"), F.asc("item")], k, "hub_rank")
+
+    # No hub ranks behind the k-th vertex of a sample, so only the rows up to that one are shuffled.
+    sample = ends.sample(min(1.0, _SAMPLE_ROWS / max(rows, 1)), seed=0).distinct()
+    estimates = estimate_frequencies(sketch, ends)
+    for last in leaders(estimate_frequencies(sketch, sample)).where(F.col("hub_rank") == k).collect():
+        is_tie_ahead = (F.col("est_freq") == last.est_freq) & (F.col("item") <= last.item)
+        estimates = estimates.where((F.col("est_freq") > last.est_freq) | is_tie_ahead)
+    hubs = leaders(estimates).select("item", "hub_rank", "est_freq")
+    return hubs.toDF("vertex", "hub_rank", "est_records")
 
 
 def _two_periods(items: DataFrame, is_later: Column) -> DataFrame:
@@ -44,20 +54,18 @@ def sketch_frequency_changes(
     """``item, est_change, total_items``: items whose frequency moved by ``min_share`` of all rows.
 
     ``is_later`` tells the two periods apart. Sketches are linear, so the later period's sketch
-    minus the earlier one's is built in a single pass in which earlier rows weigh -1.
+    minus the earlier one's is built in a single pass in which earlier rows weigh -1. A second pass
+    asks the sketch about each row where it lies, and only the rows of big movers are shuffled.
     """
-    change = F.col("later") - F.col("earlier")
-    periods = snapshot(_two_periods(items, is_later), total=F.expr("sum(earlier + later)"))
-    total = periods.stats["total"] or 0
-    difference = count_sketch(periods.frame.withColumn("change", change), hashing, weight="change")
+    signed = counted_rows(items).select("item", F.when(is_later, 1).when(~is_later, -1).alias("change"))
+    total = signed.dropna().count()
+    difference = count_sketch(signed.dropna(), hashing, weight="change")
     return (
-        estimate_frequencies(difference, periods.frame.select("item"))
+        estimate_frequencies(difference, signed.select("item"))
         .where(F.abs("est_freq") >= min_share * total)
-        .select(
-            "item",
-            F.col("est_freq").alias("est_change"),
-            F.lit(total).cast("long").alias("total_items"),
-        )
+        .distinct()
+        .withColumnRenamed("est_freq", "est_change")
+        .withColumn("total_items", F.lit(total).cast("long"))
     )
 
 
