@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,38 +32,31 @@ def _vector(features: Mapping[str, Column]) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model together with the named expressions that make its features."""
+    """Named feature expressions, with a weight for each and for the ``intercept``."""
 
     features: Mapping[str, Column]
-    model: LogisticRegressionModel
+    weights: Mapping[str, float]
 
     @classmethod
     def train(cls, examples: DataFrame, features: Mapping[str, Column], label: str) -> "Classifier":
         """Fit to the rows whose boolean ``label`` is not null.
 
-        One featureless example of each class is added as a prior, so that a model exists even if
-        the labels are all alike or missing.
+        Unless both classes occur there is nothing to tell apart, and every score is 0.5.
         """
         labelled = examples.where(F.col(label).isNotNull()).select(
             _vector(features).alias("features"), F.col(label).cast("double").alias("label")
         )
-        prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-            _vector(dict.fromkeys(features, F.lit(0))), F.col("id").cast("double")
-        )
-        regression = LogisticRegression(regParam=0.01, tol=1e-4)
-        return cls(features, regression.fit(labelled.union(prior)))
+        names = [*features, "intercept"]
+        if labelled.select("label").distinct().count() < 2:
+            return cls(features, dict.fromkeys(names, 0.0))
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+        fitted = zip(names, [*model.coefficients.toArray().tolist(), model.intercept], strict=True)
+        return cls(features, {name: round(value, _WEIGHT_DECIMALS) for name, value in fitted})
 
     @classmethod
-    def load(cls, path: str, features: Mapping[str, Column]) -> "Classifier":
+    def load(cls, spark: SparkSession, path: str, features: Mapping[str, Column]) -> "Classifier":
         """Read a saved model, to score other graphs with the ``features`` it was trained on."""
-        return cls(features, LogisticRegressionModel.load(f"{path}/model"))
-
-    @property
-    def weights(self) -> dict[str, float]:
-        """The coefficient of each feature, and the ``intercept``."""
-        values = [*self.model.coefficients.toArray().tolist(), self.model.intercept]
-        named = zip([*self.features, "intercept"], values, strict=True)
-        return {name: round(value, _WEIGHT_DECIMALS) for name, value in named}
+        return cls(features, json.loads(files.read_text(spark, f"{path}/model.json"))["weights"])
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the positive class, as a plain expression without vectors."""
@@ -78,18 +71,13 @@ class Classifier:
         if not (positives and negatives):
             return Quality(positives, negatives, None)
         scored = self.score(labelled, "score").withColumn("label", F.col(label).cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
+        area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
         return Quality(positives, negatives, area)
 
     def save(self, spark: SparkSession, path: str, quality: Quality) -> None:
-        """Write the model and a readable ``report.json`` to a folder that holds neither yet."""
-        self.model.save(f"{path}/model")
-        report = {
-            "held_out": asdict(quality),
-            "weights": self.weights,
-            "intercept": self.model.intercept,
-        }
-        files.publish_text(spark, f"{path}/report.json", json.dumps(report, indent=2))
+        """Write the weights and their held-out quality to ``model.json`` in a folder without one."""
+        model = {"weights": self.weights, "held_out": asdict(quality)}
+        files.publish_text(spark, f"{path}/model.json", json.dumps(model, indent=2))
 
 
 def train_and_score(
@@ -110,4 +98,4 @@ def train_and_score(
 
 def read_quality(spark: SparkSession, path: str) -> Quality:
     """The held-out quality that was saved with the model under ``path``."""
-    return Quality(**json.loads(files.read_text(spark, f"{path}/report.json"))["held_out"])
+    return Quality(**json.loads(files.read_text(spark, f"{path}/model.json"))["held_out"])

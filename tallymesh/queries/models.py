@@ -1,4 +1,4 @@
-"""Models that learn from triangles. Each saves itself, with its quality on held-out labels."""
+"""Models that learn from triangles. Each is saved under ``path``, with its held-out quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,21 +9,23 @@ from tallymesh.queries.inputs import HELD_OUT_FROM
 from tallymesh.sources.tables import read_table
 
 
-def spam_vertex_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_vertex_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Learn to spot spam vertices from degrees and triangles, and score the whole graph."""
     return score_spam_vertices(
         read_table(spark, data_dir, "graph_edges"),
         read_table(spark, data_dir, "vertex_labels"),
         HELD_OUT_FROM,
-        new_output_path(spark, "spam-model"),
+        path or new_output_path(spark, "spam-model"),
     )
 
 
-def triangle_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_closure_model(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Learn which proposed links get accepted, and score all proposals."""
     return score_proposed_links(
         read_table(spark, data_dir, "graph_edges"),
         read_table(spark, data_dir, "candidate_pairs"),
         HELD_OUT_FROM,
-        new_output_path(spark, "link-model"),
+        path or new_output_path(spark, "link-model"),
     )

@@ -3,6 +3,8 @@
 import statistics
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallymesh import vertex_clustering
@@ -41,7 +43,7 @@ def test_spam_model(spark, table, tmp_path):
     assert area >= 0.8
     assert read_quality(spark, path).area_under_roc == pytest.approx(area)
 
-    saved = Classifier.load(path, spam_features())
+    saved = Classifier.load(spark, path, spam_features())
     rescored = scores(saved.score(vertex_clustering(records), "score"))
     assert rescored == {vertex: scored[vertex] for vertex in rescored}
 
@@ -69,3 +71,17 @@ def test_without_labels_every_score_is_undecided(spark, tmp_path):
     scored = scores(score_spam_vertices(records, labels, HELD_OUT_FROM, str(tmp_path)))
     assert scored == {0: 0.5, 1: 0.5, 2: 0.5}
     assert read_quality(spark, str(tmp_path)) == Quality(0, 0, None)
+
+
+def test_a_fit_sees_only_the_given_rows_and_mllib_still_works_afterwards(spark):
+    vertex_clustering(frame(spark, samples.clique(range(3))))
+    examples = spark.range(3000).selectExpr("double(id) AS x", "id % 7 * 500 < id AS is_high")
+    ours = Classifier.train(examples, {"x": F.col("x")}, "is_high")
+    vectors = examples.select(
+        array_to_vector(F.array("x")).alias("features"), F.expr("double(is_high) AS label")
+    )
+    plain = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
+    assert ours.weights["intercept"] == pytest.approx(plain.intercept, abs=1e-6)
+    assert len(plain.transform(vectors).collect()) == 3000
+    exact = area_under_roc({x: x for x in range(3000)}, rows(examples))
+    assert ours.evaluate(examples, "is_high").area_under_roc == pytest.approx(exact, abs=1e-12)
