@@ -1,28 +1,35 @@
 """Triangles of a co-occurrence graph: two items are joined if some basket holds both.
 
-A basket of ``n`` items stands for ``n**2 / 2`` edges, so a giant one must never be spelled out.
-The few largest baskets are kept implicit instead: each item carries a bit mask of those it is in,
-items whose masks overlap are joined, and what follows from that is counted by formula. Only the
-remaining edges are listed.
+A basket of ``n`` items stands for ``n**2 / 2`` edges, so giant ones are kept implicit. Items that
+lie in exactly the same implicit baskets form a *class*. All items of a class are joined, and so are
+those of two classes that share a basket, so their triangles are counted on the much smaller graph
+of classes, with weights. Only the edges of the other baskets are listed.
 """
 
-import itertools
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
-from tallymesh.functions.arithmetic import pairs_among
-from tallymesh.operators.graph import Graph, attach_to_ends
-from tallymesh.operators.triangles import TriangleSearch, graph_size
-from tallymesh.plans.combining import one_row, stack
-from tallymesh.plans.ranking import top_rows
+from tallymesh.functions.arithmetic import pairs_among, quotient, wide_product
+from tallymesh.operators.graph import Graph, attach_to_ends, ordered_ends
+from tallymesh.operators.triangles import CORNERS, SIDES, TriangleSearch, graph_size
+from tallymesh.plans.combining import stack
+from tallymesh.plans.pairs import BLOCK_SIZE, pairs_within
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
-IMPLICIT_BASKETS = 6
+# What a triangle of the class graph stands for. A corner with a weight is a class, and one without
+# is an item. A side with a count stands for that many listed edges; one without is implicit.
+_ITEM_TRIANGLES = """
+CASE
+    WHEN low_weight IS NULL THEN if(mid_high IS NULL, low_mid * low_high, 0)
+    WHEN mid_weight IS NULL THEN if(low_high IS NULL, low_mid * mid_high, 0)
+    WHEN high_weight IS NULL THEN if(low_mid IS NULL, low_high * mid_high, 0)
+    WHEN low_high IS NULL AND mid_high IS NULL
+        THEN coalesce(low_mid, low_weight * mid_weight) * high_weight
+    WHEN low_mid IS NULL AND mid_high IS NULL THEN low_high * mid_weight
+    WHEN low_mid IS NULL AND low_high IS NULL THEN mid_high * low_weight
+END AS triangles"""
 
 
 def _edges_of_small_baskets(lines: DataFrame) -> DataFrame:
@@ -34,93 +41,99 @@ def _edges_of_small_baskets(lines: DataFrame) -> DataFrame:
     return firsts.select("src", F.explode(later).alias("dst"))
 
 
-def _edges_of_large_baskets(lines: DataFrame, block_size: int) -> DataFrame:
-    """``src, dst`` from lines that know their basket's ``size``, one pair of blocks per row."""
-    count = F.ceil(F.col("size") / block_size)
-    block = F.pmod(F.xxhash64("item"), count)
-    blocks = lines.groupBy("basket", count.alias("blocks"), block.alias("own")).agg(
-        F.collect_set("item").alias("items")
-    )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    copies = blocks.select("basket", "own", other.alias("other"), "items")
-    sources = copies.toDF("basket", "src_block", "dst_block", "sources")
-    targets = copies.toDF("basket", "dst_block", "src_block", "targets")
-    # The shuffle is what spreads the pairs of blocks, so it must not give way to a broadcast.
-    return (
-        sources.join(targets.hint("merge"), ["basket", "src_block", "dst_block"])
-        .select(F.explode("sources").alias("src"), "targets")
-        .select("src", F.explode("targets").alias("dst"))
-        .where(F.col("src") < F.col("dst"))
-    )
+def _edges_of_large_baskets(lines: DataFrame, member: str, block_size: int) -> DataFrame:
+    """``src, dst`` from distinct lines that know their basket's ``size``."""
+    members = lines.select("basket", "size", member).toDF("group", "size", "member")
+    return pairs_within(members, block_size).toDF("src", "dst").where("src < dst")
 
 
-def _implicit_counts(items: Mapping[int, int]) -> dict[str, Column]:
-    """The edges and triangles among items with overlapping masks, from the items per mask."""
+def _signature() -> Column:
+    """Aggregate: 128 bits that stand for an item's set of baskets, however many there are."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2))
+    return F.struct(*halves).alias("signature")
 
-    def cliques(size: int) -> int:
-        return sum(
-            math.prod(math.comb(items[mask], masks.count(mask)) for mask in set(masks))
-            for masks in itertools.combinations_with_replacement(items, size)
-            if all(a & b for a, b in itertools.combinations(masks, 2))
-        )
 
-    return {"edges": F.lit(cliques(2)), "triangles": F.lit(cliques(3))}
+def _implicit_size(lines: DataFrame) -> int:
+    """The basket size, a power of two, from which implicit baskets leave the fewest pairs to list."""
+    tiered = lines.withColumn("tier", F.floor(F.log2("size")))
+    listed = dict(tiered.groupBy("tier").agg(F.sum(F.col("size").cast("double"))).collect())
+    if len(listed) == 1:
+        return 2 ** min(listed)
+    tried = tiered.withColumn("cut", F.explode(F.lit(list(listed)))).where("tier >= cut")
+    signed = tried.join(tried.groupBy("item", "cut").agg(_signature()), ["item", "cut"])
+    classes = signed.groupBy("cut", "basket").agg(F.count_distinct("signature").alias("classes"))
+    implicit = dict(classes.groupBy("cut").agg(F.sum(F.pow("classes", 2))).collect())
+    costs = {cut: implicit[cut] + sum(listed[t] for t in listed if t < cut) for cut in listed}
+    return 2 ** min(costs, key=costs.get)
 
 
-def _triangles_on_one_listed_edge(edges: DataFrame, items: Mapping[int, int]) -> DataFrame:
-    """Each listed edge forms a triangle with every item whose mask overlaps both of its ends'."""
+def _class_counts(classes: Sized, joined: DataFrame, listed: DataFrame) -> list[DataFrame]:
+    """Rows to sum for the edges, and the triangles, that have an implicit part.
 
-    def overlaps(end: str, mask: int) -> Column:
-        return F.col(end).bitwiseAND(mask) != 0
-
-    thirds = [
-        F.when(overlaps("src_mask", mask) & overlaps("dst_mask", mask), count)
-        for mask, count in items.items()
-    ]
-    return (
-        edges.groupBy("src_mask", "dst_mask")
-        .count()
-        .select("count", F.explode(F.array(*thirds)).alias("thirds"))
-        .select((F.col("count") * F.col("thirds")).alias("triangles"))
+    ``joined`` are the edges between classes, and ``listed`` the other edges between items, with the
+    class of either end. Classes have negative ids, and an item without a class has class 0.
+    """
+    weight, ours, theirs = F.col("weight"), F.col("src_weight"), F.col("dst_weight")
+    triples = quotient(wide_product(pairs_among(weight), weight - 2), 3)
+    in_one = classes.frame.select(pairs_among(weight).alias("edges"), triples.alias("triangles"))
+    in_two = attach_to_ends(joined, classes, "weight").select(
+        (ours * theirs).alias("edges"),
+        (pairs_among(ours) * theirs + pairs_among(theirs) * ours).alias("triangles"),
     )
 
-
-def _triangles_on_two_listed_edges(edges: DataFrame) -> DataFrame:
-    """Two listed edges at one vertex form a triangle if their far ends' masks overlap."""
-    ends = F.stack(F.lit(2), "src", "dst_mask", "dst", "src_mask").alias("vertex", "mask")
-    per_mask = edges.select(ends).where(F.col("mask") != 0).groupBy("vertex", "mask").count()
-    per_vertex = per_mask.groupBy("vertex").agg(F.expr("collect_list(struct(mask, count)) AS far"))
-    mask, count = F.col("mask"), F.col("count")
-    joined = F.expr("filter(far, other -> other.mask > mask AND (other.mask & mask) <> 0)")
-    in_higher_masks = F.aggregate(joined["count"], F.lit(0).cast("long"), lambda a, b: a + b)
-    triangles = pairs_among(count) + count * in_higher_masks
-    return per_vertex.select("far", F.inline("far")).select(triangles.alias("triangles"))
-
-
-def _size_with_implicit_baskets(listed: DataFrame, masks: Snapshot) -> DataFrame:
-    marked = attach_to_ends(snapshot(listed).frame, masks.renamed(item="vertex"), "mask")
-    graph = Graph(marked.where(F.col("src_mask").bitwiseAND(F.col("dst_mask")) == 0))
-
-    # There are fewer than 2**IMPLICIT_BASKETS masks.
-    items = dict(masks.frame.groupBy("mask").count().collect())
-    only_implicit = masks.frame.join(graph.degrees.table.frame, F.expr("item = vertex"), "anti")
+    ends = listed.select(F.stack(F.lit(2), "src", "dst_class", "dst", "src_class").alias("item", "src"))
+    fans = snapshot(ends.where("src < 0").groupBy("item", "src").count()).frame
+    serials = snapshot(fans.select("item").distinct().withColumn("dst", F.monotonically_increasing_id()))
+    between = listed.where("src_class < 0 AND dst_class < 0").groupBy(*ordered_ends("src_class", "dst_class"))
+    counted = snapshot(stack(lookup(fans, serials, ["item"]).drop("item"), between.count()))
+
+    search = TriangleSearch.of(Graph(stack(joined, counted.frame.drop("count"))))
+    either_way = Sized(counted.frame.selectExpr("stack(2, src, dst, dst, src)", "count"), 2 * counted.rows)
+    corners, hubs = search.corners(), search.degrees.hubs
+    for side in SIDES:
+        one, other = side.split("_")
+        counts = either_way.renamed(col0=one, col1=other, count=side)
+        corners = lookup(corners, counts, [other], "left", hubs, also_on=[one])
+    for corner in CORNERS:
+        weights = classes.renamed(vertex=corner, weight=f"{corner}_weight")
+        corners = lookup(corners, weights, [corner], "left", hubs)
+    into_one = fans.select(pairs_among(F.col("count")).alias("triangles"))
+    return [in_one, in_two, into_one, corners.selectExpr(_ITEM_TRIANGLES)]
+
+
+def _size_with_implicit_baskets(listed: DataFrame, implicit: DataFrame, block_size: int) -> DataFrame:
+    signed = snapshot(implicit.groupBy("item").agg(_signature())).frame
+    weighed = signed.groupBy("signature").agg(F.count("*").alias("weight"))
+    classes = snapshot(weighed.withColumn("class", -1 - F.monotonically_increasing_id()))
+    items = snapshot(lookup(signed, classes, ["signature"]).select("item", "class"))
+
+    contents = snapshot(lookup(implicit, items, ["item"]).select("basket", "class").distinct())
+    sizes = contents.frame.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = lookup(contents.frame, Sized(sizes, contents.rows), ["basket"])
+    joined = snapshot(_edges_of_large_baskets(sized, "class", block_size).distinct()).frame
+
+    marked = attach_to_ends(snapshot(listed).frame, items.renamed(item="vertex"), "class")
+    lower, upper = F.least("src_class", "dst_class"), F.greatest("src_class", "dst_class")
+    apart = marked.where("src_class <> dst_class OR src_class = 0")
+    apart = apart.withColumns({"lower": lower, "upper": upper})
+    class_pairs = Sized(joined.toDF("lower", "upper"), joined.count())
+    graph = Graph(lookup(apart, class_pairs, ["lower", "upper"], "anti").drop("lower", "upper"))
+
+    only_implicit = items.frame.join(graph.degrees.table.frame, F.expr("item = vertex"), "anti")
     return graph_size(
         TriangleSearch.of(graph),
         only_implicit.selectExpr("1 AS vertices"),
-        one_row(listed.sparkSession, **_implicit_counts(items)),
-        _triangles_on_one_listed_edge(graph.edges.frame, items),
-        _triangles_on_two_listed_edges(graph.edges.frame),
+        *_class_counts(classes.select("class AS vertex", "weight"), joined, graph.edges.frame),
     )
 
 
 def cooccurrence_triangles(
-    table: DataFrame, basket: str, item: str, block_size: int = 256
+    table: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """One row, ``vertices, edges, triangles``, of the graph of integer items that share a basket.
 
-    A basket with more than ``block_size`` different items is large. The ``IMPLICIT_BASKETS``
-    largest are counted by formula; other large ones are cut into blocks of about that size. The
-    result is exact either way.
+    A basket with more than ``block_size`` different items is large. Any number of large baskets may
+    be kept implicit; the rest are cut into blocks of about that size. The result is exact either way.
     """
     require_positive(block_size=block_size)
     lines = table.select(F.col(basket).alias("basket"), F.col(item).cast("long").alias("item"))
@@ -139,13 +152,10 @@ def cooccurrence_triangles(
         return graph_size(TriangleSearch.of_records(snapshot(_edges_of_small_baskets(lines)).frame))
 
     hot = HotKeys.among(large.frame, ["basket"], "size")
-    by_size = [F.desc("size"), F.asc("basket")]
-    largest = top_rows(large.frame, (), by_size, IMPLICIT_BASKETS, "place")
-    mask = F.expr("bit_or(shiftleft(1, place - 1)) AS mask")
-    masks = lines.join(F.broadcast(largest), "basket").groupBy("item").agg(mask)
-    other_large = Sized(large.frame.join(F.broadcast(largest), "basket", "anti"), large.rows)
+    in_large = snapshot(lookup(lines, large, ["basket"], hot=hot)).frame
+    is_implicit = F.col("size") >= _implicit_size(in_large)
     listed = stack(
         _edges_of_small_baskets(lookup(lines, large, ["basket"], "anti", hot)),
-        _edges_of_large_baskets(lookup(lines, other_large, ["basket"], hot=hot), block_size),
+        _edges_of_large_baskets(in_large.where(~is_implicit), "item", block_size),
     )
-    return _size_with_implicit_baskets(listed.distinct(), snapshot(masks))
+    return _size_with_implicit_baskets(listed.distinct(), in_large.where(is_implicit), block_size)
