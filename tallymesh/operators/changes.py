@@ -5,6 +5,8 @@ A log has the columns ``change_id, src, dst, is_added, changed_at``. An edge's l
 repeated deliveries matter. Edges without a change stay as they are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,8 @@ from tallymesh.operators.graph import (
 )
 from tallymesh.operators.triangles import SIDES, TriangleSearch
 from tallymesh.plans.combining import side_by_side, stack, totals
-from tallymesh.plans.prefilter import KeyFilter
-from tallymesh.plans.scratch import snapshot
-from tallymesh.plans.skew import HotKeys
+from tallymesh.plans.scratch import Sized, snapshot
+from tallymesh.plans.skew import HotKeys, lookup
 
 # An edge's ``presence`` has a bit for each side of a change. A triangle's is the AND of three.
 BEFORE = 1
@@ -47,10 +48,10 @@ def deciding_event(among: Column | None = None) -> Column:
     return F.max(event if among is None else F.when(among, event))
 
 
-def last_events(events: DataFrame) -> DataFrame:
+def last_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The deciding event of each edge. Removals stay, since they must outrank late additions."""
-    last = events.groupBy("src", "dst").agg(deciding_event().alias("last"))
-    return last.select("src", "dst", "last.*")
+    last = events.groupBy("src", "dst", *by).agg(deciding_event().alias("last"))
+    return last.select("src", "dst", *by, "last.*")
 
 
 def presence_of_edges(
@@ -72,31 +73,29 @@ def presence_of_edges(
     return states.selectExpr("src", "dst", f"{bits} AS presence").where("presence <> 0")
 
 
-class Surroundings:
-    """Selects a superset of the edges that lie in a triangle with some ``changed`` edge.
+def under_both_ends(edges: DataFrame) -> DataFrame:
+    """Every row twice, with either of its ends as ``vertex``."""
+    return edges.withColumn("vertex", F.explode(F.array("src", "dst")))
 
-    Such edges share a vertex with a changed one. If that vertex is a hub, their other end must
-    also be a neighbour of a changed edge's other end, which rules out most of the hub's edges.
-    The ``known`` edges are only scanned, so the rest of the graph is never shuffled.
-    """
 
-    def __init__(self, changed: DataFrame, known: DataFrame) -> None:
-        self._touched = KeyFilter(edge_ends(changed), "vertex")
-        self._reached: KeyFilter | None = None
-        hubs = HotKeys.of(self._touched.matching_any(edge_ends(known), "vertex"), ["vertex"])
-        if hubs:
-            marked = hubs.mark(changed, ["src"], "src_is_hub")
-            anchors = KeyFilter(marked.selectExpr("if(src_is_hub, dst, src) AS vertex"), "vertex")
-            at_anchors = anchors.matching_any(stack(known, changed), "src", "dst")
-            self._reached = KeyFilter(snapshot(edge_ends(at_anchors)).frame, "vertex")
-
-    def within(self, edges: DataFrame) -> DataFrame:
-        """The rows of ``edges``, or of edge events, that lie in the surroundings."""
-        nearby = self._touched.matching_any(edges, "src", "dst")
-        if self._reached:
-            for end in ("src", "dst"):
-                nearby = self._reached.matching_any(nearby, end)
-        return nearby
+def surroundings(changed: DataFrame, known: DataFrame) -> DataFrame:
+    """A superset of the ``known`` edges, or events, that lie in a triangle with a ``changed`` edge.
+
+    ``known`` lists them ``under_both_ends``, and only its rows under the ends of changed edges are
+    looked at; an edge may so come back twice. Under a hub, the other end must also be a neighbour of
+    a changed edge's other end, which rules out most of the hub's edges.
+    """
+    touched = snapshot(edge_ends(changed).distinct())
+    nearby = snapshot(lookup(known, touched, ["vertex"], "semi")).frame
+    hubs = HotKeys.of(nearby, ["vertex"])
+    if hubs:
+        marked = hubs.mark(changed, ["src"], "src_is_hub")
+        anchors = marked.selectExpr("if(src_is_hub, dst, src) AS vertex").distinct()
+        at_anchors = lookup(nearby, Sized(anchors, touched.rows), ["vertex"], "semi", hubs)
+        reached = snapshot(edge_ends(stack(at_anchors, changed), name="other").distinct())
+        others = nearby.withColumn("other", F.expr("if(vertex = src, dst, src)"))
+        nearby = lookup(others, reached, ["other"], "semi").drop("other")
+    return nearby.drop("vertex")
 
 
 def triangle_presence(search: TriangleSearch) -> DataFrame:
@@ -137,7 +136,7 @@ def triangle_count_update(
         before = F.col("triangles_kept") + F.col("triangles_destroyed")
     else:
         before = F.lit(triangles_before).cast("long")
-        edges = Surroundings(arriving, edges).within(edges)
+        edges = surroundings(arriving, under_both_ends(edges))
     graph = Graph(presence_of_edges(edges, arriving))
     after = before + F.col("triangles_created") - F.col("triangles_destroyed")
     return change_counts(graph).select(

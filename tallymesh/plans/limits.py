@@ -18,7 +18,7 @@ class Limits:
     Attributes:
         broadcast_rows: The largest table, of a few narrow columns, that is broadcast.
         hot_key_rows: A key with more rows than this is split over several tasks.
-        task_rows: The most rows of one group that a task may load into NumPy.
+        task_rows: The most rows that a task loads into NumPy, or takes from an archive, at once.
         partitions: The session's number of shuffle partitions.
     """
 
@@ -42,6 +42,11 @@ class Limits:
             partitions=int(setting("spark.sql.shuffle.partitions")),
         )
 
+    @property
+    def batch_rows(self) -> int:
+        """The rows of a micro-batch that keeps every partition busy and overloads none."""
+        return self.task_rows * self.partitions
+
     def tasks_for(self, rows: int) -> int:
         """Partitions for heavy work on so many rows: all there are, unless they would be tiny."""
         return min(self.partitions, rows // self.hot_key_rows + 1)

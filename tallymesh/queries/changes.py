@@ -6,8 +6,8 @@ from tallymesh.functions.colorings import RandomColoring
 from tallymesh.operators import changes
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
-from tallymesh.queries.inputs import unordered_stream
-from tallymesh.sources.replay import loads_by_time
+from tallymesh.queries.inputs import backfill, unordered_archive
+from tallymesh.sources.archives import loads_by_time
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.graph_table import GraphTable
 from tallymesh.streaming.triangles import TriangleCountJob, TriangleEstimateJob
@@ -100,7 +100,7 @@ def stream_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the exact triangle count current while the change log streams in."""
     job = TriangleCountJob(spark, new_output_path(spark, "triangle-count"))
     job.start_from(read_table(spark, data_dir, "graph_edges"))
-    return job.backfill(unordered_stream(spark, data_dir, "edge_changes")).counts()
+    return backfill(job, unordered_archive(spark, data_dir, "edge_changes")).counts()
 
 
 CHANGED_GRAPH_COUNTS_SQL = f"""
@@ -113,4 +113,4 @@ def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the triangles of a stream of edges from three 8-colour samples of it."""
     state_dir = new_output_path(spark, "triangle-estimate")
     job = TriangleEstimateJob(spark, state_dir, RandomColoring(8), runs=3)
-    return job.backfill(unordered_stream(spark, data_dir, "graph_edges")).estimate()
+    return backfill(job, unordered_archive(spark, data_dir, "graph_edges")).estimate()

@@ -10,7 +10,7 @@ from tallymesh.queries.inputs import COLORING_COEFFICIENTS, edge_files, written
 from tallymesh.sources.streams import read_line_stream
 from tallymesh.sources.tables import read_table
 from tallymesh.sources.text import validate_edge_lines
-from tallymesh.streaming.ingest import LineTable
+from tallymesh.streaming.ingest import EdgeTable
 
 _PARSED_LINES = f"""
 SELECT file_name, line,
@@ -22,7 +22,7 @@ FROM edge_lines"""
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load edge text files into a typed table, and set malformed lines aside."""
-    table = LineTable.of_edges(spark, new_output_path(spark, "edge-records"))
+    table = EdgeTable(spark, new_output_path(spark, "edge-records"))
     table.load(read_line_stream(spark, edge_files(spark, data_dir)))
     return table.records()
 

@@ -8,7 +8,7 @@ from tallymesh.operators import distinct, frequencies, moments
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
 from tallymesh.queries.inputs import ARRIVAL_ORDER, ITEM_RANGE, dated_arrivals
-from tallymesh.sources.replay import loads_by_time
+from tallymesh.sources.archives import loads_by_time
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.frequency_table import FrequencyTable
 

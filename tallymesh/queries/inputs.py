@@ -1,18 +1,19 @@
 """The parameters and inputs that the standard queries share."""
 
-from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymesh.arguments import LONG_MIN
 from tallymesh.functions.calendar import utc_date
 from tallymesh.functions.sketch_hashing import AffineHashing, SeededHashing
 from tallymesh.plans.scratch import new_output_path, scratch_folder
-from tallymesh.sources.replay import DEFAULT_LOADS, loads_by_time, replay
-from tallymesh.sources.streams import read_parquet_stream
-from tallymesh.sources.tables import SCHEMAS, read_table, table_path
+from tallymesh.sources.archives import Archive
+from tallymesh.sources.tables import LINE_ORDER, read_table
 from tallymesh.sources.text import write_text_files
-from tallymesh.storage import files
+from tallymesh.streaming.job import StreamJob
 
 # The items of interest, as inclusive bounds.
 ITEM_RANGE = (100, 50_000)
@@ -32,7 +33,7 @@ STANDARD_SKETCH = SeededHashing(depth=7, width=4096)
 WIDE_SKETCH = SeededHashing(depth=9, width=65536)
 SHARED_WIDTH = 1024
 
-MAX_FILES_PER_BATCH = 10_000
+Job = TypeVar("Job", bound=StreamJob)
 
 
 def shared_hashing(spark: SparkSession, data_dir: str, width: int = SHARED_WIDTH) -> AffineHashing:
@@ -60,31 +61,26 @@ def dated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.withColumn("received_on", utc_date("received_at"))
 
 
-def unordered_stream(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
-) -> Iterable[DataFrame]:
-    """A whole table as a stream, for a job to which the order of the rows does not matter.
+def item_files(spark: SparkSession, data_dir: str) -> str:
+    """The path of item_lines as text files, one for each batch, restored to scratch."""
+    path = scratch_folder(spark, "item-files").path
+    # With its sign bit flipped, a time in hexadecimal sorts in the order of time.
+    name = F.lpad(F.hex(F.unix_micros("batch_time").bitwiseXOR(LONG_MIN)), 16, "0")
+    lines = read_table(spark, data_dir, "item_lines").withColumn("file_name", name)
+    write_text_files(lines, path, order="line_id")
+    return path
+
 
-    A folder of several files is streamed where it lies. A single file would make a single batch,
-    so it is replayed in loads, by time of receipt if it has one.
-    """
-    path = table_path(data_dir, name)
-    per_batch = min(files.count(spark, f"{path}/[^_.]*") // DEFAULT_LOADS, MAX_FILES_PER_BATCH)
-    if per_batch:
-        return [read_parquet_stream(spark, path, SCHEMAS[name], per_batch).select(*columns)]
-    table = read_table(spark, data_dir, name)
-    if "received_at" in table.columns:
-        loads = loads_by_time(table, "received_at").values()
-    else:
-        loads = table.randomSplit([1.0] * DEFAULT_LOADS, seed=0)
-    return replay(load.select(*columns) for load in loads)
+def unordered_archive(spark: SparkSession, data_dir: str, name: str = "item_arrivals") -> Archive:
+    """A whole table, for a streaming job to which the order of the rows does not matter."""
+    return Archive.in_file_order(read_table(spark, data_dir, name))
 
 
-def arrival_stream(spark: SparkSession, data_dir: str, *columns: str) -> Iterable[DataFrame]:
-    """Some columns of all of item_arrivals as a stream."""
-    return unordered_stream(spark, data_dir, "item_arrivals", columns)
+def line_archive(spark: SparkSession, data_dir: str) -> Archive:
+    """All of item_lines, for a streaming job that needs them in their order of arrival."""
+    return Archive(read_table(spark, data_dir, "item_lines"), LINE_ORDER)
 
 
-def line_stream(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
-    """All of item_lines as a stream, replayed because its batches must come in time order."""
-    return replay(loads_by_time(read_table(spark, data_dir, "item_lines"), "batch_time").values())
+def backfill(job: Job, archive: Archive) -> Job:
+    """Feed an archive to a job, which stops after the first slice and resumes from its checkpoint."""
+    return job.consume(archive.first(1)).consume(archive)

@@ -1,14 +1,16 @@
 """Streaming jobs, backfilled from the archived arrivals and lines.
 
-Between the loads of a replay each job stops and resumes from its checkpoint.
+Each job stops after its first micro-batch and resumes from its checkpoint.
 """
 
 import math
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymesh.functions.sketch_hashing import SeededHashing
 from tallymesh.operators.sketches import estimate_frequencies
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
@@ -16,14 +18,15 @@ from tallymesh.queries.inputs import (
     ITEM_RANGE,
     NARROW_SKETCH,
     STANDARD_SKETCH,
-    arrival_stream,
-    line_stream,
+    backfill,
+    line_archive,
     shared_hashing,
+    unordered_archive,
 )
 from tallymesh.sources.tables import read_table
 from tallymesh.sources.text import parse_item_lines
 from tallymesh.streaming.counts import DeduplicatedFrequenciesJob, FrequenciesJob, ItemCountsJob
-from tallymesh.streaming.ingest import LineTable
+from tallymesh.streaming.ingest import ItemIngestJob
 from tallymesh.streaming.sketches import CountSketchJob, HeavyHittersJob, HourlyF2Job, RunningF2Job
 from tallymesh.streaming.summary import SummaryJob
 
@@ -34,10 +37,8 @@ def _summary_job(spark: SparkSession, path: str, **limits: int) -> SummaryJob:
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a text stream into a typed table, each line once, with malformed lines set aside."""
-    table = LineTable.of_items(spark, new_output_path(spark, "items"))
-    for lines in line_stream(spark, data_dir):
-        table.load(lines)
-    return table.records()
+    job = ItemIngestJob(spark, new_output_path(spark, "items"))
+    return backfill(job, line_archive(spark, data_dir)).records()
 
 
 PARSED_ITEMS_SQL = f"""
@@ -47,7 +48,7 @@ SELECT line_id, batch_time, {sql.number("line")} AS item FROM item_lines WHERE i
 def stream_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals of each stream's items, before and after the range filter."""
     job = ItemCountsJob(spark, new_output_path(spark, "item-counts"), *ITEM_RANGE, {"port": "int"})
-    return job.backfill(arrival_stream(spark, data_dir, "port", "item")).counts()
+    return backfill(job, unordered_archive(spark, data_dir)).counts()
 
 
 ITEM_TOTALS_SQL = f"""
@@ -58,7 +59,7 @@ FROM item_arrivals WHERE item IS NOT NULL GROUP BY port"""
 def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running exact frequencies of the items in the range."""
     job = FrequenciesJob(spark, new_output_path(spark, "frequencies"), *ITEM_RANGE)
-    return job.backfill(arrival_stream(spark, data_dir, "item")).frequencies()
+    return backfill(job, unordered_archive(spark, data_dir)).frequencies()
 
 
 RANGE_FREQUENCIES_SQL = f"""
@@ -68,7 +69,7 @@ SELECT item, count(*) AS freq FROM item_arrivals WHERE {sql.IN_RANGE} GROUP BY i
 def stream_deduplicated_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exact frequencies over a stream that delivers some arrivals more than once."""
     job = DeduplicatedFrequenciesJob(spark, new_output_path(spark, "deduplicated"), "arrival_id")
-    return job.backfill(arrival_stream(spark, data_dir, "arrival_id", "item")).frequencies()
+    return backfill(job, unordered_archive(spark, data_dir)).frequencies()
 
 
 DEDUPLICATED_FREQUENCIES_SQL = """
@@ -80,7 +81,7 @@ def stream_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running sketch of the items in the range, under the shared coefficients."""
     hashing = shared_hashing(spark, data_dir)
     job = CountSketchJob(spark, new_output_path(spark, "running-sketch"), *ITEM_RANGE, hashing)
-    return job.backfill(arrival_stream(spark, data_dir, "item")).sketch().counters()
+    return backfill(job, unordered_archive(spark, data_dir)).sketch().counters()
 
 
 RANGE_SKETCH_SQL = sql.sketch(f"SELECT item FROM item_arrivals WHERE {sql.IN_RANGE}")
@@ -89,27 +90,28 @@ RANGE_SKETCH_SQL = sql.sketch(f"SELECT item FROM item_arrivals WHERE {sql.IN_RAN
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items that hold 0.2% of a stream, in one pass and with bounded state."""
     state_dir = new_output_path(spark, "heavy-hitters")
-    job = HeavyHittersJob(spark, state_dir, STANDARD_SKETCH, max_error=0.00025)
-    return job.backfill(arrival_stream(spark, data_dir, "item")).heavy_hitters(min_share=0.002)
+    job = HeavyHittersJob(spark, state_dir, SeededHashing(depth=7, width=16384), min_share=0.002)
+    return backfill(job, unordered_archive(spark, data_dir)).heavy_hitters()
 
 
 def stream_hourly_f2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume and sketched skew per hour of event time, with late arrivals counted apart."""
     job = HourlyF2Job(spark, new_output_path(spark, "hourly-f2"), NARROW_SKETCH, timedelta(hours=1))
-    return job.backfill(arrival_stream(spark, data_dir, "item", "sent_at", "received_at")).hours()
+    return backfill(job, unordered_archive(spark, data_dir)).hours()
 
 
 def stream_running_f2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a stream's skew develop: the sketched second moment after every batch."""
     job = RunningF2Job(spark, new_output_path(spark, "running-f2"), *ITEM_RANGE, STANDARD_SKETCH)
-    return job.backfill(map(parse_item_lines, line_stream(spark, data_dir))).history()
+    lines = line_archive(spark, data_dir)
+    return backfill(job, replace(lines, table=parse_item_lines(lines.table))).history()
 
 
 def consume_until(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise whole batches up to a threshold of half the lines, and keep a ledger of them."""
     threshold = read_table(spark, data_dir, "item_lines").count() // 2
     job = _summary_job(spark, new_output_path(spark, "summary"), threshold=threshold)
-    return job.backfill(line_stream(spark, data_dir)).ledger()
+    return backfill(job, line_archive(spark, data_dir)).ledger()
 
 
 ADMISSION_LEDGER_SQL = f"""
@@ -124,7 +126,7 @@ def stream_batch_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shed load in bursts: a batch may use 1% of all lines, and what is left out is shown."""
     cap = math.ceil(read_table(spark, data_dir, "item_lines").count() / 100)
     job = _summary_job(spark, new_output_path(spark, "capped-summary"), batch_cap=cap)
-    return job.backfill(line_stream(spark, data_dir)).frequencies().drop("first_seen")
+    return backfill(job, line_archive(spark, data_dir)).frequencies().drop("first_seen")
 
 
 CAPPED_FREQUENCIES_SQL = f"""
@@ -140,7 +142,7 @@ FROM marked GROUP BY item"""
 def stream_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the summary midway and let a new job finish it from the saved state alone."""
     reopen = partial(_summary_job, spark, new_output_path(spark, "restarted-summary"))
-    for lines in line_stream(spark, data_dir):
-        reopen().consume(lines)
-    summary = reopen()
+    lines = line_archive(spark, data_dir)
+    reopen().consume(lines.first(1))
+    summary = reopen().consume(lines)
     return estimate_frequencies(summary.sketch(), summary.frequencies().select("item", "freq"))

@@ -1,19 +1,19 @@
 """From a text stream of integers to a written report on the accuracy of a Count Sketch."""
 
-from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.arguments import require_positive
+from tallymesh.arguments import require_choice, require_positive
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.functions.sketch_hashing import SeededHashing
 from tallymesh.operators.accuracy import report_columns, sketch_accuracy, top_k_estimates
+from tallymesh.plans.limits import Limits
 from tallymesh.reports.output import require_no_report, write_report
-from tallymesh.sources.replay import DEFAULT_LOADS, loads_by_time, replay
+from tallymesh.sources.archives import Archive
 from tallymesh.sources.streams import SOCKET_PREFIX, read_line_stream
-from tallymesh.sources.tables import SCHEMAS
+from tallymesh.sources.tables import LINE_ORDER, SCHEMAS
 from tallymesh.streaming.summary import SummaryJob
 
 # How many items a report reads, how often a live source is polled, and the longest item listing.
@@ -21,14 +21,16 @@ DEFAULT_THRESHOLD = 10_000_000
 BATCH_INTERVAL = "1 second"
 MAX_LISTED_ITEMS = 20
 
-_MAX_ARCHIVE_LOADS = 128
+SOURCE_FORMATS = ("text", "archive")
 
+# Each file is admitted as a batch of its own. Taking several in one step only saves fixed costs.
+FILES_PER_TRIGGER = 32
 
-def _archive_loads(spark: SparkSession, path: str, threshold: int) -> Iterable[DataFrame]:
-    """Loads of about the threshold's size, so that most of a long archive is never copied."""
-    archive = spark.read.schema(SCHEMAS["item_lines"]).parquet(path)
-    loads = max(DEFAULT_LOADS, min(archive.count() // threshold, _MAX_ARCHIVE_LOADS))
-    return loads_by_time(archive, "batch_time", loads).values()
+
+def _archive(spark: SparkSession, path: str, threshold: int) -> Archive:
+    """Slices of at most the threshold's size, so that most of a long archive is never read."""
+    lines = spark.read.schema(SCHEMAS["item_lines"]).parquet(path)
+    return Archive(lines, LINE_ORDER, min(threshold, Limits.of(lines).batch_rows))
 
 
 def _measures(job: SummaryJob, left: int, right: int, k: int) -> DataFrame:
@@ -55,8 +57,9 @@ def stream_sketch_report(
     threshold: int = DEFAULT_THRESHOLD,
     on_error: str = "fail",
     seed: int = DEFAULT_SEED,
+    source_format: str = "text",
     follow: bool = False,
-    files_per_batch: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     timeout: float | None = None,
 ) -> DataFrame:
     """Summarise ``source`` up to the threshold, then write and return a one-row report.
@@ -66,25 +69,28 @@ def stream_sketch_report(
     ``MAX_LISTED_ITEMS``, ``top_items`` lists those beside their estimates.
 
     Args:
-        source: ``socket://host:port``; a path of text files; or a ``.parquet`` table of
-            ``line_id, batch_time, line`` in which a receiver archived its batches.
-        output: The folder for ``report``, and for ``state``, from which an interrupted run over
-            text files resumes.
+        source: ``socket://host:port``, or a path.
+        output: The folder for ``report``, and for ``state``, from which an interrupted run over a
+            path resumes.
+        source_format: ``"text"`` for a socket or for files, each of which is one batch; or
+            ``"archive"`` for a Parquet table of recorded batches, ``line_id, batch_time, line``.
         on_error: ``"fail"`` or ``"quarantine"``, for a line that is no integer.
-        follow: Keep watching the text files in one-second batches, as for a socket, instead of
-            ending with those that are there.
-        files_per_batch: The most text files in one batch; by default all that are new.
+        follow: Look for new text files every second, instead of ending with those that are there.
+        files_per_trigger: The most text files that one step reads. It does not affect the result.
         timeout: Report on what has arrived after this many seconds, even below the threshold.
     """
     require_positive(k=k, threshold=threshold)
+    require_choice(SOURCE_FORMATS, source_format=source_format)
+    if follow and source_format == "archive":
+        raise ValueError("an archive is complete, so it cannot be followed")
     hashing = SeededHashing(depth, width, seed)
     job = SummaryJob(spark, f"{output}/state", left, right, hashing, threshold, on_error=on_error)
     require_no_report(spark, output)
 
-    if source.endswith(".parquet"):
-        job.backfill(replay(_archive_loads(spark, source, threshold)))
+    if source_format == "archive":
+        job.consume(_archive(spark, source, threshold), timeout=timeout)
     else:
-        lines = read_line_stream(spark, source, files_per_batch)
+        lines = read_line_stream(spark, source, files_per_trigger)
         is_live = follow or source.startswith(SOCKET_PREFIX)
         job.consume(lines, BATCH_INTERVAL if is_live else None, timeout)
 

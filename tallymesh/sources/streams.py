@@ -1,6 +1,7 @@
 """Streaming sources: sockets, folders of text files and folders of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -36,12 +37,15 @@ def read_parquet_stream(
 def read_line_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of ``line`` from ``socket://host:port``, or of ``file_name, line`` from a path.
+    """A stream of ``line`` from ``socket://host:port``, or of ``file_name, line, file`` from a path.
 
-    A socket cannot repeat what it has sent, so only jobs that read files can resume after a stop.
+    ``file`` tells all files apart and sorts them by age. A socket cannot repeat what it has sent, so
+    only jobs that read files can resume after a stop.
     """
     if not source.startswith(SOCKET_PREFIX):
-        return named_lines(_file_reader(spark, files_per_batch).text(_watched(spark, source)))
+        age = F.lpad(F.unix_millis("_metadata.file_modification_time"), 19, "0")
+        file = F.concat(age, "_metadata.file_path").alias("file")
+        return named_lines(_file_reader(spark, files_per_batch).text(_watched(spark, source)), file)
     host, _, port = source.removeprefix(SOCKET_PREFIX).rpartition(":")
     if not (host and port.isdecimal() and 0 < int(port) < 2**16):
         raise ValueError(f"expected {SOCKET_PREFIX}host:port, got {source!r}")

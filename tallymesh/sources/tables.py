@@ -25,6 +25,9 @@ SCHEMAS = {
     "lineitem": "l_orderkey long, l_partkey long, l_suppkey long",
 }
 
+# The order in which the rows of item_lines came in.
+LINE_ORDER = ("batch_time", "line_id")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies."""

@@ -5,25 +5,51 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_choice
 from tallymesh.functions.parsing import is_blank, parse_edge, parse_item, true_or_fail
+from tallymesh.storage import files
 
 # So that many tasks can write one file, it is kept as shards in a folder ``shards_of=@<name>``.
 # The "@" keeps Spark from reading an empty or numeric name as null or as a number.
 _SHARDS_OF = "shards_of"
 
+# What a text reader would take for the end of a line or strip, as shards spell it inside a line.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
 
-def write_text_files(lines: DataFrame, path: str) -> None:
-    """Restore a table of ``file_name, line`` to plain text files in a new folder."""
-    folder = F.concat(F.lit("@"), F.url_encode("file_name")).alias(_SHARDS_OF)
-    lines.select(folder, "line").write.partitionBy(_SHARDS_OF).text(path)
 
+def _escaped(line: Column) -> Column:
+    for character, escape in _ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(escape))
+    return line
 
-def named_lines(text: DataFrame) -> DataFrame:
+
+def _unescaped(line: Column) -> Column:
+    for character, escape in reversed(_ESCAPES.items()):
+        line = F.replace(line, F.lit(escape), F.lit(character))
+    return line
+
+
+def write_text_files(lines: DataFrame, path: str, order: str | None = None) -> None:
+    """Restore a table of ``file_name, line`` to plain text files in a new folder.
+
+    With an ``order``, each file is written whole with its lines in that order, and the files are
+    dated so that a stream reads them in the order of their names.
+    """
+    placed = lines.withColumn(_SHARDS_OF, F.concat(F.lit("@"), F.url_encode("file_name")))
+    if order:
+        placed = placed.repartition(_SHARDS_OF).sortWithinPartitions(_SHARDS_OF, order)
+    placed.select(_SHARDS_OF, _escaped(F.col("line"))).write.partitionBy(_SHARDS_OF).text(path)
+    if order:
+        for turn, file in enumerate(files.matches(lines.sparkSession, f"{path}/*/part-*"), 1):
+            files.set_turn(lines.sparkSession, file, turn)
+
+
+def named_lines(text: DataFrame, *more: Column) -> DataFrame:
     """``file_name, line`` of a table or stream that was read in Spark's text format."""
     if _SHARDS_OF in text.columns:
-        encoded = F.substr(_SHARDS_OF, F.lit(2))
+        encoded, line = F.substr(_SHARDS_OF, F.lit(2)), _unescaped(F.col("value"))
     else:
         encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line"))
+        line = F.col("value")
+    return text.select(F.url_decode(encoded).alias("file_name"), line.alias("line"), *more)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,15 +11,10 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def count(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders a path, which may be a glob, matches."""
-    file_system, location = _resolve(spark, pattern)
-    return len(file_system.globStatus(location) or ())
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may be a glob, matches any file or folder."""
-    return count(spark, pattern) > 0
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -35,6 +30,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def set_turn(spark: SparkSession, path: str, turn: int) -> None:
+    """Date a file so that a file stream, which reads the oldest first, takes it in its ``turn``."""
+    file_system, location = _resolve(spark, path)
+    file_system.setTimes(location, turn * 1000, -1)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, in alphabetical order."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -74,7 +81,10 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> OwnPath:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> OwnPath:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    """Create a small file that appears whole or not at all, unless there is one already.
+
+    Only a file system whose rename refuses to replace, such as HDFS, also decides a close race.
+    """
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)

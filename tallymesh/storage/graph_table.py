@@ -10,7 +10,7 @@ from tallymesh.operators.changes import edge_events, is_usable_change, last_even
 from tallymesh.operators.graph import undirected_records
 from tallymesh.plans.combining import stack
 from tallymesh.sources.tables import SCHEMAS
-from tallymesh.storage.store import LoadedStore, Store, Table
+from tallymesh.storage.store import LoadedStore, Table
 
 STARTING_EDGES = Table("starting_edges", "src long, dst long")
 DECIDING_CHANGES = Table(
@@ -21,15 +21,9 @@ DECIDING_CHANGES = Table(
 UNUSABLE_CHANGES = Table("unusable_changes", SCHEMAS["edge_changes"], lambda rows: rows.distinct())
 
 
-def sorted_changes(log: DataFrame) -> dict[Table, DataFrame]:
-    """The rows of a change log, under the table that each belongs in."""
-    return {DECIDING_CHANGES: edge_events(log), UNUSABLE_CHANGES: log.where(~is_usable_change())}
-
-
-def current_edges(store: Store) -> DataFrame:
+def current_edges(start: DataFrame, changes: DataFrame) -> DataFrame:
     """``src, dst, changed_at`` of the edges that exist; the time is null for unchanged ones."""
-    changes = store.read(DECIDING_CHANGES)
-    unchanged = store.read(STARTING_EDGES).join(changes, ["src", "dst"], "anti")
+    unchanged = start.join(changes, ["src", "dst"], "anti")
     return stack(unchanged, changes.where("is_added").select("src", "dst", "changed_at"))
 
 
@@ -46,11 +40,12 @@ class GraphTable:
 
     def merge(self, load: str, log: DataFrame) -> bool:
         """Apply a load of changes and set its unusable rows aside, unless it is already applied."""
-        return self.store.apply(load, sorted_changes(log))
+        unusable = log.where(~is_usable_change())
+        return self.store.apply(load, {DECIDING_CHANGES: edge_events(log), UNUSABLE_CHANGES: unusable})
 
     def edges(self) -> DataFrame:
         """``src, dst, changed_at`` after all applied loads."""
-        return current_edges(self.store)
+        return current_edges(self.store.read(STARTING_EDGES), self.store.read(DECIDING_CHANGES))
 
     def quarantine(self) -> DataFrame:
         """The changes that lack an end or a flag or are self-loops, each once."""

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymesh.plans.combining import stack
 from tallymesh.storage import files
 
 # Readers of older versions keep working for this many further commits.
@@ -23,11 +24,19 @@ RETAINED_VERSIONS = 20
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. ``merge`` combines rows that describe the same thing, in any order."""
+    """A table of a store.
+
+    Attributes:
+        merge: Combines rows that describe the same thing, in any order.
+        folders_by: A column whose values get a folder each, so that a filter on it skips files.
+        compacts: Whether parts are rewritten together; pointless if they are large and disjoint.
+    """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    folders_by: str | None = None
+    compacts: bool = True
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, cast to their declared types."""
@@ -55,7 +64,10 @@ def keyed_schema(by: Mapping[str, str], rest: str) -> str:
 
 
 class Store:
-    """The tables under ``path``. One job writes at a time; a second one fails to commit.
+    """The tables under ``path``, which one job at a time may write.
+
+    A second job fails to commit. If both commit in the very same instant, that is certain only
+    where a rename never replaces a file, as on HDFS; local disks and object stores do not promise it.
 
     ``settings`` are the parameters that give the stored data its meaning. They are saved with the
     first commit, and opening the store with different ones is refused. ``None`` accepts any.
@@ -126,12 +138,15 @@ class Store:
 
     def _scan(self, table: Table, parts: Sequence[_Part]) -> DataFrame:
         folders = [f"{self.path}/tables/{part.folder}" for part in parts]
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        read = self.spark.read.schema(table.schema).parquet
+        # Spark discovers the partitions of only one folder at a time.
+        return stack(*map(read, folders)) if table.folders_by and folders else read(*folders)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = files.new_folder(self.spark, f"{self.path}/tables", table.name)
         self._written[folder.name] = folder
-        rows.write.parquet(folder.path)
+        by = [table.folders_by] if table.folders_by else []
+        (rows.hint("rebalance", *by) if by else rows).write.parquet(folder.path, partitionBy=by or None)
         return folder.name
 
     def _replace(self, table: Table, rows: DataFrame) -> list[_Part]:
@@ -144,7 +159,7 @@ class Store:
         row at most that often, so a small load seldom rewrites a large table.
         """
         parts, loads, rows = self._parts(table), 1, table.conform(rows)
-        while parts and parts[-1].loads <= loads:
+        while table.compacts and parts and parts[-1].loads <= loads:
             loads += parts[-1].loads
             rows = rows.unionByName(self._scan(table, [parts.pop()]))
         return [*parts, _Part(self._write(table, table.merge(rows)), loads)]

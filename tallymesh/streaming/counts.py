@@ -1,7 +1,7 @@
 """Running exact counts over a stream with an ``item`` column.
 
-The functions are plain streaming transformations for any sink. The classes run them and keep the
-results in a stored table.
+The functions are plain streaming transformations for any sink. The classes apply them to each
+micro-batch and add the results to a stored table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_range
 from tallymesh.operators.frequencies import counted_rows, filter_range, in_range, item_frequencies
 from tallymesh.plans.combining import totals
-from tallymesh.plans.prefilter import KeyFilter
 from tallymesh.plans.scratch import snapshot
+from tallymesh.plans.skew import HotKeys, lookup
 from tallymesh.storage.store import Change, Table, keyed_schema
 from tallymesh.streaming.job import StreamJob
 
+_FREQUENCIES = Table("frequencies", "item long, freq long", partial(totals, ["item"]))
+
 
 def stream_item_counts(
     stream: DataFrame, left: int, right: int, by: Sequence[str] = ()
@@ -41,8 +43,6 @@ def stream_frequencies(stream: DataFrame, left: int, right: int) -> DataFrame:
 class ItemCountsJob(StreamJob):
     """Publishes ``stream_item_counts`` after every batch. ``by`` maps key columns to SQL types."""
 
-    output_mode = "complete"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -54,45 +54,31 @@ class ItemCountsJob(StreamJob):
         require_range(left, right)
         self._range, self._by = (left, right), dict(by or {})
         super().__init__(spark, state_dir, range=self._range, by=self._by)
-        self._counts = Table("counts", keyed_schema(self._by, "total_items long, range_items long"))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream_item_counts(stream, *self._range, list(self._by))
+        schema = keyed_schema(self._by, "total_items long, range_items long")
+        self._counts = Table("counts", schema, partial(totals, list(self._by)))
 
     def update(self, batch: DataFrame) -> Change:
-        return Change(replace={self._counts: batch})
+        return Change(add={self._counts: stream_item_counts(batch, *self._range, list(self._by))})
 
     def counts(self) -> DataFrame:
         """``*by, total_items, range_items`` as of the last batch."""
         return self.store.read(self._counts)
 
 
-def _latest_frequencies(published: DataFrame) -> DataFrame:
-    """A running count only grows, so the highest published value is the current one."""
-    return published.groupBy("item").agg(F.max("freq").alias("freq"))
-
-
 class FrequenciesJob(StreamJob):
     """Keeps a table of ``stream_frequencies`` current, writing only the items that a batch has."""
 
-    output_mode = "update"
-
-    _FREQUENCIES = Table("frequencies", "item long, freq long", _latest_frequencies)
-
     def __init__(self, spark: SparkSession, state_dir: str, left: int, right: int) -> None:
         require_range(left, right)
         self._range = (left, right)
         super().__init__(spark, state_dir, range=self._range)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream_frequencies(stream, *self._range)
-
     def update(self, batch: DataFrame) -> Change:
-        return Change(add={self._FREQUENCIES: batch})
+        return Change(add={_FREQUENCIES: stream_frequencies(batch, *self._range)})
 
     def frequencies(self) -> DataFrame:
         """``item, freq`` as of the last batch."""
-        return self.store.read(self._FREQUENCIES)
+        return self.store.read(_FREQUENCIES)
 
 
 class DeduplicatedFrequenciesJob(StreamJob):
@@ -105,7 +91,6 @@ class DeduplicatedFrequenciesJob(StreamJob):
 
     # Sorted files let a scan skip the row groups that lie outside a batch's range of keys.
     _SEEN = Table("seen", "key long", lambda keys: keys.sortWithinPartitions("key"))
-    _FREQUENCIES = Table("frequencies", "item long, freq long", partial(totals, ["item"]))
 
     def __init__(self, spark: SparkSession, state_dir: str, key: str) -> None:
         self._key = key
@@ -121,11 +106,11 @@ class DeduplicatedFrequenciesJob(StreamJob):
         if arrivals.rows and self.store.version:
             overlaps = F.col("key").between(arrivals.stats["lowest"], arrivals.stats["highest"])
             seen = self.store.read_unmerged(self._SEEN).where(overlaps)
-            suspects = KeyFilter(fresh, "key").matching_any(seen, "key")
-            fresh = snapshot(fresh.join(suspects, "key", "anti")).frame
+            repeated = lookup(seen, arrivals.select("key"), ["key"], "semi", HotKeys())
+            fresh = snapshot(fresh.join(repeated, "key", "anti")).frame
         occurrences = fresh.withColumn("freq", F.lit(1))
-        return Change(add={self._SEEN: fresh, self._FREQUENCIES: occurrences})
+        return Change(add={self._SEEN: fresh, _FREQUENCIES: occurrences})
 
     def frequencies(self) -> DataFrame:
         """``item, freq`` as of the last batch."""
-        return self.store.read(self._FREQUENCIES)
+        return self.store.read(_FREQUENCIES)

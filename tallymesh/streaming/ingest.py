@@ -1,70 +1,74 @@
-"""Loading text into typed tables, each line exactly once, with malformed lines set aside.
-
-One streaming write splits the lines into a ``records`` and a ``quarantine`` partition. Spark's
-checkpoint remembers which input has been read and its file sink commits both partitions together,
-so a repeated or interrupted load neither loses nor repeats a line.
-"""
-
-from collections.abc import Callable
+"""Loading text into typed tables, each line exactly once, with malformed lines set aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.sources.text import parse_edge_lines, parse_item_lines
+from tallymesh.sources.text import parse_edge_lines, parse_item_lines, well_formed
 from tallymesh.storage import files
-from tallymesh.streaming.job import run_stream
+from tallymesh.storage.store import Change, Table
+from tallymesh.streaming.job import StreamJob, run_stream
+
+QUARANTINE = Table("quarantine", "line_id long, batch_time timestamp, line string")
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed lines, unchanged in ``line``."""
+    return parsed.where(F.col("malformed").isNotNull()).withColumnRenamed("malformed", "line")
 
 
-class LineTable:
-    """A typed table and its quarantine, under one folder.
+class EdgeTable:
+    """A table of ``file_name, src, dst`` and its quarantine, under one folder.
 
-    ``origin`` is the schema of the columns that say where a line came from, and ``fields`` that
-    of the columns that ``parse`` reads from it.
+    One streaming write splits the lines into two partitions. Spark's checkpoint remembers which
+    files have been read and its file sink commits both partitions together, so a repeated or
+    interrupted load neither loses nor repeats a line.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        origin: str,
-        fields: str,
-        parse: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._data = f"{path}/lines"
         self._checkpoint = f"{path}/checkpoint"
-        self._origin = origin
-        self._fields = fields
-        self._parse = parse
-
-    @classmethod
-    def of_edges(cls, spark: SparkSession, path: str) -> "LineTable":
-        """A table of ``file_name, src, dst``, loaded from a stream of ``file_name, line``."""
-        return cls(spark, path, "file_name string", "src long, dst long", parse_edge_lines)
-
-    @classmethod
-    def of_items(cls, spark: SparkSession, path: str) -> "LineTable":
-        """A table of ``line_id, batch_time, item``, loaded from ``line_id, batch_time, line``."""
-        return cls(spark, path, "line_id long, batch_time timestamp", "item long", parse_item_lines)
 
     def load(
         self, lines: DataFrame, interval: str | None = None, timeout: float | None = None
     ) -> None:
-        """Append the lines of a stream that have not been loaded yet; see ``run_stream``."""
+        """Append what is new in a stream of ``file_name, line``; see ``run_stream``."""
         kind = F.when(F.col("malformed").isNull(), "records").otherwise("quarantine")
-        writer = self._parse(lines).withColumn("kind", kind).writeStream.format("parquet")
-        writer = writer.partitionBy("kind").option("path", self._data)
+        parsed = parse_edge_lines(lines.select("file_name", "line")).withColumn("kind", kind)
+        writer = parsed.writeStream.format("parquet").partitionBy("kind").option("path", self._data)
         run_stream(writer, self._checkpoint, interval, timeout)
 
     def _read(self, kind: str, columns: str) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._origin}, {columns}, kind string")
+        reader = self._spark.read.schema(f"file_name string, {columns}, kind string")
         folders = [self._data] if files.exists(self._spark, self._data) else []
         return reader.parquet(*folders).where(F.col("kind") == kind).drop("kind")
 
     def records(self) -> DataFrame:
         """The lines that parsed, as typed rows."""
-        return self._read("records", self._fields)
+        return self._read("records", "src long, dst long")
+
+    def quarantine(self) -> DataFrame:
+        """``file_name, line`` of the other lines."""
+        return quarantined(self._read("quarantine", "malformed string"))
+
+
+class ItemIngestJob(StreamJob):
+    """Appends a stream of ``line_id, batch_time, line`` to a typed table and its quarantine."""
+
+    caches_batches = True
+
+    _ITEMS = Table("items", "line_id long, batch_time timestamp, item long", compacts=False)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return parse_item_lines(stream.select("line_id", "batch_time", "line"))
+
+    def update(self, batch: DataFrame) -> Change:
+        return Change(add={self._ITEMS: well_formed(batch, "drop"), QUARANTINE: quarantined(batch)})
+
+    def records(self) -> DataFrame:
+        """``line_id, batch_time, item`` of the lines that parsed."""
+        return self.store.read(self._ITEMS)
 
     def quarantine(self) -> DataFrame:
-        """The other lines, unchanged in ``line``, beside their origin."""
-        return self._read("quarantine", "malformed string").withColumnRenamed("malformed", "line")
+        """``line_id, batch_time, line`` of the other lines."""
+        return self.store.read(QUARANTINE)

@@ -4,7 +4,7 @@ import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import replace
 from typing import Any, Self
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymesh.plans.scratch import temporary_snapshots
+from tallymesh.sources.archives import Archive
 from tallymesh.storage import files
 from tallymesh.storage.store import Change, Store
 
@@ -52,12 +53,10 @@ class StreamJob(ABC):
     saved by another kind of job, or under other ``settings``, is refused.
 
     Attributes:
-        output_mode: The output mode of ``transform``.
         caches_batches: Whether a batch is costly enough to compute, and read often enough by
             ``update``, to be worth caching.
     """
 
-    output_mode = "append"
     caches_batches = False
 
     def __init__(self, spark: SparkSession, state_dir: str, **settings: Any) -> None:
@@ -66,7 +65,7 @@ class StreamJob(ABC):
         self._busy = threading.Lock()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output is handed to ``update``."""
+        """The row-by-row part of the job, whose output is handed to ``update``."""
         return stream
 
     @abstractmethod
@@ -80,36 +79,32 @@ class StreamJob(ABC):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it was applied before or the job is finished."""
-        if batch_id <= self.store.facts.get("batch_id", -1):
-            # Spark's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        elif not self.is_finished:
+        if batch_id > self.store.facts.get("batch_id", -1) and not self.is_finished:
             with self._busy, temporary_snapshots(), ExitStack() as cleanup:
                 if self.caches_batches:
                     cleanup.callback(batch.persist().unpersist)
                 change = self.update(batch)
                 self.store.commit(replace(change, facts={**change.facts, "batch_id": batch_id}))
 
+    def _writer(self, source: DataFrame | Archive) -> DataStreamWriter:
+        if not isinstance(source, Archive):
+            return self.transform(source).writeStream.foreachBatch(self.process_batch)
+
+        def process_slice(notice: DataFrame, batch_id: int) -> None:
+            self.process_batch(self.transform(source.rows_of(notice)), batch_id)
+
+        return source.notices(f"{self.store.path}/slices").writeStream.foreachBatch(process_slice)
+
     def consume(
-        self, stream: DataFrame, interval: str | None = None, timeout: float | None = None
+        self, source: DataFrame | Archive, interval: str | None = None, timeout: float | None = None
     ) -> Self:
-        """Read ``stream`` from where the last call stopped; see ``run_stream``."""
+        """Read a stream or an archive from where the last call stopped; see ``run_stream``."""
         checkpoint = f"{self.store.path}/checkpoint"
         if "batch_id" in self.store.facts and not files.exists(self.spark, checkpoint):
             raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown what has been read")
         if not self.is_finished:
-            writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-            writer = writer.foreachBatch(self.process_batch)
+            writer = self._writer(source)
             run_stream(
                 writer, checkpoint, interval, timeout, lambda: self.is_finished, self._busy.locked
             )
         return self
-
-    def backfill(self, streams: Iterable[DataFrame]) -> Self:
-        """Feed an archive to a new job, stopping and resuming between the streams of a replay."""
-        if "batch_id" in self.store.facts:
-            raise ValueError(f"{self.store.path} has input that a backfill could count twice")
-        for stream in streams:
-            if self.consume(stream).is_finished:
-                break
-        return self

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_range
 from tallymesh.functions.calendar import utc_hour
 from tallymesh.functions.sketch_hashing import Hashing, describe_hashing
-from tallymesh.operators.frequencies import counted_rows, filter_range, item_frequencies
+from tallymesh.operators.frequencies import counted_rows, filter_range
 from tallymesh.operators.moments import estimate_f2, running_f2
 from tallymesh.operators.sketches import (
     CountSketch,
     add_cells,
     cell_increments,
     count_sketch,
-    estimate_distinct_keys,
+    estimate_frequencies,
 )
 from tallymesh.plans.combining import side_by_side, stack, totals
 from tallymesh.plans.scratch import snapshot
@@ -53,16 +53,14 @@ class SketchingJob(StreamJob):
         """The sketch as of the last batch."""
         return CountSketch(self.store.read(SKETCH), self.hashing)
 
-    def cells_with(self, freqs: DataFrame) -> DataFrame:
-        """The cells of the sketch once a batch's ``item, freq`` rows are added to it."""
-        increments = cell_increments(freqs, self.hashing, weight="freq")
+    def cells_with(self, items: DataFrame, weight: str | None = None) -> DataFrame:
+        """The cells of the sketch once a batch's rows are added to it."""
+        increments = cell_increments(items, self.hashing, weight=weight)
         return add_cells(stack(increments, self.store.read(SKETCH)))
 
 
 class CountSketchJob(SketchingJob):
-    """Publishes ``stream_count_sketch`` after every batch."""
-
-    output_mode = "complete"
+    """Publishes the sketch of the items in a range after every batch."""
 
     def __init__(
         self, spark: SparkSession, state_dir: str, left: int, right: int, hashing: Hashing
@@ -71,11 +69,8 @@ class CountSketchJob(SketchingJob):
         self._range = (left, right)
         super().__init__(spark, state_dir, hashing, range=self._range)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream_count_sketch(stream, *self._range, self.hashing)
-
     def update(self, batch: DataFrame) -> Change:
-        return Change(replace={SKETCH: batch})
+        return Change(replace={SKETCH: self.cells_with(filter_range(batch, *self._range))})
 
 
 def _latest_readings(history: DataFrame) -> DataFrame:
@@ -164,61 +159,43 @@ class HourlyF2Job(StreamJob):
 
 
 class HeavyHittersJob(SketchingJob):
-    """Tracks the most frequent items of a stream in one pass and with state of a fixed size.
+    """Finds the items that hold ``min_share`` of a stream, in one pass and with bounded state.
 
-    A sketch can estimate an item but cannot name one, so a Misra-Gries summary of
-    ``1 / max_error`` counters names the candidates. Whatever the order of the rows, a counter
-    falls short of its item's frequency by at most ``max_error`` times the number of rows. See
-    Agarwal et al., "Mergeable Summaries", 2012.
+    No item is counted exactly. After each batch, the candidates are those of its items, and of the
+    earlier candidates, that the sketch puts at half that share or more. An item that is heavy in
+    the end has been so ever since its last row, so the order of the rows does not matter. Only the
+    candidates are shuffled. The sketch should be 30 or more times as wide as ``1 / min_share``.
     """
 
-    _CANDIDATES = Table("candidates", "item long, freq long")
+    _CANDIDATES = Table("candidates", "item long, est_freq long")
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, hashing: Hashing, max_error: float
+        self, spark: SparkSession, state_dir: str, hashing: Hashing, min_share: float
     ) -> None:
-        if not 1e-6 <= max_error < 1:
-            raise ValueError(f"max_error must lie in [0.000001, 1), got {max_error}")
-        self._max_error = max_error
-        self._counters = math.ceil(1 / max_error)
-        super().__init__(spark, state_dir, hashing, counters=self._counters)
+        if not 1e-6 <= min_share <= 1:
+            raise ValueError(f"min_share must lie in [0.000001, 1], got {min_share}")
+        self._min_share = min_share
+        super().__init__(spark, state_dir, hashing, min_share=min_share)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("item")
 
     def update(self, batch: DataFrame) -> Change:
-        freqs = snapshot(item_frequencies(batch), items=F.sum("freq"))
-        merged = totals(["item"], freqs.frame, self.candidates())
-        leading = merged.orderBy(F.desc("freq"), "item").limit(self._counters + 1)
-        leaders = snapshot(leading, lowest=F.min("freq"))
-        cut = leaders.stats["lowest"] if leaders.rows > self._counters else 0
-        candidates = leaders.frame.withColumn("freq", F.col("freq") - cut).where("freq > 0")
-        facts = self.store.facts
-        return Change(
-            replace={self._CANDIDATES: candidates, SKETCH: self.cells_with(freqs.frame)},
-            facts={
-                "items": facts.get("items", 0) + (freqs.stats["items"] or 0),
-                "shortfall": facts.get("shortfall", 0) + cut,
-            },
-        )
+        cells = snapshot(self.cells_with(batch), hits=F.sum("hits"))
+        items = (cells.stats["hits"] or 0) // self.hashing.depth
+        asked = stack(batch, self.candidates().select("item"))
+        estimates = estimate_frequencies(CountSketch(cells.frame, self.hashing), asked)
+        likely = estimates.where(F.col("est_freq") >= self._min_share / 2 * items).distinct()
+        candidates = likely.orderBy(F.desc("est_freq"), "item").limit(math.ceil(2 / self._min_share))
+        tables = {self._CANDIDATES: candidates, SKETCH: cells.frame}
+        return Change(replace=tables, facts={"items": items})
 
     def candidates(self) -> DataFrame:
-        """``item, freq``: the counters, each a lower bound on its item's frequency."""
+        """``item, est_freq`` of the at most ``2 / min_share`` items that are being watched."""
         return self.store.read(self._CANDIDATES)
 
-    def heavy_hitters(self, min_share: float) -> DataFrame:
-        """``item, est_freq, total_items`` of the items estimated to hold ``min_share`` of the rows.
-
-        The sketch's estimate is confined to the interval that the item's counter proves, so it
-        never errs by more than ``max_error`` times the number of rows.
-        """
-        if min_share <= self._max_error:
-            raise ValueError(f"min_share must exceed the job's max_error of {self._max_error}")
-        items, shortfall = (self.store.facts.get(name, 0) for name in ("items", "shortfall"))
-        confined = F.least(F.greatest("est_freq", "freq"), F.col("freq") + shortfall)
-        return (
-            estimate_distinct_keys(self.sketch(), self.candidates())
-            .select("item", confined.alias("est_freq"))
-            .where(F.col("est_freq") >= min_share * items)
-            .withColumn("total_items", F.lit(items).cast("long"))
-        )
+    def heavy_hitters(self) -> DataFrame:
+        """``item, est_freq, total_items`` of the items estimated to hold ``min_share`` of the rows."""
+        items = self.store.facts.get("items", 0)
+        heavy = self.candidates().where(F.col("est_freq") >= self._min_share * items)
+        return heavy.withColumn("total_items", F.lit(items).cast("long"))

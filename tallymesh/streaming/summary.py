@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import LONG_MAX, require_choice, require_not_negative, require_range
+from tallymesh.functions.arithmetic import arrival_key
 from tallymesh.functions.sketch_hashing import Hashing
 from tallymesh.operators.frequencies import filter_range, in_range
 from tallymesh.plans.combining import stack, totals
@@ -12,6 +13,7 @@ from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 from tallymesh.sources.text import parse_item_lines
 from tallymesh.storage.store import Change, Table
+from tallymesh.streaming.ingest import QUARANTINE, quarantined
 from tallymesh.streaming.sketches import SKETCH, SketchingJob, require_time_order
 
 
@@ -37,10 +39,9 @@ LEDGER = Table(
 )
 FREQUENCIES = Table(
     "frequencies",
-    "item long, freq long, shed_freq long, first_seen struct<batch_time: timestamp, line_id: long>",
+    "item long, freq long, shed_freq long, first_seen decimal(38, 0)",
     _merge_frequencies,
 )
-QUARANTINE = Table("quarantine", "line_id long, batch_time timestamp, line string")
 
 # What the next micro-batch must know: the last admitted batch time in microseconds, the in-range
 # items that this batch has used, and the running totals.
@@ -54,16 +55,23 @@ def _occurrences(items: DataFrame, is_used: Column) -> DataFrame:
         "item",
         is_used.cast("int").alias("freq"),
         (~is_used).cast("int").alias("shed_freq"),
-        F.struct("batch_time", "line_id").alias("first_seen"),
+        arrival_key("batch_time", "line_id").alias("first_seen"),
     )
 
 
+def _batch_per_file(lines: DataFrame) -> DataFrame:
+    """Set the files of a micro-batch a microsecond apart, in their order."""
+    in_order = sorted(row.file for row in lines.select("file").distinct().collect())
+    turn = F.array_position(F.lit(in_order).cast("array<string>"), F.col("file"))
+    return lines.withColumn("batch_time", F.timestamp_micros(F.unix_micros("batch_time") + turn))
+
+
 class SummaryJob(SketchingJob):
     """Keeps a ledger of batches, and exact and sketched frequencies of the items in a range.
 
     The stream has a text column ``line``. If it also has ``batch_time`` and ``line_id``, those
-    define its batches and their order, however Spark cuts it into micro-batches. Otherwise each
-    micro-batch is one batch.
+    define its batches and their order, however Spark cuts it into micro-batches. If it comes from
+    text files, each file is a batch, the oldest first. Otherwise each micro-batch is one.
 
     Args:
         threshold: A batch is admitted whole while fewer items than this, in range or not,
@@ -101,7 +109,8 @@ class SummaryJob(SketchingJob):
         if "batch_time" in stream.columns:
             return parse_item_lines(stream.select("batch_time", "line_id", "line"))
         # In a stream this is the micro-batch's own time, which a restart reproduces.
-        return parse_item_lines(stream.select(F.current_timestamp().alias("batch_time"), "line"))
+        now = F.current_timestamp().alias("batch_time")
+        return parse_item_lines(stream.select(now, *{"file", "line"}.intersection(stream.columns)))
 
     def _room(self) -> Column:
         """How many more in-range items a batch may use; the last one may have used some."""
@@ -109,11 +118,11 @@ class SummaryJob(SketchingJob):
         is_last = F.unix_micros("batch_time") == F.lit(facts.get("latest"))
         return self._cap - F.when(is_last, facts.get("latest_used", 0)).otherwise(0)
 
-    def _admit(self, lines: DataFrame, is_one_batch: bool) -> Snapshot:
+    def _admit(self, lines: DataFrame) -> Snapshot:
         """The ledger rows of a micro-batch, with figures on those that are ``admitted``."""
         micros = F.unix_micros("batch_time")
-        # One row per batch time is all that reaches this window.
-        so_far = Window.partitionBy("batch_time") if is_one_batch else Window.orderBy("batch_time")
+        # One row per batch time of a bounded micro-batch is all that reaches this window.
+        so_far = Window.orderBy("batch_time")
         is_under_threshold = F.col("total_items") - F.col("batch_items") < self._threshold
         is_continued = micros.eqNullSafe(self.store.facts.get("latest"))
         batches = (
@@ -162,10 +171,12 @@ class SummaryJob(SketchingJob):
         return snapshot(_merge_frequencies(occurrences)).frame
 
     def update(self, batch: DataFrame) -> Change:
-        is_one_batch = "line_id" not in batch.columns
-        if is_one_batch:
+        has_whole_batches = "line_id" not in batch.columns
+        if has_whole_batches:
             batch = batch.withColumn("line_id", F.monotonically_increasing_id())
-        batches = self._admit(batch, is_one_batch)
+        if "file" in batch.columns:
+            batch = _batch_per_file(batch)
+        batches = self._admit(batch)
         figures = batches.stats
         require_time_order(figures["earliest"], self.store.facts.get("latest"))
         if figures["latest"] is None:
@@ -174,18 +185,17 @@ class SummaryJob(SketchingJob):
         lines = batch.where(F.unix_micros("batch_time") <= figures["latest"])
         additions = {LEDGER: batches.frame.where("admitted and batch_items > 0")}
         if figures["malformed"]:
-            malformed = lines.where(F.col("malformed").isNotNull())
+            additions[QUARANTINE] = malformed = quarantined(lines)
             if self._on_error == "fail":
-                raise ValueError(f"malformed line in the stream: {malformed.first().malformed!r}")
-            additions[QUARANTINE] = malformed.withColumnRenamed("malformed", "line")
+                raise ValueError(f"malformed line in the stream: {malformed.first().line!r}")
         additions[FREQUENCIES] = self._count(lines, batches)
 
         facts = {name: figures[name] for name in _PROGRESS}
         # A recorded batch may continue in the next micro-batch until a later one has shown up.
-        is_full = is_one_batch and facts["total_items"] >= self._threshold
+        is_full = has_whole_batches and facts["total_items"] >= self._threshold
         facts["finished"] = is_full or figures["refused"] > 0
         freqs = totals(["item"], additions[FREQUENCIES].select("item", "freq"))
-        return Change(additions, {SKETCH: self.cells_with(freqs)}, facts)
+        return Change(additions, {SKETCH: self.cells_with(freqs, "freq")}, facts)
 
     @property
     def total_items(self) -> int:

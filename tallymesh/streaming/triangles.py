@@ -1,15 +1,16 @@
 """Triangle counts that follow a stream of edges or of edge changes.
 
-A batch scans the stored graph but shuffles and searches only the edges around its own, and adds
-only its own to the store.
+Every edge is stored under both of its ends, in a folder for each bucket of vertices. A batch reads
+only the buckets of its own vertices, searches only the edges around its own, and adds only its own.
 """
 
 import statistics
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymesh.arguments import require_positive
 from tallymesh.functions.colorings import RandomColoring
 from tallymesh.operators import changes
 from tallymesh.operators.changes import AFTER, BEFORE
@@ -17,27 +18,60 @@ from tallymesh.operators.estimates import ColorSample
 from tallymesh.operators.graph import Graph, undirected_records
 from tallymesh.operators.triangles import TriangleSearch, graph_size
 from tallymesh.plans.combining import one_row, stack
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import temporary_snapshots
-from tallymesh.storage.graph_table import (
-    DECIDING_CHANGES,
-    STARTING_EDGES,
-    current_edges,
-    sorted_changes,
-)
+from tallymesh.storage.graph_table import DECIDING_CHANGES, UNUSABLE_CHANGES, current_edges
 from tallymesh.storage.store import Change, Table
 from tallymesh.streaming.job import StreamJob
 
+_EDGES_BY_END = "vertex long, src long, dst long, bucket int"
+
 
 def _counts_row(spark: SparkSession, **counts: int) -> DataFrame:
     return one_row(spark, **{name: F.lit(count).cast("long") for name, count in counts.items()})
 
 
-class TriangleCountJob(StreamJob):
+def _each_once(by_end: DataFrame) -> DataFrame:
+    return by_end.where("vertex = src").drop("vertex", "bucket")
+
+
+class _GraphJob(StreamJob):
+    """A job whose tables of edges lie in ``buckets``, by default one for each shuffle partition.
+
+    The number is fixed by the job's first commit.
+    """
+
+    def __init__(
+        self, spark: SparkSession, state_dir: str, buckets: int | None = None, **settings: Any
+    ) -> None:
+        super().__init__(spark, state_dir, **settings)
+        wanted = Limits.of(one_row(spark)).partitions if buckets is None else buckets
+        require_positive(buckets=wanted)
+        self._layout = {"buckets": self.store.facts.get("buckets", wanted)}
+
+    def _by_end(self, edges: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("vertex"), F.lit(self._layout["buckets"])).cast("int")
+        return changes.under_both_ends(edges).withColumn("bucket", bucket)
+
+    def _stored_around(self, changed: DataFrame, *tables: Table) -> DataFrame:
+        buckets = [row.bucket for row in self._by_end(changed).select("bucket").distinct().collect()]
+        stored = stack(*map(self.store.read_unmerged, tables)).where(F.col("bucket").isin(buckets))
+        return changes.surroundings(changed, stored.drop("bucket"))
+
+
+class TriangleCountJob(_GraphJob):
     """Keeps a graph's exact edge and triangle counts current under a stream of edge changes.
 
     The stream is a change log as ``tallymesh.operators.changes`` describes it, in any order.
     """
 
+    _START = Table("starting_edges", _EDGES_BY_END, folders_by="bucket")
+    _CHANGES = Table(
+        "deciding_changes",
+        f"vertex long, {DECIDING_CHANGES.schema}, bucket int",
+        lambda events: changes.last_events(events, ["vertex", "bucket"]),
+        folders_by="bucket",
+    )
     _HISTORY = Table("history", "version long, edges long, triangles long")
 
     def start_from(self, records: DataFrame) -> Self:
@@ -46,27 +80,27 @@ class TriangleCountJob(StreamJob):
             with temporary_snapshots():
                 graph = Graph.of(records)
                 (size,) = graph_size(TriangleSearch.of(graph)).collect()
-                stored = {STARTING_EDGES: graph.edges.frame}
+                stored = {self._START: self._by_end(graph.edges.frame)}
                 self.store.commit(self._publish(stored, size.edges, size.triangles))
         return self
 
     def _publish(self, additions: dict[Table, DataFrame], edges: int, triangles: int) -> Change:
         counts = {"edges": edges, "triangles": triangles}
         reading = _counts_row(self.spark, version=self.store.version + 1, **counts)
-        return Change(add=additions | {self._HISTORY: reading}, facts=counts)
+        return Change(add=additions | {self._HISTORY: reading}, facts=counts | self._layout)
 
     def _counts(self) -> dict[str, int]:
         return {name: self.store.facts.get(name, 0) for name in ("edges", "triangles")}
 
     def update(self, batch: DataFrame) -> Change:
         arriving = changes.edge_events(batch)
-        edges, applied = self.store.read(STARTING_EDGES), self.store.read_unmerged(DECIDING_CHANGES)
-        nearby = changes.Surroundings(arriving, stack(edges, applied)).within
-        graph = Graph(changes.presence_of_edges(nearby(edges), arriving, nearby(applied)))
-        (step,) = changes.change_counts(graph).collect()
+        nearby = self._stored_around(arriving, self._START, self._CHANGES)
+        edges, applied = nearby.where("change_id IS NULL"), nearby.where("change_id IS NOT NULL")
+        (step,) = changes.change_counts(Graph(changes.presence_of_edges(edges, arriving, applied))).collect()
         counts = self._counts()
+        unusable = batch.where(~changes.is_usable_change())
         return self._publish(
-            sorted_changes(batch),
+            {self._CHANGES: self._by_end(arriving), UNUSABLE_CHANGES: unusable},
             counts["edges"] + step.edges_added - step.edges_removed,
             counts["triangles"] + step.triangles_created - step.triangles_destroyed,
         )
@@ -81,24 +115,31 @@ class TriangleCountJob(StreamJob):
 
     def edges(self) -> DataFrame:
         """``src, dst, changed_at``: the graph as of the last batch."""
-        return current_edges(self.store)
+        start, deciding = (self.store.read(table) for table in (self._START, self._CHANGES))
+        return current_edges(_each_once(start), _each_once(deciding))
 
 
-class TriangleEstimateJob(StreamJob):
+class TriangleEstimateJob(_GraphJob):
     """Estimates the triangles of a graph that arrives as a stream of edge records.
 
     The state is the edges whose ends share a colour in one of the ``runs``, and each run's number
     of one-colour triangles. The result equals ``median_triangle_estimate`` of all the records.
     """
 
-    _SAMPLE = Table("sample", "src long, dst long")
+    _SAMPLE = Table("sample", _EDGES_BY_END, folders_by="bucket")
     _HISTORY = Table("history", "version long, edge_records long, estimate long")
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, coloring: RandomColoring, runs: int
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        coloring: RandomColoring,
+        runs: int,
+        buckets: int | None = None,
     ) -> None:
         self._sample = ColorSample(coloring, runs)
-        super().__init__(spark, state_dir, colors=coloring.colors, seed=coloring.seed, runs=runs)
+        settings = {"colors": coloring.colors, "seed": coloring.seed, "runs": runs}
+        super().__init__(spark, state_dir, buckets, **settings)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("src", "dst").dropna()
@@ -108,8 +149,7 @@ class TriangleEstimateJob(StreamJob):
         arriving = self._sample.in_any_run(undirected_records(batch))
         edges = arriving.withColumn("presence", F.lit(AFTER))
         if self.store.version:
-            stored = self.sampled_edges()
-            known = changes.Surroundings(arriving, stored).within(stored)
+            known = self._stored_around(arriving, self._SAMPLE)
             edges = stack(edges, known.withColumn("presence", F.lit(BEFORE | AFTER)))
         return Graph(edges.groupBy("src", "dst").agg(F.bit_or("presence").alias("presence")))
 
@@ -128,8 +168,8 @@ class TriangleEstimateJob(StreamJob):
         }
         reading = _counts_row(self.spark, version=self.store.version + 1, **counts)
         return Change(
-            add={self._SAMPLE: graph.edges.frame.where(is_new), self._HISTORY: reading},
-            facts={**counts, "triangles": triangles},
+            add={self._SAMPLE: self._by_end(graph.edges.frame.where(is_new)), self._HISTORY: reading},
+            facts={**counts, **self._layout, "triangles": triangles},
         )
 
     def estimate(self) -> DataFrame:
@@ -143,4 +183,4 @@ class TriangleEstimateJob(StreamJob):
 
     def sampled_edges(self) -> DataFrame:
         """``src, dst``: the edges that the job keeps, each once."""
-        return self.store.read(self._SAMPLE)
+        return _each_once(self.store.read(self._SAMPLE))

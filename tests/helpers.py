@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymesh.plans.scratch import scratch_folder
+from tallymesh.sources.streams import read_parquet_stream
 from tallymesh.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -74,6 +76,21 @@ def write_batches(folder, batches):
     return str(folder)
 
 
+def replay(loads):
+    """Deliver the loads to one folder, one at a time, and yield the folder's stream after each."""
+    inbox = None
+    for load in loads:
+        inbox = inbox or scratch_folder(load.sparkSession, "replay").path
+        load.write.mode("append").parquet(inbox)
+        yield read_parquet_stream(load.sparkSession, inbox, load.schema)
+
+
+def consume_all(job, streams):
+    for stream in streams:
+        job.consume(stream)
+    return job
+
+
 def crash_after_commit(job, stream):
     """Fail at the worst moment: the batch is in the results, but Spark has not been told."""
     process_batch = job.process_batch

@@ -8,13 +8,22 @@ from types import SimpleNamespace
 import pytest
 
 import tallymesh as tm
-from tallymesh.queries import inputs
-from tallymesh.sources.replay import loads_by_time, replay
+from tallymesh.sources.archives import loads_by_time
 from tallymesh.streaming.counts import DeduplicatedFrequenciesJob, FrequenciesJob, ItemCountsJob
+from tallymesh.streaming.job import run_stream
 from tallymesh.streaming.sketches import CountSketchJob, HeavyHittersJob, RunningF2Job
 from tallymesh.streaming.triangles import TriangleCountJob, TriangleEstimateJob
 from tests import naive, samples
-from tests.helpers import assert_rows, at, crash_after_commit, frame, item_frame, rows
+from tests.helpers import (
+    assert_rows,
+    at,
+    consume_all,
+    crash_after_commit,
+    frame,
+    item_frame,
+    replay,
+    rows,
+)
 
 HASHING = tm.SeededHashing(depth=3, width=8)
 LOADS = [[(1, 5), (2, 5), (3, 50)], [(2, 5), (4, 6)]]
@@ -70,17 +79,50 @@ def test_state_without_its_checkpoint_is_not_resumed(spark, tmp_path):
     streams = replay([item_frame(spark, [1])])
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.consume(next(streams))
-    with pytest.raises(ValueError, match="count twice"):
-        job.backfill(streams)
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    arrivals = frame(spark, samples.arrivals(), "item_arrivals")
-    arrivals.repartition(3).write.parquet(str(tmp_path / "item_arrivals.parquet"))
-    job = FrequenciesJob(spark, str(tmp_path / "state"), 0, 10**6)
-    job.backfill(inputs.arrival_stream(spark, str(tmp_path), "item"))
-    assert job.store.version == 3
-    assert rows(job.frequencies()) == rows(tm.item_frequencies(tm.filter_range(arrivals, 0, 10**6)))
+@pytest.mark.parametrize("files", [1, 3])
+def test_an_archive_is_read_in_place_in_bounded_slices_and_resumes(spark, tmp_path, files):
+    spark.range(0, 900, numPartitions=files).toDF("item").write.parquet(str(tmp_path / "items"))
+    archive = tm.Archive.in_file_order(spark.read.parquet(str(tmp_path / "items")), batch_rows=200)
+    sizes = []
+
+    class WatchedJob(ItemCountsJob):
+        def update(self, batch):
+            assert all(f"{tmp_path}/items/" in path for path in batch.inputFiles())
+            sizes.append(batch.count())
+            return super().update(batch)
+
+    def reopen():
+        return WatchedJob(spark, str(tmp_path / "state"), 0, 9)
+
+    assert rows(reopen().consume(archive.first(1)).counts()) == [(180, 10)]
+    crash_after_commit(reopen(), archive)
+    assert rows(reopen().consume(archive).counts()) == [(900, 10)]
+    assert sizes == [180] * 5
+
+
+def test_neither_a_stray_time_nor_a_burst_unbalances_the_slices(spark, tmp_path):
+    times = [at(0)] * 70 + [at(n) for n in range(29)] + [at(days=9000)]
+    log = frame(spark, [(n, time, 1) for n, time in enumerate(times)], "id long, at timestamp, item long")
+    job = ItemCountsJob(spark, str(tmp_path), 0, 9)
+    assert rows(job.consume(tm.Archive(log, ["at", "id"]).first(1)).counts()) == [(50, 50)]
+    assert [load.count() for load in loads_by_time(log.where("id >= 70"), "at").values()] == [14, 16]
+
+
+def test_the_running_aggregates_also_work_on_sparks_own_state(spark, tmp_path):
+    plans = {
+        "counts": lambda items: tm.stream_item_counts(items, 0, 9),
+        "frequencies": lambda items: tm.stream_frequencies(items, 0, 9),
+        "sketch": lambda items: tm.stream_count_sketch(items, 0, 9, HASHING),
+    }
+    published = []
+    for stream in replay([item_frame(spark, [5, 5, 50]), item_frame(spark, [5, 6])]):
+        for name, plan in plans.items():
+            writer = plan(stream).writeStream.outputMode("complete")
+            sink = writer.foreachBatch(lambda batch, _: published.append(rows(batch)))
+            run_stream(sink, str(tmp_path / name))
+    assert published[3:] == [rows(plan(item_frame(spark, [5, 5, 50, 5, 6]))) for plan in plans.values()]
 
 
 def test_loads_are_whole_days_and_hold_every_row(spark):
@@ -92,16 +134,16 @@ def test_loads_are_whole_days_and_hold_every_row(spark):
         loads_by_time(frame(spark, [(None,)], "time timestamp"), "time")
 
 
-def test_heavy_hitters_survive_any_order_with_few_counters(spark, tmp_path):
-    # Item 1 comes early, item 2 late, and item 3 leads no batch. Noise floods the counters.
+def test_heavy_hitters_survive_any_order_with_few_candidates(spark, tmp_path):
+    # Item 1 comes early, item 2 late, and item 3 leads no batch. Half of the rows are noise.
     batches = [[1] * 130, [4] * 45, [2] * 130]
-    job = HeavyHittersJob(spark, str(tmp_path), HASHING, max_error=0.04)
+    job = HeavyHittersJob(spark, str(tmp_path), tm.SeededHashing(5, 300), min_share=0.1)
     for number, batch in enumerate(batches):
         batch += [3] * 44 + list(range(1000 * (number + 1), 1000 * (number + 1) + 150))
         job.process_batch(item_frame(spark, batch), number)
-        assert job.candidates().count() <= 25
+        assert job.candidates().count() <= 20
     freqs = Counter(item for batch in batches for item in batch)
-    found = rows(job.heavy_hitters(min_share=0.1))
+    found = rows(job.heavy_hitters())
     assert [item for item, _, _ in found] == [1, 2, 3]
     for item, estimate, total in found:
         assert total == freqs.total() and abs(estimate - freqs[item]) <= 0.04 * total
@@ -132,10 +174,21 @@ def test_triangle_counts_are_published_after_every_batch(spark, tmp_path):
     assert job.edges().count() == 7
 
 
+def test_a_small_batch_reads_only_the_buckets_of_its_vertices(spark, tmp_path):
+    job = TriangleCountJob(spark, str(tmp_path), buckets=16)
+    job.start_from(frame(spark, samples.band(range(300), reach=2)))
+    own = {f"bucket={n}" for (n,) in rows(spark.range(10, 12).selectExpr("pmod(xxhash64(id), 16)"))}
+    others = [path for path in tmp_path.glob("tables/*/bucket=*/*.parquet") if path.parent.name not in own]
+    for path in others:
+        path.write_text("made up for the test: reading this file fails")
+    job.process_batch(frame(spark, [(1, 10, 11, False, at(), at())], "edge_changes"), 0)
+    assert len(others) >= 14 and rows(job.counts()) == [(596, 296)]
+
+
 def test_the_triangle_estimate_keeps_only_sampled_edges(spark, tmp_path):
     records = samples.random_records(25, 400, seed=0)
     job = TriangleEstimateJob(spark, str(tmp_path), tm.RandomColoring(3), runs=2)
-    job.backfill(replay([frame(spark, records[:250]), frame(spark, records[250:])]))
+    consume_all(job, replay([frame(spark, records[:250]), frame(spark, records[250:])]))
     halfway, final = naive.simple(records[:250]), naive.simple(records)
     assert rows(job.history()) == [
         (1, 250, naive.median(naive.color_estimates(halfway, 3, 2))),

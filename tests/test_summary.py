@@ -1,17 +1,18 @@
 """Admission up to a threshold, the batch cap and restarts. Malformed lines are made up."""
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 import tallymesh as tm
 from tallymesh.reports import sketch
-from tallymesh.sources.replay import replay
 from tallymesh.sources.streams import read_line_stream
 from tallymesh.streaming.summary import SummaryJob
 from tests import naive
-from tests.helpers import at, crash_after_commit, frame, rows, write_batches
+from tests.helpers import at, consume_all, crash_after_commit, frame, replay, rows, write_batches
 
 HASHING = tm.SeededHashing(depth=3, width=4)
 BATCHES = [[3, 1, 3, 9], [2, 3, 1], [2, 0, 5]]
@@ -40,7 +41,8 @@ def loads(spark, *parts):
     ],
 )
 def test_batches_are_admitted_whole_even_if_spark_cuts_them(spark, tmp_path, threshold, ledger):
-    job = summary(spark, tmp_path, threshold=threshold).backfill(loads(spark, LINES[:5], LINES[5:]))
+    job = summary(spark, tmp_path, threshold=threshold)
+    consume_all(job, loads(spark, LINES[:5], LINES[5:]))
     assert rows(job.ledger()) == ledger
     freqs = Counter(item for batch in BATCHES[: len(ledger)] for item in batch if 1 <= item <= 5)
     assert rows(job.frequencies().select("item", "freq")) == sorted(freqs.items())
@@ -49,7 +51,7 @@ def test_batches_are_admitted_whole_even_if_spark_cuts_them(spark, tmp_path, thr
 
 
 def test_the_cap_holds_across_micro_batches(spark, tmp_path):
-    job = summary(spark, tmp_path, batch_cap=2).backfill(loads(spark, LINES[:5], LINES[5:]))
+    job = consume_all(summary(spark, tmp_path, batch_cap=2), loads(spark, LINES[:5], LINES[5:]))
     shed = [(1, 1, 1), (2, 2, 0), (3, 2, 1), (5, 1, 0)]
     assert rows(job.frequencies().drop("first_seen")) == shed
     assert (job.total_items, job.range_items) == (10, 6)
@@ -88,16 +90,27 @@ def test_a_report_reads_little_of_an_archive_beyond_the_threshold(spark, tmp_pat
         return update(job, batch)
 
     monkeypatch.setattr(SummaryJob, "update", counting_update)
-    report = tm.stream_sketch_report(spark, 3, 8, 1, 5, 1, archive, str(tmp_path), threshold=25)
+    report = tm.stream_sketch_report(
+        spark, 3, 8, 1, 5, 1, f"{archive}/", str(tmp_path), threshold=25, source_format="archive"
+    )
     assert report.first().total_items == 30 and sum(delivered) <= 60
 
 
+@pytest.mark.parametrize("options", [{}, {"files_per_trigger": 1}])
+def test_each_text_file_is_a_batch_even_if_all_are_equally_old(spark, tmp_path, options):
+    folder = write_batches(tmp_path / "in", [[3] * 10] * 6)
+    for path in Path(folder).iterdir():
+        os.utime(path, (1000, 1000))
+    report = tm.stream_sketch_report(spark, 3, 8, 1, 5, 1, folder, str(tmp_path), 15, **options)
+    assert report.first().total_items == 20
+
+
 def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
     noisy = [*LINES[:6], (19, at(1), " 4.0 ")]
     streams = loads(spark, noisy, LINES[6:])
     crash_after_commit(summary(spark, tmp_path / "a", on_error="quarantine"), next(streams))
     resumed = summary(spark, tmp_path / "a", on_error="quarantine").consume(next(streams))
-    straight = summary(spark, tmp_path / "b").backfill(loads(spark, LINES))
+    straight = consume_all(summary(spark, tmp_path / "b"), loads(spark, LINES))
     assert rows(resumed.ledger()) == rows(straight.ledger())
     assert rows(resumed.frequencies()) == rows(straight.frequencies())
     assert rows(resumed.sketch().cells) == rows(straight.sketch().cells)
@@ -106,14 +119,14 @@ def test_a_crash_and_restart_equal_an_uninterrupted_run(spark, tmp_path):
 
 def test_a_malformed_line_fails_the_job_only_in_an_admitted_batch(spark, tmp_path):
     lines = [*LINES, (99, at(2), "ping")]
-    stopped_before = summary(spark, tmp_path / "a", threshold=5).backfill(loads(spark, lines))
+    stopped_before = consume_all(summary(spark, tmp_path / "a", threshold=5), loads(spark, lines))
     assert stopped_before.total_items == 7
     with pytest.raises(StreamingQueryException, match="malformed line.*'ping'"):
-        summary(spark, tmp_path / "b").backfill(loads(spark, lines))
+        consume_all(summary(spark, tmp_path / "b"), loads(spark, lines))
 
 
 def test_state_made_with_other_settings_is_refused(spark, tmp_path):
-    summary(spark, tmp_path).backfill(loads(spark, LINES))
+    consume_all(summary(spark, tmp_path), loads(spark, LINES))
     others = [(1, 6, 3, 4, 42), (1, 5, 2, 4, 42), (1, 5, 3, 8, 42), (1, 5, 3, 4, 7)]
     for left, right, *hashing in others:
         with pytest.raises(ValueError, match="settings"):

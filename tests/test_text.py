@@ -9,12 +9,18 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tallymesh import read_edges, read_item_stream
 from tallymesh.arguments import LONG_MAX, LONG_MIN
-from tallymesh.sources.replay import replay
+from tallymesh.queries import edges, reports
 from tallymesh.sources.streams import read_line_stream
-from tallymesh.sources.text import parse_edge_lines, parse_item_lines, well_formed
-from tallymesh.streaming.ingest import LineTable
+from tallymesh.sources.text import (
+    parse_edge_lines,
+    parse_item_lines,
+    read_lines,
+    well_formed,
+    write_text_files,
+)
+from tallymesh.streaming.ingest import EdgeTable, ItemIngestJob
 from tallymesh.streaming.job import run_stream
-from tests.helpers import at, frame, rows
+from tests.helpers import at, frame, replay, rows
 from tests.samples import NOT_NUMBERS, NUMBERS
 
 
@@ -51,6 +57,18 @@ def test_read_edges_keeps_records_as_they_stand(spark, tmp_path):
     assert rows(read_edges(spark, str(tmp_path))) == [(name, 1, 2), (name, 2, 1), (name, 3, 3)]
 
 
+def test_archived_lines_survive_the_trip_through_text_files(spark, tmp_path):
+    lines = ["\ufeff1,2", "2,3", "1,3\r", "x\r4,5", "7,8", "6\n6,9", "%0A%25%"]
+    table, folder = frame(spark, [("a", line) for line in lines], "edge_lines"), str(tmp_path)
+    write_text_files(table, f"{folder}/text")
+    assert rows(read_lines(spark, f"{folder}/text")) == rows(table)
+
+    table.write.parquet(f"{folder}/edge_lines.parquet")
+    assert rows(edges.read_edges(spark, folder)) == [("a", 2, 3), ("a", 7, 8)]
+    assert rows(edges.edge_file_validation(spark, folder)) == [("a", 7, 2, 0, 1, 4, False)]
+    assert rows(reports.triangle_report_exact(spark, folder)) == [(2, 4, 1, "exact", 0)]
+
+
 def test_a_strict_load_names_the_malformed_line_even_if_no_column_is_read(spark, tmp_path):
     (tmp_path / "edges.txt").write_text("1,2\nsrc,dst\n")
     with pytest.raises(SparkRuntimeException, match="malformed line in edges.txt: 'src,dst'"):
@@ -63,7 +81,7 @@ def test_a_strict_load_names_the_malformed_line_even_if_no_column_is_read(spark,
 def test_loading_edge_files_again_adds_only_new_files(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
-    table = LineTable.of_edges(spark, str(tmp_path / "table"))
+    table = EdgeTable(spark, str(tmp_path / "table"))
     assert rows(table.records()) == []
 
     (folder / "a.txt").write_text("1,2\n1,2\n 3;4 \n")
@@ -78,8 +96,8 @@ def test_loading_edge_files_again_adds_only_new_files(spark, tmp_path):
 def test_every_item_line_lands_in_the_table_or_the_quarantine(spark, tmp_path):
     loads = [[(1, at(), "7"), (2, at(), " x ")], [(3, at(1), "+7")]]
     for lines in replay(frame(spark, load, "item_lines") for load in loads):
-        LineTable.of_items(spark, str(tmp_path)).load(lines)
-    table = LineTable.of_items(spark, str(tmp_path))
+        ItemIngestJob(spark, str(tmp_path)).consume(lines)
+    table = ItemIngestJob(spark, str(tmp_path))
     assert rows(table.records()) == [(1, at(), 7), (3, at(1), 7)]
     assert rows(table.quarantine()) == [(2, at(), " x ")]
 
