@@ -17,6 +17,8 @@ from tallymesh.operators.estimates import (
 from tallymesh.operators.frequencies import filter_range, item_counts, item_frequencies, top_k
 from tallymesh.operators.graph import adjacency, count_edges, simple_edges
 from tallymesh.operators.moments import estimate_f2, exact_f2
+from tallymesh.operators.ranges import estimate_range_counts, range_summaries
+from tallymesh.operators.recommendations import link_recommendations
 from tallymesh.operators.sketches import (
     CountSketch,
     count_sketch,
@@ -35,7 +37,12 @@ from tallymesh.operators.subgraphs import (
 from tallymesh.operators.triangles import count_triangles, list_triangles
 from tallymesh.plans.scratch import temporary_snapshots
 from tallymesh.reports.sketch import socket_sketch_report, stream_sketch_report
-from tallymesh.reports.triangles import compare_triangle_estimators, triangle_report
+from tallymesh.reports.triangles import (
+    compare_triangle_estimators,
+    subgraph_budget_report,
+    triangle_report,
+)
+from tallymesh.sources.archives import Archive
 from tallymesh.sources.streams import read_item_stream
 from tallymesh.sources.text import read_edges
 from tallymesh.storage.sketch_archive import load_sketches, save_sketches
@@ -46,6 +53,7 @@ from tallymesh.streaming.summary import consume_until
 __all__ = [
     "AffineColoring",
     "AffineHashing",
+    "Archive",
     "CountSketch",
     "RandomColoring",
     "SeededHashing",
@@ -62,6 +70,7 @@ __all__ = [
     "edge_support",
     "estimate_f2",
     "estimate_frequencies",
+    "estimate_range_counts",
     "exact_f2",
     "exact_triangles_by_colors",
     "filter_range",
@@ -69,12 +78,14 @@ __all__ = [
     "item_frequencies",
     "k_core",
     "k_truss",
+    "link_recommendations",
     "list_triangles",
     "load_sketches",
     "median_triangle_estimate",
     "merge_sketches",
     "monochromatic_edges",
     "partition_edges",
+    "range_summaries",
     "read_edges",
     "read_item_stream",
     "replicate_by_color_triple",
@@ -87,6 +98,7 @@ __all__ = [
     "stream_frequencies",
     "stream_item_counts",
     "stream_sketch_report",
+    "subgraph_budget_report",
     "temporary_snapshots",
     "top_k",
     "top_k_error",

@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.queries.catalog import standard_queries
-from tallymesh.reports.sketch import DEFAULT_THRESHOLD, stream_sketch_report
-from tallymesh.reports.triangles import METHODS, compare_triangle_estimators, triangle_report
+from tallymesh.reports.sketch import (
+    DEFAULT_THRESHOLD,
+    FILES_PER_TRIGGER,
+    SOURCE_FORMATS,
+    stream_sketch_report,
+)
+from tallymesh.reports.triangles import (
+    METHODS,
+    compare_triangle_estimators,
+    subgraph_budget_report,
+    triangle_report,
+)
 
 
 def positive_integer(text: str) -> int:
@@ -57,8 +67,20 @@ def build_parser() -> argparse.ArgumentParser:
     )
     count.add_argument("mode", type=int, choices=METHODS, help="0 estimates, 1 counts exactly")
     count.add_argument("path", help=edge_files)
+    count.add_argument(
+        "--by-subgraph", action="store_true", help="count each colour triple's subgraph alone"
+    )
     count.set_defaults(report=triangle_report)
 
+    subgraphs = commands.add_parser(
+        "subgraphs", parents=[_report_options()], help="count triangles in subgraphs of bounded size"
+    )
+    subgraphs.add_argument("path", help=edge_files)
+    size = subgraphs.add_mutually_exclusive_group(required=True)
+    size.add_argument("--budget", type=positive_integer, help="the most edges in a subgraph")
+    size.add_argument("--colors", type=positive_integer, help="a fixed number of colours")
+    subgraphs.set_defaults(report=subgraph_budget_report)
+
     sketch = commands.add_parser(
         "sketch", parents=[_report_options()], help="sketch a stream and report the accuracy"
     )
@@ -67,12 +89,17 @@ def build_parser() -> argparse.ArgumentParser:
     sketch.add_argument("left", type=int, help="the lowest item of interest")
     sketch.add_argument("right", type=int, help="the highest item of interest")
     sketch.add_argument("k", type=positive_integer, help="how many top items to assess")
-    sketch.add_argument("source", help="socket://host:port, text files or a .parquet archive")
+    sketch.add_argument("source", help="socket://host:port or a path")
+    sketch.add_argument(
+        "--source-format", choices=SOURCE_FORMATS, default="text", help="default: %(default)s"
+    )
     sketch.add_argument(
         "--threshold", type=positive_integer, default=DEFAULT_THRESHOLD, help="items to read"
     )
     sketch.add_argument("--follow", action="store_true", help="keep watching for new text files")
-    sketch.add_argument("--files-per-batch", type=positive_integer, help="default: all new files")
+    sketch.add_argument(
+        "--files-per-trigger", type=positive_integer, default=FILES_PER_TRIGGER, help="read at once"
+    )
     sketch.add_argument("--timeout", type=float, help="seconds after which to report anyway")
     sketch.set_defaults(report=stream_sketch_report)
 
@@ -90,7 +117,8 @@ def _session() -> SparkSession:
 
 
 def _print_report(report: DataFrame) -> None:
-    print(json.dumps(report.first().asDict(recursive=True), indent=2))
+    for row in report.toLocalIterator():
+        print(json.dumps(row.asDict(recursive=True), indent=2))
 
 
 def _run_query(name: str | None, data_dir: str, output: str | None) -> None:

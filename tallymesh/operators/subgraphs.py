@@ -1,6 +1,7 @@
 """Cutting a graph into subgraphs: by vertex colour, by colour triple or at random."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,3 +94,26 @@ def exact_triangles_by_colors(
 ) -> DataFrame:
     """One row, ``triangles``: the sum over colour triples, which no colouring can change."""
     return totals((), triangles_by_color_triple(records, coloring, replicate).select("triangles"))
+
+
+def _subgraph_sizes(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
+    """``colors, c1, c2, c3, edges`` of simple edges, which are counted by colours and not copied."""
+    ends = [value for c in colorings for value in (F.lit(c.colors), *_colors(c, 0, "src", "dst"))]
+    colored = edges.select(F.stack(F.lit(len(colorings)), *ends).alias("colors", "one", "other"))
+    pairs = colored.groupBy("colors", "one", "other").agg(F.count("*").alias("edges"))
+    copies = pairs.withColumn("third", F.explode(F.sequence(F.lit(0), F.col("colors") - 1)))
+    triple = sorted_triple([F.col(name) for name in ("one", "other", "third")], "c")
+    return totals(["colors", *TRIPLE], copies.select("colors", *triple, "edges"))
+
+
+def largest_subgraphs(edges: DataFrame, widest: Coloring) -> dict[int, int]:
+    """The simple edges of the largest subgraph, for each number of colours up to ``widest``'s."""
+    counts = range(1, widest.colors + 1)
+    sizes = _subgraph_sizes(edges, [replace(widest, colors=count) for count in counts])
+    return dict.fromkeys(counts, 0) | dict(sizes.groupBy("colors").max("edges").collect())
+
+
+def subgraph_counts(edges: DataFrame, coloring: Coloring) -> DataFrame:
+    """``c1, c2, c3, edges, triangles`` of simple edges; each subgraph is searched on its own."""
+    sizes = _subgraph_sizes(edges, [coloring]).drop("colors")
+    return totals(TRIPLE, sizes, triangles_by_color_triple(edges, coloring, replicate=True))

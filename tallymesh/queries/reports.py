@@ -1,14 +1,26 @@
 """The end-to-end reports, run on the archived edge files and the archived text stream."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymesh.functions.colorings import AffineColoring
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
 from tallymesh.queries.edges import EDGE_RECORDS_SQL
-from tallymesh.queries.inputs import ITEM_RANGE, STANDARD_SKETCH, edge_files
+from tallymesh.queries.inputs import (
+    COLORING_COEFFICIENTS,
+    ITEM_RANGE,
+    STANDARD_SKETCH,
+    edge_files,
+    item_files,
+)
 from tallymesh.reports import sketch, triangles
 from tallymesh.sources.tables import table_path
 
+_COUNTS = ("total_items", "range_items", "distinct_items", "domain_size")
+_MEASURES = (*_COUNTS, "f2", "f2_estimate", "avg_rel_error")
+
 
 def compare_triangle_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the median of five 4-colour estimates beside one estimate from 4 random edge parts."""
@@ -50,26 +62,47 @@ SELECT (SELECT count(*) FROM records) AS edge_records, 4 AS colors, 1 AS runs, '
     (SELECT count(*) FROM ({sql.triangles_of("edges")})) AS triangles"""
 
 
-def _sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgraph_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the edge files' triangles in subgraphs that hold a tenth of the edges at most."""
+    report = triangles.subgraph_budget_report(
+        spark,
+        edge_files(spark, data_dir),
+        new_output_path(spark, "subgraph-report"),
+        budget=Fraction(1, 10),
+        on_error="quarantine",
+        coloring=AffineColoring(1, COLORING_COEFFICIENTS[:1]),
+    )
+    return report.drop("input_path", "ms")
+
+
+def _sketch_report(spark: SparkSession, source: str, source_format: str) -> DataFrame:
     return sketch.stream_sketch_report(
         spark,
         STANDARD_SKETCH.depth,
         STANDARD_SKETCH.width,
         *ITEM_RANGE,
         k=20,
-        source=table_path(data_dir, "item_lines"),
+        source=source,
         output=new_output_path(spark, "sketch-report"),
         on_error="quarantine",
+        source_format=source_format,
     )
 
 
 def stream_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text stream up to ten million items; report counts, F2 and the top-20 error."""
-    counts = ["total_items", "range_items", "distinct_items", "domain_size"]
-    return _sketch_report(spark, data_dir).select(*counts, "f2", "f2_estimate", "avg_rel_error")
+    return _sketch_report(spark, table_path(data_dir, "item_lines"), "archive").select(*_MEASURES)
 
 
 def stream_top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text stream up to ten million items; list the top 20 beside their estimates."""
-    listing = _sketch_report(spark, data_dir).selectExpr("inline(top_items)")
-    return listing.select("item", "item_rank", "freq", "est_freq")
+    report = _sketch_report(spark, table_path(data_dir, "item_lines"), "archive")
+    return report.selectExpr("inline(top_items)").select("item", "item_rank", "freq", "est_freq")
+
+
+def text_files_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sketch report over plain text files, a batch each; the top 20 come rarest first."""
+    report = _sketch_report(spark, item_files(spark, data_dir), "text")
+    listings = {"item": "top_items", "freq": "top_freqs", "est_freq": "top_estimates"}
+    rarest_first = (f"reverse(top_items.{field}) AS {name}" for field, name in listings.items())
+    return report.selectExpr(*_MEASURES, *rarest_first)

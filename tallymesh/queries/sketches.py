@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.operators import heavy_items, moments, sketches
+from tallymesh.operators import heavy_items, moments, ranges, sketches
 from tallymesh.operators.frequencies import filter_range, item_frequencies
 from tallymesh.plans.scratch import new_output_path
 from tallymesh.queries import sql
@@ -15,6 +15,7 @@ from tallymesh.queries.inputs import (
     WIDE_SKETCH,
     dated_arrivals,
     shared_hashing,
+    written,
 )
 from tallymesh.sources.tables import read_table
 from tallymesh.storage.sketch_archive import load_sketches, save_sketches
@@ -122,3 +123,11 @@ def sketch_hub_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 busiest vertices of a raw edge table with a sketch of its edge ends."""
     records = read_table(spark, data_dir, "graph_edges")
     return heavy_items.sketch_hub_vertices(records, WIDE_SKETCH, k=20)
+
+
+def sketch_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small summary of each stream, and answer the settings' ranges from those alone."""
+    summaries = ranges.range_summaries(read_table(spark, data_dir, "item_arrivals"), ["port"])
+    requests = read_table(spark, data_dir, "sketch_settings")
+    answered = ranges.estimate_range_counts(written(summaries, "range-summaries"), requests, ["port"])
+    return answered.select("setting_id", "total_items", "est_range_items")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.functions.colorings import AffineColoring, RandomColoring
-from tallymesh.operators import baskets, closure, clustering, subgraphs, triangles
+from tallymesh.operators import baskets, closure, clustering, recommendations, subgraphs, triangles
 from tallymesh.queries import sql
 from tallymesh.queries.inputs import COLORING_COEFFICIENTS, written
 from tallymesh.sources.tables import read_table
@@ -168,3 +168,23 @@ SELECT pair_id,
 FROM candidate_pairs
 LEFT JOIN shared USING (pair_id)
 LEFT JOIN neighbors ON vertex = src AND neighbor = dst"""
+
+
+def link_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend to every vertex the five missing links that would close the most triangles."""
+    return recommendations.link_recommendations(read_table(spark, data_dir, "graph_edges"), k=5)
+
+
+LINK_RECOMMENDATIONS_SQL = f"""
+WITH {sql.EDGES},
+arcs AS (SELECT src, dst FROM edges UNION ALL SELECT dst, src FROM edges),
+shared AS (
+    SELECT a.dst AS vertex, b.dst AS candidate, count(*) AS common_neighbors
+    FROM arcs a JOIN arcs b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL
+)
+SELECT vertex, candidate,
+    (row_number() OVER (PARTITION BY vertex ORDER BY common_neighbors DESC, candidate))::INT
+        AS candidate_rank,
+    common_neighbors
+FROM shared ANTI JOIN arcs ON vertex = src AND candidate = dst
+QUALIFY candidate_rank <= 5"""

@@ -5,17 +5,22 @@ line fails the job, unless ``on_error`` is ``"quarantine"``, which copies such l
 ``<output>/quarantine`` and goes on. Running times exclude the loading.
 """
 
+import math
 import time
 from collections.abc import Callable
+from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_choice, require_integer, require_positive
-from tallymesh.functions.colorings import RandomColoring
+from tallymesh.functions.colorings import Coloring, RandomColoring
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.operators.estimates import approx_triangles_by_partitions, median_triangle_estimate
-from tallymesh.operators.subgraphs import exact_triangles_by_colors
+from tallymesh.operators.graph import Graph
+from tallymesh.operators.subgraphs import exact_triangles_by_colors, largest_subgraphs, subgraph_counts
+from tallymesh.operators.triangles import count_triangles
 from tallymesh.plans.combining import one_row
 from tallymesh.plans.scratch import Sized, snapshot, temporary_snapshots
 from tallymesh.reports.output import require_no_report, write_report
@@ -26,6 +31,8 @@ APPROXIMATE = 0
 EXACT = 1
 METHODS = {APPROXIMATE: "approximate", EXACT: "exact"}
 
+MAX_COLORS = 32
+
 
 def _check(spark: SparkSession, runs: int, path: str, output: str, on_error: str) -> None:
     require_positive(runs=runs)
@@ -109,11 +116,13 @@ def triangle_report(
     output: str,
     on_error: str = "fail",
     seed: int = DEFAULT_SEED,
+    by_subgraph: bool = False,
 ) -> DataFrame:
     """Report the median of ``runs`` colouring estimates (mode 0) or the exact count (mode 1).
 
     One row: ``input_path, edge_records, colors, runs, seed, method, triangles, ms_per_run``. The
-    exact count is the same every time, so it runs once whatever ``runs`` is.
+    exact count is the same every time, so it runs once whatever ``runs`` is. It searches the whole
+    graph at once or, ``by_subgraph``, each colour triple's subgraph alone, which ``colors`` bounds.
     """
     coloring = RandomColoring(colors, seed)
     require_integer(mode=mode)
@@ -121,10 +130,12 @@ def triangle_report(
     _check(spark, runs, path, output, on_error)
     with temporary_snapshots():
         records = _load_records(spark, path, output, on_error)
-        if mode == EXACT:
+        if mode == EXACT and by_subgraph:
             triangles, ms_per_run = _timed(
-                lambda: exact_triangles_by_colors(records.frame, coloring), "triangles"
+                lambda: exact_triangles_by_colors(records.frame, coloring, True), "triangles"
             )
+        elif mode == EXACT:
+            triangles, ms_per_run = _timed(lambda: count_triangles(records.frame), "triangles")
         else:
             triangles, total_ms = _timed(
                 lambda: median_triangle_estimate(records.frame, coloring, runs), "estimate"
@@ -138,3 +149,51 @@ def triangle_report(
         ms_per_run=ms_per_run,
     )
     return write_report(report, output)
+
+
+def subgraph_budget_report(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    budget: int | Fraction | None = None,
+    colors: int | None = None,
+    on_error: str = "fail",
+    seed: int = DEFAULT_SEED,
+    coloring: Coloring | None = None,
+) -> DataFrame:
+    """Count triangles exactly, each colour triple's subgraph alone, and report every subgraph.
+
+    One row per subgraph with an edge: ``c1, c2, c3, edges, triangles``, and then ``colors, fits,
+    total_triangles, input_path, ms``, which are the same in all rows.
+
+    Args:
+        budget: The most edges that a subgraph should have, or that as a ``Fraction`` of all edges,
+            rounded up. The fewest colours that keep it are used; if ``MAX_COLORS`` do not, those
+            are used and ``fits`` is false.
+        colors: The number of colours, instead of a budget.
+        coloring: The colouring whose number of colours is varied; by default a random one.
+    """
+    if (budget is None) == (colors is None):
+        raise ValueError("give either a budget or a number of colors")
+    if colors is None:
+        require_positive(budget=budget.numerator if isinstance(budget, Fraction) else budget)
+    widest = replace(coloring or RandomColoring(1, seed), colors=MAX_COLORS if budget else colors)
+    _check(spark, 1, path, output, on_error)
+    with temporary_snapshots():
+        records = _load_records(spark, path, output, on_error).frame
+        started = time.perf_counter()
+        edges, fitting = Graph.of(records).edges, [widest.colors]
+        if budget:
+            limit = math.ceil(budget * edges.rows) if isinstance(budget, Fraction) else budget
+            sizes = largest_subgraphs(edges.frame, widest)
+            fitting = [count for count, largest in sizes.items() if largest <= limit]
+        chosen = replace(widest, colors=min(fitting, default=widest.colors))
+        counts = snapshot(subgraph_counts(edges.frame, chosen), total=F.sum("triangles"))
+        summary = {
+            "colors": F.lit(chosen.colors),
+            "fits": F.lit(bool(fitting)),
+            "total_triangles": F.lit(counts.stats["total"]).cast("long"),
+            "input_path": F.lit(path),
+            "ms": F.lit((time.perf_counter() - started) * 1000),
+        }
+        return write_report(counts.frame.withColumns(summary), output)

@@ -257,3 +257,25 @@ class Expected:
         sketch = naive.Sketch(Counter(items), STANDARD)
         for rank, (item, freq) in enumerate(naive.top_items(items, 20), 1):
             yield item, rank, freq, sketch.estimate(item)
+
+    def text_files_sketch_report(self):
+        top = list(self.stream_top_k_report())[::-1]
+        listings = ([row[field] for row in top] for field in (0, 2, 3))
+        return [(*self.stream_sketch_report()[0], *listings)]
+
+    def sketch_range_counts(self):
+        for setting_id, _, _, left, right, _, port in self._fetch("FROM sketch_settings"):
+            is_valid = None not in (left, right, port) and left <= right
+            yield setting_id, sum(row[0] == port for row in self.arrivals) if is_valid else None
+
+    def subgraph_budget_report(self):
+        def triple(vertices, *more):
+            return tuple(sorted([*((1237 * v + 567) % 8191 % colors for v in vertices), *more]))
+
+        edges = naive.simple(self.text_records)
+        for colors in range(1, 33):
+            sizes = Counter(triple(edge, third) for edge in edges for third in range(colors))
+            if fits := max(sizes.values(), default=0) <= -(-len(edges) // 10):
+                break
+        found = Counter(map(triple, naive.triangles(edges)))
+        return [(*key, size, found[key], colors, fits, found.total()) for key, size in sizes.items()]

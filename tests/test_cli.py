@@ -96,3 +96,13 @@ def test_standard_queries_are_listed_and_run_by_name(spark, data_root, tmp_path,
     assert "k_core: Prune the graph" in capsys.readouterr().out
     main(["query", "count_edges", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().edges > 0
+
+
+def test_the_exact_count_by_subgraph(run, edge_file):
+    assert run("triangles", 3, 1, 1, edge_file, "--by-subgraph")["triangles"] == 10
+
+
+def test_a_budget_that_the_whole_graph_keeps_needs_one_color(run, edge_file):
+    report = run("subgraphs", edge_file, "--budget", 10)
+    assert [report[name] for name in ("colors", "fits", "edges", "total_triangles")] == [1, True, 10, 10]
+    assert report["input_path"] == str(edge_file) and report["ms"] > 0

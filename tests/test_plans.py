@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 import tallymesh as tm
 from tallymesh.plans import scratch
-from tallymesh.plans.prefilter import KeyFilter
-from tallymesh.plans.ranking import number_rows
+from tallymesh.plans.ranking import number_rows, top_rows
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 from tallymesh.queries import frequencies, sketches
@@ -86,10 +85,22 @@ def test_a_hot_group_is_numbered_in_order(strained):
     assert rows(numbered) == rows(skewed.selectExpr("*", "if(key = 0, id div 3 + 1, 1)"))
 
 
-def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark):
-    wanted = spark.range(0, 100_000, 100)
-    kept = rows(KeyFilter(wanted, "id").matching_any(spark.range(100_000), "id"))
-    assert set(rows(wanted)) <= set(kept) and len(kept) < 1010
+def test_top_items_take_one_scan_and_no_sort_of_the_rows(spark, data_dir):
+    plan = final_plan(frequencies.top_k_items(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("query", [sketches.sketch_hub_vertices, sketches.sketch_frequency_changes])
+def test_rows_are_filtered_by_their_estimate_before_any_shuffle(spark, data_dir, query):
+    before_shuffle = final_plan(query(spark, data_dir)).split("Exchange hashpartitioning")[-1]
+    assert re.search(r"(Filter|BroadcastHashJoin).*sort_array", before_shuffle)
+    assert re.search("FileScan parquet \\[(src|item)#", before_shuffle)
+
+
+def test_each_group_is_cut_at_its_own_size(spark):
+    table = spark.range(100).selectExpr("id", "id % 2 AS key", "if(id % 2 = 0, 2, 1000) AS k")
+    top = top_rows(table, ["key"], [F.desc("id")], F.col("k"), "rank")
+    assert rows(top.groupBy("key").agg(F.min("id"), F.max("rank"))) == [(0, 96, 2), (1, 1, 50)]
 
 
 def test_snapshots_go_to_the_shared_folder_and_leave_with_their_scope(spark):
@@ -110,9 +121,15 @@ def test_a_kept_snapshot_passes_to_the_enclosing_scope(spark):
     assert not Path(urlparse(kept.folder.path).path).exists()
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+def test_even_a_single_machine_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_DIR):
         scratch.scratch_folder(spark, "anything")
+
+
+def test_results_go_to_the_chosen_output_folder(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(scratch.OUTPUT_DIR, str(tmp_path))
+    sketches.sketch_range_counts(session, data_dir)
+    assert list(tmp_path.glob("range-summaries-*/*.parquet"))

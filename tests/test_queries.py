@@ -48,6 +48,7 @@ SQL = {
     "top_triangle_vertices": triangles.TOP_TRIANGLE_VERTICES_SQL,
     "edge_support": triangles.EDGE_SUPPORT_SQL,
     "closing_triangles": triangles.CLOSING_TRIANGLES_SQL,
+    "link_recommendations": triangles.LINK_RECOMMENDATIONS_SQL,
     "approx_triangles_by_colors": estimates.COLORING_RUNS_SQL,
     "merge_edge_changes": changes.CHANGED_GRAPH_SQL,
     "triangle_count_update": changes.TRIANGLE_COUNT_UPDATE_SQL,
@@ -78,14 +79,16 @@ SQL = {
     "triangle_report_exact": reports.EXACT_TRIANGLE_REPORT_SQL,
 }
 
-# Learned scores have no single right value; the tests of the models measure them.
-SCORES = {"spam_score", "link_score"}
+# These have no single right value; the tests of the models and of the bounds measure them.
+SCORES = {"spam_score", "link_score", "est_range_items"}
 
 
 @pytest.fixture(scope="module", params=["generated", "empty", "odd"])
-def outcome(request, spark, strained, data_root, tmp_path_factory):
+def outcome(request, spark, strained, tmp_path_factory):
     """The selected queries, started side by side, and the expectations for their tables."""
-    session, folder = spark, data_root / "sf0.001"
+    session = spark
+    if request.param == "generated":
+        folder = request.getfixturevalue("data_root") / "sf0.001"
     if request.param == "empty":
         folder = samples.write_tables(tmp_path_factory.mktemp("empty"), samples.empty_tables())
     if request.param == "odd":

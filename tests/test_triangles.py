@@ -7,8 +7,13 @@ from math import comb
 import pytest
 
 import tallymesh as tm
-from tallymesh.operators.baskets import IMPLICIT_BASKETS, cooccurrence_triangles
-from tallymesh.operators.changes import Surroundings, edge_events, triangle_count_update
+from tallymesh.operators.baskets import cooccurrence_triangles
+from tallymesh.operators.changes import (
+    edge_events,
+    surroundings,
+    triangle_count_update,
+    under_both_ends,
+)
 from tallymesh.operators.clustering import top_triangle_vertices
 from tallymesh.plans import limits
 from tests import naive, samples
@@ -101,7 +106,7 @@ def test_a_change_at_a_hub_leaves_most_of_its_edges_alone(spark):
     fan = frame(session, [(0, v) for v in range(1, 200)] + samples.band(range(1, 200), reach=1))
     changes = [(0, 7, False), (0, 500, True), (500, 90, True)]
     log = frame(session, [(i, *c, at(), at()) for i, c in enumerate(changes)], "edge_changes")
-    assert Surroundings(edge_events(log), fan).within(fan).count() <= 10
+    assert surroundings(edge_events(log), under_both_ends(fan)).distinct().count() <= 10
     assert rows(triangle_count_update(fan, log, triangles_before=198)) == [(2, 1, 198, 1, 2, 197)]
 
 
@@ -111,9 +116,10 @@ def basket_graph_size(session, baskets, block_size):
     return rows(cooccurrence_triangles(table, "basket", "item", block_size))
 
 
-def test_implicit_blocked_and_small_baskets_overlap_exactly(any_session):
+@pytest.mark.parametrize("large", [range(7, 16), [40, 35, 33, *[5] * 12]])
+def test_implicit_blocked_and_small_baskets_overlap_exactly(any_session, large):
     chance = random.Random(0)
-    sizes = [*range(7, 10 + IMPLICIT_BASKETS), *[3] * 60, 1]
+    sizes = [*large, *[3] * 60, 1]
     baskets = [chance.sample(range(90), size) for size in sizes] + [[500] * 9]
     edges = naive.simple(pair for basket in baskets for pair in combinations(basket, 2))
     expected = (len(naive.neighbors(edges)), len(edges), len(naive.triangles(edges)))
@@ -126,6 +132,25 @@ def test_the_pairs_of_a_giant_basket_are_never_listed(spark):
     assert basket_graph_size(spark, [range(size), [0, -1], [1, -1]], block_size=256) == [expected]
 
 
+def test_any_number_of_giant_baskets_stay_implicit(spark):
+    size, overlap = 20_000, 5_000
+    baskets = [range(start, start + size) for start in range(0, 150_000, size - overlap)]
+    edges, triangles = (10 * comb(size, n) - 9 * comb(overlap, n) for n in (2, 3))
+    assert basket_graph_size(spark, baskets, block_size=256) == [(155_000, edges, triangles)]
+
+
+def test_recommendations_around_a_hub_never_pair_its_neighbors(spark):
+    size = 100_000
+    star = spark.range(1, size + 1).selectExpr("0L AS src", "id AS dst")
+    best = tm.link_recommendations(star.union(frame(spark, [(1, 2), (2, 3), (2, 9)])), k=3)
+    assert best.count() == 3 * size
+    assert rows(best.where("vertex IN (1, 2, 50)")) == [
+        *[(1, 3, 1, 2), (1, 4, 3, 1), (1, 9, 2, 2)],
+        *[(2, 4, 1, 1), (2, 5, 2, 1), (2, 6, 3, 1)],
+        *[(50, 1, 1, 1), (50, 2, 2, 1), (50, 3, 3, 1)],
+    ]
+
+
 @pytest.mark.parametrize(
     "call",
     [
