@@ -56,4 +56,6 @@ def any_session(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of standard tables")
     return Path(os.environ["TEST_DATA_DIR"])
