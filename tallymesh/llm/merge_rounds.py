@@ -5,13 +5,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallymesh.llm.arrays import changes, owners_of
+from tallymesh.llm.arrays import changes, owners_of, scramble
 
 # A round merges once in each word, so a word of thousands of characters would be read thousands of
 # times. Whatever is left of one after so many rounds is finished, in the same order, from a heap.
 MAX_ROUNDS = 128
 
 _NO_MERGE = np.iinfo(np.int32).max
+_SLOT_BITS = 18
+
+
+def _leading_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -19,25 +24,36 @@ class MergeTable:
     """The pairs of symbols that merge. Lower ranks go first, and the leftmost among equals.
 
     Attributes:
-        pairs: ``left << 32 | right``, ascending, ending with a sentinel that no pair exceeds.
+        pairs: ``left << 32 | right``, in the order of ``hashes``. The last row is a sentinel.
+        hashes: A bijection of the pairs, ascending.
+        starts: The first row for each value of a hash's leading bits.
     """
 
     pairs: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, merges: list[tuple[int, int, int, int]]) -> "MergeTable":
         """The table of some ``(left, right, rank, result)``."""
-        rows = sorted((left << 32 | right, rank, result) for left, right, rank, result in merges)
-        pairs, ranks, results = np.array([*rows, (np.iinfo(np.int64).max, _NO_MERGE, 0)]).T
-        return cls(pairs.copy(), ranks.copy(), results.astype(np.int32))
+        rows = np.array([(left << 32 | right, rank, result) for left, right, rank, result in merges])
+        hashes = scramble(rows[:, 0].view(np.uint64))
+        pairs, ranks, results = np.vstack([rows[np.argsort(hashes)], (-1, _NO_MERGE, 0)]).T.copy()
+        hashes = np.append(np.sort(hashes), ~np.uint64(0))
+        starts = np.searchsorted(_leading_bits(hashes), np.arange(1 << _SLOT_BITS))
+        return cls(pairs, ranks, results.astype(np.int32), hashes, starts.astype(np.int32))
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The row of each pair, or that of the sentinel, -1."""
-        wanted = left.astype(np.int64) << 32 | right
-        rows = np.searchsorted(self.pairs, wanted)
-        return np.where(self.pairs[rows] == wanted, rows, -1).astype(np.int32)
+        wanted = scramble((left.astype(np.int64) << 32 | right).view(np.uint64))
+        rows = self.starts[_leading_bits(wanted)]
+        short = np.flatnonzero(self.hashes[rows] < wanted)
+        while short.size:
+            rows[short] += 1
+            short = short[self.hashes[rows[short]] < wanted[short]]
+        return np.where(self.hashes[rows] == wanted, rows, -1)
 
 
 def _finish_long_word(word: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:

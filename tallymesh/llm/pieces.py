@@ -7,6 +7,7 @@ the same as the library's.
 
 import os
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,8 @@ class PieceModel:
     def _symbols(self, words: pa.Array) -> np.ndarray:
         symbol_of = np.arange(_CODE_POINTS, dtype=np.int32) + len(self.surfaces)
         symbol_of[self.characters[0]] = self.characters[1]
-        return symbol_of[np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)]
+        spelling = pc.binary_join(as_lists(words.cast(pa.string()), [len(words)]), "")[0].as_py()
+        return symbol_of[np.frombuffer(spelling.encode("utf-32-le"), np.uint32)]
 
     def _spell_out(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some symbols, with bytes for those that are no piece, and how many each has."""
@@ -183,10 +185,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     except that ``decoded`` is replaced.
     """
 
+    # Spark would fuse a plain function with an encoder before it, and so encode every text twice.
     @F.arrow_udf("string")
-    def decode_ids(id_lists: pa.Array) -> pa.Array:
-        chunks = slices(id_lists.value_lengths().fill_null(0).to_numpy() + 1, _DECODE_IDS)
-        return pa.concat_arrays([model.decode(_without_nulls(id_lists[rows])) for rows in chunks])
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for chunk in slices(id_lists.value_lengths().fill_null(0).to_numpy() + 1, _DECODE_IDS):
+                yield model.decode(_without_nulls(id_lists[chunk]))
 
     return rows.withColumn("decoded", decode_ids("ids"))
 

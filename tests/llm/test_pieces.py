@@ -56,6 +56,7 @@ def test_round_trip_of_odd_rows(spark, model, library):
     expected = [(i, library.encode(text or ""), text or "", "extra") for i, text in rows]
     got = result.select("doc_id", "ids", "decoded", "key").collect()
     assert in_any_order(got) == in_any_order(expected)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("over_texts(") == 1
 
 
 def test_null_ids_and_empty_table(spark, model, library):
