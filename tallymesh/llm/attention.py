@@ -63,7 +63,8 @@ class ForwardPass:
 
     def gradients(self, labels: np.ndarray) -> Parameters:
         """The gradients of the mean cross-entropy."""
-        parameters, encoded, content, gate = self._parameters, self._encoded, self._content, self._gate
+        parameters = self._parameters
+        encoded, content, gate = self._encoded, self._content, self._gate
         at_logits = (sigmoid(self.logits) - labels) / len(labels)
         at_instances = self.attention * at_logits[self._bag]
         at_relevance = at_instances * ((encoded - self._pooled[self._bag]) @ parameters["output"])

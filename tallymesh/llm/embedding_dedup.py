@@ -88,6 +88,7 @@ def _in_tiles(
 ) -> DataFrame:
     """Run ``kernel`` so that each query of a ``list`` meets each of its members exactly once."""
     on = [*_COHORT, "list"]
+    tile = [*on, "query_tile", "member_tile"]
     roles = {"query": "member", "member": "query"}
     counts = (F.ceil(F.count_if(f"is_{role}") / tile_rows).alias(f"{role}_tiles") for role in roles)
     sizes = snapshot(visits.groupBy(*on).agg(*counts).where("query_tiles * member_tiles > 0"))
@@ -104,13 +105,13 @@ def _in_tiles(
         return _TILE_RESULT.empty_table() if is_empty else kernel(its_queries, its_members)
 
     # New names keep Spark from confusing the columns of the two sides.
-    left, right = (
-        side.toDF(*side.columns).groupBy(*on, "query_tile", "member_tile") for side in (queries, members)
-    )
+    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (queries, members))
     return left.cogroup(right).applyInArrow(on_tile, "node long, root long, links long")
 
 
-def _search(queries: pa.Table, members: pa.Table, index: ProductIndex, min_cosine: float) -> pa.Table:
+def _search(
+    queries: pa.Table, members: pa.Table, index: ProductIndex, min_cosine: float
+) -> pa.Table:
     """``node, root, links`` for the nodes that have links in one tile."""
     vectors, lists = unit(_matrix(members["vector"], index.dimensions)), _matrix(members["lists"])
     codes = _matrix(members["code"]).view(np.uint8)
@@ -135,11 +136,14 @@ def _search(queries: pa.Table, members: pa.Table, index: ProductIndex, min_cosin
             rooted = next(local_roots([links], len(links)))
             ends = np.searchsorted(rooted["node"].to_numpy(), np.concatenate([a, b]))
             gained = np.concatenate([block["copies"].to_numpy()[query], copies[member]])
-            found.append(rooted.append_column("links", pa.array(np.bincount(ends, gained), pa.int64())))
+            degrees = pa.array(np.bincount(ends, gained), pa.int64())
+            found.append(rooted.append_column("links", degrees))
     return pa.Table.from_batches(found, _TILE_RESULT)
 
 
-def _linked_nodes(nodes: Snapshot, index: ProductIndex, min_cosine: float, tile_rows: int) -> DataFrame:
+def _linked_nodes(
+    nodes: Snapshot, index: ProductIndex, min_cosine: float, tile_rows: int
+) -> DataFrame:
     """The digest, ``n_links`` and ``component_id`` of every node."""
     plain = nodes.frame.select("node", "copies", "vector", *_COHORT)
     schema = f"{plain.schema.toDDL()}, lists array<long>, code array<tinyint>, error double"
@@ -152,8 +156,8 @@ def _linked_nodes(nodes: Snapshot, index: ProductIndex, min_cosine: float, tile_
     forest = tiles.where("node != root").selectExpr("node a", "root b").distinct()
     labelled = with_components(nodes.select("node", "first_id", "copies", *_DIGEST), forest).frame
     degrees = tiles.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    return labelled.join(degrees, "node", "left").select(*_DIGEST, n_links.alias("n_links"), "component_id")
+    n_links = F.expr("copies - 1 + coalesce(links, 0) AS n_links")
+    return labelled.join(degrees, "node", "left").select(*_DIGEST, n_links, "component_id")
 
 
 def embedding_components(
@@ -184,7 +188,8 @@ def embedding_components(
         sample_rows: The most vectors that the index is trained on; all are indexed and searched.
         tile_rows: The queries, and the members, that a task holds. It does not affect the result.
     """
-    require_positive(list_rows=list_rows, subspaces=subspaces, sample_rows=sample_rows, tile_rows=tile_rows)
+    require_positive(list_rows=list_rows, subspaces=subspaces)
+    require_positive(sample_rows=sample_rows, tile_rows=tile_rows)
     if not (-1 <= min_cosine <= 1 and 0 <= recall <= 1):
         raise ValueError(f"min_cosine or recall is out of range: {min_cosine}, {recall}")
     rows = _usable(vectors)
@@ -215,10 +220,10 @@ def embedding_components(
 
 def _count_exactly(queries: pa.Table, members: pa.Table, min_cosine: float) -> pa.Table:
     vectors, nodes = unit(_matrix(members["vector"])), members["node"].to_numpy()[:, None]
-    links = [
-        ((vectors @ unit(_matrix(b["vector"])).T >= min_cosine) & (nodes != b["node"].to_numpy())).sum(0)
-        for b in _blocks(queries)
-    ]
+    links = []
+    for block in _blocks(queries):
+        is_near = vectors @ unit(_matrix(block["vector"])).T >= min_cosine
+        links.append((is_near & (nodes != block["node"].to_numpy())).sum(axis=0))
     return pa.table([queries["node"], queries["node"], np.concatenate(links)], schema=_TILE_RESULT)
 
 
@@ -232,7 +237,7 @@ def measure_recall(
     """
     require_positive(every=every)
     usable = _usable(vectors).dropna(subset=[*_DIGEST, "vec_id"])
-    visits = usable.select(F.col("vec_id").cast("long").alias("node"), "vector", *_COHORT).withColumns(
+    visits = usable.selectExpr("bigint(vec_id) AS node", "vector", *_COHORT).withColumns(
         {"list": F.lit(0), "is_query": F.col("node") % every == 0, "is_member": F.lit(True)}
     )
     tiles = _in_tiles(visits, partial(_count_exactly, min_cosine=min_cosine), TILE_ROWS)

@@ -151,7 +151,8 @@ def _count(blocks: DataFrame, model: KatzModel, cutoff: int) -> KatzModel:
         return pa.Table.from_pylist([_table_row(received, keys, counts) | {"histogram": histogram}])
 
     by_bucket = packed.send(blocks, count_block).groupBy("bucket")
-    table = _store(by_bucket.applyInArrow(count_bucket, _COUNTS_SCHEMA), model, _counts_table(order))
+    summed = by_bucket.applyInArrow(count_bucket, _COUNTS_SCHEMA)
+    table = _store(summed, model, _counts_table(order))
     bins = table.agg(*(F.sum(F.col("histogram")[count]) for count in range(last_bin + 1))).first()
     histogram = [ngrams or 0 for ngrams in bins]
     factors = good_turing_discounts(histogram, cutoff)
@@ -170,7 +171,8 @@ def _normalise(blocks: DataFrame, model: KatzModel, answers: Mapping[str, DataFr
         counts = evidence.counts(model.order)
         # Each occurrence adds its share, so that an n-gram's occurrences together count once.
         covered = evidence.probabilities(model.order - 1) / counts
-        terms = np.stack([np.ones(len(counts)), 1 - evidence.discounts(model.order, counts), covered])
+        freed = 1 - evidence.discounts(model.order, counts)
+        terms = np.stack([np.ones(len(counts)), freed, covered])
         keys, sums = packed.sum_by_key(evidence.block.contexts(model.order), terms.T)
         return packed.packets(block["block"], keys, model.buckets, sums)
 
@@ -187,10 +189,13 @@ def _normalise(blocks: DataFrame, model: KatzModel, answers: Mapping[str, DataFr
 def _fetch(blocks: DataFrame, model: KatzModel, order: int, contexts: bool) -> dict[str, DataFrame]:
     """Look up the n-grams, or the contexts, of one order for all blocks."""
     name = _contexts_table(order) if contexts else _counts_table(order)
-    keys_of = TokenBlock.contexts if contexts else TokenBlock.ngrams
+
+    def keys_of(row: Record) -> np.ndarray:
+        block = TokenBlock(row)
+        return block.contexts(order) if contexts else block.ngrams(order)
+
     table = blocks.sparkSession.read.schema(_TABLE_SCHEMA).parquet(f"{model.path}/{name}")
-    found = packed.look_up(blocks, lambda row: keys_of(TokenBlock(row), order), table, model.buckets)
-    return {name: settle(found).frame}
+    return {name: settle(packed.look_up(blocks, keys_of, table, model.buckets)).frame}
 
 
 def fit_katz(
@@ -214,7 +219,9 @@ def fit_katz(
         block_bytes: How much text a task holds at a time. It does not affect the result.
         bucket_tokens: The training tokens for each key range of a table. Nor does this.
     """
-    require_positive(order=order, cutoff=cutoff, block_bytes=block_bytes, bucket_tokens=bucket_tokens)
+    require_positive(
+        order=order, cutoff=cutoff, block_bytes=block_bytes, bucket_tokens=bucket_tokens
+    )
     path = path or scratch_folder(docs.sparkSession, "katz").path
     with temporary_snapshots():
         corpus = token_blocks(docs, block_bytes)
@@ -239,7 +246,7 @@ def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES
     """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every whole text.
 
     ``score`` is the text's log10 probability. ``base_score`` is the same under a unigram model that
-    adds one half to every count, as a yardstick, and ``n_known`` counts the tokens seen in training.
+    adds one half to every count, as a yardstick. ``n_known`` counts the tokens seen in training.
 
     Each row is scored on its own, also under a null or repeated ``doc_id``; an empty table gives
     no rows. A null or empty text is just its end mark. Other columns are ignored.

@@ -82,7 +82,8 @@ class LanguageModel:
         sums, counts = np.zeros((len(texts), _DIMENSIONS)), np.zeros((len(texts), 1))
         for row, text in enumerate(texts):
             for buckets in subwords(text):
-                sums[row] += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+                embedded = self.embeddings.take(buckets, axis=0)
+                sums[row] += np.ones(len(buckets), np.float32) @ embedded
                 counts[row] += len(buckets)
         return sums / counts.clip(min=1) @ self.output, counts
 
@@ -120,7 +121,8 @@ def _descend(
     bags = []
     for text, language in cases:
         buckets, counts = np.unique(np.concatenate(list(subwords(text))), return_counts=True)
-        bags.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32), language))
+        shares = (counts / counts.sum()).astype(np.float32)
+        bags.append((buckets.astype(np.int32), shares, language))
     schedule = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, bag in enumerate(schedule):
         buckets, shares, language = bags[bag]
@@ -135,7 +137,9 @@ def _descend(
         model.output[:] -= np.outer(hidden, rate / (_DIMENSIONS + hidden @ hidden) * error)
 
 
-def _calibrate(model: LanguageModel, cases: list[tuple[str, int]], precision: float) -> LanguageModel:
+def _calibrate(
+    model: LanguageModel, cases: list[tuple[str, int]], precision: float
+) -> LanguageModel:
     """Fit the confidence to unseen cases, and find the threshold that keeps ``precision``."""
     texts, truth = zip(*cases, strict=True)
     evidence = model.logits(texts)

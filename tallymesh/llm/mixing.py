@@ -5,7 +5,7 @@ children by weight; what a child cannot supply goes to its siblings, and only wh
 lacks goes to the siblings of the parent. A leaf then spends its budget on a prefix of its epochs,
 each of which is a seeded shuffle of its documents.
 
-The tree is a table like any other, so it may have millions of leaves, and no task sees a whole leaf.
+The tree is a table like any other, so it may have millions of leaves. No task sees a whole leaf.
 """
 
 import math
@@ -73,7 +73,7 @@ class Mixture:
     def __post_init__(self) -> None:
         amounts = (self.tokens or 0, self.fraction, self.max_epochs)
         if not self.levels or not all(0 <= amount < math.inf for amount in amounts):
-            raise ValueError("a mixture needs a level, and amounts that are finite and not negative")
+            raise ValueError("a mixture needs a level, and finite amounts of 0 or more")
 
 
 def _share_out(children: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def _share_out(children: DataFrame) -> DataFrame:
 
 
 def leaf_budgets(sizes: DataFrame, mixture: Mixture) -> Snapshot:
-    """``leaf, tokens, budget`` for the open leaves among ``leaf, tokens``; a leaf is a name array."""
+    """``leaf, tokens, budget`` of the open ones among ``leaf, tokens``, with arrays of names."""
     leaves = snapshot(sizes.where("tokens > 0"), tokens=F.sum("tokens"))
     paths = [F.slice("leaf", 1, depth + 1) for depth in range(len(mixture.levels))]
     steps = list(zip(mixture.levels, paths, strict=True))

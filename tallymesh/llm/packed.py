@@ -26,7 +26,7 @@ PACKETS = pa.schema(
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit values plane by plane, so that bytes that hardly vary cost next to nothing."""
+    """Compress 64-bit values plane by plane, so that bytes that hardly vary cost little."""
     planes = np.ascontiguousarray(values.T).reshape(-1, 1).view(np.uint8).T
     return zstandard.compress(planes.tobytes(), 1)
 
@@ -72,7 +72,7 @@ def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def packets(block: int, keys: np.ndarray, buckets: int, values: np.ndarray | None) -> pa.Table:
-    """Cut a block's ascending distinct keys, and their values if any, into a row for each bucket."""
+    """Cut a block's ascending distinct keys, and any values, into a row for each bucket."""
     bucket = _buckets_of(keys, buckets)
     begins = np.flatnonzero(changes(bucket))
     parts = list(map(slice, begins, [*begins[1:], len(keys)]))

@@ -76,7 +76,8 @@ class ProductIndex:
             ranks = np.outer(np.arange(lists.shape[1]) + 1, np.arange(cells.shape[1]) + 1)
             left, right = np.nonzero(ranks <= self.probes)
             best, costs = _least(costs[:, left] + distances[:, right], self.probes)
-            lists = np.take_along_axis(lists[:, left] * len(centroids) + cells[:, right], best, axis=1)
+            paired = lists[:, left] * len(centroids) + cells[:, right]
+            lists = np.take_along_axis(paired, best, axis=1)
         return lists
 
     def residuals(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:

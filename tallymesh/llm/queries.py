@@ -111,7 +111,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_domain() -> Column:
     """The domain that the standard recipe gives a document's source."""
-    listed = (F.when(F.col("source").isin(names), domain) for domain, names in DOMAIN_SOURCES.items())
+    source = F.col("source")
+    listed = (F.when(source.isin(names), domain) for domain, names in DOMAIN_SOURCES.items())
     return F.coalesce(*listed, F.lit("web"))
 
 
@@ -126,10 +127,10 @@ def standard_levels() -> list[Level]:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uses of documents in a mixture as large as the corpus, with up to two epochs of each."""
-    mixed = mix_sources(read_corpus_table(spark, data_dir), Mixture(standard_levels(), max_epochs=2))
-    return mixed.select(
-        "doc_id", source_domain().alias("domain"), "lang", "source", "epoch", "n_tokens", "leaf_budget"
-    )
+    mixture = Mixture(standard_levels(), max_epochs=2)
+    mixed = mix_sources(read_corpus_table(spark, data_dir), mixture)
+    leaf = [source_domain().alias("domain"), "lang", "source"]
+    return mixed.select("doc_id", *leaf, "epoch", "n_tokens", "leaf_budget")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen a third of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:

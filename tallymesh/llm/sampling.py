@@ -40,8 +40,8 @@ def labelled_sample(
         sizes = snapshot(known.groupBy("label").count())
         quota = max_rows / max(sizes.rows, 1)
         turn = uniform(F.lit(seed), "doc_id") * F.col("count")
-        drawn = lookup(known, sizes, ["label"]).withColumn("turn", turn).where(F.col("turn") < quota)
-        chosen = F.broadcast(drawn.orderBy("turn").limit(max_rows))
+        drawn = lookup(known, sizes, ["label"]).withColumn("turn", turn)
+        chosen = F.broadcast(drawn.where(F.col("turn") < quota).orderBy("turn").limit(max_rows))
 
         texts = docs.where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
         fetched = texts.select("doc_id", utf8("text").alias("bytes")).join(chosen, "doc_id")

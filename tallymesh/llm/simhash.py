@@ -151,7 +151,8 @@ def drop_near_duplicates(
 
     Of several rows with that id and one fingerprint, such as repeated rows, one stays.
     """
-    keyed = wrap(docs, **document_key(), doc_id=F.col("doc_id"), node=simhash("text", shingle_words))
+    node = simhash("text", shingle_words)
+    keyed = wrap(docs, **document_key(), doc_id=F.col("doc_id"), node=node)
     labelled = _label(keyed.drop("row"), max_distance, CROWDED_KEY)
     named = labelled.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = named.groupBy("doc", "node").agg(F.min("text_hash").alias("text_hash"))

@@ -79,13 +79,14 @@ def signature_sets(texts: list[bytes], spotting: Spotting) -> pa.ListArray:
     has_few = (np.bincount(text_of[is_common], minlength=len(texts)) < spotting.min_spots)[text_of]
     spots, is_content = np.flatnonzero(is_common | has_few), ~is_common | has_few
 
-    content, content_before = np.append(words.hashes[is_content], np.uint64(0)), offsets_of(is_content)
-    ends = content_before[np.cumsum(words.counts)][text_of[spots]]
+    content = np.append(words.hashes[is_content], np.uint64(0))
+    content_before, text_ends = offsets_of(is_content), np.cumsum(words.counts)
+    ends = content_before[text_ends][text_of[spots]]
     signatures = words.hashes[spots]
     for link in range(1, spotting.chain + 1):
         at = content_before[spots + 1] + link * spotting.distance - 1
         signatures = scramble(signatures) + content[np.where(at < ends, at, -1)]
-    by_text = np.split(signatures.view(np.int64), np.searchsorted(spots, np.cumsum(words.counts)[:-1]))
+    by_text = np.split(signatures.view(np.int64), np.searchsorted(spots, text_ends[:-1]))
     sets = [ordered[changes(ordered)] for ordered in map(np.sort, by_text)]
     return as_lists(np.concatenate(sets), lengths_of(sets))
 
@@ -137,7 +138,7 @@ def _postings(sets: DataFrame, min_likeness: float) -> DataFrame:
     partitions, and share one of their rarest signatures; frequent ones are so left out.
     """
     floor = min_likeness - _MARGIN
-    listed = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("spot"))
+    listed = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS spot")
     shared = settle(listed.groupBy("spot").count().where("count > 1"))
     counted = lookup(listed, shared, ["spot"], hot=HotKeys.among(shared.frame, ["spot"], "count"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"].alias("spots")
@@ -173,7 +174,7 @@ def _links(sets: DataFrame, min_likeness: float) -> DataFrame:
     first_links = _verified(led, sets, min_likeness)
 
     grouped = lookup(postings, connected_components(first_links), ["node"], "left")
-    members = settle(grouped.select("shelf", F.coalesce("component", "node").alias("cluster"), "node")).frame
+    members = settle(grouped.selectExpr("shelf", "nvl(component, node) AS cluster", "node")).frame
     clusters = members.drop("node").distinct()
     apart = clusters.toDF("shelf", "x").join(clusters.toDF("shelf", "y"), "shelf").where("x < y")
     for cluster, end in ("xa", "yb"):
@@ -194,7 +195,8 @@ def spot_components(
     """
     if not _MARGIN < min_likeness <= 1:
         raise ValueError(f"min_likeness must be above 0 and at most 1, got {min_likeness}")
-    signed = snapshot(fingerprint_documents(docs.select("doc_id", "text"), spotting).drop("text")).frame
+    texts = docs.select("doc_id", "text")
+    signed = snapshot(fingerprint_documents(texts, spotting).drop("text")).frame
     with temporary_snapshots() as scope:
         merged = signed.groupBy("fingerprint", "signatures").agg(F.min("doc_id").alias("first_id"))
         sets = settle(merged.withColumn("node", F.monotonically_increasing_id()))

@@ -25,6 +25,7 @@ from tallymesh.llm.frames import DOCUMENT, document_key, settle, unwrap, wrap
 from tallymesh.llm.suffix_buckets import window_runs
 from tallymesh.llm.suffix_sort import sort_suffixes, stands_alone
 from tallymesh.llm.texts import CHUNK_BYTES, text_slices, utf8
+from tallymesh.plans.combining import totals
 from tallymesh.plans.scratch import Snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
@@ -54,7 +55,8 @@ def _suspects(texts: DataFrame, length: int) -> Snapshot:
     # Joining on the place of lone runs, not on shared keys, keeps frequent keys out of the join.
     place = [*DOCUMENT, "start"]
     is_lone = (F.count("*") == 1) & ~F.bool_or("recurs")
-    by_key = runs.frame.groupBy("key").agg(is_lone.alias("lone"), *(F.min(c).alias(c) for c in place))
+    only_place = (F.min(name).alias(name) for name in place)
+    by_key = runs.frame.groupBy("key").agg(is_lone.alias("lone"), *only_place)
     shared = runs.frame.join(by_key.where("lone").select(*place), place, "anti")
     listed = F.collect_set(F.struct("start", "windows", "key")).alias("runs")
     suspects = settle(shared.groupBy(*DOCUMENT).agg(listed))
@@ -94,11 +96,11 @@ def _buckets(pieces: Snapshot, length: int, bucket_bytes: int) -> DataFrame:
     """Give every piece a ``bucket``, after splitting the keys that would overfill one."""
     levels, total = [], 0
     for band in (band for band in _BANDS if band <= length):
-        sizes = pieces.frame.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-        crowded = settle(sizes.where((F.col("size") > bucket_bytes) & (F.col("n") > 1)))
+        sizes = totals(["key"], pieces.frame.selectExpr("key", "size", "1 AS pieces"))
+        crowded = settle(sizes.where((F.col("size") > bucket_bytes) & (F.col("pieces") > 1)))
         if not crowded.rows:
             break
-        hot = HotKeys.among(crowded.frame, ["key"], "n")
+        hot = HotKeys.among(crowded.frame, ["key"], "pieces")
         by_crowding = partial(lookup, pieces.frame, crowded.select("key"), ["key"], hot=hot)
         levels.append(by_crowding("anti"))
         total += pieces.stats["size"]
@@ -140,8 +142,8 @@ def _covered_spans(suspects: DataFrame, cleared: DataFrame, length: int) -> Data
     bounds = F.col("bounds")
 
     def borders_a_gap(at: Column, i: Column) -> Column:
-        is_apart = F.when(i % 2 == 0, at > F.get(bounds, i - 1)).otherwise(at < F.get(bounds, i + 1))
-        return F.coalesce(is_apart, F.lit(True))
+        gap = F.when(i % 2 == 0, at - F.get(bounds, i - 1)).otherwise(F.get(bounds, i + 1) - at)
+        return F.coalesce(gap > 0, F.lit(True))
 
     def span(i: Column) -> Column:
         return F.struct(bounds[i].alias("start"), bounds[i + 1].alias("end"))

@@ -22,7 +22,9 @@ SPOKEN = "doc_id long, text string, lang string"
 
 
 def spoken(rng, language, words):
-    return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 3))) for _ in range(words)
+    )
 
 
 @pytest.fixture(scope="module")

@@ -29,7 +29,9 @@ def brute_force(vectors, labels):
 
 
 def table(spark, vectors, labels):
-    return documents(spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), VECTORS)
+    return documents(
+        spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), VECTORS
+    )
 
 
 def test_lookup_distances_and_probes_are_what_they_stand_for():
@@ -72,7 +74,9 @@ def test_dense_clusters_copies_and_chains_over_small_tiles(strained):
     cluster = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.965, rng)
     vectors = np.vstack([*chain, centres, cluster, np.repeat(cluster[:1], 100, axis=0)])
     labels = (np.arange(len(vectors)) % 50 == 49).astype(int)
-    result = embedding_components(table(strained, vectors, labels), recall=1, tile_rows=40).collect()
+    result = embedding_components(
+        table(strained, vectors, labels), recall=1, tile_rows=40
+    ).collect()
     links, component = brute_force(vectors, labels)
     expected = [(i, links[i], component[i], component[i] == i) for i in range(len(vectors))]
     assert sorted(map(tuple, result)) == expected
@@ -83,7 +87,9 @@ def test_odd_rows(spark):
     rows = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1e300, 1e299], 1), (2, [1e-300, 0.0], 1)]
+    rows += [
+        (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1e300, 1e299], 1), (2, [1e-300, 0.0], 1)
+    ]
     linked = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False)]
     result = embedding_components(documents(spark, rows, VECTORS)).collect()
     assert in_any_order(result) == in_any_order(alone + linked)

@@ -92,12 +92,16 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
     words = sorted({word for _, text in training for word in text.split()})
     texts = ["w1", *(f"w1 {word}" for word in [*words, "new"]), *(f"new {word}" for word in words)]
     rows = list(enumerate([*texts, "new", "new new"]))
-    scores = {rows[r.doc_id][1]: 10**r.score for r in score_katz(documents(spark, rows), model).collect()}
+    scores = {
+        rows[r.doc_id][1]: 10**r.score for r in score_katz(documents(spark, rows), model).collect()
+    }
 
     # After an unknown word come plain unigrams, which reveals how likely each word ends a text.
     probability = plain_model([text for _, text in training], 2)
     opening = probability(("begin",), b"new")
-    ending = {w: scores[f"new {w}"] / opening / probability((), w.encode()) for w in [*words, "new"]}
+    ending = {
+        w: scores[f"new {w}"] / opening / probability((), w.encode()) for w in [*words, "new"]
+    }
     after = scores["w1"] + sum(scores[f"w1 {word}"] / ending[word] for word in ending)
     assert after / probability(("begin",), b"w1") == pytest.approx(1, abs=1e-9)
 

@@ -14,7 +14,9 @@ TREE = [Level("domain", {"a": 3, "b": 1}), Level("lang"), Level("source")]
 
 
 def budgets(spark, sizes, levels=TREE, **settings):
-    table = spark.createDataFrame([(list(k), n) for k, n in sizes.items()], "leaf array<string>, tokens long")
+    table = spark.createDataFrame(
+        [(list(k), n) for k, n in sizes.items()], "leaf array<string>, tokens long"
+    )
     rows = leaf_budgets(table, Mixture(levels, **settings)).frame.collect()
     return {"".join(row.leaf): row.budget for row in rows}
 
@@ -28,13 +30,17 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert budgets(spark, short, tokens=800) == {"ae1": 50, "ae2": 70, "af1": 480, "be1": 200}
     short |= {"af1": 80}
     assert budgets(spark, short, tokens=800) == {"ae1": 50, "ae2": 70, "af1": 80, "be1": 600}
-    assert budgets(spark, short, tokens=10**9, max_epochs=1.5) == {k: n * 1.5 for k, n in short.items()}
+    assert budgets(
+        spark, short, tokens=10**9, max_epochs=1.5
+    ) == {k: n * 1.5 for k, n in short.items()}
 
 
 def test_branch_weights_sizes_exclusion_and_rounding(spark):
     levels = [Level("lang", {"x": 0}), Level("source", {("e", "1"): 4}, size_exponent=0.5)]
     sizes = {"e1": 10_000, "e2": 10_000, "f1": 10_000, "f2": 40_000, "x1": 10_000}
-    assert budgets(spark, sizes, levels, tokens=2001) == {"e1": 801, "e2": 200, "f1": 333, "f2": 667}
+    assert budgets(spark, sizes, levels, tokens=2001) == {
+        "e1": 801, "e2": 200, "f1": 333, "f2": 667
+    }
 
 
 def test_each_leaf_is_a_prefix_of_its_seeded_epochs(any_session):
@@ -45,12 +51,18 @@ def test_each_leaf_is_a_prefix_of_its_seeded_epochs(any_session):
     mixture = Mixture([Level("lang"), Level("source")], max_epochs=3, seed=7)
     result = mix_sources(docs, mixture).collect()
 
-    draws = docs.select("doc_id", *(F.xxhash64(F.lit(7), F.lit(e).cast("long"), "doc_id") for e in range(3)))
+    draws = docs.select(
+        "doc_id", *(F.xxhash64(F.lit(7), F.lit(e).cast("long"), "doc_id") for e in range(3))
+    )
     draws = {row[0]: row[1:] for row in draws.collect()}
     budget, expected = {row.source: row.leaf_budget for row in result}, []
     for source, left in budget.items():
-        members = [(i, len(text.split())) for i, text, _, its_source in rows if its_source == source]
-        for epoch, _, doc_id, size in sorted((e, draws[i][e], i, n) for e in range(3) for i, n in members):
+        members = [
+            (i, len(text.split())) for i, text, _, its_source in rows if its_source == source
+        ]
+        for epoch, _, doc_id, size in sorted(
+            (e, draws[i][e], i, n) for e in range(3) for i, n in members
+        ):
             if left > 0:
                 expected.append((doc_id, epoch, size))
                 left -= size
@@ -75,7 +87,9 @@ def test_odd_rows_and_empty_table(spark):
 def test_given_token_counts_and_bad_settings(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS source")
     mixture = Mixture([Level("source", {"0": 4})], tokens=500)
-    assert Counter(row.source for row in mix_sources(docs, mixture, F.lit(10)).collect()) == {"0": 40, "1": 10}
+    assert Counter(
+        row.source for row in mix_sources(docs, mixture, F.lit(10)).collect()
+    ) == {"0": 40, "1": 10}
     with pytest.raises(ValueError, match="weights"):
         Level("source", {"a": -1})
     with pytest.raises(ValueError, match="level"):

@@ -13,11 +13,16 @@ CLEAN, JUNK = range(60), range(100, 120)
 
 
 def write_tables(spark, folder, texts):
-    rows = [(i, text, "en" if i else None, f"src{(i or 0) % 2}", text and len(text)) for i, text in texts]
+    rows = [
+        (i, text, "en" if i else None, f"src{(i or 0) % 2}", text and len(text))
+        for i, text in texts
+    ]
     rows = [(*row[:4], row[4] or None) for row in rows]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(i in CLEAN)) for i in (*CLEAN[::2], *JUNK[::2])]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
 
 
 @pytest.fixture(scope="module")

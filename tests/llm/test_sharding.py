@@ -52,7 +52,9 @@ def test_the_plan_runs_no_python_and_no_single_task(spark):
 
 def test_files_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(500), 2, "id"), str(tmp_path / "shards"), 100)
-    files = [pq.read_table(p)["slot"].to_pylist() for p in tmp_path.glob("shards/shard=*/*.parquet")]
+    files = [
+        pq.read_table(p)["slot"].to_pylist() for p in tmp_path.glob("shards/shard=*/*.parquet")
+    ]
     assert sum(map(len, files)) == 500
     assert all(slots == list(range(slots[0], slots[0] + len(slots))) for slots in files)
     assert all(slots[0] % 100 == 0 for slots in files)

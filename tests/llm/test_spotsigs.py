@@ -31,7 +31,10 @@ def jaccard(left, right):
 
 
 def article(rng, words):
-    return [rng.choice(["the", "of", "a"]) if rng.random() < 0.3 else f"w{rng.randrange(30)}" for _ in range(words)]
+    return [
+        rng.choice(["the", "of", "a"]) if rng.random() < 0.3 else f"w{rng.randrange(30)}"
+        for _ in range(words)
+    ]
 
 
 def compared(spark, pairs, spotting=Spotting(), at_least=0.0):
@@ -54,7 +57,9 @@ def test_chains_by_hand(spark):
 def test_likeness_matches_plain_sets_and_prunes_by_size(spark):
     rng = random.Random(1)
     words = article(rng, 400)
-    pairs = [(" ".join(words), " ".join(words[:cut] + article(rng, 20))) for cut in range(0, 400, 50)]
+    pairs = [
+        (" ".join(words), " ".join(words[:cut] + article(rng, 20))) for cut in range(0, 400, 50)
+    ]
     exact = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
     assert compared(spark, pairs) == pytest.approx(exact)
     pruned = compared(spark, pairs, at_least=0.6)

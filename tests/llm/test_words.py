@@ -5,13 +5,17 @@ from hypothesis import strategies as st
 
 from tallymesh.llm.words import Words
 
-FRAGMENTS = st.sampled_from([b" ", b"\t", b"\r", b"\x0e", b"\0", b"a", b"b", b"8 bytes!", b"long" * 4])
+FRAGMENTS = st.sampled_from(
+    [b" ", b"\t", b"\r", b"\x0e", b"\0", b"a", b"b", b"8 bytes!", b"long" * 4]
+)
 
 
 @given(st.lists(st.lists(FRAGMENTS, max_size=30).map(b"".join) | st.binary(), max_size=8))
 def test_words_are_those_of_split_and_hashes_tell_them_apart(texts):
     words, plain = Words.of(texts), [word for text in texts for word in text.split()]
     assert list(words.counts) == [len(text.split()) for text in texts]
-    assert [words.data[at:][:size].tobytes() for at, size in zip(words.begins, words.lengths)] == plain
+    assert [
+        words.data[at:][:size].tobytes() for at, size in zip(words.begins, words.lengths)
+    ] == plain
     assert list(words.hashes) == [Words.of([word]).hashes[0] for word in plain]
     assert len(set(words.hashes)) == len(set(plain))
