@@ -38,7 +38,7 @@ class MergeTable:
     @classmethod
     def of(cls, merges: list[tuple[int, int, int, int]]) -> "MergeTable":
         """The table of some ``(left, right, rank, result)``."""
-        rows = np.array([(left << 32 | right, rank, result) for left, right, rank, result in merges])
+        rows = np.array([(left << 32 | right, *outcome) for left, right, *outcome in merges])
         hashes = scramble(rows[:, 0].view(np.uint64))
         pairs, ranks, results = np.vstack([rows[np.argsort(hashes)], (-1, _NO_MERGE, 0)]).T.copy()
         hashes = np.append(np.sort(hashes), ~np.uint64(0))

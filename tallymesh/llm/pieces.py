@@ -58,14 +58,15 @@ class PieceModel:
 
     def _distinct_words(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words, each with the spaces before it, and where each text's words begin."""
-        spaced = [b" " + text.replace(_SPACE_MARK.encode(), b" ") if text else b"" for text in texts]
+        mark = _SPACE_MARK.encode()
+        spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in texts]
         data, text_offsets = b"".join(spaced), offsets_of(lengths_of(spaced))
         is_space = np.frombuffer(data, np.uint8) == ord(" ")
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return words.dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
     def _symbols(self, words: pa.Array) -> np.ndarray:
@@ -75,7 +76,7 @@ class PieceModel:
         return symbol_of[np.frombuffer(spelling.encode("utf-32-le"), np.uint32)]
 
     def _spell_out(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some symbols, with bytes for those that are no piece, and how many each has."""
+        """The ids of some symbols, with bytes for those that are no piece, and their numbers."""
         is_foreign = symbols >= len(self.surfaces)
         code_points = (symbols[is_foreign] - len(self.surfaces)).astype("<u4")
         counts = np.ones(len(symbols), np.int64)
@@ -94,7 +95,8 @@ class PieceModel:
         offsets = offsets_of(counts)[offsets_of(lengths)]
         occurrences = words.indices.to_numpy()
         sizes = np.diff(offsets)[occurrences]
-        return as_lists(ids[spans(offsets[occurrences], sizes)], np.diff(offsets_of(sizes)[first_words]))
+        per_text = np.diff(offsets_of(sizes)[first_words])
+        return as_lists(ids[spans(offsets[occurrences], sizes)], per_text)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

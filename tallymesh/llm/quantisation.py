@@ -102,7 +102,11 @@ class ProductIndex:
 
 
 def _with_enough_probes(
-    index: ProductIndex, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator
+    index: ProductIndex,
+    sample: np.ndarray,
+    cosine: float,
+    recall: float,
+    random: np.random.Generator,
 ) -> ProductIndex:
     """Probe as many lists as it takes to find the hardest links: those just at the threshold.
 
