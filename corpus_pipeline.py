@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``; each is written to a folder of its name under ``output``."""
+    """Apply all stages to ``documents``; each is written to its own folder under ``output``."""
     output = output or new_output_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
