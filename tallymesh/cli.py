@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.functions.hashing import DEFAULT_SEED
+from tallymesh.plans.scratch import CHECKPOINT_DIR
 from tallymesh.queries.catalog import standard_queries
 from tallymesh.reports.sketch import (
     DEFAULT_THRESHOLD,
@@ -53,6 +54,7 @@ def _triangle_options() -> argparse.ArgumentParser:
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A report's arguments are named like the parameters of its function."""
     parser = argparse.ArgumentParser("tallymesh", description="Triangles and sketches on Spark.")
+    parser.add_argument("--checkpoint-dir", help=f"needed unless {CHECKPOINT_DIR} is set")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     edge_files = "a file, folder or glob of u,v lines"
 
@@ -73,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     count.set_defaults(report=triangle_report)
 
     subgraphs = commands.add_parser(
-        "subgraphs", parents=[_report_options()], help="count triangles in subgraphs of bounded size"
+        "subgraphs", parents=[_report_options()], help="count triangles in bounded subgraphs"
     )
     subgraphs.add_argument("path", help=edge_files)
     size = subgraphs.add_mutually_exclusive_group(required=True)
@@ -136,6 +138,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments and a missing input end with a message and status 2."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
+    if folder := arguments.pop("checkpoint_dir"):
+        _session().sparkContext.setCheckpointDir(folder)
     try:
         if report := arguments.pop("report", None):
             _print_report(report(_session(), **arguments))

@@ -51,9 +51,9 @@ def peel(
 ) -> pa.Table:
     """Remove a block's members in the order of their support; returns ``member, floor, groups``.
 
-    ``bounds`` says how high the ``level`` of a ``member`` can be, its ``support`` in all blocks, and
-    in one or more rows how many ``groups`` of that are this block's. Unlisted members have fallen.
-    Groups that break below ``lowest`` are not reported, and the peeling ends at ``highest``.
+    ``bounds`` says how high the ``level`` of a ``member`` can be, its ``support`` in all blocks,
+    and in one or more rows how many ``groups`` of that are this block's. Unlisted members have
+    fallen. Groups that break below ``lowest`` are not reported, and peeling ends at ``highest``.
     """
     ids, slots = np.unique(_joined(groups, *members), return_inverse=True)
     members_of = slots.reshape(len(members), -1)

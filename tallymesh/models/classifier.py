@@ -75,7 +75,7 @@ class Classifier:
         return Quality(positives, negatives, area)
 
     def save(self, spark: SparkSession, path: str, quality: Quality) -> None:
-        """Write the weights and their held-out quality to ``model.json`` in a folder without one."""
+        """Write the weights and their held-out quality to a new ``model.json`` in a folder."""
         model = {"weights": self.weights, "held_out": asdict(quality)}
         files.publish_text(spark, f"{path}/model.json", json.dumps(model, indent=2))
 

@@ -54,7 +54,7 @@ def _signature() -> Column:
 
 
 def _implicit_size(lines: DataFrame) -> int:
-    """The basket size, a power of two, from which implicit baskets leave the fewest pairs to list."""
+    """The basket size, a power of two, from which implicit baskets leave the fewest pairs."""
     tiered = lines.withColumn("tier", F.floor(F.log2("size")))
     listed = dict(tiered.groupBy("tier").agg(F.sum(F.col("size").cast("double"))).collect())
     if len(listed) == 1:
@@ -81,18 +81,21 @@ def _class_counts(classes: Sized, joined: DataFrame, listed: DataFrame) -> list[
         (pairs_among(ours) * theirs + pairs_among(theirs) * ours).alias("triangles"),
     )
 
-    ends = listed.select(F.stack(F.lit(2), "src", "dst_class", "dst", "src_class").alias("item", "src"))
+    # Listed edges join the class graph, counted per item and far class, and per pair of classes.
+    ends = listed.selectExpr("stack(2, src, dst_class, dst, src_class) AS (item, src)")
     fans = snapshot(ends.where("src < 0").groupBy("item", "src").count()).frame
-    serials = snapshot(fans.select("item").distinct().withColumn("dst", F.monotonically_increasing_id()))
-    between = listed.where("src_class < 0 AND dst_class < 0").groupBy(*ordered_ends("src_class", "dst_class"))
+    serial = F.monotonically_increasing_id().alias("dst")
+    serials = snapshot(fans.select("item").distinct().select("item", serial))
+    classed = listed.where("src_class < 0 AND dst_class < 0")
+    between = classed.groupBy(*ordered_ends("src_class", "dst_class"))
     counted = snapshot(stack(lookup(fans, serials, ["item"]).drop("item"), between.count()))
 
     search = TriangleSearch.of(Graph(stack(joined, counted.frame.drop("count"))))
-    either_way = Sized(counted.frame.selectExpr("stack(2, src, dst, dst, src)", "count"), 2 * counted.rows)
+    both_ways = counted.frame.selectExpr("stack(2, src, dst, dst, src)", "count")
     corners, hubs = search.corners(), search.degrees.hubs
     for side in SIDES:
         one, other = side.split("_")
-        counts = either_way.renamed(col0=one, col1=other, count=side)
+        counts = Sized(both_ways.toDF(one, other, side), 2 * counted.rows)
         corners = lookup(corners, counts, [other], "left", hubs, also_on=[one])
     for corner in CORNERS:
         weights = classes.renamed(vertex=corner, weight=f"{corner}_weight")
@@ -101,7 +104,9 @@ def _class_counts(classes: Sized, joined: DataFrame, listed: DataFrame) -> list[
     return [in_one, in_two, into_one, corners.selectExpr(_ITEM_TRIANGLES)]
 
 
-def _size_with_implicit_baskets(listed: DataFrame, implicit: DataFrame, block_size: int) -> DataFrame:
+def _size_with_implicit_baskets(
+    listed: DataFrame, implicit: DataFrame, block_size: int
+) -> DataFrame:
     signed = snapshot(implicit.groupBy("item").agg(_signature())).frame
     weighed = signed.groupBy("signature").agg(F.count("*").alias("weight"))
     classes = snapshot(weighed.withColumn("class", -1 - F.monotonically_increasing_id()))
@@ -133,7 +138,7 @@ def cooccurrence_triangles(
     """One row, ``vertices, edges, triangles``, of the graph of integer items that share a basket.
 
     A basket with more than ``block_size`` different items is large. Any number of large baskets may
-    be kept implicit; the rest are cut into blocks of about that size. The result is exact either way.
+    be implicit; the rest are cut into blocks of about that size. The result is exact either way.
     """
     require_positive(block_size=block_size)
     lines = table.select(F.col(basket).alias("basket"), F.col(item).cast("long").alias("item"))

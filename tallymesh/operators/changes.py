@@ -82,8 +82,8 @@ def surroundings(changed: DataFrame, known: DataFrame) -> DataFrame:
     """A superset of the ``known`` edges, or events, that lie in a triangle with a ``changed`` edge.
 
     ``known`` lists them ``under_both_ends``, and only its rows under the ends of changed edges are
-    looked at; an edge may so come back twice. Under a hub, the other end must also be a neighbour of
-    a changed edge's other end, which rules out most of the hub's edges.
+    looked at; an edge may so come back twice. Under a hub, the other end must also be a neighbour
+    of a changed edge's other end, which rules out most of the hub's edges.
     """
     touched = snapshot(edge_ends(changed).distinct())
     nearby = snapshot(lookup(known, touched, ["vertex"], "semi")).frame

@@ -27,12 +27,13 @@ def sketch_hub_vertices(records: DataFrame, hashing: Hashing, k: int) -> DataFra
     sketch, rows = CountSketch(cells.frame, hashing), (cells.stats["hits"] or 0) // hashing.depth
 
     def leaders(estimates: DataFrame) -> DataFrame:
-        return top_rows(estimates.distinct(), (), [F.desc("est_freq"), F.asc("item")], k, "hub_rank")
+        order = [F.desc("est_freq"), F.asc("item")]
+        return top_rows(estimates.distinct(), (), order, k, "hub_rank")
 
     # No hub ranks behind the k-th vertex of a sample, so only the rows up to that one are shuffled.
     sample = ends.sample(min(1.0, _SAMPLE_ROWS / max(rows, 1)), seed=0).distinct()
     estimates = estimate_frequencies(sketch, ends)
-    for last in leaders(estimate_frequencies(sketch, sample)).where(F.col("hub_rank") == k).collect():
+    for last in leaders(estimate_frequencies(sketch, sample)).where(f"hub_rank = {k}").collect():
         is_tie_ahead = (F.col("est_freq") == last.est_freq) & (F.col("item") <= last.item)
         estimates = estimates.where((F.col("est_freq") > last.est_freq) | is_tie_ahead)
     hubs = leaders(estimates).select("item", "hub_rank", "est_freq")
@@ -57,9 +58,9 @@ def sketch_frequency_changes(
     minus the earlier one's is built in a single pass in which earlier rows weigh -1. A second pass
     asks the sketch about each row where it lies, and only the rows of big movers are shuffled.
     """
-    signed = counted_rows(items).select("item", F.when(is_later, 1).when(~is_later, -1).alias("change"))
-    total = signed.dropna().count()
-    difference = count_sketch(signed.dropna(), hashing, weight="change")
+    signed = items.select("item", F.when(is_later, 1).when(~is_later, -1).alias("change")).dropna()
+    total = signed.count()
+    difference = count_sketch(signed, hashing, weight="change")
     return (
         estimate_frequencies(difference, signed.select("item"))
         .where(F.abs("est_freq") >= min_share * total)

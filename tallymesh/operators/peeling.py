@@ -72,7 +72,8 @@ def _bounds(tallies: DataFrame, lowest: int) -> DataFrame:
     """``member, tallies, support, level`` from rows ``member, floor, groups, block``."""
     listed = F.collect_list(F.struct("floor", "groups", "block")).alias("tallies")
     by_member = tallies.repartition("member").groupBy("member")
-    bounded = by_member.agg(listed, F.sum("groups").alias("support")).withColumn("h", F.expr(_H_INDEX))
+    summed = by_member.agg(listed, F.sum("groups").alias("support"))
+    bounded = summed.withColumn("h", F.expr(_H_INDEX))
     return bounded.selectExpr("* EXCEPT (h)", f"if(h < {lowest}, 0, h) AS level")
 
 
@@ -92,15 +93,17 @@ def _settle(
         """The stored bounds, and the blocks that assumed higher ones."""
         outdated = "filter(tallies, tally -> tally.floor > level).block AS stale"
         stored = snapshot(bounds.selectExpr("*", outdated), stale=F.count_if(F.size("stale") > 0))
-        return stored, [row[0] for row in stored.frame.select(F.explode("stale")).distinct().collect()]
+        stale_blocks = stored.frame.select(F.explode("stale")).distinct().collect()
+        return stored, [block for (block,) in stale_blocks]
 
     counted = _memberships(blocks, members, "block").groupBy("member", "block")
-    untouched = counted.agg(F.count("*").alias("groups"), F.lit(highest).cast("long").alias("floor"))
+    untouched = counted.agg(F.count("*").alias("groups"), F.expr(f"{highest}L AS floor"))
     state, stale = store(_bounds(untouched, lowest))
     while stale and most_rounds > 0:
         runs_again = f"block IN ({', '.join(map(str, stale))})"
         is_concerned = F.expr(f"exists(tallies, tally -> tally.{runs_again})")
-        tallies = state.frame.where(is_concerned).selectExpr("member", "level", "support", "inline(tallies)")
+        concerned = state.frame.where(is_concerned)
+        tallies = concerned.selectExpr("member", "level", "support", "inline(tallies)")
         sent = tallies.where(runs_again).groupBy("block")
         fresh = (
             blocks.where(runs_again)

@@ -25,7 +25,9 @@ def range_summaries(items: DataFrame, by: Sequence[str]) -> DataFrame:
     return counted_rows(items, by).groupBy(*by).agg(F.count("*").alias("total_items"), summary)
 
 
-def estimate_range_counts(summaries: DataFrame, requests: DataFrame, by: Sequence[str]) -> DataFrame:
+def estimate_range_counts(
+    summaries: DataFrame, requests: DataFrame, by: Sequence[str]
+) -> DataFrame:
     """Add ``total_items, est_range_items`` to requests ``*by, range_left, range_right``.
 
     Bounds are included. Both are 0 for an unknown stream, and null if a key or a bound is null or
@@ -42,5 +44,5 @@ def estimate_range_counts(summaries: DataFrame, requests: DataFrame, by: Sequenc
     }
     return lookup(requests, spread, by, "left").selectExpr(
         *(f"`{name}`" for name in requests.columns),
-        *(f"if({is_valid}, coalesce({answer}, 0), NULL) AS {name}" for name, answer in answers.items()),
+        *(f"if({is_valid}, nvl({value}, 0), NULL) AS {name}" for name, value in answers.items()),
     )

@@ -18,6 +18,7 @@ from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
 _MASK_BITS = 62
+_POWERS = f"array({', '.join(f'{1 << bit}L' for bit in range(_MASK_BITS + 1))})"
 
 
 def _masked_vertices(graph: Graph, k: int) -> Sized:
@@ -30,10 +31,11 @@ def _masked_vertices(graph: Graph, k: int) -> Sized:
     marked = degrees.frame.join(masks, "vertex", "left").join(bits, "vertex", "left")
     vertices = snapshot(marked.fillna(0, ["mask", "bit"])).frame
 
-    choices = f"explode(transform(sequence(0, {_MASK_BITS}), n -> shiftleft(1L, n) - 1)) AS hubs"
+    choices = f"explode(transform({_POWERS}, power -> power - 1)) AS hubs"
     paths = "if(bit & hubs = 0, pow(degree, 2), 0)"
     roll_entries = f"{k + 2} * (pow(2, bit_count(mask & hubs)) - 1)"
-    costs = vertices.selectExpr("*", choices).groupBy("hubs").agg(F.expr(f"sum({paths} + {roll_entries})"))
+    by_choice = vertices.selectExpr("*", choices).groupBy("hubs")
+    costs = by_choice.agg(F.expr(f"sum({paths} + {roll_entries})"))
     hubs = min(costs.collect(), key=lambda row: (row[1], row[0]), default=[0])[0]
     return Sized(vertices, degrees.rows).select(
         "vertex", "degree", f"bit & {hubs}L <> 0 AS is_hub", f"mask & {hubs}L AS mask"
@@ -42,20 +44,24 @@ def _masked_vertices(graph: Graph, k: int) -> Sized:
 
 def _subsets(mask: str) -> Column:
     """A row for each non-empty subset of the bits of a mask, as ``roll``."""
-    bits = f"filter(transform(sequence(0, {_MASK_BITS}), n -> shiftleft(1L, n)), b -> b & {mask} > 0)"
-    subsets = f"aggregate({bits}, array(0L), (sets, b) -> concat(sets, transform(sets, s -> s | b)))"
+    doubled = "(sets, bit) -> concat(sets, transform(sets, old -> old | bit))"
+    subsets = f"aggregate(filter({_POWERS}, bit -> bit & {mask} > 0), array(0L), {doubled})"
     return F.expr(f"explode(array_remove({subsets}, 0L)) AS roll")
 
 
 def _through_hubs_alone(vertices: Sized, arcs: DataFrame, k: int) -> DataFrame:
     """``vertex, candidate, hubs``: at least the first ``k`` strangers on each roll of a vertex."""
     entries = vertices.frame.where("mask > 0").select("vertex", "degree", "mask", _subsets("mask"))
-    rolls = snapshot(number_rows(entries, ["roll"], "vertex", "place", HotKeys.of(entries, ["roll"])))
+    rolls = snapshot(
+        number_rows(entries, ["roll"], "vertex", "place", HotKeys.of(entries, ["roll"]))
+    )
 
     # A stranger comes at the head of a roll, or soon after the vertex itself or a neighbour.
     sharing = arcs.selectExpr("*", "mask & neighbor_mask AS shared").where("shared > 0")
     asked = sharing.select("vertex", "degree", "mask", "neighbor", _subsets("shared"))
-    neighbors = lookup(asked, rolls.select("vertex AS neighbor", "roll", "place"), ["neighbor", "roll"])
+    neighbors = lookup(
+        asked, rolls.select("vertex AS neighbor", "roll", "place"), ["neighbor", "roll"]
+    )
     taken = stack(rolls.frame.withColumn("place", F.lit(0)), rolls.frame, neighbors)
     following = F.expr(f"explode(sequence(place + 1, place + {k})) AS place")
     wanted = taken.where(f"place <= degree + {k}").select("vertex", "mask", "roll", following)
@@ -79,18 +85,17 @@ def link_recommendations(records: DataFrame, k: int = 5) -> DataFrame:
     )
     arcs = snapshot(lookup(both_ways, vertices, ["vertex"], hot=hot)).frame
 
-    around = arcs.where("NOT is_hub AND degree > 1").selectExpr(
-        "vertex AS group", "degree AS size", "struct(neighbor AS id, neighbor_mask AS mask) AS member"
-    )
-    paths = pairs_within(around).selectExpr(
-        "one.id AS vertex", "other.id AS candidate", "bit_count(one.mask & other.mask) hubs", "1 paths"
-    )
+    member = "struct(neighbor AS id, neighbor_mask AS mask) AS member"
+    around = arcs.where("NOT is_hub AND degree > 1")
+    pairs = pairs_within(around.selectExpr("vertex AS group", "degree AS size", member))
+    shared_hubs = "bit_count(one.mask & other.mask) AS hubs"
+    paths = pairs.selectExpr("one.id AS vertex", "other.id AS candidate", shared_hubs, "1 AS paths")
     linked = arcs.selectExpr("vertex", "neighbor AS candidate", "1 AS links")
     scored = (
         stack(paths, _through_hubs_alone(vertices, arcs, k), linked)
         .where("vertex <> candidate")
         .groupBy("vertex", "candidate")
-        .agg(F.expr("count(paths) + max(hubs) AS common_neighbors"), F.expr("count(links) AS links"))
+        .agg(F.expr("count(paths) + max(hubs) common_neighbors"), F.count("links").alias("links"))
         .where("links = 0")
     )
     order = [F.desc("common_neighbors"), F.asc("candidate")]

@@ -97,7 +97,7 @@ def exact_triangles_by_colors(
 
 
 def _subgraph_sizes(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
-    """``colors, c1, c2, c3, edges`` of simple edges, which are counted by colours and not copied."""
+    """``colors, c1, c2, c3, edges`` of simple edges, counted by their colours, not copied."""
     ends = [value for c in colorings for value in (F.lit(c.colors), *_colors(c, 0, "src", "dst"))]
     colored = edges.select(F.stack(F.lit(len(colorings)), *ends).alias("colors", "one", "other"))
     pairs = colored.groupBy("colors", "one", "other").agg(F.count("*").alias("edges"))

@@ -22,7 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 OUTPUT_DIR = "spark.tallymesh.outputDir"
 
 # Snapshots hold mostly distinct values and are read only after their write has returned. Small row
-# groups, measured from the first row on, bound the memory of writers and readers even for wide rows.
+# groups, measured from the first row on, bound the memory that even very wide rows take.
 PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),

@@ -82,5 +82,5 @@ def line_archive(spark: SparkSession, data_dir: str) -> Archive:
 
 
 def backfill(job: Job, archive: Archive) -> Job:
-    """Feed an archive to a job, which stops after the first slice and resumes from its checkpoint."""
+    """Feed an archive to a job, which stops after one slice and resumes from its checkpoint."""
     return job.consume(archive.first(1)).consume(archive)

@@ -129,5 +129,6 @@ def sketch_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary of each stream, and answer the settings' ranges from those alone."""
     summaries = ranges.range_summaries(read_table(spark, data_dir, "item_arrivals"), ["port"])
     requests = read_table(spark, data_dir, "sketch_settings")
-    answered = ranges.estimate_range_counts(written(summaries, "range-summaries"), requests, ["port"])
+    stored = written(summaries, "range-summaries")
+    answered = ranges.estimate_range_counts(stored, requests, ["port"])
     return answered.select("setting_id", "total_items", "est_range_items")

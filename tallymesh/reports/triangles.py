@@ -19,7 +19,11 @@ from tallymesh.functions.colorings import Coloring, RandomColoring
 from tallymesh.functions.hashing import DEFAULT_SEED
 from tallymesh.operators.estimates import approx_triangles_by_partitions, median_triangle_estimate
 from tallymesh.operators.graph import Graph
-from tallymesh.operators.subgraphs import exact_triangles_by_colors, largest_subgraphs, subgraph_counts
+from tallymesh.operators.subgraphs import (
+    exact_triangles_by_colors,
+    largest_subgraphs,
+    subgraph_counts,
+)
 from tallymesh.operators.triangles import count_triangles
 from tallymesh.plans.combining import one_row
 from tallymesh.plans.scratch import Sized, snapshot, temporary_snapshots

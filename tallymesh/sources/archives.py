@@ -47,8 +47,8 @@ class Archive:
     @classmethod
     def in_file_order(cls, table: DataFrame, batch_rows: int | None = None) -> "Archive":
         """A table that comes straight from Parquet, for jobs to which the order does not matter."""
-        placed = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-        return cls(placed, ("_file", "_index"), batch_rows)
+        place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+        return cls(table.withColumns(place), list(place), batch_rows)
 
     def first(self, slices: int) -> "Archive":
         """The same archive, as far as its first so many slices."""
@@ -63,7 +63,8 @@ class Archive:
         slices = max(DEFAULT_LOADS, math.ceil(rows / batch_rows))
         plain = ((F.unix_micros(n) if self._is_time(n) else F.col(n)).alias(n) for n in self.order)
         share = min(1.0, slices * _SAMPLE_ROWS_PER_SLICE / max(rows, 1))
-        ranges = self.table.select(*plain).sample(share, seed=0).repartitionByRange(slices, *self.order)
+        sample = self.table.select(*plain).sample(share, seed=0)
+        ranges = sample.repartitionByRange(slices, *self.order)
         starts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*self.order))).collect()
         return [None, *sorted(tuple(start) for _, start in starts)[1:], None] if rows else []
 

@@ -37,10 +37,10 @@ def read_parquet_stream(
 def read_line_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of ``line`` from ``socket://host:port``, or of ``file_name, line, file`` from a path.
+    """A stream of ``line`` from ``socket://host:port``, or ``file_name, line, file`` from a path.
 
-    ``file`` tells all files apart and sorts them by age. A socket cannot repeat what it has sent, so
-    only jobs that read files can resume after a stop.
+    ``file`` tells all files apart and sorts them by age. A socket cannot repeat what it has sent,
+    so only jobs that read files can resume after a stop.
     """
     if not source.startswith(SOCKET_PREFIX):
         age = F.lpad(F.unix_millis("_metadata.file_modification_time"), 19, "0")

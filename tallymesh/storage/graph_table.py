@@ -40,8 +40,8 @@ class GraphTable:
 
     def merge(self, load: str, log: DataFrame) -> bool:
         """Apply a load of changes and set its unusable rows aside, unless it is already applied."""
-        unusable = log.where(~is_usable_change())
-        return self.store.apply(load, {DECIDING_CHANGES: edge_events(log), UNUSABLE_CHANGES: unusable})
+        events, unusable = edge_events(log), log.where(~is_usable_change())
+        return self.store.apply(load, {DECIDING_CHANGES: events, UNUSABLE_CHANGES: unusable})
 
     def edges(self) -> DataFrame:
         """``src, dst, changed_at`` after all applied loads."""

@@ -67,7 +67,7 @@ class Store:
     """The tables under ``path``, which one job at a time may write.
 
     A second job fails to commit. If both commit in the very same instant, that is certain only
-    where a rename never replaces a file, as on HDFS; local disks and object stores do not promise it.
+    where a rename never replaces a file, as on HDFS, and not on local disks or object stores.
 
     ``settings`` are the parameters that give the stored data its meaning. They are saved with the
     first commit, and opening the store with different ones is refused. ``None`` accepts any.
@@ -145,8 +145,9 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = files.new_folder(self.spark, f"{self.path}/tables", table.name)
         self._written[folder.name] = folder
-        by = [table.folders_by] if table.folders_by else []
-        (rows.hint("rebalance", *by) if by else rows).write.parquet(folder.path, partitionBy=by or None)
+        if table.folders_by:
+            rows = rows.hint("rebalance", table.folders_by)
+        rows.write.parquet(folder.path, partitionBy=table.folders_by)
         return folder.name
 
     def _replace(self, table: Table, rows: DataFrame) -> list[_Part]:

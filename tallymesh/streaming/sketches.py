@@ -186,7 +186,8 @@ class HeavyHittersJob(SketchingJob):
         asked = stack(batch, self.candidates().select("item"))
         estimates = estimate_frequencies(CountSketch(cells.frame, self.hashing), asked)
         likely = estimates.where(F.col("est_freq") >= self._min_share / 2 * items).distinct()
-        candidates = likely.orderBy(F.desc("est_freq"), "item").limit(math.ceil(2 / self._min_share))
+        most = math.ceil(2 / self._min_share)
+        candidates = likely.orderBy(F.desc("est_freq"), "item").limit(most)
         tables = {self._CANDIDATES: candidates, SKETCH: cells.frame}
         return Change(replace=tables, facts={"items": items})
 
@@ -195,7 +196,7 @@ class HeavyHittersJob(SketchingJob):
         return self.store.read(self._CANDIDATES)
 
     def heavy_hitters(self) -> DataFrame:
-        """``item, est_freq, total_items`` of the items estimated to hold ``min_share`` of the rows."""
+        """``item, est_freq, total_items`` of the items estimated to hold ``min_share``."""
         items = self.store.facts.get("items", 0)
         heavy = self.candidates().where(F.col("est_freq") >= self._min_share * items)
         return heavy.withColumn("total_items", F.lit(items).cast("long"))

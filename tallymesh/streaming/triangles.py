@@ -54,8 +54,9 @@ class _GraphJob(StreamJob):
         return changes.under_both_ends(edges).withColumn("bucket", bucket)
 
     def _stored_around(self, changed: DataFrame, *tables: Table) -> DataFrame:
-        buckets = [row.bucket for row in self._by_end(changed).select("bucket").distinct().collect()]
-        stored = stack(*map(self.store.read_unmerged, tables)).where(F.col("bucket").isin(buckets))
+        buckets = self._by_end(changed).select("bucket").distinct().collect()
+        is_touched = F.col("bucket").isin([bucket for (bucket,) in buckets])
+        stored = stack(*map(self.store.read_unmerged, tables)).where(is_touched)
         return changes.surroundings(changed, stored.drop("bucket"))
 
 
@@ -96,7 +97,8 @@ class TriangleCountJob(_GraphJob):
         arriving = changes.edge_events(batch)
         nearby = self._stored_around(arriving, self._START, self._CHANGES)
         edges, applied = nearby.where("change_id IS NULL"), nearby.where("change_id IS NOT NULL")
-        (step,) = changes.change_counts(Graph(changes.presence_of_edges(edges, arriving, applied))).collect()
+        graph = Graph(changes.presence_of_edges(edges, arriving, applied))
+        (step,) = changes.change_counts(graph).collect()
         counts = self._counts()
         unusable = batch.where(~changes.is_usable_change())
         return self._publish(
@@ -168,7 +170,9 @@ class TriangleEstimateJob(_GraphJob):
         }
         reading = _counts_row(self.spark, version=self.store.version + 1, **counts)
         return Change(
-            add={self._SAMPLE: self._by_end(graph.edges.frame.where(is_new)), self._HISTORY: reading},
+            add={
+                self._SAMPLE: self._by_end(graph.edges.frame.where(is_new)), self._HISTORY: reading
+            },
             facts={**counts, **self._layout, "triangles": triangles},
         )
 

@@ -278,4 +278,6 @@ class Expected:
             if fits := max(sizes.values(), default=0) <= -(-len(edges) // 10):
                 break
         found = Counter(map(triple, naive.triangles(edges)))
-        return [(*key, size, found[key], colors, fits, found.total()) for key, size in sizes.items()]
+        return [
+            (*key, size, found[key], colors, fits, found.total()) for key, size in sizes.items()
+        ]

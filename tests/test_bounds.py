@@ -132,5 +132,7 @@ def test_range_counts_of_sorted_items_too_large_for_floats(spark):
     summaries = tm.range_summaries(items, ["port"])
     assert len(summaries.first().summary) < 64_000
     requests = frame(spark, list(counts), "port int, range_left long, range_right long")
-    answers = {row[:3]: row[4] for row in rows(tm.estimate_range_counts(summaries, requests, ["port"]))}
+    answers = {
+        row[:3]: row[4] for row in rows(tm.estimate_range_counts(summaries, requests, ["port"]))
+    }
     assert answers == pytest.approx(counts, abs=0.005 * size)

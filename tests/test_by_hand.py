@@ -52,7 +52,9 @@ def test_closing_triangles(spark, kite):
 
 
 def test_daily_counts(spark, kite):
-    changes = [(4, 2, True, 0), (1, 4, True, 1), (2, 3, False, 3), (1, 2, False, 3), (1, 2, True, 3)]
+    changes = [
+        (4, 2, True, 0), (1, 4, True, 1), (2, 3, False, 3), (1, 2, False, 3), (1, 2, True, 3)
+    ]
     log = [(n, *change, at(days=day), at()) for n, (*change, day) in enumerate(changes)]
     assert rows(daily_triangle_counts(kite, frame(spark, log, "edge_changes"))) == [
         (date(2025, 3, 3), 5, 2),
@@ -62,6 +64,8 @@ def test_daily_counts(spark, kite):
 
 
 def test_file_validation(spark):
-    lines = [("good", "1,2"), ("good", " 3 ,4,x"), *(("bad", line) for line in ("", "7", "a,b", "1,2"))]
+    lines = [
+        ("good", "1,2"), ("good", " 3 ,4,x"), *(("bad", line) for line in ("", "7", "a,b", "1,2"))
+    ]
     counts = rows(validate_edge_lines(frame(spark, lines, "edge_lines")))
     assert counts == [("bad", 4, 1, 1, 1, 1, False), ("good", 2, 2, 0, 0, 0, True)]

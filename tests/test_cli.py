@@ -104,5 +104,7 @@ def test_the_exact_count_by_subgraph(run, edge_file):
 
 def test_a_budget_that_the_whole_graph_keeps_needs_one_color(run, edge_file):
     report = run("subgraphs", edge_file, "--budget", 10)
-    assert [report[name] for name in ("colors", "fits", "edges", "total_triangles")] == [1, True, 10, 10]
+    assert [
+        report[name] for name in ("colors", "fits", "edges", "total_triangles")
+    ] == [1, True, 10, 10]
     assert report["input_path"] == str(edge_file) and report["ms"] > 0

@@ -104,10 +104,14 @@ def test_an_archive_is_read_in_place_in_bounded_slices_and_resumes(spark, tmp_pa
 
 def test_neither_a_stray_time_nor_a_burst_unbalances_the_slices(spark, tmp_path):
     times = [at(0)] * 70 + [at(n) for n in range(29)] + [at(days=9000)]
-    log = frame(spark, [(n, time, 1) for n, time in enumerate(times)], "id long, at timestamp, item long")
+    log = frame(
+        spark, [(n, time, 1) for n, time in enumerate(times)], "id long, at timestamp, item long"
+    )
     job = ItemCountsJob(spark, str(tmp_path), 0, 9)
     assert rows(job.consume(tm.Archive(log, ["at", "id"]).first(1)).counts()) == [(50, 50)]
-    assert [load.count() for load in loads_by_time(log.where("id >= 70"), "at").values()] == [14, 16]
+    assert [
+        load.count() for load in loads_by_time(log.where("id >= 70"), "at").values()
+    ] == [14, 16]
 
 
 def test_the_running_aggregates_also_work_on_sparks_own_state(spark, tmp_path):
@@ -122,7 +126,9 @@ def test_the_running_aggregates_also_work_on_sparks_own_state(spark, tmp_path):
             writer = plan(stream).writeStream.outputMode("complete")
             sink = writer.foreachBatch(lambda batch, _: published.append(rows(batch)))
             run_stream(sink, str(tmp_path / name))
-    assert published[3:] == [rows(plan(item_frame(spark, [5, 5, 50, 5, 6]))) for plan in plans.values()]
+    assert published[3:] == [
+        rows(plan(item_frame(spark, [5, 5, 50, 5, 6]))) for plan in plans.values()
+    ]
 
 
 def test_loads_are_whole_days_and_hold_every_row(spark):
@@ -178,7 +184,9 @@ def test_a_small_batch_reads_only_the_buckets_of_its_vertices(spark, tmp_path):
     job = TriangleCountJob(spark, str(tmp_path), buckets=16)
     job.start_from(frame(spark, samples.band(range(300), reach=2)))
     own = {f"bucket={n}" for (n,) in rows(spark.range(10, 12).selectExpr("pmod(xxhash64(id), 16)"))}
-    others = [path for path in tmp_path.glob("tables/*/bucket=*/*.parquet") if path.parent.name not in own]
+    others = [
+        path for path in tmp_path.glob("tables/*/bucket=*/*.parquet") if path.parent.name not in own
+    ]
     for path in others:
         path.write_text("made up for the test: reading this file fails")
     job.process_batch(frame(spark, [(1, 10, 11, False, at(), at())], "edge_changes"), 0)
