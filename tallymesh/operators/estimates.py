@@ -154,7 +154,7 @@ def adaptive_triangle_estimate(
     converged = False
     with temporary_snapshots():
         graph = Graph.of(records)
-        search = TriangleSearch.of(graph)
+        search, edges = TriangleSearch.of(graph), graph.edges.rows
         while not converged and len(values) < max_runs:
             runs = min(runs_per_step, max_runs - len(values))
             sample = ColorSample(coloring, runs, first_run=len(values))
@@ -165,7 +165,7 @@ def adaptive_triangle_estimate(
             converged = std_error <= tolerance * mean
     return one_row(
         records.sparkSession,
-        edges=F.lit(graph.edges.rows).cast("long"),
+        edges=F.lit(edges).cast("long"),
         runs=F.lit(len(values)),
         run_estimates=long_array(values),
         estimate=F.lit(mean),

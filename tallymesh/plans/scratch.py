@@ -104,7 +104,7 @@ class Snapshot(Sized):
         return self.stats["rows"]
 
     def release(self) -> None:
-        """Remove the files. No plan that reads them may run afterwards."""
+        """Remove the files. No plan may read them afterwards, nor a first call of ``stats``."""
         self.folder.remove()
 
 

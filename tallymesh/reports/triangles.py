@@ -47,9 +47,10 @@ def _check(spark: SparkSession, runs: int, path: str, output: str, on_error: str
 
 
 def _load_records(spark: SparkSession, path: str, output: str, on_error: str) -> Sized:
-    """The edge records with their exact number."""
+    """The edge records with their exact number, which outlasts their files."""
     if on_error == "fail":
-        return snapshot(read_edges(spark, path).select("src", "dst"))
+        records = snapshot(read_edges(spark, path).select("src", "dst"))
+        return Sized(records.frame, records.rows)
     origin = F.expr("if(malformed IS NULL, NULL, file_name)")
     lines = parse_edge_lines(read_lines(spark, path)).withColumn("file_name", origin)
     parsed = snapshot(lines, malformed=F.count("malformed"))
