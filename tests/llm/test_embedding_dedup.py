@@ -56,7 +56,7 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     cosines = np.where(np.arange(1500) < 1000, 0.9301, 0.9299)[:, None]
     vectors, labels = np.vstack([seeds, at_cosine(seeds, cosines, rng)]), np.arange(3000) % 2
     rows = table(spark, vectors, labels)
-    result = embedding_components(rows, list_rows=16).cache()
+    result = embedding_components(rows, list_rows=16)
     found = np.array([row.n_links for row in result.orderBy("vec_id").collect()])
     links, _ = brute_force(vectors, labels)
     assert (found <= links).all()
