@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_positive
 from tallymesh.functions.kernels import local_roots
 from tallymesh.llm.arrays import as_lists
-from tallymesh.llm.frames import settle, uniform, with_components
+from tallymesh.llm.frames import TILE, settle, tiled, uniform, with_components
 from tallymesh.llm.quantisation import ProductIndex, train_index, unit
 from tallymesh.plans.scratch import Snapshot, snapshot, temporary_snapshots
 from tallymesh.plans.skew import lookup
@@ -38,7 +38,9 @@ _TILE_RESULT = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.in
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """The rows with their ``vector``, and a 128-bit digest that is null if they cannot link."""
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened without loss where it is compared, and travels at half the size.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     can_link = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     digests = (F.when(can_link, F.xxhash64(F.lit(n), "label", vector)).alias(n) for n in _DIGEST)
@@ -84,28 +86,19 @@ def _encode(batches: Iterator[pa.RecordBatch], index: ProductIndex) -> Iterator[
 
 
 def _in_tiles(
-    visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], tile_rows: int
+    queries: DataFrame,
+    members: DataFrame,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    tile_rows: int,
 ) -> DataFrame:
     """Run ``kernel`` so that each query of a ``list`` meets each of its members exactly once."""
-    on = [*_COHORT, "list"]
-    tile = [*on, "query_tile", "member_tile"]
-    roles = {"query": "member", "member": "query"}
-    counts = (F.ceil(F.count_if(f"is_{role}") / tile_rows).alias(f"{role}_tiles") for role in roles)
-    sizes = snapshot(visits.groupBy(*on).agg(*counts).where("query_tiles * member_tiles > 0"))
-    sized = lookup(visits, sizes, on)
-    queries, members = (
-        sized.where(f"is_{role}")
-        .withColumn(f"{role}_tile", F.pmod(F.xxhash64("node"), f"{role}_tiles"))
-        .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)))
-        for role, other in roles.items()
-    )
 
     def on_tile(its_queries: pa.Table, its_members: pa.Table) -> pa.Table:
         is_empty = not (len(its_queries) and len(its_members))
         return _TILE_RESULT.empty_table() if is_empty else kernel(its_queries, its_members)
 
-    # New names keep Spark from confusing the columns of the two sides.
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (queries, members))
+    on = [*_COHORT, "list"]
+    left, right = (side.groupBy(*on, *TILE) for side in tiled(queries, members, on, tile_rows))
     return left.cogroup(right).applyInArrow(on_tile, "node long, root long, links long")
 
 
@@ -123,7 +116,7 @@ def _search(
         asking, asker = unit(_matrix(block["vector"], index.dimensions)), block["node"].to_numpy()
         is_near = index.asymmetric_distances(codes, index.residuals(asking, lists[:1, 0])) <= reach
         # Two nodes that search each other's list meet twice; the smaller one's search counts.
-        homes, home = np.unique(_matrix(block["lists"])[:, 0], return_inverse=True)
+        homes, home = np.unique(block["home"].to_numpy(), return_inverse=True)
         is_mutual = np.stack([(lists == each).any(axis=1) for each in homes], axis=1)[:, home]
         is_near &= ~is_mutual | (asker < nodes[:, None])
 
@@ -148,11 +141,11 @@ def _linked_nodes(
     plain = nodes.frame.select("node", "copies", "vector", *_COHORT)
     schema = f"{plain.schema.toDDL()}, lists array<long>, code array<tinyint>, error double"
     stored = snapshot(plain.mapInArrow(partial(_encode, index=index), schema)).frame
-    visits = stored.select("*", F.posexplode("lists").alias("probe", "list")).withColumns(
-        {"is_query": F.lit(True), "is_member": F.col("probe") == 0}
-    )
+    home = F.col("lists")[0]
+    queries = stored.select(*plain.columns, home.alias("home"), F.explode("lists").alias("list"))
+    members = stored.withColumn("list", home)
     search = partial(_search, index=index, min_cosine=min_cosine)
-    tiles = settle(_in_tiles(visits, search, tile_rows)).frame
+    tiles = settle(_in_tiles(queries, members, search, tile_rows)).frame
     forest = tiles.where("node != root").selectExpr("node a", "root b").distinct()
     labelled = with_components(nodes.select("node", "first_id", "copies", *_DIGEST), forest).frame
     degrees = tiles.groupBy("node").agg(F.sum("links").alias("links"))
@@ -237,10 +230,9 @@ def measure_recall(
     """
     require_positive(every=every)
     usable = _usable(vectors).dropna(subset=[*_DIGEST, "vec_id"])
-    visits = usable.selectExpr("bigint(vec_id) AS node", "vector", *_COHORT).withColumns(
-        {"list": F.lit(0), "is_query": F.col("node") % every == 0, "is_member": F.lit(True)}
-    )
-    tiles = _in_tiles(visits, partial(_count_exactly, min_cosine=min_cosine), TILE_ROWS)
+    members = usable.selectExpr("bigint(vec_id) AS node", "vector", *_COHORT, "0 AS list")
+    queries = members.where(F.col("node") % every == 0)
+    tiles = _in_tiles(queries, members, partial(_count_exactly, min_cosine=min_cosine), TILE_ROWS)
     exact = tiles.groupBy(F.col("node").alias("vec_id")).agg(F.sum("links").alias("links"))
     totals = exact.join(components, "vec_id").agg(
         F.coalesce(F.sum("links"), F.lit(0)).alias("true_links"),

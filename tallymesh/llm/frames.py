@@ -21,6 +21,9 @@ _FRACTION_BITS = 52
 # The columns that ``document_key`` makes.
 DOCUMENT = ["doc", "text_hash"]
 
+# The columns that ``tiled`` adds.
+TILE = ["left_tile", "right_tile"]
+
 
 def document_key() -> dict[str, Column]:
     """Tells texts apart even under a null or repeated id, and spreads the copies of a text."""
@@ -85,6 +88,33 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: str, amount: Colum
     return ranged.join(shifts, keys).select(*rows.columns, before.alias("before"))
 
 
+def tiled(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides into tiles, so that rows with equal ``on`` meet in exactly one ``TILE``.
+
+    A tile holds about ``tile_rows`` rows of each side, however many share their key. Rows whose key
+    the other side lacks are left out.
+    """
+    sides = {"left": left, "right": right}
+    lefts, rights = (
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_tiles"))
+        for side, rows in sides.items()
+    )
+    sizes = settle(lefts.join(rights, list(on)))
+
+    def copies(side: str, other: str) -> DataFrame:
+        columns = sides[side].columns
+        own = F.pmod(F.xxhash64(*columns), f"{side}_tiles")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        placed = lookup(sides[side], sizes, list(on)).withColumn(f"{side}_tile", own)
+        copied = placed.withColumn(f"{other}_tile", every).select(*columns, *TILE)
+        # New names keep Spark from confusing the columns of the two sides.
+        return copied.toDF(*copied.columns)
+
+    return copies("left", "right"), copies("right", "left")
+
+
 def with_components(nodes: Sized, links: DataFrame) -> Sized:
     """Add ``component_id`` to rows ``node, first_id``, given the links ``a, b`` between nodes.
 

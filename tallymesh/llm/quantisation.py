@@ -19,7 +19,8 @@ _TRIAL_PAIRS = 2_000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows scaled to length one, without overflow; zero rows stay zero."""
+    """Rows scaled to length one in double precision, without overflow; zero rows stay zero."""
+    vectors = vectors.astype(np.float64, copy=False)
     tiny = np.finfo(np.float64).smallest_subnormal
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).clip(min=tiny)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True).clip(min=1)

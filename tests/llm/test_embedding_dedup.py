@@ -82,6 +82,20 @@ def test_dense_clusters_copies_and_chains_over_small_tiles(strained):
     assert sorted(map(tuple, result)) == expected
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(3)
+    seeds = unit(rng.normal(size=(100, 48)))
+    # Rounding to single precision puts each pair a hair above or below the threshold.
+    vectors = np.vstack([seeds, at_cosine(seeds, 0.93, rng)]).astype(np.float32).astype(np.float64)
+    labels = np.zeros(len(vectors), int)
+    rows = table(spark, vectors, labels)
+    single = rows.withColumn("embedding", rows.embedding.cast("array<float>"))
+    result = embedding_components(single, recall=1).orderBy("vec_id").collect()
+    links, _ = brute_force(unit(vectors), labels)
+    assert 0 < links.sum() < len(links)
+    assert [row.n_links for row in result] == links.tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
