@@ -11,7 +11,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
@@ -19,6 +19,7 @@ from tallymesh.llm.arrays import scramble
 from tallymesh.llm.frames import unwrap, wrap
 from tallymesh.llm.sampling import Example, labelled_sample
 from tallymesh.llm.texts import map_texts
+from tallymesh.llm.weights import read_weights, write_weights
 
 UNDETERMINED = "und"
 
@@ -199,6 +200,18 @@ def fit_language_model(
     return _calibrate(model, _with_excerpts(calibration, languages, random) or cases, precision)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model and its calibration in a new folder."""
+    write_weights(spark, vars(model), path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored."""
+    weights = read_weights(spark, path)
+    matrices = {name: weights.pop(name) for name in ("embeddings", "output")}
+    return LanguageModel(**matrices, **{name: value.tolist() for name, value in weights.items()})
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated ``score``, and whether the score gets it ``accepted``.
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
@@ -17,6 +17,7 @@ from tallymesh.llm.attention import ForwardPass, Parameters, sigmoid, train
 from tallymesh.llm.passages import passage_features
 from tallymesh.llm.sampling import labelled_sample
 from tallymesh.llm.texts import SMALL_CHUNK_BYTES, map_texts
+from tallymesh.llm.weights import read_weights, write_weights
 
 THRESHOLD = 0.5
 
@@ -88,6 +89,19 @@ def fit_quality_model(
     return QualityModel(float(base_rate), centre, parameters)
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model in a new folder, so that later loads of a corpus are judged alike."""
+    network = {"centre": model.centre, **model.parameters} if model.parameters else {}
+    write_weights(spark, {"base_rate": model.base_rate, **network}, path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that ``save_quality_model`` stored."""
+    weights = read_weights(spark, path)
+    base_rate, centre = float(weights.pop("base_rate")), weights.pop("centre", None)
+    return QualityModel(base_rate, centre, weights or None)
+
+
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """The probability that a whole text is good; the base rate if it is null or has no words."""
     return map_texts(text, model.scores, "double", SMALL_CHUNK_BYTES)
