@@ -5,6 +5,10 @@ but the last return the columns that they were given, whatever other columns the
 table stays empty, and texts of any length are handled whole.
 """
 
+import argparse
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +19,13 @@ from tallymesh.llm.queries import piece_digests, read_corpus_table, standard_lev
 from tallymesh.llm.simhash import drop_near_duplicates
 from tallymesh.llm.suffix_dedup import find_repeats, remaining_text
 from tallymesh.plans.scratch import new_output_path, temporary_snapshots
+from tallymesh.storage import files
 
 # The share of the deduplicated words that goes into the mixture.
 MIXTURE_FRACTION = 0.8
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns for an operator, and the whole row in ``original``, safe from its results."""
@@ -77,13 +84,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``; each is written to its own folder under ``output``."""
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return files.is_file(spark, f"{folder}/_SUCCESS")
+
+
+def _stage_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The folder of a stage's finished attempt, or else an unused one. Broken ones stay as is."""
+    folders = (f"{output}/{name}.{retry}" if retry else f"{output}/{name}" for retry in count())
+    return next(f for f in folders if _is_finished(spark, f) or not files.exists(spark, f))
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to ``documents``; each is written to its own folder under ``output``.
+
+    Args:
+        resume: Go on after the last stage that a run over the same tables finished in ``output``.
+            Without it, an ``output`` that holds a stage already is an error.
+    """
     output = output or new_output_path(spark, "corpus")
+    if not resume and any(files.exists(spark, f"{output}/{name}") for name, _ in STAGES):
+        raise FileExistsError(f"{output} holds another run; resume it or choose a new folder")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        with temporary_snapshots():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        folder = _stage_folder(spark, output, name)
+        if not _is_finished(spark, folder):
+            with temporary_snapshots():
+                stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True).parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline under ``spark-submit``, and print the size of its result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder under which each stage is written")
+    parser.add_argument("--resume", action="store_true", help="keep the stages finished earlier")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    encoded = run(spark, options.tables, options.output, options.resume)
+    documents, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents, {tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -43,8 +43,12 @@ def texts():
 
 
 @pytest.fixture(scope="module")
-def stages(spark, texts, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("corpus")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, texts, folder):
     write_tables(spark, folder, [*texts.items(), (7, texts[7]), *ODD_ROWS])
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     return [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
@@ -90,6 +94,27 @@ def test_the_mixture_takes_its_share_of_each_source(spark, stages):
     assert sorted(doc_id % 2 for doc_id in mixed) == [0] * 20 + [1] * 20
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, stages, folder, tmp_path):
+    *earlier, last = (name for name, _ in corpus_pipeline.STAGES)
+    # These stages kept fewer documents than a fresh run would, which shows that they are reused.
+    for name in earlier:
+        stages[2].where("doc_id IN (1, 2)").write.parquet(f"{tmp_path}/{name}")
+    (tmp_path / last).mkdir()
+    (tmp_path / last / "part-0.parquet").write_text("made up: a write that broke off")
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(folder), str(tmp_path))
+    for _ in range(2):
+        assert ids(corpus_pipeline.run(spark, str(folder), str(tmp_path), resume=True)) == [1, 2]
+    assert sorted(path.name for path in tmp_path.glob(f"{last}*")) == [last, f"{last}.1"]
+
+
+def test_the_command_line_reports_the_size_of_the_result(stages, folder, capsys):
+    corpus_pipeline.main([str(folder), f"{folder}/out", "--resume"])
+    sizes = [len(row.ids) for row in stages[4].collect()]
+    assert capsys.readouterr().out == f"{len(sizes)} documents, {sum(sizes)} tokens\n"
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
