@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.llm.arrays import as_lists, changes, lengths_of, offsets_of, owners_of, scramble
-from tallymesh.llm.frames import settle, with_components
+from tallymesh.llm.frames import TILE, settle, tiled, with_components
 from tallymesh.llm.texts import SMALL_CHUNK_BYTES, map_texts
 from tallymesh.llm.words import Words
 from tallymesh.operators.components import connected_components
@@ -38,6 +38,7 @@ COMMON_WORDS = frozenset(
 )
 
 MIN_LIKENESS = 0.8
+TILE_ROWS = 1_024
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -132,27 +133,52 @@ def fingerprint_documents(docs: DataFrame, spotting: Spotting = Spotting()) -> D
 
 
 def _postings(sets: DataFrame, min_likeness: float) -> DataFrame:
-    """``node, shelf``: any two sets that are alike enough share a shelf.
+    """``node, size, own, partition, spot, reach``: where a set may first overlap an alike one.
 
-    A shelf is a signature within a partition of set lengths. Alike sets lie in the same or adjacent
-    partitions, and share one of their rarest signatures; frequent ones are so left out.
+    Signatures are ranked by rarity. If two sets share none before ``spot``, what is left of each
+    bounds their overlap, and so the size of an alike partner: that is the ``reach``. It soon falls
+    too low for any partner, which leaves the frequent signatures out. ``own`` is the share of a
+    set that no other set has. See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008.
     """
-    floor = min_likeness - _MARGIN
+    floor, size = min_likeness - _MARGIN, F.col("size")
     listed = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS spot")
     shared = settle(listed.groupBy("spot").count().where("count > 1"))
     counted = lookup(listed, shared, ["spot"], hot=HotKeys.among(shared.frame, ["spot"], "count"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"].alias("spots")
-    needed = F.greatest(F.size("spots") - F.ceil(F.col("size") * floor) + 1, F.lit(0)).cast("int")
-    partition = F.floor(F.log("size") / -math.log(floor))
+    ranked = counted.groupBy("node", "size").agg(by_rarity, F.count("*").alias("shared"))
     return (
-        counted.groupBy("node", "size")
-        .agg(by_rarity)
-        .withColumn("spot", F.explode(F.slice("spots", 1, needed)))
-        .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select("node", F.xxhash64("spot", "partition").alias("shelf"))
+        ranked.select("node", "size", "shared", F.posexplode("spots").alias("rank", "spot"))
+        .select(
+            "node",
+            "size",
+            (1 - F.col("shared") / size).alias("own"),
+            F.floor(F.log(size) / -math.log(floor)).alias("partition"),
+            "spot",
+            F.floor((F.col("shared") - F.col("rank")) * (1 + 1 / floor) - size).alias("reach"),
+        )
+        .where(F.col("reach") >= size * floor)
     )
 
 
+def _shelved(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings that search a ``shelf``, as ``seeker``, and those that lie on it, as ``held``.
+
+    A shelf is a signature within a partition of set lengths. A set is held only while its reach
+    allows a partner at least as large, which lies in the same partition or in the next.
+    """
+    posting = F.struct(*postings.drop("spot", "partition").columns)
+    shelf = F.xxhash64("spot", "partition").alias("shelf")
+    and_next = F.explode(F.array("partition", F.col("partition") + 1))
+    held = postings.where("reach >= size").withColumn("partition", and_next)
+    seekers = postings.select(shelf, posting.alias("seeker"))
+    return seekers, held.select(shelf, posting.alias("held"))
+
+
+def _within_reach(other: str) -> Column:
+    return F.expr(f"seeker.size <= {other}.reach AND {other}.size <= seeker.reach")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, min_likeness: float) -> DataFrame:
     compared = candidates = settle(pairs.distinct()).frame
     for end in "ab":
@@ -162,28 +188,55 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_likeness: float) -> DataFra
     return settle(compared.where(is_alike).select("a", "b")).frame
 
 
-def _links(sets: DataFrame, min_likeness: float) -> DataFrame:
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """Each set with the leader of each shelf it searches: the set that has least of its own."""
+    seekers, held = _shelved(postings)
+    leader = F.min(F.struct("held.own", "held.node", "held.size", "held.reach")).alias("leader")
+    led = lookup(seekers, settle(held.groupBy("shelf").agg(leader)), ["shelf"])
+    pairs = led.where(_within_reach("leader")).selectExpr("leader.node AS a", "seeker.node AS b")
+    return pairs.where("a != b")
+
+
+def _pairs_across_clusters(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """The sets of different ``cluster`` that are within reach of each other on some shelf.
+
+    A cluster is opened only for the seekers that its smallest size and its largest reach allow.
+    """
+
+    def meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        left, right = tiled(left, right, on, tile_rows)
+        return left.join(right, [*on, *TILE])
+
+    seekers, held = _shelved(postings)
+    members = held.withColumn("cluster", F.col("held.cluster"))
+    bounds = F.struct(F.min("held.size").alias("size"), F.max("held.reach").alias("reach"))
+    clusters = settle(members.groupBy("shelf", "cluster").agg(bounds.alias("bounds"))).frame
+    foreign = meet(seekers, clusters, ["shelf"]).where("seeker.cluster != cluster")
+    opened = settle(foreign.where(_within_reach("bounds")).select("shelf", "cluster", "seeker"))
+    met = meet(opened.frame, members, ["shelf", "cluster"]).where(_within_reach("held"))
+    ordered = met.where("(held.size, held.node) < (seeker.size, seeker.node)")
+    return ordered.selectExpr("held.node AS a", "seeker.node AS b")
+
+
+def _links(sets: DataFrame, min_likeness: float, tile_rows: int) -> DataFrame:
     """Links that connect all alike sets, without comparing the members of a cluster in pairs.
 
-    Each set is first compared with the leader of its shelves. After that, only sets that share a
-    shelf and are still in different clusters are compared.
+    Each set is first compared with the leaders of its shelves. After that, only sets that are
+    still in different clusters, and whose reach does not rule each other out, are compared.
     """
     postings = settle(_postings(sets, min_likeness)).frame
-    leaders = settle(postings.groupBy("shelf").agg(F.min("node").alias("a")))
-    led = lookup(postings, leaders, ["shelf"]).select("a", F.col("node").alias("b")).where("a != b")
-    first_links = _verified(led, sets, min_likeness)
-
-    grouped = lookup(postings, connected_components(first_links), ["node"], "left")
-    members = settle(grouped.selectExpr("shelf", "nvl(component, node) AS cluster", "node")).frame
-    clusters = members.drop("node").distinct()
-    apart = clusters.toDF("shelf", "x").join(clusters.toDF("shelf", "y"), "shelf").where("x < y")
-    for cluster, end in ("xa", "yb"):
-        apart = apart.join(members.toDF("shelf", cluster, end), ["shelf", cluster])
-    return first_links.union(_verified(apart.select("a", "b"), sets, min_likeness))
+    first_links = _verified(_pairs_with_leaders(postings), sets, min_likeness)
+    grouped = lookup(postings.drop("own"), connected_components(first_links), ["node"], "left")
+    clustered = grouped.withColumn("cluster", F.coalesce("component", "node")).drop("component")
+    apart = _pairs_across_clusters(settle(clustered).frame, tile_rows)
+    return first_links.union(_verified(apart, sets, min_likeness))
 
 
 def spot_components(
-    docs: DataFrame, min_likeness: float = MIN_LIKENESS, spotting: Spotting = Spotting()
+    docs: DataFrame,
+    min_likeness: float = MIN_LIKENESS,
+    spotting: Spotting = Spotting(),
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the smallest id that a chain of links leads to.
 
@@ -192,7 +245,12 @@ def spot_components(
     There is one row for each input row, repeats included, and none for an empty table. Null and
     blank texts form one component. A null ``doc_id`` takes part, but names a component only if
     there is no other id in it. Other columns are ignored.
+
+    Args:
+        tile_rows: The sets on either side that a task pairs up at a time under a crowded
+            signature. It does not affect the result.
     """
+    require_positive(tile_rows=tile_rows)
     if not _MARGIN < min_likeness <= 1:
         raise ValueError(f"min_likeness must be above 0 and at most 1, got {min_likeness}")
     texts = docs.select("doc_id", "text")
@@ -201,7 +259,7 @@ def spot_components(
         merged = signed.groupBy("fingerprint", "signatures").agg(F.min("doc_id").alias("first_id"))
         sets = settle(merged.withColumn("node", F.monotonically_increasing_id()))
         nodes = sets.select("node", "first_id", "fingerprint")
-        labelled = with_components(nodes, _links(sets.frame, min_likeness)).frame
+        labelled = with_components(nodes, _links(sets.frame, min_likeness, tile_rows)).frame
         classes = scope.keep(settle(labelled.select("fingerprint", "component_id")))
     members = lookup(signed.drop("signatures"), classes, ["fingerprint"])
     return members.select("doc_id", "fingerprint", "component_id")

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tallymesh.llm import spotsigs
 from tallymesh.llm.spotsigs import (
     COMMON_WORDS,
     Spotting,
@@ -43,6 +44,22 @@ def compared(spark, pairs, spotting=Spotting(), at_least=0.0):
     return [row[0] for row in table.select(likeness(*sets, at_least)).collect()]
 
 
+def components(spark, rows, floor, **options):
+    result = spot_components(documents(spark, rows), floor, **options)
+    return in_any_order(result.select("doc_id", "component_id").collect())
+
+
+def brute_force_components(rows, floor):
+    sets = [plain_signatures(text) for _, text in rows]
+    groups = [{row} for row in range(len(rows))]
+    for a, b in combinations(range(len(rows)), 2):
+        if b not in groups[a] and jaccard(sets[a], sets[b]) >= floor:
+            for row in (merged := groups[a] | groups[b]):
+                groups[row] = merged
+    ids = [{rows[row][0] for row in group} - {None} for group in groups]
+    return in_any_order((row[0], min(its_ids, default=None)) for row, its_ids in zip(rows, ids))
+
+
 def test_chains_by_hand(spark):
     spotting = Spotting({"a", "the"}, chain=2, distance=2, min_spots=1)
     pairs = [
@@ -78,16 +95,41 @@ def test_components_match_brute_force(strained, floor):
             words = words[:at] + article(rng, rng.randrange(40)) + words[at + rng.randrange(40) :]
             rows += [(len(rows), " ".join(words))] * rng.randint(1, 2)
     rows += ODD_ROWS
-    sets = [plain_signatures(text) for _, text in rows]
-    groups = [{row} for row in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        if jaccard(sets[a], sets[b]) >= floor:
-            for row in (merged := groups[a] | groups[b]):
-                groups[row] = merged
-    ids = [{rows[row][0] for row in group} - {None} for group in groups]
-    expected = [(doc_id, min(its_ids, default=None)) for (doc_id, _), its_ids in zip(rows, ids)]
-    result = spot_components(documents(strained, rows), floor).select("doc_id", "component_id")
-    assert in_any_order(result.collect()) == in_any_order(expected)
+    assert components(strained, rows, floor, tile_rows=3) == brute_force_components(rows, floor)
+
+
+def test_a_passage_that_all_documents_share_is_not_compared_in_all_pairs(spark, monkeypatch):
+    passage = " ".join(f"shared{n}" for n in range(100))
+    # The share of own words runs through the threshold, so many sets are close but not alike.
+    rows = [
+        (doc_id, " ".join([*(f"own{doc_id}x{n}" for n in range(8 + doc_id % 17)), passage]))
+        for doc_id in range(340)
+    ]
+    compared_pairs, verified = [], spotsigs._verified
+
+    def counting(pairs, *arguments):
+        compared_pairs.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(spotsigs, "_verified", counting)
+    expected = brute_force_components(rows, 0.8)
+    assert 100 < len({component for _, component in expected}) < 200
+    assert components(spark, rows, 0.8) == expected
+    assert sum(compared_pairs) < len(rows)
+
+
+def test_short_overlapping_sets_lose_no_link_at_the_threshold(spark):
+    rng = random.Random(4)
+    spotting = Spotting({"the"}, chain=1, min_spots=1)
+    sets = [set(rng.sample(range(14), rng.randint(3, 10))) for _ in range(250)]
+    rows = [(doc_id, " ".join(f"the w{n}" for n in words)) for doc_id, words in enumerate(sets)]
+    smallest = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if jaccard(sets[a], sets[b]) >= 0.75:
+            low, high = sorted((smallest[a], smallest[b]))
+            smallest = [low if component == high else component for component in smallest]
+    assert 50 < len(set(smallest)) < 200
+    assert components(spark, rows, 0.75, spotting=spotting) == in_any_order(enumerate(smallest))
 
 
 def test_fingerprints_tell_whole_texts_apart(spark):
