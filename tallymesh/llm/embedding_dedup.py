@@ -1,26 +1,34 @@
 """Near-duplicate vectors, found through a product-quantised index and confirmed by exact cosine.
 
 Equal vectors are merged into one weighted node. Every node is stored in one list of the index
-(``quantisation``) and searches several. A list is searched in tiles of bounded size, and a tile
-reports how many links each node has and which nodes hang together, never the links themselves, so
-a dense cluster costs neither one large task nor a row for each pair.
+(``quantisation``) and searches several, in two steps:
+
+1. A node sends a small outline of itself, once for each shelf of lists, to be compared with their
+   codes. That rules out nearly all of its lists, and never one in which it has a link.
+2. Its whole vector goes only to the lists that are left, where candidates get their exact cosine.
+
+Both steps work in tiles of bounded size. A tile reports how many links each node has and which
+nodes hang together, never the links themselves, so a dense cluster costs neither one large task nor
+a row for each pair.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.kernels import local_roots
-from tallymesh.llm.arrays import as_lists
+from tallymesh.llm.arrays import as_lists, changes
 from tallymesh.llm.frames import TILE, settle, tiled, uniform, with_components
-from tallymesh.llm.quantisation import ProductIndex, train_index, unit
+from tallymesh.llm.quantisation import ProductIndex, outline, outline_error, train_index, unit
 from tallymesh.plans.scratch import Snapshot, snapshot, temporary_snapshots
-from tallymesh.plans.skew import lookup
+from tallymesh.plans.skew import HotKeys, lookup
 
 MIN_COSINE = 0.93
 TILE_ROWS = 2_048
@@ -28,11 +36,17 @@ TILE_ROWS = 2_048
 _BLOCK_ROWS = 256
 _SAMPLE_NUMBERS = 1 << 23
 
+# Codes and outlines are small and few of them meet, so a tile holds this many times more of them.
+_SCREEN_TILES = 32
+
 # Room for the rounding of single-precision lookup tables.
 _SLACK = 0.01
 
+_Rows = TypeVar("_Rows", pa.Table, pa.RecordBatch, np.ndarray)
+
 _COHORT = ["label", "dimensions"]
 _DIGEST = ["digest_high", "digest_low"]
+_VISITS = pa.schema({"node": pa.int64(), "list": pa.int64()})
 _TILE_RESULT = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -62,8 +76,8 @@ def _list_column(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def _blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
-    return (rows.slice(at, _BLOCK_ROWS) for at in range(0, len(rows), _BLOCK_ROWS))
+def _blocks(rows: _Rows) -> Iterator[_Rows]:
+    return (rows[at : at + _BLOCK_ROWS] for at in range(0, len(rows), _BLOCK_ROWS))
 
 
 def _sample(nodes: Snapshot, rows: int, seed: int) -> np.ndarray:
@@ -81,7 +95,8 @@ def _encode(batches: Iterator[pa.RecordBatch], index: ProductIndex) -> Iterator[
             lists = index.nearest_lists(vectors)
             codes, errors = index.encode(index.residuals(vectors, lists[:, 0]))
             added = [_list_column(lists), _list_column(codes.view(np.int8)), pa.array(errors)]
-            names = [*block.schema.names, "lists", "code", "error"]
+            added.append(_list_column(outline(vectors)))
+            names = [*block.schema.names, "lists", "code", "error", "outline"]
             yield pa.record_batch([*block.columns, *added], names=names)
 
 
@@ -90,16 +105,80 @@ def _in_tiles(
     members: DataFrame,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     tile_rows: int,
+    place: str = "list",
+    result: pa.Schema = _TILE_RESULT,
 ) -> DataFrame:
-    """Run ``kernel`` so that each query of a ``list`` meets each of its members exactly once."""
+    """Run ``kernel`` so that each query meets each member with the same ``place`` exactly once."""
 
     def on_tile(its_queries: pa.Table, its_members: pa.Table) -> pa.Table:
         is_empty = not (len(its_queries) and len(its_members))
-        return _TILE_RESULT.empty_table() if is_empty else kernel(its_queries, its_members)
+        return result.empty_table() if is_empty else kernel(its_queries, its_members)
 
-    on = [*_COHORT, "list"]
+    on = [*_COHORT, place]
     left, right = (side.groupBy(*on, *TILE) for side in tiled(queries, members, on, tile_rows))
-    return left.cogroup(right).applyInArrow(on_tile, "node long, root long, links long")
+    return left.cogroup(right).applyInArrow(on_tile, from_arrow_schema(result))
+
+
+def _reach(members: pa.Table, min_cosine: float) -> np.ndarray:
+    """By the triangle inequality, no vector is farther than this from a linked member's code."""
+    return np.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _SLACK
+
+
+def _by_list(rows: np.ndarray, lists: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(lists, kind="stable")
+    begins = np.flatnonzero(changes(lists[order]))
+    return dict(zip(lists[order[begins]].tolist(), np.split(rows[order], begins[1:]), strict=True))
+
+
+def _screen(
+    queries: pa.Table, members: pa.Table, index: ProductIndex, min_cosine: float
+) -> pa.Table:
+    """``node, list`` for the ``lists`` of a query in which another node's code is within reach.
+
+    A query leaves a list at its first candidate, so a dense cluster takes linear time.
+    """
+    outlines, askers = _matrix(queries["outline"]), queries["node"].to_numpy()
+    codes, nodes = _matrix(members["code"]).view(np.uint8), members["node"].to_numpy()
+    reach = _reach(members, min_cosine)
+
+    def with_candidate(asking: np.ndarray, held: np.ndarray, number: int) -> np.ndarray:
+        residuals = index.residuals(unit(outlines[asking]), np.array([number]))
+        blur, is_open = outline_error(outlines[asking]), np.ones(len(asking), dtype=bool)
+        for some in _blocks(held):
+            distances = index.asymmetric_distances(codes[some], residuals[is_open])
+            is_near = distances <= (reach[some, None] + blur[is_open]) ** 2
+            is_near &= nodes[some, None] != askers[asking[is_open]]
+            is_open[np.flatnonzero(is_open)[is_near.any(axis=0)]] = False
+            if not is_open.any():
+                break
+        return askers[asking[~is_open]]
+
+    probes = queries["lists"].combine_chunks()
+    visitors = _by_list(probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy())
+    residents = _by_list(np.arange(len(members)), members["list"].to_numpy())
+    visits = []
+    for number in sorted(visitors.keys() & residents.keys()):
+        for asking in _blocks(visitors[number]):
+            found = with_candidate(asking, residents[number], number)
+            visits.append(pa.record_batch([found, np.full(len(found), number)], schema=_VISITS))
+    return pa.Table.from_batches(visits, _VISITS).combine_chunks()
+
+
+def _promising_visits(
+    stored: DataFrame, index: ProductIndex, min_cosine: float, tile_rows: int
+) -> Snapshot:
+    """The distinct ``node, list`` that pass ``_screen``. No whole vector is read."""
+    shelf_of = f"div {index.shelf_lists}"
+    shelves = F.expr(f"explode(array_distinct(transform(lists, n -> n {shelf_of})))")
+    queries = stored.withColumn("shelf", shelves).selectExpr(
+        "node", "outline", *_COHORT, "shelf", f"filter(lists, n -> n {shelf_of} = shelf) AS lists"
+    )
+    members = stored.selectExpr(
+        "node", "code", "error", *_COHORT, "lists[0] AS list", f"lists[0] {shelf_of} AS shelf"
+    )
+    screen = partial(_screen, index=index, min_cosine=min_cosine)
+    visits = _in_tiles(queries, members, screen, tile_rows * _SCREEN_TILES, "shelf", _VISITS)
+    return settle(visits.distinct())
 
 
 def _search(
@@ -109,8 +188,7 @@ def _search(
     vectors, lists = unit(_matrix(members["vector"], index.dimensions)), _matrix(members["lists"])
     codes = _matrix(members["code"]).view(np.uint8)
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    # By the triangle inequality, no code of a linked member is farther away than this.
-    reach = (np.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _SLACK)[:, None] ** 2
+    reach = _reach(members, min_cosine)[:, None] ** 2
     found = []
     for block in _blocks(queries):
         asking, asker = unit(_matrix(block["vector"], index.dimensions)), block["node"].to_numpy()
@@ -139,11 +217,15 @@ def _linked_nodes(
 ) -> DataFrame:
     """The digest, ``n_links`` and ``component_id`` of every node."""
     plain = nodes.frame.select("node", "copies", "vector", *_COHORT)
-    schema = f"{plain.schema.toDDL()}, lists array<long>, code array<tinyint>, error double"
+    coded = "lists array<long>, code array<tinyint>, error double, outline array<tinyint>"
+    schema = f"{plain.schema.toDDL()}, {coded}"
     stored = snapshot(plain.mapInArrow(partial(_encode, index=index), schema)).frame
     home = F.col("lists")[0]
-    queries = stored.select(*plain.columns, home.alias("home"), F.explode("lists").alias("list"))
-    members = stored.withColumn("list", home)
+    visits = _promising_visits(stored, index, min_cosine, tile_rows)
+    # A node makes no more visits than it has probes, so none is hot.
+    visitors = stored.select(*plain.columns, home.alias("home"))
+    queries = lookup(visitors, visits, ["node"], hot=HotKeys())
+    members = stored.drop("outline").withColumn("list", home)
     search = partial(_search, index=index, min_cosine=min_cosine)
     tiles = settle(_in_tiles(queries, members, search, tile_rows)).frame
     forest = tiles.where("node != root").selectExpr("node a", "root b").distinct()

@@ -26,6 +26,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True).clip(min=1)
 
 
+def outline(vectors: np.ndarray) -> np.ndarray:
+    """The direction of each unit vector, in one signed byte for each component."""
+    return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def outline_error(outlines: np.ndarray) -> np.ndarray:
+    """A bound on the distance from ``unit(outlines)`` to the vectors that were outlined.
+
+    Rounding moves a component by at most a half, and scaling to length one at most doubles the
+    relative error.
+    """
+    return math.sqrt(outlines.shape[1]) / np.linalg.norm(outlines.astype(np.float64), axis=1)
+
+
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     distances = points @ (-2 * centroids.T)
     distances += (centroids**2).sum(axis=1)
@@ -68,6 +82,11 @@ class ProductIndex:
         """The length of the vectors."""
         return sum(centroids.shape[1] for centroids in self.coarse)
 
+    @property
+    def shelf_lists(self) -> int:
+        """The size of a *shelf*: the consecutive lists that share the first half's centroid."""
+        return math.prod(map(len, self.coarse[1:]))
+
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
         """The ``probes`` nearest lists of each vector. It is stored in the first."""
         lists, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))

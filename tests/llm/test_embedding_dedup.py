@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from tallymesh.llm import embedding_dedup
 from tallymesh.llm.embedding_dedup import embedding_components, measure_recall
-from tallymesh.llm.quantisation import train_index, unit
+from tallymesh.llm.quantisation import outline, outline_error, train_index, unit
 from tests.llm.corpora import documents, in_any_order
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -50,6 +51,33 @@ def test_lookup_distances_and_probes_are_what_they_stand_for():
     assert (np.abs(looked_up - exact) <= errors[:, None] + 1e-3).all()
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 1536])
+def test_an_outline_stays_within_its_stated_error(dimensions):
+    rng = np.random.default_rng(4)
+    shape = (200, dimensions)
+    vectors = unit(np.vstack([rng.normal(size=shape), rng.standard_cauchy(shape)]))
+    outlines = outline(vectors)
+    assert (np.linalg.norm(unit(outlines) - vectors, axis=1) <= outline_error(outlines)).all()
+
+
+def test_whole_vectors_travel_only_to_lists_with_a_candidate(spark, monkeypatch):
+    screened, sent = embedding_dedup._promising_visits, []
+
+    def counted(stored, index, *settings):
+        visits = screened(stored, index, *settings)
+        sent.append((visits.rows, index.probes))
+        return visits
+
+    monkeypatch.setattr(embedding_dedup, "_promising_visits", counted)
+    rng = np.random.default_rng(5)
+    strangers = unit(rng.normal(size=(2000, 64)))
+    vectors = np.vstack([strangers, at_cosine(strangers[:25], 0.99, rng)])
+    result = embedding_components(table(spark, vectors, np.zeros(len(vectors), int)), list_rows=16)
+    assert result.where("n_links = 1").count() == 50
+    ((visits, probes),) = sent
+    assert probes > 3 and visits <= 60
+
+
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(1)
     seeds = unit(rng.normal(size=(1500, 64)))
