@@ -3,6 +3,9 @@
 A *block* is one row that stands for a bounded amount of input. It sends its distinct keys, sorted,
 to *buckets*, which are even ranges of the key space, so even the most frequent key costs one entry
 a block. A *table* has one row for each bucket, with its ``keys`` and a matrix of ``values``.
+
+The larger the corpus, the more buckets there are and the fewer keys a block has for each. Short
+*packets* are therefore cut and joined as whole columns, without a Python step for each.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -11,12 +14,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymesh.llm.arrays import changes
+from tallymesh.llm.arrays import changes, offsets_of, spans
 
 Record = dict[str, Any]
 
@@ -24,6 +28,12 @@ PACKETS = pa.schema(
     {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
 )
 
+# Fewer rows than this gain nothing from compression.
+_SHORTEST_COMPRESSED = 48
+
+# The first byte of a part tells how the rest is stored.
+_PLAIN, _COMPRESSED = b"p", b"c"
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit values plane by plane, so that bytes that hardly vary cost little."""
@@ -52,6 +62,43 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64))
 
 
+def pack_parts(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary cell for each consecutive run of so many 64-bit values, or rows of them."""
+    offsets, values = offsets_of(lengths), np.ascontiguousarray(values)
+    buffers = [None, pa.py_buffer(offsets * values[:1].nbytes), pa.py_buffer(values.ravel())]
+    plain = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+    is_long = lengths >= _SHORTEST_COMPRESSED
+    long_parts = map(slice, offsets[:-1][is_long], offsets[1:][is_long])
+    compressed = pa.array([_COMPRESSED + pack(values[part]) for part in long_parts], pa.binary())
+    marked = pc.binary_join_element_wise(_PLAIN, plain, b"")
+    return pc.replace_with_mask(marked, pa.array(is_long), compressed)
+
+
+def unpack_parts(cells: pa.ChunkedArray, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of cells from any calls of ``pack_parts``, end to end, and how many each has."""
+    marked = cells.cast(pa.binary()).combine_chunks()
+    is_long = pc.starts_with(marked, _COMPRESSED)
+    bodies = pc.binary_replace_slice(marked, 0, 1, b"")
+    long_parts = (unpack_matrix(body.as_py(), dtype, width) for body in bodies.filter(is_long))
+    expanded = pa.array([part.tobytes() for part in long_parts], pa.binary())
+    plain = pc.replace_with_mask(bodies, is_long, expanded)
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), b"")
+    lengths = pc.binary_length(plain).to_numpy() // (8 * width)
+    return np.frombuffer(joined.as_buffer(), dtype).reshape(-1, width), lengths
+
+
+def _pack_key_parts(keys: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    firsts, steps = offsets_of(lengths)[:-1], np.diff(keys, prepend=np.uint64(0))
+    steps[firsts] = keys[firsts]
+    return pack_parts(steps, lengths)
+
+
+def _unpack_key_parts(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    steps, lengths = unpack_parts(cells, np.uint64, 1)
+    sums, firsts = np.cumsum(steps), offsets_of(lengths)[:-1]
+    return sums - np.repeat(sums[firsts] - steps[firsts, 0], lengths), lengths
+
+
 def records(rows: pa.Table | pa.RecordBatch) -> Iterator[Record]:
     """The rows one at a time, because each may be large."""
     for row in range(len(rows)):
@@ -75,12 +122,12 @@ def packets(block: int, keys: np.ndarray, buckets: int, values: np.ndarray | Non
     """Cut a block's ascending distinct keys, and any values, into a row for each bucket."""
     bucket = _buckets_of(keys, buckets)
     begins = np.flatnonzero(changes(bucket))
-    parts = list(map(slice, begins, [*begins[1:], len(keys)]))
+    lengths = np.diff(begins, append=len(keys))
     columns = {
-        "block": [block] * len(parts),
+        "block": np.full(len(begins), block),
         "bucket": bucket[begins],
-        "keys": [pack_keys(keys[part]) for part in parts],
-        "values": [None if values is None else pack(values[part]) for part in parts],
+        "keys": _pack_key_parts(keys, lengths),
+        "values": pa.nulls(len(begins)) if values is None else pack_parts(values, lengths),
     }
     return pa.table(columns, schema=PACKETS)
 
@@ -98,9 +145,9 @@ def send(blocks: DataFrame, packets_of: Callable[[Record], pa.Table]) -> DataFra
 
 def sum_packets(received: pa.Table, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys and summed values of all packets that reached one bucket."""
-    keys = [unpack_keys(cell.as_py()) for cell in received["keys"]]
-    values = [unpack_matrix(cell.as_py(), dtype, width) for cell in received["values"]]
-    return sum_by_key(np.concatenate(keys), np.concatenate(values))
+    keys, _ = _unpack_key_parts(received["keys"])
+    values, _ = unpack_parts(received["values"], dtype, width)
+    return sum_by_key(keys, values)
 
 
 def look_up(
@@ -113,16 +160,14 @@ def look_up(
         return packets(block["block"], keys[changes(keys)], buckets, None)
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        replies = [None] * len(asked)
+        replies = pa.nulls(len(asked), pa.binary())
         for entry in records(stored):
             keys = unpack_keys(entry["keys"])
             values = unpack(entry["values"]).reshape(-1, len(keys))
-            for row, cell in enumerate(asked["keys"]):
-                wanted = unpack_keys(cell.as_py())
-                slots = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-                replies[row] = pack(np.where(keys[slots] == wanted, values[:, slots], 0).T)
-        answered = asked.select(["block", "bucket"])
-        return answered.append_column("values", pa.array(replies, pa.binary())).drop_null()
+            wanted, lengths = _unpack_key_parts(asked["keys"])
+            slots = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            replies = pack_parts(np.where(keys[slots] == wanted, values[:, slots], 0).T, lengths)
+        return asked.select(["block", "bucket"]).append_column("values", replies).drop_null()
 
     questions = send(blocks, ask).drop("values").groupBy("bucket")
     entries = table.select("bucket", "keys", "values").groupBy("bucket")
@@ -136,9 +181,8 @@ def values_of(
     distinct, slots = np.unique(keys, return_inverse=True)
     begins = np.searchsorted(_buckets_of(distinct, buckets), answers["bucket"].to_numpy())
     values = np.zeros((len(distinct), width), dtype)
-    for begin, cell in zip(begins, answers["values"], strict=True):
-        part = unpack_matrix(cell.as_py(), dtype, width)
-        values[begin : begin + len(part)] = part
+    replies, lengths = unpack_parts(answers["values"], dtype, width)
+    values[spans(begins, lengths)] = replies
     return values.take(slots, axis=0)
 
 
