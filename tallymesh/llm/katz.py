@@ -186,7 +186,9 @@ def _normalise(blocks: DataFrame, model: KatzModel, answers: Mapping[str, DataFr
     _store(by_bucket.applyInArrow(weigh_bucket, _TABLE_SCHEMA), model, _contexts_table(model.order))
 
 
-def _fetch(blocks: DataFrame, model: KatzModel, order: int, contexts: bool) -> dict[str, DataFrame]:
+def _fetch(
+    blocks: DataFrame, model: KatzModel, order: int, contexts: bool, replicas: int = 1
+) -> dict[str, DataFrame]:
     """Look up the n-grams, or the contexts, of one order for all blocks."""
     name = _contexts_table(order) if contexts else _counts_table(order)
 
@@ -195,7 +197,7 @@ def _fetch(blocks: DataFrame, model: KatzModel, order: int, contexts: bool) -> d
         return block.contexts(order) if contexts else block.ngrams(order)
 
     table = blocks.sparkSession.read.schema(_TABLE_SCHEMA).parquet(f"{model.path}/{name}")
-    return {name: settle(packed.look_up(blocks, keys_of, table, model.buckets)).frame}
+    return {name: settle(packed.look_up(blocks, keys_of, table, model.buckets, replicas)).frame}
 
 
 def fit_katz(
@@ -242,7 +244,12 @@ def load_katz(spark: SparkSession, path: str) -> KatzModel:
     return KatzModel(**json.loads(files.read_text(spark, f"{path}/model.json")) | {"path": path})
 
 
-def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_katz(
+    docs: DataFrame,
+    model: KatzModel,
+    block_bytes: int = BLOCK_BYTES,
+    bucket_tokens: int = BUCKET_TOKENS,
+) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every whole text.
 
     ``score`` is the text's log10 probability. ``base_score`` is the same under a unigram model that
@@ -250,14 +257,20 @@ def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES
 
     Each row is scored on its own, also under a null or repeated ``doc_id``; an empty table gives
     no rows. A null or empty text is just its end mark. Other columns are ignored.
+
+    Args:
+        bucket_tokens: About how many tokens a task looks up at a time, however much larger than
+            the training corpus ``docs`` is. It does not affect the result.
     """
-    require_positive(block_bytes=block_bytes)
-    blocks = token_blocks(docs, block_bytes).frame
+    require_positive(block_bytes=block_bytes, bucket_tokens=bucket_tokens)
+    corpus = token_blocks(docs, block_bytes)
+    blocks = corpus.frame
+    replicas = max(1, corpus.stats["tokens"] // (model.buckets * bucket_tokens))
     answers: dict[str, DataFrame] = {}
     for order in range(model.order, 0, -1):
-        answers |= _fetch(blocks, model, order, contexts=False)
+        answers |= _fetch(blocks, model, order, contexts=False, replicas=replicas)
     for order in range(model.order, 1, -1):
-        answers |= _fetch(blocks, model, order, contexts=True)
+        answers |= _fetch(blocks, model, order, contexts=True, replicas=replicas)
 
     def score_block(block: Record, its_answers: Mapping[str, pa.Table]) -> pa.Table:
         evidence = _Evidence(model, block, its_answers)

@@ -151,9 +151,17 @@ def sum_packets(received: pa.Table, dtype: type, width: int) -> tuple[np.ndarray
 
 
 def look_up(
-    blocks: DataFrame, keys_of: Callable[[Record], np.ndarray], table: DataFrame, buckets: int
+    blocks: DataFrame,
+    keys_of: Callable[[Record], np.ndarray],
+    table: DataFrame,
+    buckets: int,
+    replicas: int = 1,
 ) -> DataFrame:
-    """Answer the keys of each block from a table, with zeros for the keys that it lacks."""
+    """Answer the keys of each block from a table, with zeros for the keys that it lacks.
+
+    The blocks are shared out among ``replicas`` of each bucket, so that a small table can answer
+    any number of them in groups of bounded size.
+    """
 
     def ask(block: Record) -> pa.Table:
         keys = np.sort(keys_of(block))
@@ -169,8 +177,11 @@ def look_up(
             replies = pack_parts(np.where(keys[slots] == wanted, values[:, slots], 0).T, lengths)
         return asked.select(["block", "bucket"]).append_column("values", replies).drop_null()
 
-    questions = send(blocks, ask).drop("values").groupBy("bucket")
-    entries = table.select("bucket", "keys", "values").groupBy("bucket")
+    its_replica = F.pmod(F.xxhash64("block", "bucket"), F.lit(replicas)).alias("replica")
+    every_replica = F.expr(f"explode(sequence(0L, {replicas - 1}L)) AS replica")
+    group = ["bucket", "replica"]
+    questions = send(blocks, ask).select("block", "bucket", "keys", its_replica).groupBy(*group)
+    entries = table.select("bucket", "keys", "values", every_replica).groupBy(*group)
     return questions.cogroup(entries).applyInArrow(answer, "block long, bucket long, values binary")
 
 

@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from tallymesh.llm import packed
 from tallymesh.llm.katz import fit_katz, good_turing_discounts, load_katz, score_katz
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -115,6 +116,22 @@ def test_a_saved_model_scores_the_same(spark, tmp_path):
     assert all(-math.inf < row.score < 0 for row in unseen)
 
 
+def test_a_small_model_is_replicated_for_a_large_corpus(spark, monkeypatch):
+    training, rows = corpus(6, 10), corpus(7, 300)
+    model = fit_katz(documents(spark, training))
+    look_up, replicas = packed.look_up, []
+    monkeypatch.setattr(packed, "look_up", lambda *args: replicas.append(args[4]) or look_up(*args))
+    scored = score_katz(documents(spark, rows), model, block_bytes=500, bucket_tokens=500)
+
+    probability = plain_model([text for _, text in training], 2)
+    expected = {
+        doc_id: sum(math.log10(probability(gram[:-1], gram[-1])) for gram in ngrams(text, 2))
+        for doc_id, text in rows
+    }
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-9)
+    assert model.buckets == 1 and min(replicas) > 10
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []))
     assert score_katz(documents(spark, []), model).count() == 0
