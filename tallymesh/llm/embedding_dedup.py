@@ -27,6 +27,7 @@ from tallymesh.functions.kernels import local_roots
 from tallymesh.llm.arrays import as_lists, changes
 from tallymesh.llm.frames import TILE, settle, tiled, uniform, with_components
 from tallymesh.llm.quantisation import ProductIndex, outline, outline_error, train_index, unit
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Snapshot, snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
@@ -227,7 +228,9 @@ def _linked_nodes(
     queries = lookup(visitors, visits, ["node"], hot=HotKeys())
     members = stored.drop("outline").withColumn("list", home)
     search = partial(_search, index=index, min_cosine=min_cosine)
-    tiles = settle(_in_tiles(queries, members, search, tile_rows)).frame
+    # Most visits that are left go to a few dense lists, so a tile gets a partition's share at most.
+    fair_rows = max(_BLOCK_ROWS, visits.rows // Limits.of(stored).partitions)
+    tiles = settle(_in_tiles(queries, members, search, min(tile_rows, fair_rows))).frame
     forest = tiles.where("node != root").selectExpr("node a", "root b").distinct()
     labelled = with_components(nodes.select("node", "first_id", "copies", *_DIGEST), forest).frame
     degrees = tiles.groupBy("node").agg(F.sum("links").alias("links"))
@@ -261,7 +264,8 @@ def embedding_components(
             Closer pairs are found more often.
         list_rows: The distinct vectors of the largest label that an average list should hold.
         sample_rows: The most vectors that the index is trained on; all are indexed and searched.
-        tile_rows: The queries, and the members, that a task holds. It does not affect the result.
+        tile_rows: The whole vectors on either side that a task holds at most. It does not affect
+            the result.
     """
     require_positive(list_rows=list_rows, subspaces=subspaces)
     require_positive(sample_rows=sample_rows, tile_rows=tile_rows)
