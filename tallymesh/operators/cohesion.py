@@ -63,10 +63,10 @@ def triangle_communities(records: DataFrame, by: Sequence[str] = ()) -> DataFram
     links = TriangleSearch.of(graph).sides("edge_id").select(two_links.alias("a", "b"))
     components = connected_components(links).renamed(node="edge_id").frame
     members = snapshot(graph.edges.frame.join(components, "edge_id"))
-    smallest = F.min(F.struct("src", "dst"))
+    # Ids ascend with the edges, and unlike the least struct, the least id needs no sort.
     communities = members.frame.groupBy("component").agg(
-        smallest["src"].alias("community_src"),
-        smallest["dst"].alias("community_dst"),
+        F.min_by("src", "edge_id").alias("community_src"),
+        F.min_by("dst", "edge_id").alias("community_dst"),
         F.count("*").alias("community_edges"),
     )
     named = lookup(members.frame, Sized(communities, members.rows // 3), ["component"])

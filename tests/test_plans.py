@@ -90,6 +90,12 @@ def test_top_items_take_one_scan_and_no_sort_of_the_rows(spark, data_dir):
     assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
 
 
+def test_communities_are_named_without_sorting_their_edges(spark):
+    communities = tm.triangle_communities(frame(spark, samples.clique(range(-2, 3))))
+    assert "SortAggregate" not in final_plan(communities)
+    assert {row[2:] for row in rows(communities)} == {(-2, -1, 10)}
+
+
 @pytest.mark.parametrize("query", [sketches.sketch_hub_vertices, sketches.sketch_frequency_changes])
 def test_rows_are_filtered_by_their_estimate_before_any_shuffle(spark, data_dir, query):
     before_shuffle = final_plan(query(spark, data_dir)).split("Exchange hashpartitioning")[-1]
