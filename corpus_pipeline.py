@@ -17,7 +17,7 @@ from tallymesh.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from tallymesh.llm.quality import THRESHOLD, fit_quality_model, quality_score
 from tallymesh.llm.queries import piece_digests, read_corpus_table, standard_levels
 from tallymesh.llm.simhash import drop_near_duplicates
-from tallymesh.llm.suffix_dedup import find_repeats, remaining_text
+from tallymesh.llm.suffix_dedup import find_passages, remaining_text
 from tallymesh.plans.scratch import new_output_path, temporary_snapshots
 from tallymesh.storage import files
 
@@ -49,9 +49,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage, and drop the documents that this leaves blank.
 
+    A passage counts if it has over 50 words, however short they are, or at least 400 bytes.
     ``n_chars`` follows a text that was cut. All other rows, null texts too, are unchanged.
     """
-    found = find_repeats(_beside_row(docs, "doc_id", "text"))
+    found = find_passages(_beside_row(docs, "doc_id", "text"))
     rest = found.select("original", "spans", remaining_text("original.text", "spans").alias("rest"))
     original, is_cut = F.col("original"), F.size("spans") > 0
     shortened = original.withField("text", F.col("rest")).withField(

@@ -8,7 +8,8 @@ The suffix array is never held whole. It is built one bucket at a time:
 3. Each bucket is sorted with a difference cover (``suffix_sort``). A suffix that differs from both
    of its neighbours is cleared; all other suspects begin a repeated passage.
 
-Bytes are compared, not hashes, so the result is exact.
+Bytes are compared, not hashes, so the result is exact. Passages that are measured in words are
+found by the same search, over texts in which a hash of fixed width stands for each word.
 """
 
 from collections.abc import Iterator
@@ -24,18 +25,31 @@ from tallymesh.llm.arrays import lengths_of, offsets_of, spans
 from tallymesh.llm.frames import DOCUMENT, document_key, settle, unwrap, wrap
 from tallymesh.llm.suffix_buckets import window_runs
 from tallymesh.llm.suffix_sort import sort_suffixes, stands_alone
-from tallymesh.llm.texts import CHUNK_BYTES, text_slices, utf8
+from tallymesh.llm.texts import (
+    CHUNK_BYTES,
+    SMALL_CHUNK_BYTES,
+    map_texts,
+    text_slices,
+    utf8,
+    word_count,
+)
+from tallymesh.llm.words import Words
 from tallymesh.plans.combining import totals
 from tallymesh.plans.scratch import Snapshot, temporary_snapshots
 from tallymesh.plans.skew import HotKeys, lookup
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 BUCKET_BYTES = 1 << 20
 
+# The width of the hash that stands for a word, which keeps a coded text about as long as its prose.
+_CODE_BYTES = 6
+
 # The ever finer bands that split a crowded key. The last leaves one distinct piece under a key.
 _BANDS = (64, 8, 1)
 
 _RUN_SCHEMA = "doc long, text_hash long, start long, windows long"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def _runs_of_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -157,6 +171,20 @@ def _covered_spans(suspects: DataFrame, cleared: DataFrame, length: int) -> Data
     )
 
 
+def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+    """The ``spans`` of each document that has any. No ``bytes`` may be under ``min_bytes``."""
+    with temporary_snapshots() as scope:
+        suspects = _suspects(texts, min_bytes).frame
+        whole = texts.join(suspects, DOCUMENT).withColumns({"offset": F.lit(0), "copies": F.lit(1)})
+        buckets = _buckets(_distinct_pieces(whole, min_bytes), min_bytes, bucket_bytes)
+        cleared = (
+            buckets.drop("key", "size")
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _cleared_runs(bucket, min_bytes), _RUN_SCHEMA)
+        )
+        return scope.keep(settle(_covered_spans(suspects, cleared, min_bytes))).frame
+
+
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -176,17 +204,65 @@ def find_repeats(
     require_positive(min_bytes=min_bytes, bucket_bytes=bucket_bytes)
     keyed = wrap(docs, **document_key(), bytes=utf8("text"))
     texts = keyed.drop("row").where(F.length("bytes") >= min_bytes)
-    with temporary_snapshots() as scope:
-        suspects = _suspects(texts, min_bytes).frame
-        whole = texts.join(suspects, DOCUMENT).withColumns({"offset": F.lit(0), "copies": F.lit(1)})
-        buckets = _buckets(_distinct_pieces(whole, min_bytes), min_bytes, bucket_bytes)
-        cleared = (
-            buckets.drop("key", "size")
-            .groupBy("bucket")
-            .applyInArrow(lambda bucket: _cleared_runs(bucket, min_bytes), _RUN_SCHEMA)
-        )
-        found = scope.keep(settle(_covered_spans(suspects, cleared, min_bytes)))
-    return unwrap(keyed.join(found.frame, DOCUMENT, "left"), spans=F.coalesce("spans", F.array()))
+    found = _repeated_spans(texts, min_bytes, bucket_bytes)
+    return unwrap(keyed.join(found, DOCUMENT, "left"), spans=F.coalesce("spans", F.array()))
+
+
+def _word_codes(texts: list[bytes]) -> pa.Array:
+    words = Words.of(texts)
+    codes = words.hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    by_text = np.split(codes, np.cumsum(words.counts)[:-1])
+    return pa.array([its_codes.tobytes() for its_codes in by_text], pa.binary())
+
+
+def _united_spans(text: bytes, in_bytes: list[dict], in_codes: list[dict]) -> list[dict]:
+    """The maximal byte ranges under some spans of a text and some of its word codes."""
+    if not in_codes:
+        return in_bytes
+    words = Words.of([text])
+    ranges = [(span["start"], span["end"]) for span in in_bytes]
+    for span in in_codes:
+        # The codes of different words may agree in part, so only whole ones count.
+        first, last = -(-span["start"] // _CODE_BYTES), span["end"] // _CODE_BYTES - 1
+        ranges.append((words.begins[first], words.begins[last] + words.lengths[last]))
+    united = []
+    for start, end in sorted(ranges):
+        if united and start <= united[-1]["end"]:
+            united[-1]["end"] = max(united[-1]["end"], end)
+        else:
+            united.append({"start": start, "end": end})
+    return united
+
+
+def find_passages(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_bytes: int = MIN_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+) -> DataFrame:
+    """Like ``find_repeats``, but ``spans`` also cover any ``min_words`` words that repeat in a row.
+
+    A word is a run of anything but ASCII white space, however short. The white space between two
+    such repeated words goes with them, and need not agree. Words are compared by 48-bit hashes: no
+    passage is ever missed, but a collision would let two different words pass as equal.
+    """
+    require_positive(min_words=min_words, min_bytes=min_bytes, bucket_bytes=bucket_bytes)
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def united(texts: pa.Array, in_bytes: pa.Array, in_codes: pa.Array) -> pa.Array:
+        rows = zip(texts, in_bytes, in_codes, strict=True)
+        return pa.array([_united_spans(*(value.as_py() for value in row)) for row in rows], _SPANS)
+
+    keyed = wrap(docs, **document_key(), bytes=utf8("text"))
+    texts = keyed.drop("row").where(F.length("bytes") >= min_bytes)
+    codes = map_texts("row.text", _word_codes, "binary", SMALL_CHUNK_BYTES).alias("bytes")
+    coded = keyed.where(word_count("row.text") >= min_words).select(*DOCUMENT, codes)
+    in_bytes = _repeated_spans(texts, min_bytes, bucket_bytes)
+    in_codes = _repeated_spans(coded, min_words * _CODE_BYTES, bucket_bytes)
+    found = in_bytes.join(in_codes.withColumnRenamed("spans", "in_codes"), DOCUMENT, "full")
+    needed_bytes = F.when(F.col("in_codes").isNotNull(), utf8("row.text"))
+    both = united(needed_bytes, F.coalesce("spans", F.array()), "in_codes")
+    return unwrap(keyed.join(settle(found).frame, DOCUMENT, "left"), spans=both)
 
 
 def _kept_parts(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, on made-up documents with planted faults."""
 
 import random
+import string
 
 import pytest
 
@@ -77,6 +78,19 @@ def test_only_repeated_passages_are_cut(stages, texts):
     assert kept[900].text is None
 
 
+def test_passages_of_51_words_are_cut_however_short_and_those_of_50_stay(spark):
+    rng = random.Random(2)
+    cut, stays = [prose(rng, 51), " ".join(string.ascii_letters[:51])], prose(rng, 50)
+    rows, expected = [], {}
+    for i, passage in enumerate([*cut, stays] * 2):
+        text = f"{prose(rng, 30)} before{i} {passage} after{i} {prose(rng, 30)}"
+        rest = text.replace(passage, "") if passage in cut else text
+        rows.append((i, text, "en", "src0", len(text)))
+        expected[i] = (rest, len(rest))
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows, SCHEMA), "")
+    assert {row.doc_id: (row.text, row.n_chars) for row in kept.collect()} == expected
+
+
 def test_the_mixture_is_encoded_and_other_columns_survive(stages):
     mixed = ids(stages[3])
     assert len(mixed) == len(set(mixed))

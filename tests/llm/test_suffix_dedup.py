@@ -1,8 +1,9 @@
 """Repeated passages, against a count of every window."""
 
 import random
+import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallymesh.llm import suffix_dedup
 from tallymesh.llm.suffix_buckets import window_runs
-from tallymesh.llm.suffix_dedup import find_repeats, remaining_bytes, remaining_text
+from tallymesh.llm.suffix_dedup import find_passages, find_repeats, remaining_bytes, remaining_text
 from tallymesh.llm.suffix_sort import COVERS, sort_suffixes
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 
@@ -28,6 +29,25 @@ def brute_force(rows, length):
         yield doc_id, [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def brute_force_passages(rows, min_words, min_bytes):
+    def windows(text):
+        words = list(re.finditer(rb"\S+", text))
+        plain = [word[0] for word in words]
+        for at, last in enumerate(words[min_words - 1 :]):
+            yield b" ".join(plain[at : at + min_words]), (words[at].start(), last.end())
+
+    texts = [(text or "").encode() for _, text in rows]
+    seen = Counter(words for text in texts for words, _ in windows(text))
+    for text, (doc_id, spans, _) in zip(texts, brute_force(rows, min_bytes)):
+        covered = np.zeros(len(text), dtype=bool)
+        in_words = [span for words, span in windows(text) if seen[words] > 1]
+        gaps = [(a, b) for (_, a), (b, _) in pairwise(in_words) if text[a:b].isspace()]
+        for start, end in spans + in_words + gaps:
+            covered[start:end] = True
+        bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
+        yield doc_id, list(zip(bounds[::2], bounds[1::2]))
+
+
 def found(docs, *arguments):
     result = find_repeats(docs, *arguments)
     rows = result.select("doc_id", "spans", remaining_bytes("text", "spans")).collect()
@@ -117,6 +137,19 @@ def test_a_line_in_every_document_does_not_fill_one_bucket(spark, monkeypatch):
     assert largest[0] < 50_000
 
 
+def test_passages_in_words_and_in_bytes_are_united(spark):
+    rng = random.Random(4)
+    words, gaps = ["a", "b", "é", "cc", "d" * 12], [" ", " ", " ", "\n", " \t"]
+    rows = [
+        (i, "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(90))))
+        for i in range(60)
+    ]
+    rows += ODD_ROWS
+    result = find_passages(documents(spark, rows), 6, 30).select("doc_id", "spans").collect()
+    spans = in_any_order((i, list(map(tuple, its_spans))) for i, its_spans in result)
+    assert spans == in_any_order(brute_force_passages(rows, 6, 30))
+
+
 def test_remaining_text_drops_characters_that_were_cut(spark):
     rows = [(1, "xä0123456789äy"), (2, "zŤ0123456789öw"), (3, None), (4, "short")]
     result = find_repeats(documents(spark, rows), 10)
