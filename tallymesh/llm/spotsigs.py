@@ -40,6 +40,8 @@ COMMON_WORDS = frozenset(
 MIN_LIKENESS = 0.8
 TILE_ROWS = 1_024
 
+_SCHEMES = ("chains", "shingles")
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # Keeps the pruning on the safe side of rounding errors.
@@ -53,8 +55,9 @@ class Spotting:
     Attributes:
         chain: The content words in a signature.
         distance: A chain takes every so-many-th content word.
-        min_spots: In a text with fewer anchors than this, every word is both anchor and content, so
-            that short texts and other languages are still told apart.
+        min_spots: If either of two texts has fewer anchors than this, both are compared by their
+            *shingles*, in which every word is both anchor and content, so that short texts and
+            other languages are still told apart.
     """
 
     anchors: Collection[str] = COMMON_WORDS
@@ -71,57 +74,118 @@ def _without_case_and_punctuation(text: bytes) -> bytes:
     return lowered.translate(_PUNCTUATION_TO_SPACE).strip() or lowered
 
 
-def signature_sets(texts: list[bytes], spotting: Spotting) -> pa.ListArray:
-    """The ascending distinct signatures of each text."""
-    words = Words.of([_without_case_and_punctuation(text) for text in texts])
-    anchors = Words.of([anchor.lower().encode() for anchor in spotting.anchors]).hashes
-    text_of = owners_of(words.counts)
-    is_common = pc.is_in(words.hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
-    has_few = (np.bincount(text_of[is_common], minlength=len(texts)) < spotting.min_spots)[text_of]
-    spots, is_content = np.flatnonzero(is_common | has_few), ~is_common | has_few
-
+def _chain_sets(
+    words: Words, is_spot: np.ndarray, is_content: np.ndarray, spotting: Spotting
+) -> list[np.ndarray]:
+    """For each text, the ascending distinct hashes of a spot and the content words after it."""
+    spots = np.flatnonzero(is_spot)
     content = np.append(words.hashes[is_content], np.uint64(0))
     content_before, text_ends = offsets_of(is_content), np.cumsum(words.counts)
-    ends = content_before[text_ends][text_of[spots]]
+    ends = content_before[text_ends][owners_of(words.counts)[spots]]
     signatures = words.hashes[spots]
     for link in range(1, spotting.chain + 1):
         at = content_before[spots + 1] + link * spotting.distance - 1
         signatures = scramble(signatures) + content[np.where(at < ends, at, -1)]
     by_text = np.split(signatures.view(np.int64), np.searchsorted(spots, text_ends[:-1]))
-    sets = [ordered[changes(ordered)] for ordered in map(np.sort, by_text)]
-    return as_lists(np.concatenate(sets), lengths_of(sets))
+    return [ordered[changes(ordered)] for ordered in map(np.sort, by_text)]
 
 
-def spot_signatures(text: Column | str, spotting: Spotting = Spotting()) -> Column:
-    """The set of hashed signatures of a whole text, as an ascending array.
+def _shareable_shingles(words: Words, is_common: np.ndarray, spotting: Spotting) -> np.ndarray:
+    """For each text, the most shingles that it can share with any text of too few anchors.
 
-    Case and ASCII punctuation are ignored, unless there is nothing but punctuation. A chain that
-    meets the end of the text is cut short. A null or blank text has the empty set.
+    They are its shingles without an anchor, and as many as the other text's anchors can lie in.
+    """
+    text_of = owners_of(words.counts)
+    ends, is_free = np.cumsum(words.counts)[text_of], ~is_common
+    for link in range(1, spotting.chain + 1):
+        at = np.arange(len(is_common)) + link * spotting.distance
+        is_free &= (at >= ends) | ~is_common.take(at, mode="clip")
+    free = np.bincount(text_of[is_free], minlength=len(words.counts))
+    return free + (spotting.min_spots - 1) * (spotting.chain + 1)
+
+
+def signature_sets(texts: list[bytes], spotting: Spotting, at_least: float = 0.0) -> pa.StructArray:
+    """The ``chains`` and ``shingles`` of each text; see ``spot_signatures``."""
+    words = Words.of([_without_case_and_punctuation(text) for text in texts])
+    anchors = Words.of([anchor.lower().encode() for anchor in spotting.anchors]).hashes
+    text_of = owners_of(words.counts)
+    is_common = pc.is_in(words.hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
+    has_enough = np.bincount(text_of[is_common], minlength=len(texts)) >= spotting.min_spots
+    chains = _chain_sets(words, is_common & has_enough[text_of], ~is_common, spotting)
+    every_word = np.ones_like(is_common)
+    shingles = _chain_sets(words, every_word, every_word, spotting)
+    if at_least:
+        shareable = _shareable_shingles(words, is_common, spotting)
+        can_reach = shareable >= (at_least - _MARGIN) * lengths_of(shingles)
+        shingles = [its if can else its[:0] for its, can in zip(shingles, can_reach, strict=True)]
+    lists = [as_lists(np.concatenate(sets), lengths_of(sets)) for sets in (chains, shingles)]
+    return pa.StructArray.from_arrays(lists, _SCHEMES)
+
+
+def spot_signatures(
+    text: Column | str, spotting: Spotting = Spotting(), at_least: float = 0.0
+) -> Column:
+    """The hashed signatures of a whole text: ascending sets of ``chains`` and of ``shingles``.
+
+    A text with too few anchors has no chains, but every text has shingles, so any two can be
+    compared under one scheme. Case and ASCII punctuation are ignored, unless there is nothing but
+    punctuation. A signature that meets the end of the text is cut short. A null or blank text has
+    empty sets.
+
+    Args:
+        at_least: Leave out the shingles of a text if they cannot give it such a ``likeness``.
     """
-    kernel = partial(signature_sets, spotting=spotting)
-    return map_texts(text, kernel, "array<long>", SMALL_CHUNK_BYTES)
+    kernel = partial(signature_sets, spotting=spotting, at_least=at_least)
+    sets = "struct<chains: array<long>, shingles: array<long>>"
+    return map_texts(text, kernel, sets, SMALL_CHUNK_BYTES)
+
+
+def _set_of(signatures: Column | str, scheme: str) -> Column:
+    return (F.col(signatures) if isinstance(signatures, str) else signatures)[scheme]
+
+
+def _has_chains(signatures: Column | str) -> Column:
+    return F.size(_set_of(signatures, "chains")) > 0
+
+
+def main_set(signatures: Column | str) -> Column:
+    """The set that describes a text on its own: its chains, or its shingles if it has none."""
+    chains, shingles = (_set_of(signatures, scheme) for scheme in _SCHEMES)
+    return F.when(_has_chains(signatures), chains).otherwise(shingles)
 
 
 def fingerprint(signatures: Column | str) -> Column:
-    """A set of signatures as 32 hex digits: equal for equal sets, and so for equal texts."""
-    halves = (F.hex(F.xxhash64(F.lit(half), signatures)) for half in range(2))
+    """The ``main_set`` as 32 hex digits: equal for equal sets, and so for equal texts."""
+    halves = (F.hex(F.xxhash64(F.lit(half), main_set(signatures))) for half in range(2))
     return F.lower(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
 
 
-def likeness(left: Column | str, right: Column | str, at_least: float = 0.0) -> Column:
-    """The Jaccard similarity of two sets of signatures; 1 if both are empty.
-
-    It is 0, without a look at the signatures, if the sizes of the sets rule out ``at_least``.
-    """
+def _jaccard(left: Column, right: Column, at_least: float) -> Column:
     sizes = F.size(left), F.size(right)
     union = F.size(F.array_union(left, right))
     return (
-        F.when(F.greatest(*sizes) == 0, 1.0)
+        F.when(F.least(*sizes) == 0, 0.0)
         .when(F.least(*sizes) / F.greatest(*sizes) < at_least, 0.0)
         .otherwise((sizes[0] + sizes[1] - union) / union)
     )
 
 
+def likeness(left: Column | str, right: Column | str, at_least: float = 0.0) -> Column:
+    """The Jaccard similarity of two texts' chains if both have some, or else of their shingles.
+
+    It is 1 if both texts are blank. It is 0, without a look at the signatures, if the sizes of the
+    sets rule out ``at_least``.
+    """
+    by_chains, by_shingles = (
+        _jaccard(_set_of(left, scheme), _set_of(right, scheme), at_least) for scheme in _SCHEMES
+    )
+    return (
+        F.when(_has_chains(left) & _has_chains(right), by_chains)
+        .when(F.size(main_set(left)) + F.size(main_set(right)) == 0, 1.0)
+        .otherwise(by_shingles)
+    )
+
+
 def fingerprint_documents(docs: DataFrame, spotting: Spotting = Spotting()) -> DataFrame:
     """Add the ``signatures`` of ``text`` and their ``fingerprint``.
 
@@ -142,11 +206,14 @@ def _postings(sets: DataFrame, min_likeness: float) -> DataFrame:
     Duplicate Detection", 2008.
     """
     floor, size = min_likeness - _MARGIN, F.col("size")
-    listed = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS spot")
+    both = F.array(*(_set_of("signatures", scheme) for scheme in _SCHEMES))
+    apart = sets.select("node", F.posexplode(both).alias("scheme", "spots"))
+    sized = apart.withColumn("size", F.size("spots"))
+    listed = sized.select("node", "scheme", "size", F.explode("spots").alias("spot"))
     shared = settle(listed.groupBy("spot").count().where("count > 1"))
     counted = lookup(listed, shared, ["spot"], hot=HotKeys.among(shared.frame, ["spot"], "count"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"].alias("spots")
-    ranked = counted.groupBy("node", "size").agg(by_rarity, F.count("*").alias("shared"))
+    ranked = counted.groupBy("node", "scheme", "size").agg(by_rarity, F.count("*").alias("shared"))
     return (
         ranked.select("node", "size", "shared", F.posexplode("spots").alias("rank", "spot"))
         .select(
@@ -253,13 +320,15 @@ def spot_components(
     require_positive(tile_rows=tile_rows)
     if not _MARGIN < min_likeness <= 1:
         raise ValueError(f"min_likeness must be above 0 and at most 1, got {min_likeness}")
-    texts = docs.select("doc_id", "text")
-    signed = snapshot(fingerprint_documents(texts, spotting).drop("text")).frame
+    signatures = spot_signatures("text", spotting, min_likeness).alias("signatures")
+    # Texts that agree in these have a likeness of 1, so they lie in one component.
+    key = {"fingerprint": fingerprint("signatures"), "has_chains": _has_chains("signatures")}
+    signed = snapshot(docs.select("doc_id", signatures).withColumns(key)).frame
     with temporary_snapshots() as scope:
-        merged = signed.groupBy("fingerprint", "signatures").agg(F.min("doc_id").alias("first_id"))
+        merged = signed.groupBy(*key, "signatures").agg(F.min("doc_id").alias("first_id"))
         sets = settle(merged.withColumn("node", F.monotonically_increasing_id()))
-        nodes = sets.select("node", "first_id", "fingerprint")
+        nodes = sets.select("node", "first_id", *key)
         labelled = with_components(nodes, _links(sets.frame, min_likeness, tile_rows)).frame
-        classes = scope.keep(settle(labelled.select("fingerprint", "component_id")))
-    members = lookup(signed.drop("signatures"), classes, ["fingerprint"])
+        classes = scope.keep(settle(labelled.select(*key, "component_id").distinct()))
+    members = lookup(signed.drop("signatures"), classes, list(key))
     return members.select("doc_id", "fingerprint", "component_id")

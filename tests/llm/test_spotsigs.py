@@ -19,18 +19,24 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order
 
 def plain_signatures(text):
     words = [word.decode() for word in (text or "").lower().encode().split()]
-    few = sum(word in COMMON_WORDS for word in words) < 8
-    return {
-        (word, *[w for w in words[at + 1 :] if few or w not in COMMON_WORDS][:3])
+    chains = [
+        (word, *[w for w in words[at + 1 :] if w not in COMMON_WORDS][:3])
         for at, word in enumerate(words)
-        if few or word in COMMON_WORDS
-    }
+        if word in COMMON_WORDS
+    ]
+    shingles = {tuple(words[at : at + 4]) for at in range(len(words))}
+    return set(chains) if len(chains) >= 8 else set(), shingles
 
 
 def jaccard(left, right):
     return len(left & right) / len(left | right) if left or right else 1.0
 
 
+def plain_likeness(left, right):
+    chains, shingles = zip(left, right)
+    return jaccard(*(chains if all(chains) else shingles))
+
+
 def article(rng, words):
     return [
         rng.choice(["the", "of", "a"]) if rng.random() < 0.3 else f"w{rng.randrange(30)}"
@@ -53,7 +59,7 @@ def brute_force_components(rows, floor):
     sets = [plain_signatures(text) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        if b not in groups[a] and jaccard(sets[a], sets[b]) >= floor:
+        if b not in groups[a] and plain_likeness(sets[a], sets[b]) >= floor:
             for row in (merged := groups[a] | groups[b]):
                 groups[row] = merged
     ids = [{rows[row][0] for row in group} - {None} for group in groups]
@@ -77,7 +83,7 @@ def test_likeness_matches_plain_sets_and_prunes_by_size(spark):
     pairs = [
         (" ".join(words), " ".join(words[:cut] + article(rng, 20))) for cut in range(0, 400, 50)
     ]
-    exact = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
+    exact = [plain_likeness(*map(plain_signatures, pair)) for pair in pairs]
     assert compared(spark, pairs) == pytest.approx(exact)
     pruned = compared(spark, pairs, at_least=0.6)
     assert pruned[1] == 0 < exact[1]
@@ -98,6 +104,14 @@ def test_components_match_brute_force(strained, floor):
     assert components(strained, rows, floor, tile_rows=3) == brute_force_components(rows, floor)
 
 
+def test_texts_on_both_sides_of_min_spots_are_compared_under_one_scheme(spark):
+    seven = " ".join("the" if n % 20 == 10 else f"w{n}" for n in range(144))
+    eight, many = f"{seven} the", seven + "".join(f" of x{n}" for n in range(12))
+    assert compared(spark, [(seven, eight), (many, seven)]) == pytest.approx([141 / 148, 141 / 171])
+    rows = [(1, seven), (2, eight), (3, many), (4, f"menu {eight}"), (5, seven.replace("w", "v"))]
+    assert components(spark, rows, 0.8) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
+
+
 def test_a_passage_that_all_documents_share_is_not_compared_in_all_pairs(spark, monkeypatch):
     passage = " ".join(f"shared{n}" for n in range(100))
     # The share of own words runs through the threshold, so many sets are close but not alike.
