@@ -4,22 +4,33 @@ All neighbours of a hub are two steps apart, and there are too many such pairs t
 paths through other vertices are listed, and each vertex carries a bit mask of the hubs next to it.
 Candidates that share nothing but hubs with a vertex tie on their count and rank by id, so the best
 of them head the *rolls*: for each set of hubs, the vertices next to all of them, in order.
+
+The other paths do not become rows either. Each vertex receives the packed neighbour lists of its
+neighbours, and only its best candidates leave that task. The few *crowded* vertices, which would
+receive too much for one task, have their paths counted by a shuffle.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
-from tallymesh.operators.graph import Graph, attach_to_ends, both_directions
-from tallymesh.plans.combining import stack
-from tallymesh.plans.pairs import pairs_within
+from tallymesh.functions import neighbor_lists
+from tallymesh.operators.graph import Graph, both_directions
+from tallymesh.plans.combining import stack, totals
+from tallymesh.plans.limits import Limits
+from tallymesh.plans.pairs import BLOCK_SIZE, block_pairs, member_blocks
 from tallymesh.plans.ranking import number_rows, top_rows
-from tallymesh.plans.scratch import Sized, snapshot
+from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
 _MASK_BITS = 62
 _POWERS = f"array({', '.join(f'{1 << bit}L' for bit in range(_MASK_BITS + 1))})"
 
+# In a sort, this many entries of a packed list take about the room of one row.
+_ENTRIES_PER_ROW = 16
+
 
 def _masked_vertices(graph: Graph, k: int) -> Sized:
     """``vertex, degree, is_hub, mask``, with as many hubs as leave the fewest rows to make."""
@@ -32,9 +43,12 @@ def _masked_vertices(graph: Graph, k: int) -> Sized:
     vertices = snapshot(marked.fillna(0, ["mask", "bit"])).frame
 
     choices = f"explode(transform({_POWERS}, power -> power - 1)) AS hubs"
-    paths = "if(bit & hubs = 0, pow(degree, 2), 0)"
-    roll_entries = f"{k + 2} * (pow(2, bit_count(mask & hubs)) - 1)"
-    by_choice = vertices.selectExpr("*", choices).groupBy("hubs")
+    paths = "if(bit & hubs = 0, paths, 0)"
+    roll_entries = f"{k + 2} * (pow(2, bit_count(mask & hubs)) - 1) * vertices"
+    alike = totals(
+        ["mask", "bit"], vertices.selectExpr("mask", "bit", "pow(degree, 2) paths", "1 vertices")
+    )
+    by_choice = alike.selectExpr("*", choices).groupBy("hubs")
     costs = by_choice.agg(F.expr(f"sum({paths} + {roll_entries})"))
     hubs = min(costs.collect(), key=lambda row: (row[1], row[0]), default=[0])[0]
     return Sized(vertices, degrees.rows).select(
@@ -50,7 +64,7 @@ def _subsets(mask: str) -> Column:
 
 
 def _through_hubs_alone(vertices: Sized, arcs: DataFrame, k: int) -> DataFrame:
-    """``vertex, candidate, hubs``: at least the first ``k`` strangers on each roll of a vertex."""
+    """``vertex, candidate, common``: at least the first ``k`` strangers on each roll of a vertex."""
     entries = vertices.frame.where("mask > 0").select("vertex", "degree", "mask", _subsets("mask"))
     rolls = snapshot(
         number_rows(entries, ["roll"], "vertex", "place", HotKeys.of(entries, ["roll"]))
@@ -67,7 +81,50 @@ def _through_hubs_alone(vertices: Sized, arcs: DataFrame, k: int) -> DataFrame:
     wanted = taken.where(f"place <= degree + {k}").select("vertex", "mask", "roll", following)
     listing = rolls.select("roll", "place", "vertex AS candidate", "mask AS candidate_mask")
     found = lookup(wanted, listing, ["place", "roll"])
-    return found.selectExpr("vertex", "candidate", "bit_count(mask & candidate_mask) AS hubs")
+    return found.selectExpr("vertex", "candidate", "bit_count(mask & candidate_mask) AS common")
+
+
+def _neighbor_lists(vertices: Sized, arcs: Sized, hot: HotKeys) -> Snapshot:
+    """``group, blocks, members, packed``: the neighbours of all but the hubs, in blocks."""
+    long = vertices.frame.where(f"is_hub OR degree > {BLOCK_SIZE}").drop("mask")
+    around = lookup(arcs.frame, snapshot(long), ["vertex"], "left", hot).where("is_hub IS NOT TRUE")
+    member = "struct(neighbor AS id, neighbor_mask AS mask) AS member"
+    members = around.selectExpr("vertex AS group", "coalesce(degree, 1) AS size", member)
+    blocks = member_blocks(members, BLOCK_SIZE, Limits.of(members).tasks_to_hold(arcs.rows))
+    ascending = blocks.withColumn("members", F.sort_array("members"))
+    packed = ascending.withColumn("packed", F.arrow_udf(neighbor_lists.pack, "binary")("members"))
+    paths = F.expr("coalesce(sum(blocks * size(members) * size(members)), 0)")
+    return snapshot(packed, paths=paths)
+
+
+def _deliveries(lists: DataFrame, content: str) -> DataFrame:
+    """``vertex, mask, <content>``: every block of a neighbour list, for each vertex on the list."""
+    whole = lists.where("blocks = 1 AND size(members) > 1").select("members", content)
+    cut = block_pairs(lists.where("blocks > 1"), "members", content)
+    sent = stack(whole.toDF("left", "right"), cut).select(F.inline("left"), "right")
+    return sent.toDF("vertex", "mask", content)
+
+
+def _best_by_paths(lists: Snapshot, crowded: Sized, hot: HotKeys, k: int) -> DataFrame:
+    """``vertex, candidate, common``: each uncrowded vertex's best ``k`` on the lists around it."""
+    own = lists.frame.selectExpr("group AS vertex", "0L AS mask", "packed", "true AS is_own")
+    received = stack(_deliveries(lists.frame, "packed").withColumn("is_own", F.lit(False)), own)
+    tasks = Limits.of(own).tasks_to_hold(lists.stats["paths"] // _ENTRIES_PER_ROW + 4 * lists.rows)
+    kernel = partial(neighbor_lists.best_strangers, k=k)
+    return (
+        lookup(received, crowded, ["vertex"], "anti", hot)
+        .repartition(tasks, "vertex")
+        .sortWithinPartitions("vertex")
+        .mapInArrow(kernel, "vertex long, candidate long, common long")
+    )
+
+
+def _paths_of_crowded(lists: Snapshot, crowded: Sized, hot: HotKeys) -> DataFrame:
+    """``vertex, candidate, common, paths``: a row for each path, with the hubs in ``common``."""
+    received = lookup(_deliveries(lists.frame, "members"), crowded, ["vertex"], "semi", hot)
+    paths = received.select("vertex", "mask", F.explode("members").alias("far"))
+    shared_hubs = "bit_count(mask & far.mask) AS common"
+    return paths.selectExpr("vertex", "far.id AS candidate", shared_hubs, "1 AS paths")
 
 
 def link_recommendations(records: DataFrame, k: int = 5) -> DataFrame:
@@ -79,23 +136,30 @@ def link_recommendations(records: DataFrame, k: int = 5) -> DataFrame:
     require_positive(k=k)
     graph = Graph.of(records)
     vertices, hot = _masked_vertices(graph, k), graph.degrees.hubs
-    masked = attach_to_ends(graph.edges.frame, vertices.select("vertex", "mask"), "mask", hubs=hot)
-    both_ways = masked.selectExpr(
-        "stack(2, src, dst, dst_mask, dst, src, src_mask) AS (vertex, neighbor, neighbor_mask)"
-    )
-    arcs = snapshot(lookup(both_ways, vertices, ["vertex"], hot=hot)).frame
-
-    member = "struct(neighbor AS id, neighbor_mask AS mask) AS member"
-    around = arcs.where("NOT is_hub AND degree > 1")
-    pairs = pairs_within(around.selectExpr("vertex AS group", "degree AS size", member))
-    shared_hubs = "bit_count(one.mask & other.mask) AS hubs"
-    paths = pairs.selectExpr("one.id AS vertex", "other.id AS candidate", shared_hubs, "1 AS paths")
-    linked = arcs.selectExpr("vertex", "neighbor AS candidate", "1 AS links")
+    masked = snapshot(vertices.frame.where("mask > 0").drop("is_hub"))
+    masks = masked.select("vertex AS neighbor", "mask AS neighbor_mask")
+    both_ways = lookup(both_directions(graph.edges.frame), masks, ["neighbor"], "left", hot)
+    arcs = snapshot(both_ways.fillna(0, ["neighbor_mask"]))
+    near_hubs = lookup(arcs.frame.where("neighbor_mask > 0"), masked, ["vertex"], hot=hot)
+    sharing = snapshot(near_hubs.where("mask & neighbor_mask > 0")).frame
+
+    lists = _neighbor_lists(vertices, arcs, hot)
+    loads = lists.frame.selectExpr("explode(members.id) vertex", "blocks * size(members) load")
+    too_much = F.col("load") > Limits.of(loads).hot_key_rows
+    overloaded = stack(totals(["vertex"], loads).where(too_much), vertices.frame.where("is_hub"))
+    crowded = snapshot(overloaded.select("vertex").distinct())
+
+    linked = stack(sharing, lookup(arcs.frame, crowded, ["vertex"], "semi", hot))
     scored = (
-        stack(paths, _through_hubs_alone(vertices, arcs, k), linked)
+        stack(
+            _best_by_paths(lists, crowded, hot, k),
+            _paths_of_crowded(lists, crowded, hot),
+            _through_hubs_alone(masked, sharing, k),
+            linked.selectExpr("vertex", "neighbor AS candidate", "1 AS links"),
+        )
         .where("vertex <> candidate")
         .groupBy("vertex", "candidate")
-        .agg(F.expr("count(paths) + max(hubs) common_neighbors"), F.count("links").alias("links"))
+        .agg(F.expr("count(paths) + max(common) common_neighbors"), F.count("links").alias("links"))
         .where("links = 0")
     )
     order = [F.desc("common_neighbors"), F.asc("candidate")]

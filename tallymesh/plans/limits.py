@@ -18,7 +18,7 @@ class Limits:
     Attributes:
         broadcast_rows: The largest table, of a few narrow columns, that is broadcast.
         hot_key_rows: A key with more rows than this is split over several tasks.
-        task_rows: The most rows that a task loads into NumPy, or takes from an archive, at once.
+        task_rows: The most rows that a task holds in memory, or takes from an archive, at once.
         partitions: The session's number of shuffle partitions.
     """
 
@@ -50,3 +50,7 @@ class Limits:
     def tasks_for(self, rows: int) -> int:
         """Partitions for heavy work on so many rows: all there are, unless they would be tiny."""
         return min(self.partitions, rows // self.hot_key_rows + 1)
+
+    def tasks_to_hold(self, rows: int) -> int:
+        """Partitions for rows that tasks keep in memory: more than the session's, if need be."""
+        return max(self.tasks_for(rows), -(-rows // self.task_rows))

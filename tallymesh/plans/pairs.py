@@ -6,24 +6,37 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 256
 
 
-def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``one, other``: every ordered pair of a group's members, each with itself too.
+def member_blocks(members: DataFrame, block_size: int, tasks: int | None = None) -> DataFrame:
+    """``group, blocks, own, members``: each group cut into ``blocks`` of about ``block_size``.
 
-    ``members`` has ``group``, its ``size`` and a distinct ``member``. A group is cut into blocks of
-    about ``block_size``, and each pair of blocks is one row of a shuffle, so no task gets a group.
+    ``members`` has ``group``, its ``size`` and a distinct ``member``. Given a number of ``tasks``,
+    the members are shuffled to so many before they are collected.
     """
     count = F.ceil(F.col("size") / block_size)
     block = F.pmod(F.xxhash64("member"), count)
-    blocks = members.groupBy("group", count.alias("blocks"), block.alias("own")).agg(
-        F.collect_list("member").alias("members")
-    )
+    placed = members.repartition(tasks, "group", count, block) if tasks else members
+    placed = placed.select("group", count.alias("blocks"), block.alias("own"), "member")
+    return placed.groupBy("group", "blocks", "own").agg(F.collect_list("member").alias("members"))
+
+
+def block_pairs(blocks: DataFrame, left: str, right: str) -> DataFrame:
+    """``left, right``: two columns of ``member_blocks``, for every ordered pair in a group."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    copies = blocks.select("group", "own", other.alias("other"), "members")
-    left = copies.toDF("group", "left_block", "right_block", "left")
-    right = copies.toDF("group", "right_block", "left_block", "right")
+    copies, on = blocks.withColumn("other", other), ["group", "left_block", "right_block"]
+    ones = copies.select("group", "own", "other", left).toDF(*on, "left")
+    others = copies.select("group", "other", "own", right).toDF(*on, "right")
     # The shuffle is what spreads the pairs of blocks, so it must not give way to a broadcast.
+    return ones.join(others.hint("merge"), on).select("left", "right")
+
+
+def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``one, other``: every ordered pair of a group's members, each with itself too.
+
+    ``members`` has ``group``, its ``size`` and a distinct ``member``. A group is cut into blocks of
+    about ``block_size``, and each pair of blocks is one row of a shuffle, so no task gets a group.
+    """
     return (
-        left.join(right.hint("merge"), ["group", "left_block", "right_block"])
+        block_pairs(member_blocks(members, block_size), "members", "members")
         .select(F.explode("left").alias("one"), "right")
         .select("one", F.explode("right").alias("other"))
     )
