@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark import cloudpickle
 # The code is sent along with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Temporary arrays are made for this many rows at a time.
+_PIECE_ROWS = 1 << 16
+
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
@@ -22,8 +26,25 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _joined(table: pa.Table, *names: str) -> np.ndarray:
-    return np.concatenate([table[name].to_numpy() for name in names])
+def _coded(table: pa.Table, *names: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct values of some columns, and for each column a row of their places.
+
+    Columns are coded a piece at a time, so the 32-bit places are all that is held in full.
+    """
+    distinct = reduce(_united, (table[name].to_numpy() for name in names), np.empty(0, np.int64))
+    places = np.empty((len(names), len(table)), np.int32)
+    for row, name in zip(places, names):
+        for start in range(0, len(table), _PIECE_ROWS):
+            values = table[name].slice(start, _PIECE_ROWS).to_numpy()
+            order = np.argsort(values)
+            row[start + order] = np.searchsorted(distinct, values[order])
+    return distinct, places
+
+
+def _united(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    values = np.concatenate([one, other])
+    values.sort()
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
 
 
 def local_roots(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -31,19 +52,22 @@ def local_roots(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
 
     The root is the lowest-ranked node that the links of the same chunk connect a node to.
     """
-    for links in _chunks(batches, rows):
-        ranks, ends = np.unique(_joined(links, "a_rank", "b_rank"), return_inverse=True)
-        nodes = np.empty_like(ranks)
-        nodes[ends] = _joined(links, "a", "b")
-        root = np.arange(len(nodes))
-        ends = ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(grandparent := root[root], root):
-                root = grandparent
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    return map(_roots, _chunks(batches, rows))
+
+
+def _roots(links: pa.Table) -> pa.RecordBatch:
+    ranks, ends = _coded(links, "a_rank", "b_rank")
+    nodes = np.empty_like(ranks)
+    nodes[ends[0]] = links["a"].to_numpy()
+    nodes[ends[1]] = links["b"].to_numpy()
+    root = np.arange(len(nodes), dtype=np.int32)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := root[root], root):
+            root = grandparent
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
 def peel(
@@ -55,10 +79,10 @@ def peel(
     and in one or more rows how many ``groups`` of that are this block's. Unlisted members have
     fallen. Groups that break below ``lowest`` are not reported, and peeling ends at ``highest``.
     """
-    ids, slots = np.unique(_joined(groups, *members), return_inverse=True)
-    members_of = slots.reshape(len(members), -1)
-    groups_by_member = np.argsort(slots) % len(groups)
-    size = np.bincount(slots)
+    ids, members_of = _coded(groups, *members)
+    groups_by_member = np.argsort(members_of, axis=None).astype(np.int32)
+    groups_by_member %= len(groups)
+    size = sum(np.bincount(row, minlength=len(ids)) for row in members_of)
     end = np.cumsum(size)
 
     known = np.searchsorted(ids, bounds["member"].to_numpy())
@@ -77,16 +101,26 @@ def peel(
         falling = standing[strength <= floor]
         while falling.size:
             has_fallen[falling] = True
-            lengths = size[falling]
-            spans = np.repeat(end[falling] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            touched = groups_by_member[spans]
-            broken = np.unique(touched[floors[touched] == highest])
-            floors[broken] = floor
-            hit, lost = np.unique(members_of[:, broken], return_counts=True)
-            support[hit] -= lost
-            falling = hit[(support[hit] <= floor) & ~has_fallen[hit]]
+            weakened = []
+            pieces = np.flatnonzero(np.diff(np.cumsum(size[falling]) // _PIECE_ROWS)) + 1
+            for some in np.split(falling, pieces):
+                lengths = size[some]
+                starts = np.repeat(end[some] - np.cumsum(lengths), lengths)
+                touched = groups_by_member[starts + np.arange(len(starts))]
+                broken = np.unique(touched[floors[touched] == highest])
+                floors[broken] = floor
+                hit, lost = np.unique(members_of[:, broken], return_counts=True)
+                support[hit] -= lost
+                weakened.append(hit[(support[hit] <= floor) & ~has_fallen[hit]])
+                has_fallen[weakened[-1]] = True
+            falling = np.concatenate(weakened)
 
     counted = floors >= lowest
+    if lowest == highest:
+        tallies = sum(np.bincount(row[counted], minlength=len(ids)) for row in members_of)
+        kept = np.flatnonzero(tallies)
+        floor = np.full(len(kept), highest)
+        return pa.table({"member": ids[kept], "floor": floor, "groups": tallies[kept]})
     stride = floors.max(where=floors < highest, initial=0) + 2
     places = members_of[:, counted] * stride + np.minimum(floors[counted], stride - 1)
     places, tallies = np.unique(places, return_counts=True)

@@ -58,7 +58,9 @@ def _lay_out(groups: Sized, members: Sequence[str]) -> Snapshot:
     """``block, *members``. A ``part`` stays whole if it fits, and is else cut by member ids."""
     limits = Limits.of(groups.frame)
     # An average block is half full, which leaves room for whole parts and for sampling errors.
-    blocks = max(limits.tasks_for(groups.rows), math.ceil(2 * groups.rows / limits.task_rows))
+    # Members bring their bounds along, so a group weighs a row for each pair of them.
+    weight = 2 * groups.rows * math.comb(len(members), 2)
+    blocks = max(limits.tasks_for(groups.rows), math.ceil(weight / limits.task_rows))
     rows, order = groups.frame, [F.least(*members), F.xxhash64(*members)]
     if "part" in rows.columns:
         large = rows.groupBy("part").count().where(F.col("count") > groups.rows / blocks)
@@ -104,7 +106,7 @@ def _settle(
         is_concerned = F.expr(f"exists(tallies, tally -> tally.{runs_again})")
         concerned = state.frame.where(is_concerned)
         tallies = concerned.selectExpr("member", "level", "support", "inline(tallies)")
-        sent = tallies.where(runs_again).groupBy("block")
+        sent = tallies.where(runs_again).drop("floor").groupBy("block")
         fresh = (
             blocks.where(runs_again)
             .groupBy("block")
