@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.arguments import INT_MAX, require_at_most, require_integer, require_positive
 from tallymesh.functions.arithmetic import long_array
-from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, seeded_hash
+from tallymesh.functions.hashing import DEFAULT_SEED, affine_hash, hash_key, seeded_hash
 
 # The prime that recorded colouring coefficients usually belong to.
 DEFAULT_MODULUS = 8191
@@ -37,6 +37,12 @@ class RandomColoring:
         drawn = seeded_hash(self.seed, f"{self.colors} colors", *values)
         return F.pmod(drawn, F.lit(self.colors)).cast("int")
 
+    def color_among(self, vertex: Column, colors: Column) -> Column:
+        """The colour of ``vertex`` in run 0, were there only so many ``colors``."""
+        keys = long_array(hash_key(self.seed, f"{n} colors") for n in range(1, self.colors + 1))
+        drawn = F.xxhash64(keys[colors - 1], F.lit(0).cast("long"), vertex.cast("long"))
+        return F.pmod(drawn, colors).cast("int")
+
 
 @dataclass(frozen=True)
 class AffineColoring:
@@ -69,5 +75,11 @@ class AffineColoring:
         )
         return (affine_hash(vertex, a, b, self.modulus) % self.colors).cast("int")
 
+    def color_among(self, vertex: Column, colors: Column) -> Column:
+        """The colour of ``vertex`` in run 0, were there only so many ``colors``."""
+        self.require_run(0)
+        a, b = (F.lit(value % self.modulus) for value in self.coefficients[0])
+        return affine_hash(vertex, a, b, self.modulus).cast("int") % colors
+
 
 Coloring = RandomColoring | AffineColoring

@@ -1,20 +1,29 @@
 """Cutting a graph into subgraphs: by vertex colour, by colour triple or at random."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.arguments import require_positive
 from tallymesh.functions.colorings import Coloring
 from tallymesh.functions.hashing import DEFAULT_SEED, seeded_hash
-from tallymesh.operators.graph import undirected_records
+from tallymesh.functions.wedges import triangles_among
+from tallymesh.operators.graph import Graph, undirected_records
 from tallymesh.operators.triangles import CORNERS, TriangleSearch, sorted_triple
 from tallymesh.plans.combining import totals
+from tallymesh.plans.limits import Limits
 
 TRIPLE = ("c1", "c2", "c3")
 
+# Every shade costs a copy of all edges. Beyond so many, joins search a subgraph more cheaply.
+_MOST_SHADES = 36
+
+# About how many edges travel in one row.
+_BUNDLE_EDGES = 16384
+
 
 def _colors(coloring: Coloring, run: int, *vertices: str) -> list[Column]:
     coloring.require_run(run)
@@ -69,24 +78,84 @@ def replicate_by_color_triple(records: DataFrame, coloring: Coloring) -> DataFra
     return _copy_to_triples(undirected_records(records).distinct(), coloring)
 
 
+def _count_by_triple(search: TriangleSearch, coloring: Coloring) -> DataFrame:
+    colored = search.corners().withColumns(dict(zip(CORNERS, _colors(coloring, 0, *CORNERS))))
+    own_triple = sorted_triple([F.col(corner) for corner in CORNERS], "c")
+    if search.parts:
+        colored = colored.where(F.array(*own_triple) == F.array(*TRIPLE))
+    return colored.select(*own_triple).groupBy(*TRIPLE).agg(F.count("*").alias("triangles"))
+
+
+def _shaded(edges: DataFrame, coloring: Coloring, shades: int) -> DataFrame:
+    """``one, other, src, dst``: the sorted shades of the ends, with ``shades`` to each colour."""
+    ends = [
+        (color * shades + F.pmod(F.xxhash64(end), F.lit(shades))).cast("int")
+        for end, color in zip(("src", "dst"), _colors(coloring, 0, "src", "dst"))
+    ]
+    return edges.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "src", "dst")
+
+
+def _search_each_subgraph(edges: DataFrame, coloring: Coloring) -> DataFrame:
+    """``c1, c2, c3, triangles`` of simple edges, each count from that subgraph's own copies.
+
+    Subgraphs that are too large for a task are cut once more in the same way: their colours are
+    split into *shades*, and each triple of shades is searched alone.
+    """
+    limits = Limits.of(edges)
+    pairs = _shaded(edges, coloring, 1).groupBy("one", "other").count()
+    # Two shades of one colour get twice the share of its edges that shades of two colours get.
+    measures = ("sum(count)", "max(if(one = other, 2, 1) * count)")
+    ((total, widest),) = pairs.selectExpr(*(f"coalesce({m}, 1)" for m in measures)).collect()
+    rows = limits.task_rows
+    shades = math.ceil(math.sqrt(3 * widest / rows))
+    copies = shades * coloring.colors
+    if copies > _MOST_SHADES:
+        search = TriangleSearch.of_records(edges)
+        return _count_by_triple(
+            search.within(lambda whole: _copy_to_triples(whole, coloring), *TRIPLE), coloring
+        )
+
+    def count_own(key: tuple, bundles: pa.Table) -> pa.Table:
+        def count(some: pa.Table) -> int:
+            return triangles_among(some["ends"].combine_chunks().flatten().to_numpy(), rows)
+
+        found = count(bundles)
+        if key[0] != key[2]:
+            found -= count(bundles.filter(bundles["is_plain"]))
+        colors = [pa.array([shade.as_py() // shades], pa.int32()) for shade in key]
+        return pa.table([*colors, [found]], [*TRIPLE, "triangles"])
+
+    piece = F.pmod(F.xxhash64("dst", "src"), F.lit(math.ceil(widest / shades**2 / _BUNDLE_EDGES)))
+    third = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    triple = sorted_triple([F.col(name) for name in ("one", "other", "third")], "c")
+    counts = (
+        _shaded(edges, coloring, shades)
+        .withColumn("piece", piece)
+        .repartition(limits.tasks_to_hold(total), "one", "other", "piece")
+        .groupBy("one", "other", "piece")
+        .agg(F.flatten(F.collect_list(F.array("src", "dst"))).alias("ends"))
+        .withColumn("third", third)
+        .select(*triple, F.expr("one = other AS is_plain"), "ends")
+        .repartition(limits.tasks_to_hold(total * copies), *TRIPLE)
+        .groupBy(*TRIPLE)
+        .applyInArrow(count_own, "c1 int, c2 int, c3 int, triangles long")
+    )
+    return totals(TRIPLE, counts.where("triangles > 0"))
+
+
 def triangles_by_color_triple(
     records: DataFrame, coloring: Coloring, replicate: bool = False
 ) -> DataFrame:
     """``c1, c2, c3, triangles``: the exact count by the sorted colours of a triangle's vertices.
 
     By default the graph is searched once and the triangles are coloured afterwards. With
-    ``replicate`` every colour-triple subgraph is searched on its own, which shuffles ``colors``
-    times as many edges in return for shorter neighbour arrays. The result is the same.
+    ``replicate`` every colour-triple subgraph is searched on its own, which shuffles at least
+    ``colors`` times as many edges in return for smaller searches. The result is the same.
     """
-    corner_colors = _colors(coloring, 0, *CORNERS)
-    search = TriangleSearch.of_records(records)
+    coloring.require_run(0)
     if replicate:
-        search = search.within(lambda edges: _copy_to_triples(edges, coloring), *TRIPLE)
-    colored = search.corners().withColumns(dict(zip(CORNERS, corner_colors)))
-    own_triple = sorted_triple([F.col(corner) for corner in CORNERS], "c")
-    if replicate:
-        colored = colored.where(F.array(*own_triple) == F.array(*TRIPLE))
-    return colored.select(*own_triple).groupBy(*TRIPLE).agg(F.count("*").alias("triangles"))
+        return _search_each_subgraph(Graph.of(records).edges.frame, coloring)
+    return _count_by_triple(TriangleSearch.of_records(records), coloring)
 
 
 def exact_triangles_by_colors(
@@ -96,10 +165,12 @@ def exact_triangles_by_colors(
     return totals((), triangles_by_color_triple(records, coloring, replicate).select("triangles"))
 
 
-def _subgraph_sizes(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
+def _subgraph_sizes(edges: DataFrame, widest: Coloring, fewest: int) -> DataFrame:
     """``colors, c1, c2, c3, edges`` of simple edges, counted by their colours, not copied."""
-    ends = [value for c in colorings for value in (F.lit(c.colors), *_colors(c, 0, "src", "dst"))]
-    colored = edges.select(F.stack(F.lit(len(colorings)), *ends).alias("colors", "one", "other"))
+    colors = F.col("colors")
+    tried = edges.withColumn("colors", F.explode(F.sequence(F.lit(fewest), F.lit(widest.colors))))
+    ends = (widest.color_among(F.col(end), colors) for end in ("src", "dst"))
+    colored = tried.select(colors, *ends).toDF("colors", "one", "other")
     pairs = colored.groupBy("colors", "one", "other").agg(F.count("*").alias("edges"))
     copies = pairs.withColumn("third", F.explode(F.sequence(F.lit(0), F.col("colors") - 1)))
     triple = sorted_triple([F.col(name) for name in ("one", "other", "third")], "c")
@@ -109,11 +180,11 @@ def _subgraph_sizes(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFram
 def largest_subgraphs(edges: DataFrame, widest: Coloring) -> dict[int, int]:
     """The simple edges of the largest subgraph, for each number of colours up to ``widest``'s."""
     counts = range(1, widest.colors + 1)
-    sizes = _subgraph_sizes(edges, [replace(widest, colors=count) for count in counts])
+    sizes = _subgraph_sizes(edges, widest, 1)
     return dict.fromkeys(counts, 0) | dict(sizes.groupBy("colors").max("edges").collect())
 
 
 def subgraph_counts(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """``c1, c2, c3, edges, triangles`` of simple edges; each subgraph is searched on its own."""
-    sizes = _subgraph_sizes(edges, [coloring]).drop("colors")
+    sizes = _subgraph_sizes(edges, coloring, coloring.colors).drop("colors")
     return totals(TRIPLE, sizes, triangles_by_color_triple(edges, coloring, replicate=True))
