@@ -9,10 +9,12 @@ See Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last Reduce
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh.functions import parcels
 from tallymesh.operators.graph import Degrees, Graph, graph_keys, undirected_records
 from tallymesh.plans.combining import stack, totals
 from tallymesh.plans.limits import Limits
@@ -25,6 +27,12 @@ SIDES = ("low_mid", "low_high", "mid_high")
 # In a broadcast, this many array elements take about the room of one narrow row.
 _TARGETS_PER_ROW = 6
 
+# So do this many paths in a compressed parcel.
+_PACKED_PATHS_PER_ROW = 32
+
+# Up to so many paths, a plain join is done before parcels or more tasks would pay off.
+_FEW_PATHS = 1_000_000
+
 
 def _without_hot_copies(edges: DataFrame, degrees: Degrees) -> DataFrame:
     """Merge the repeats of edges between hubs. No other edge has enough of them to matter."""
@@ -38,6 +46,33 @@ def _without_hot_copies(edges: DataFrame, degrees: Degrees) -> DataFrame:
     return merged.select(*edges.columns)
 
 
+def _weighed(targets: Snapshot) -> Sized:
+    """The arrays, with the number of narrow rows that would take as much room."""
+    size = targets.rows + targets.stats["edges"] // _TARGETS_PER_ROW
+    if "labels" in targets.frame.columns:
+        size += targets.stats["edges"]
+    return Sized(targets.frame, size)
+
+
+def _count_in_parcels(targets: Snapshot) -> DataFrame:
+    """``triangles`` to sum. The array parts for a block of vertices travel compressed together."""
+    limits = Limits.of(targets.frame)
+    rows, closed_paths = limits.task_rows, parcels.closed_paths
+    size = max(targets.stats["edges"], targets.stats["paths"] // _PACKED_PATHS_PER_ROW)
+    blocks = limits.tasks_to_hold(size)
+
+    def block_of(vertex: Column) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(blocks)).cast("int")
+
+    addressed = targets.frame.select("targets", F.transform("targets", block_of).alias("blocks"))
+    sent = addressed.mapInArrow(partial(parcels.pack_paths, rows=8 * rows), parcels.SCHEMA)
+    held = targets.frame.toDF("low", "targets").withColumn("block", block_of(F.col("low")))
+    sent, held = (side.repartition(blocks, "block").groupBy("block") for side in (sent, held))
+    return sent.cogroup(held).applyInArrow(
+        lambda paths, edges: closed_paths(paths, edges, rows), "triangles long"
+    )
+
+
 @dataclass(frozen=True)
 class TriangleSearch:
     """The triangles of a graph, or of subgraphs cut from it, in several shapes.
@@ -107,22 +142,24 @@ class TriangleSearch:
             .agg(F.expr("sort_array(collect_set(arc)) AS arcs"))
         )
         edges = F.expr("coalesce(sum(size(targets)), 0)")
-        return snapshot(self._select(collected, "low", *arrays), edges=edges)
+        paths = F.expr("coalesce(sum(bigint(size(targets)) * (size(targets) - 1) DIV 2), 0)")
+        return snapshot(self._select(collected, "low", *arrays), edges=edges, paths=paths)
 
     def _meetings(self, targets: Snapshot) -> DataFrame:
         """Edges ``low, mid`` with ``highs``, the vertices that both ends point at."""
         # Only the targets ranked above ``mid`` can be shared, which halves what is sent to it.
         sent = ["slice(targets, index + 2, size(targets)) AS low_targets"]
-        size = targets.rows + targets.stats["edges"] // _TARGETS_PER_ROW
         if "labels" in targets.frame.columns:
-            size += targets.stats["edges"]
             sent.append("slice(labels, index + 2, size(labels)) AS low_labels")
             sent.append("labels[index] AS low_mid")
         arcs = targets.frame.selectExpr("*", "posexplode(targets) AS (index, mid)")
         requests = self._select(arcs.where("index + 1 < size(targets)"), "low", "mid", *sent)
-        answers = Sized(targets.frame, size).renamed(low="mid")
+        answers = _weighed(targets).renamed(low="mid")
         on = ["mid", *self.degrees.by]
-        met = lookup(requests, answers, on, hot=self.degrees.hubs, also_on=self.parts)
+        # Any path may be a triangle, and callers gather those in the task that finds them.
+        work = max(answers.rows, targets.stats["paths"] // _TARGETS_PER_ROW)
+        tasks = Limits.of(arcs).tasks_to_hold(work) if targets.stats["paths"] > _FEW_PATHS else None
+        met = lookup(requests, answers, on, hot=self.degrees.hubs, also_on=self.parts, tasks=tasks)
         return met.selectExpr("*", "array_intersect(targets, low_targets) AS highs")
 
     def _triangles(self, label: str | None = None) -> DataFrame:
@@ -133,10 +170,11 @@ class TriangleSearch:
     def partial_counts(self) -> DataFrame:
         """``*keys, edges, triangles``: rows to be summed per key."""
         targets = self._targets()
-        return stack(
-            self._select(targets.frame, "size(targets) AS edges"),
-            self._select(self._meetings(targets), "bigint(size(highs)) AS triangles"),
-        )
+        if self.keys or _weighed(targets).is_small or targets.stats["paths"] <= _FEW_PATHS:
+            found = self._select(self._meetings(targets), "bigint(size(highs)) AS triangles")
+        else:
+            found = _count_in_parcels(targets)
+        return stack(self._select(targets.frame, "size(targets) AS edges"), found)
 
     def corners(self) -> DataFrame:
         """``*keys, low, mid, high``: each triangle once, its vertices in rank order."""

@@ -108,14 +108,17 @@ class HotKeys:
         on: Sequence[str],
         how: str = "inner",
         also_on: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> DataFrame:
         """Inner, left, semi or anti join of skewed ``rows`` to a table with few rows per key."""
         keys = [*on, *also_on]
-        if not self:
-            return rows.join(table, keys, how)
-        scattered = self.scatter(rows, on, "_salt")
-        copies = self.replicate(table, on, "_salt")
-        return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")
+        if self:
+            rows, table = self.scatter(rows, on, "_salt"), self.replicate(table, on, "_salt")
+            keys.append("_salt")
+        if tasks:
+            rows = rows.repartition(tasks, *keys)
+            table = table.repartition(tasks, *keys).hint("shuffle_hash")
+        return rows.join(table, keys, how).drop("_salt")
 
 
 def lookup(
@@ -125,15 +128,19 @@ def lookup(
     how: str = "inner",
     hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``table`` to possibly skewed ``rows``: by broadcast if it is small, else with salt.
 
     Pass ``hot`` if the hot keys of ``rows`` are already known; otherwise they are counted.
     ``also_on`` are further join columns that are no part of a hot key. Spark sorts fastest when
     the column with the most distinct values comes first.
+
+    Given enough ``tasks`` for each to hold its share of ``table``, the rows stream past that share
+    and are neither sorted nor spilled.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), [*on, *also_on], how)
     if hot is None:
         hot = HotKeys.of(rows, on)
-    return hot.join(rows, table.frame, on, how, also_on)
+    return hot.join(rows, table.frame, on, how, also_on, tasks)
