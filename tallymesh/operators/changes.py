@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tallymesh.functions.calendar import utc_date
 from tallymesh.operators.graph import (
+    LOW_DEGREE,
     Graph,
+    both_directions,
     edge_ends,
     joins_two_vertices,
     ordered_ends,
@@ -20,6 +22,7 @@ from tallymesh.operators.graph import (
 )
 from tallymesh.operators.triangles import SIDES, TriangleSearch
 from tallymesh.plans.combining import side_by_side, stack, totals
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.scratch import Sized, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
 
@@ -30,6 +33,9 @@ AFTER = 2
 # The day, before any real date, on which the edges of the starting graph appear.
 _START_DAY = -(2**30)
 
+# The 64-bit words of a Bloom filter over a set of vertices, each of which sets one bit a word.
+_FILTER_WORDS = ("word_0", "word_1", "word_2")
+
 
 def is_usable_change() -> Column:
     """Whether a log row names two different vertices and says what happened; never null."""
@@ -78,24 +84,51 @@ def under_both_ends(edges: DataFrame) -> DataFrame:
     return edges.withColumn("vertex", F.explode(F.array("src", "dst")))
 
 
+def _filter_bits(vertex: str) -> list[Column]:
+    bit = "shiftleft(1L, int(xxhash64({}) >> {} & 63)) AS {}"
+    return [F.expr(bit.format(vertex, 6 * n, word)) for n, word in enumerate(_FILTER_WORDS)]
+
+
+def _united_filters(*filters: DataFrame) -> DataFrame:
+    return stack(*filters).groupBy("vertex").agg(*(F.bit_or(w).alias(w) for w in _FILTER_WORDS))
+
+
+def _wanted_neighbors(changed: DataFrame, arcs: DataFrame) -> Sized:
+    """For each end of a changed edge, a filter of the far ends and of all their neighbours."""
+    partners = both_directions(changed)
+    known = stack(arcs.select("vertex", "neighbor"), partners)
+    around = _united_filters(known.select("vertex", *_filter_bits("neighbor")))
+    offered = HotKeys.of(partners, ["vertex"]).join(partners, around, ["vertex"])
+    words = (bit.bitwiseOR(F.col(w)) for bit, w in zip(_filter_bits("vertex"), _FILTER_WORDS))
+    wanted = offered.select("neighbor", *words).toDF("vertex", *_FILTER_WORDS)
+    return snapshot(_united_filters(wanted))
+
+
 def surroundings(changed: DataFrame, known: DataFrame) -> DataFrame:
     """A superset of the ``known`` edges, or events, that lie in a triangle with a ``changed`` edge.
 
-    ``known`` lists them ``under_both_ends``, and only its rows under the ends of changed edges are
-    looked at; an edge may so come back twice. Under a hub, the other end must also be a neighbour
-    of a changed edge's other end, which rules out most of the hub's edges.
+    ``known`` lists them ``under_both_ends``, and only its rows under the ends of changed edges come
+    back; an edge may so come twice. The other end must also be, or be next to, a changed edge's
+    other end. A small Bloom filter checks that, and a join for hubs, whose filters fill up.
     """
-    touched = snapshot(edge_ends(changed).distinct())
-    nearby = snapshot(lookup(known, touched, ["vertex"], "semi")).frame
+    arcs = known.selectExpr("* EXCEPT (src, dst)", "if(vertex = src, dst, src) AS neighbor")
+    touched = _wanted_neighbors(changed, arcs)
+    # A task is given few vertices, since all their edges pass through it.
+    tasks = Limits.of(known).tasks_to_hold(touched.rows * LOW_DEGREE // 4)
+    passed = lookup(arcs, touched, ["vertex"], tasks=tasks)
+    for bit, word in zip(_filter_bits("neighbor"), _FILTER_WORDS):
+        passed = passed.where(bit.bitwiseAND(F.col(word)) != 0)
+    nearby = snapshot(passed.drop(*_FILTER_WORDS)).frame
     hubs = HotKeys.of(nearby, ["vertex"])
     if hubs:
         marked = hubs.mark(changed, ["src"], "src_is_hub")
-        anchors = marked.selectExpr("if(src_is_hub, dst, src) AS vertex").distinct()
-        at_anchors = lookup(nearby, Sized(anchors, touched.rows), ["vertex"], "semi", hubs)
-        reached = snapshot(edge_ends(stack(at_anchors, changed), name="other").distinct())
-        others = nearby.withColumn("other", F.expr("if(vertex = src, dst, src)"))
-        nearby = lookup(others, reached, ["other"], "semi").drop("other")
-    return nearby.drop("vertex")
+        at_hubs = hubs.mark(marked, ["dst"], "dst_is_hub").where("src_is_hub OR dst_is_hub")
+        anchors = snapshot(at_hubs.selectExpr("if(src_is_hub, dst, src) AS vertex").distinct())
+        at_anchors = lookup(nearby, anchors, ["vertex"], "semi", hubs).select("neighbor")
+        reached = snapshot(stack(at_anchors, edge_ends(at_hubs, name="neighbor")).distinct())
+        heavy, light = hubs.separate(nearby, ["vertex"])
+        nearby = stack(light, lookup(heavy, reached, ["neighbor"], "semi"))
+    return nearby.select(*ordered_ends("vertex", "neighbor"), "*").drop("vertex", "neighbor")
 
 
 def triangle_presence(search: TriangleSearch) -> DataFrame:
