@@ -9,7 +9,8 @@ from tallymesh.arguments import require_positive
 from tallymesh.functions.arithmetic import pairs_among, quotient, ratio
 from tallymesh.operators.graph import Graph, ordered_ends
 from tallymesh.operators.triangles import TriangleSearch
-from tallymesh.plans.combining import totals, with_group_total
+from tallymesh.plans.combining import stack, totals, with_group_total
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.ranking import top_rows
 
 
@@ -76,6 +77,7 @@ def edge_support(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     other_edges = F.expr("src_degree + dst_degree - 2 AS other_edges")
     edges = graph.degrees.attach(graph.edges.frame).select(*by, "src", "dst", other_edges)
     overlap = ratio(F.col("triangles"), F.col("other_edges") - F.col("triangles"))
-    return totals([*by, "src", "dst"], edges, sides).select(
-        *by, "src", "dst", "triangles", overlap.alias("overlap")
-    )
+    # Sums taken before the shuffle would hold an entry for nearly every side that a task finds.
+    keys, tasks = [*by, "src", "dst"], Limits.of(edges).tasks_to_hold(graph.edges.rows)
+    summed = totals(keys, stack(edges, sides).repartition(tasks, *keys))
+    return summed.select(*keys, "triangles", overlap.alias("overlap"))

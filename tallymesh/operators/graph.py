@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallymesh.arguments import require_positive
 from tallymesh.functions.arithmetic import pairs_among, quotient
 from tallymesh.plans.combining import one_row, totals
+from tallymesh.plans.limits import Limits
 from tallymesh.plans.ranking import number_rows
 from tallymesh.plans.scratch import Sized, Snapshot, snapshot
 from tallymesh.plans.skew import HotKeys, lookup
@@ -77,6 +78,7 @@ def attach_to_ends(
     value: str,
     by: Sequence[str] = (),
     hubs: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``src_<value>`` and ``dst_<value>`` from ``*by, vertex, <value>``; 0 where it has none.
 
@@ -87,7 +89,7 @@ def attach_to_ends(
         on, name = [end, *by], f"{end}_{value}"
         hot = HotKeys.of(edges, on) if hubs is None and not vertices.is_small else hubs
         of_end = vertices.renamed(**{"vertex": end, value: name})
-        attached = lookup(attached, of_end, on, "left", hot).fillna(0, [name])
+        attached = lookup(attached, of_end, on, "left", hot, tasks=tasks).fillna(0, [name])
     return attached
 
 
@@ -112,7 +114,8 @@ class Degrees:
 
     def attach(self, edges: DataFrame) -> DataFrame:
         """Add ``src_degree`` and ``dst_degree`` to the edges."""
-        return attach_to_ends(edges, self.table, "degree", self.by, self.hubs)
+        tasks = Limits.of(edges).tasks_to_hold(self.table.rows)
+        return attach_to_ends(edges, self.table, "degree", self.by, self.hubs, tasks)
 
     def attach_high(self, edges: DataFrame) -> DataFrame:
         """Like ``attach``, but degrees up to ``LOW_DEGREE`` read as 0.
