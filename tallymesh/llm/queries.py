@@ -12,7 +12,7 @@ from tallymesh.llm.quality import fit_quality_model, score_quality
 from tallymesh.llm.sharding import assign_shards, shard_of
 from tallymesh.llm.simhash import simhash_components
 from tallymesh.llm.spotsigs import spot_components
-from tallymesh.llm.suffix_dedup import find_repeats, remaining_bytes
+from tallymesh.llm.suffix_dedup import find_passages, remaining_bytes
 from tallymesh.llm.texts import utf8
 from tallymesh.sources.tables import table_path
 
@@ -92,15 +92,25 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
+def _bytes_under(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated, where, and a checksum of what is left."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return find_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    """How much of every document is repeated, where, and a checksum of what is left.
+
+    ``n_removed``, ``n_spans`` and the checksum describe repeats of 400 bytes. The last two columns
+    also cover repeated passages of over 50 words, however few bytes those take.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return find_passages(docs, byte_spans=True).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2(remaining_bytes("text", "spans"), 256).alias("kept_sha256"),
+        _bytes_under("byte_spans").alias("n_removed"),
+        F.size("byte_spans").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes("text", "byte_spans"), 256).alias("kept_sha256"),
+        _bytes_under("spans").alias("n_passage_bytes"),
+        (F.size("spans") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -239,12 +239,16 @@ def find_passages(
     min_words: int = MIN_WORDS,
     min_bytes: int = MIN_BYTES,
     bucket_bytes: int = BUCKET_BYTES,
+    byte_spans: bool = False,
 ) -> DataFrame:
     """Like ``find_repeats``, but ``spans`` also cover any ``min_words`` words that repeat in a row.
 
     A word is a run of anything but ASCII white space, however short. The white space between two
     such repeated words goes with them, and need not agree. Words are compared by 48-bit hashes: no
     passage is ever missed, but a collision would let two different words pass as equal.
+
+    Args:
+        byte_spans: Also add a column of this name, with the spans that ``find_repeats`` gives.
     """
     require_positive(min_words=min_words, min_bytes=min_bytes, bucket_bytes=bucket_bytes)
 
@@ -262,7 +266,8 @@ def find_passages(
     found = in_bytes.join(in_codes.withColumnRenamed("spans", "in_codes"), DOCUMENT, "full")
     needed_bytes = F.when(F.col("in_codes").isNotNull(), utf8("row.text"))
     both = united(needed_bytes, F.coalesce("spans", F.array()), "in_codes")
-    return unwrap(keyed.join(settle(found).frame, DOCUMENT, "left"), spans=both)
+    more = {"byte_spans": F.coalesce("spans", F.array())} if byte_spans else {}
+    return unwrap(keyed.join(settle(found).frame, DOCUMENT, "left"), spans=both, **more)
 
 
 def _kept_parts(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:

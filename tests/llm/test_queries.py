@@ -80,6 +80,16 @@ def test_repeated_passages(results):
         assert row.kept_sha256 == sha256(kept)
 
 
+def test_a_passage_of_many_short_words_is_reported(spark, tmp_path):
+    # These texts are made up for the test.
+    words = [f"w{number}" for number in range(51)]
+    texts = [" ".join(parts) for parts in (["a", *words], [*words, "b"], words[:50])]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    reported = found.select("n_removed", "n_passage_bytes", "has_repeated_passage").collect()
+    assert list(map(tuple, reported)) == [(0, 193, True), (0, 193, True), (0, 0, False)]
+
+
 def test_a_result_survives_the_loss_of_all_executors(strained):
     result = find_repeats(documents(strained, [(1, "made up, made up"), (2, "up, made")]), 8)
     before = sorted(result.collect())
